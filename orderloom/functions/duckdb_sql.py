@@ -3,11 +3,11 @@
 They share no code with the Spark rules on purpose.
 """
 
-_TYPED_COLUMNS = """order_ref order_date order_description order_status order_total_amount
+TYPED_COLUMNS = """order_ref order_date order_description order_status order_total_amount
     order_line_amount supplier_name supp_contact_name supp_address supp_contact_number supp_email
     invoice_reference invoice_date invoice_status invoice_hold_reason invoice_amount
     invoice_description""".split()
-_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in _TYPED_COLUMNS)
+_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in TYPED_COLUMNS)
 _MONTHS = (
     "january february march april may june july august september october november december"
 ).split()

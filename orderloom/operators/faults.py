@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,13 +27,18 @@ def fails_any(checks: Sequence[Check]) -> str:
 
 
 def with_faults(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add `faults`: null for a sound row, else an array with a non-null entry per failed check."""
-    entries = ", ".join(
-        f"IF({check.fails_when}, named_struct('column_name', '{check.column}', "
-        f"'rule', '{check.rule}', "
-        f"'detail', coalesce(CAST({check.shown or check.column} AS string), '(missing)')), NULL)"
-        for check in checks
-    )
+    """Add `faults`: null for a sound row, else an array with a non-null entry per faulty column.
+
+    A column is blamed for the first of its checks that fails, so put specific ones first.
+    """
+    cases = defaultdict(list)
+    for check in checks:
+        detail = f"coalesce(CAST({check.shown or check.column} AS string), '(missing)')"
+        cases[check.column].append(
+            f"WHEN {check.fails_when} THEN named_struct("
+            f"'column_name', '{check.column}', 'rule', '{check.rule}', 'detail', {detail})"
+        )
+    entries = ", ".join(f"CASE {' '.join(branches)} END" for branches in cases.values())
     return rows.selectExpr("*", f"IF({fails_any(checks)}, array({entries}), NULL) AS faults")
 
 

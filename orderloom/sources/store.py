@@ -87,12 +87,22 @@ class Snapshot:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.range(0).select(_as_declared(schema, available=[]))
+            return self.spark.range(0).select(_as_declared(schema, available=[])).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
-    """A snapshot plus writes that only this transaction sees until `commit`."""
+    """A snapshot plus writes that only this transaction sees until `commit`.
+
+    As a context manager it commits at the end of the block, unless that raises.
+    """
+
+    def __enter__(self) -> Transaction:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error_type is None:
+            self.commit()
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -102,28 +112,36 @@ class Transaction(Snapshot):
         """Replace several tables, writing them side by side."""
         side_by_side(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
-    def replace_split(
-        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
-    ) -> None:
-        """Replace several tables in one pass: each row goes to the table `destination` names.
-
-        `tables` gives the columns of `rows` that each table shows.
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the next commit. Earlier commits keep their files."""
+        for name in names:
+            self._tables.pop(name, None)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be. Returns the added rows as stored."""
+        files = self._appendable(name, rows.schema)
+        schema = StructType.fromJson(files.schema)
+        folder = self._write(name, rows.select(_as_declared(schema, rows.columns)))
+        files.folders.append(folder)
+        return self._scan([folder], schema)
+
+    def append_split(
+        self, rows: DataFrame, destination: str, tables: Mapping[str, Sequence[str]]
+    ) -> dict[str, DataFrame]:
+        """Append to several tables in one pass. Returns the rows added to each, as stored.
+
+        The SQL expression `destination` names each row's table, and `tables` gives the columns
+        of `rows` that each table has.
         """
-        folder = self._write("+".join(tables), rows.withColumn("table", destination), ["table"])
+        routed = rows.selectExpr("*", f"{destination} AS _table")
+        folder = self._write("-".join(tables), routed, ["_table"])
+        added = {}
         for name, columns in tables.items():
-            part = f"{folder}/table={name}"
             schema = StructType([rows.schema[column] for column in columns])
-            self._tables[name] = _Files(schema.jsonValue(), [part] * self._folder.has(part))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        files = self._tables.setdefault(name, _Files(rows.schema.jsonValue(), []))
-        if files.patches:
-            # Otherwise an earlier delete would hide a new row that has the same key.
-            self.upsert(name, rows, files.key)
-        else:
-            columns = _as_declared(StructType.fromJson(files.schema), rows.columns)
-            files.folders.append(self._write(name, rows.select(columns)))
+            parts = [part for part in [f"{folder}/_table={name}"] if self._folder.has(part)]
+            self._appendable(name, schema).folders.extend(parts)
+            added[name] = self._scan(parts, schema)
+        return added
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete_when: str = "false"
@@ -160,6 +178,12 @@ class Transaction(Snapshot):
             raise CommitConflict(f"Version {version} was committed by another writer") from taken
         self.version = version
 
+    def _appendable(self, name: str, schema: StructType) -> _Files:
+        """The table without patches, which would hide a new row that has one of their keys."""
+        if name in self and self._tables[name].patches:
+            self.compact(name)
+        return self._tables.setdefault(name, _Files(schema.jsonValue(), []))
+
     def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
         folder = f"data/{label}-{uuid4().hex}"
         rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
@@ -192,9 +216,8 @@ class Store:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace some tables in a single commit."""
-        transaction = self.begin()
-        transaction.replace_all(tables)
-        transaction.commit()
+        with self.begin() as transaction:
+            transaction.replace_all(tables)
 
 
 def _as_declared(schema: StructType, available: Sequence[str]) -> list[Column]:
