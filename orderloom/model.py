@@ -157,6 +157,11 @@ LEDGER_TABLES = (SUPPLIERS, ORDERS, LINES, INVOICES)
 SUPPLIER_VALUES = SUPPLIERS.columns[1:]
 SUPPLIER_DETAILS = SUPPLIERS.columns[2:]
 
+# What makes one feed entry, or one invoice change, later than another; arrival does not count.
+ENTRY_ORDER = ["entered_at", "entry_id"]
+CHANGE_ORDER = ["changed_at", "change_id"]
+IS_DELETE = "op = 'D'"
+
 # The hand-typed columns of staging rows and feed entries, in file order.
 TYPED_COLUMNS = [
     "order_ref",

@@ -62,6 +62,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def newer_than(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The rows whose key is not `known`, or that come after the known row by `order`.
+
+    Both sides hold each key once.
+    """
+    version = f"struct({', '.join(order)})"
+    compared = rows.join(known.selectExpr(*keys, f"{version} AS _known"), list(keys), "left")
+    return compared.where(f"_known IS NULL OR {version} > _known").drop("_known")
+
+
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of several DataFrames, by column name; `fill_missing` makes absent columns null."""
+    return reduce(lambda done, more: done.unionByName(more, fill_missing), frames)

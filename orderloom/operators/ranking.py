@@ -1,4 +1,4 @@
-"""Top ranks and exact medians that hold up under huge groups and mass ties."""
+"""Ranks and exact medians that hold up under huge groups and mass ties."""
 
 from __future__ import annotations
 
@@ -49,6 +49,25 @@ def top_ranks(rows: DataFrame, keys: Sequence[str], value: str, n: int, name: st
     return lookup(rows, ranked_values, [*keys, value], "inner")
 
 
+def rank_by_amount(rows: DataFrame, amount: str, max_cents: int = _MAX_CENTS) -> DataFrame:
+    """Add every row's `rank` by descending amount, and `cumulative`, the sum down to that rank.
+
+    Equal amounts are folded into one step first, and the steps are accumulated in blocks, so
+    neither the ranking nor a mass tie passes through one task. No amount may be null or have a
+    magnitude above `max_cents`.
+    """
+    steps = rows.groupBy(amount).agg(
+        F.expr("count(*) AS tied"),
+        F.expr(f"sum({amount}) AS step"),
+        F.expr(f"CAST({amount} * -100 AS decimal(22,0)) AS place"),
+    )
+    accumulated = running_totals(
+        steps, "place", {"ranked": "tied", "cumulative": "step"}, max_cents, width=_CENTS_PER_BLOCK
+    )
+    ranks = accumulated.selectExpr(amount, "ranked - tied + 1 AS rank", "cumulative")
+    return lookup(rows, ranks, [amount], "inner")
+
+
 def lower_medians(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Per key: `median`, the exact lower median of a non-null money column, and `size`.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.registry import register_rules
 from orderloom.model import TYPED_COLUMNS
-from orderloom.plans.intake import cleansing, deliveries, profiling, routing
+from orderloom.plans.intake import cleansing, deliveries, profiling, repairs, routing
 from orderloom.sources.store import Store
 from orderloom.sources.tables import read_staging, read_table
 
@@ -80,3 +80,8 @@ def migration_silent_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers and blanket orders that dominate the staging table."""
     return profiling.heavy_keys(read_staging(spark, data_dir))
+
+
+def suggest_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely corrections for the dates, amounts, statuses and references that do not load."""
+    return repairs.suggest_repairs(read_staging(spark, data_dir))

@@ -161,3 +161,6 @@ SELECT 'invoice_status', code, status_name,
        (SELECT count(*) FROM invoices i WHERE i.status_id = code)
 FROM (VALUES (1, 'Paid'), (2, 'Pending')) t(code, status_name)
 """
+
+ORDER_STATUS_SEED = f"SELECT * FROM ({STATUS_LOOKUPS_SEED}) WHERE lookup_name = 'order_status'"
+INVOICE_STATUS_SEED = f"SELECT * FROM ({STATUS_LOOKUPS_SEED}) WHERE lookup_name = 'invoice_status'"

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.model import LEDGER_TABLES, MONEY, STATUS_LOOKUPS, Table
@@ -18,21 +17,19 @@ from orderloom.plans.integrity.constraints import (
     width_checks,
     with_parent_flag,
 )
-from orderloom.session import side_by_side
 from orderloom.sources.store import Store, Transaction
 from orderloom.sources.tables import Ledger, constant_rows
 
 
-def seed_statuses(transaction: Transaction) -> None:
-    """Write whichever of the two status lookups the store does not have yet."""
+def status_lookup(spark: SparkSession, name: str) -> DataFrame:
+    """The lookup `order_status` or `invoice_status` as a table."""
+    return constant_rows(spark, STATUS_LOOKUPS[name].items(), "status_id bigint, status_name string")
 
-    def seed(name: str) -> None:
-        rows = STATUS_LOOKUPS[name].items()
-        schema = "status_id bigint, status_name string"
-        transaction.replace(name, constant_rows(transaction.spark, rows, schema))
 
+def seed_statuses(transaction: Transaction) -> None:
+    """Write whichever of the two status lookups the store does not have yet."""
     missing = [name for name in STATUS_LOOKUPS if name not in transaction]
-    side_by_side(transaction.spark, [partial(seed, name) for name in missing])
+    transaction.replace_all({name: status_lookup(transaction.spark, name) for name in missing})
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:

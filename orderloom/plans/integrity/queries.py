@@ -27,7 +27,7 @@ from orderloom.plans.integrity.loading import (
     seed_statuses,
 )
 from orderloom.session import side_by_side
-from orderloom.sources.store import Store
+from orderloom.sources.store import Store, stored_copy
 from orderloom.sources.tables import constant_rows, read_drafts, read_ledger
 
 
@@ -124,12 +124,10 @@ def publish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     The first attempt offers all drafts. The second offers the rows that pass but stops after two
     tables. The third offers the same rows and completes.
     """
-    ledger = read_ledger(spark, data_dir)
-    target = Store.scratch(spark, "published-ledger")
-    _, everything = side_by_side(
+    target, everything = side_by_side(
         spark,
         [
-            lambda: target.publish({table.name: ledger[table] for table in LEDGER_TABLES}),
+            lambda: stored_copy(read_ledger(spark, data_dir), LEDGER_TABLES),
             lambda: Offer.validate(read_drafts(spark, data_dir)),
         ],
     )
@@ -155,21 +153,35 @@ def publish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_lookups_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the two status lookups, and show how many ledger rows use each status."""
+def _status_usage(spark: SparkSession, data_dir: str, *lookups: str) -> DataFrame:
     ledger = read_ledger(spark, data_dir)
     target = Store.scratch(spark, "status-lookups")
     with target.begin() as transaction:
         seed_statuses(transaction)
 
     stored = union_all(
-        target.read(name).selectExpr(f"'{name}' AS lookup_name", "*") for name in STATUS_LOOKUPS
+        target.read(name).selectExpr(f"'{name}' AS lookup_name", "*") for name in lookups
     )
     uses = union_all(
         ledger[table].selectExpr(f"'{name}' AS lookup_name", "status_id")
-        for name, statuses in STATUS_LOOKUPS.items()
+        for name in lookups
         for table in LEDGER_TABLES
-        if table.statuses is statuses
+        if table.statuses is STATUS_LOOKUPS[name]
     )
     counts = uses.groupBy("lookup_name", "status_id").agg(F.expr("count(*) AS used_by"))
     return stored.join(counts, ["lookup_name", "status_id"], "left").fillna({"used_by": 0})
+
+
+def status_lookups_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the two status lookups, and show how many ledger rows use each status."""
+    return _status_usage(spark, data_dir, *STATUS_LOOKUPS)
+
+
+def order_status_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order statuses, with the number of orders and lines that use each."""
+    return _status_usage(spark, data_dir, "order_status")
+
+
+def invoice_status_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored invoice statuses, with the number of invoices that use each."""
+    return _status_usage(spark, data_dir, "invoice_status")

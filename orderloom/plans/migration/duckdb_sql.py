@@ -245,3 +245,11 @@ SELECT batch AS extract_id, count(*) FILTER (WHERE stage_no = 4) AS staged_rows,
 FROM verdicts
 GROUP BY batch, stop
 """
+
+PUBLISH_MIGRATION = f"{_migration()}, tallies AS ({_STAGE_TALLIES})" + _union(
+    f"""SELECT '{table}' AS table_name, sum(faulty) = 0 AS published,
+               if(sum(faulty) = 0, (SELECT count(*) FROM new_{table}),
+                  (SELECT count(*) FROM {table})) AS visible_rows
+        FROM tallies"""
+    for table, *_ in _STAGES
+)

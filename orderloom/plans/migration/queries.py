@@ -4,28 +4,25 @@ Each run writes to a scratch store and returns what it reads back. To keep the t
 `orderloom.plans.migration.runner` with a store of your own, or use the command line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.totals import money_total
 from orderloom.model import (
     INVOICES,
     LEDGER_TABLES,
     LINES,
-    MONEY_TOTAL,
     ORDERS,
-    STATUS_LOOKUPS,
     SUPPLIER_VALUES,
     SUPPLIERS,
     Table,
 )
 from orderloom.operators.joins import union_all
-from orderloom.plans.integrity.loading import row_counts
-from orderloom.plans.migration import runner
+from orderloom.plans.migration import accounts, runner
 from orderloom.plans.migration.extracts import trial_per_extract
 from orderloom.plans.reports.orders import newest_first
-from orderloom.sources.store import Snapshot, Store
-from orderloom.sources.tables import constant_rows, read_ledger, read_staging
+from orderloom.sources.store import Snapshot, Store, stored_copy
+from orderloom.sources.tables import read_ledger, read_staging
 
 
 def _migrated(spark: SparkSession, data_dir: str, through: Table = INVOICES) -> Snapshot:
@@ -34,10 +31,6 @@ def _migrated(spark: SparkSession, data_dir: str, through: Table = INVOICES) ->
     return target.snapshot()
 
 
-def _amount_total(table: Table, where: str | None = None) -> Column:
-    return money_total(table.amount, where) if table.amount else F.lit(None).cast(MONEY_TOTAL)
-
-
 def migrate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct suppliers in staging, with cleansed phones and keys in source order."""
     suppliers = _migrated(spark, data_dir, SUPPLIERS).read(SUPPLIERS.name)
@@ -67,23 +60,7 @@ def migration_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate all of staging into the six tables, and account for every row."""
-    stored = _migrated(spark, data_dir)
-    records = runner.stage_records(stored)
-
-    def account(name: str, rejected: int, dropped: int, amount: Column) -> DataFrame:
-        return stored.read(name).select(
-            F.expr(f"'{name}' AS table_name"),
-            F.expr("count(*) AS loaded_rows"),
-            F.expr(f"{rejected}L AS rejected_rows"),
-            F.expr(f"{dropped}L AS dropped_rows"),
-            amount.alias("amount_total"),
-        )
-
-    accounts = [account(name, 0, 0, F.lit(None)) for name in STATUS_LOOKUPS]
-    for table in LEDGER_TABLES:
-        record = records[table.name]
-        accounts.append(account(table.name, record.rejected, record.dropped, _amount_total(table)))
-    return union_all(accounts)
+    return accounts.load_account(_migrated(spark, data_dir))
 
 
 def migrate_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,28 +76,11 @@ def migrate_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate with no tolerance, and report which stages committed and where the run stopped."""
     target = Store.scratch(spark, "strict-migration")
-    failure = None
     try:
         runner.migrate_in_stages(read_staging(spark, data_dir), target, strict=True)
-    except runner.MigrationError as error:
-        failure = error
-    stored = target.snapshot()
-    committed = {name: stored.read(name) for name in runner.stage_records(stored)}
-    sizes = row_counts(committed) if committed else {}
-
-    def outcome(table: Table) -> tuple:
-        if failure and failure.table is table:
-            fault = (failure.faulty_rows, failure.first_src_seq, table.error_code, failure.code)
-            return ("failed", 0, *fault)
-        state = "committed" if table.name in sizes else "not_run"
-        return (state, sizes.get(table.name, 0), None, None, None, None)
-
-    return constant_rows(
-        spark,
-        [(no, table.name, *outcome(table)) for no, table in enumerate(LEDGER_TABLES, start=1)],
-        "stage_no int, stage string, state string, stored_rows bigint, faulty_rows bigint, "
-        "first_src_seq bigint, error_code int, run_error_code int",
-    )
+    except runner.MigrationError as failure:
+        return accounts.strict_account(target.snapshot(), failure)
+    return accounts.strict_account(target.snapshot(), None)
 
 
 def migrate_each_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,48 +99,32 @@ def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reopened = Store(spark, target.folder.path)
     runner.migrate_in_stages(staging, reopened)
-    stored = reopened.snapshot()
-    records = runner.stage_records(stored)
-
-    def account(table: Table) -> DataFrame:
-        parents = f"count(DISTINCT {table.parent.key})" if table.parent else "CAST(NULL AS bigint)"
-        return stored.read(table.name).select(
-            F.expr(f"'{table.name}' AS table_name"),
-            F.expr(f"{records[table.name].attempt} AS attempt"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"coalesce(max({table.key}), 0) AS max_id"),
-            _amount_total(table).alias("amount_total"),
-            F.expr(f"{parents} AS parents_used"),
-        )
-
-    return union_all(map(account, LEDGER_TABLES))
+    return accounts.attempt_account(reopened.snapshot())
 
 
 def migrate_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate staging into a copy of the filled ledger, and account for what was added."""
-    ledger = read_ledger(spark, data_dir)
-    target = Store.scratch(spark, "appended-migration")
-    target.publish({table.name: ledger[table] for table in LEDGER_TABLES})
-    before = target.snapshot()
+    target = stored_copy(read_ledger(spark, data_dir), LEDGER_TABLES)
     load_id = "order_staging"
     runner.migrate_append(read_staging(spark, data_dir), target, load_id)
+    return accounts.append_account(target.snapshot(), load_id)
+
+
+def publish_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a published ledger by a strict migration, and show what readers find afterwards.
+
+    A single fault in any stage leaves all four published tables as they were.
+    """
+    target = stored_copy(read_ledger(spark, data_dir), LEDGER_TABLES)
+    before = target.snapshot().version
+    with suppress(runner.MigrationError):
+        runner.migrate(read_staging(spark, data_dir), target, strict=True)
     after = target.snapshot()
-    records = runner.stage_records(after, load_id)
-
-    def account(table: Table) -> DataFrame:
-        last_old_key = before.read(table.name).select(F.max(table.key)).scalar()
-        is_old = F.coalesce(F.col(table.key) <= last_old_key, F.lit(False))
-        return (
-            after.read(table.name)
-            .withColumn("is_old", is_old)
-            .select(
-                F.expr(f"'{table.name}' AS table_name"),
-                F.expr("count_if(is_old) AS rows_before"),
-                F.expr("count_if(NOT is_old) AS rows_added"),
-                F.expr(f"{records[table.name].rejected}L AS rejected_rows"),
-                F.expr(f"coalesce(max({table.key}), 0) AS max_id"),
-                _amount_total(table, "NOT is_old").alias("added_amount"),
-            )
+    return union_all(
+        after.read(table.name).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{after.version > before} AS published",
+            "count(*) AS visible_rows",
         )
-
-    return union_all(map(account, LEDGER_TABLES))
+        for table in LEDGER_TABLES
+    )

@@ -40,16 +40,17 @@ FIRST_LOAD = "initial"
 
 @dataclass(frozen=True)
 class StageRecord:
-    """What a stage did with the rows it was offered, and in which attempt of its load."""
+    """What a stage did with its rows, which key it continued from, and in which attempt."""
 
     loaded: int
     rejected: int
     dropped: int
+    keys_after: int
     attempt: int
 
 
 class MigrationError(RuntimeError):
-    """A strict migration met a fault. The stages before `table` are committed."""
+    """A strict migration met a fault in the stage that loads `table`."""
 
     code = MIGRATION_ERROR_CODE
 
@@ -63,17 +64,20 @@ class MigrationError(RuntimeError):
         self.first_src_seq = first_src_seq
 
 
-def migrate(staging: DataFrame, target: Store, through: Table = INVOICES) -> None:
+def migrate(
+    staging: DataFrame, target: Store, through: Table = INVOICES, strict: bool = False
+) -> None:
     """Replace the target's ledger by what `staging` holds, setting faulty rows aside.
 
     The two lookups, the entity tables up to `through` and the `migration_rejects` appear in one
-    commit. Running it again gives the same tables, keys included.
+    commit. Running it again gives the same tables, keys included. With `strict`, a faulty row
+    raises `MigrationError` and the target stays as it was.
     """
     with target.begin() as transaction:
         transaction.drop(REJECTS, *(table.name for table in LEDGER_TABLES))
         transaction.notes["loads"] = {}
         for table in LEDGER_TABLES[: LEDGER_TABLES.index(through) + 1]:
-            _load_stage(table, staging, transaction, FIRST_LOAD)
+            _load_stage(table, staging, transaction, FIRST_LOAD, strict=strict)
 
 
 def migrate_and_report(
@@ -84,7 +88,7 @@ def migrate_and_report(
     store_reports(target.snapshot().ledger(), target, period)
 
 
-def migrate_append(staging: DataFrame, target: Store, load_id: str) -> None:
+def migrate_append(staging: DataFrame, target: Store, load_id: str, strict: bool = False) -> None:
     """Add `staging` to the target's ledger in one commit, unless `load_id` is in it already.
 
     Known suppliers are reused, lookups see stored and new rows together, and keys continue from
@@ -93,7 +97,7 @@ def migrate_append(staging: DataFrame, target: Store, load_id: str) -> None:
     transaction = target.begin()
     unfinished = _unfinished(transaction, load_id)
     for table in unfinished:
-        _load_stage(table, staging, transaction, load_id)
+        _load_stage(table, staging, transaction, load_id, strict=strict)
     if unfinished:
         transaction.commit()
 
@@ -164,11 +168,12 @@ def _load_stage(
             raise MigrationError(table, tally.rejected, tally.first_rejected)
 
         is_new = table.name not in transaction
+        keys_after = 0 if is_new else highest_key(transaction.read(table.name), table.key)
         loaded = number_rows(
             judged.where(stages.LOADS).select("src_seq", *values),
             "src_seq",
             table.key,
-            after=0 if is_new else highest_key(transaction.read(table.name), table.key),
+            after=keys_after,
             reach=max(-tally.lowest, tally.highest),
         )
         rejects = one_row_per_fault(
@@ -186,5 +191,5 @@ def _load_stage(
                 lambda: seed_statuses(transaction),
             ],
         )
-    record = StageRecord(tally.loaded, tally.rejected, tally.dropped, attempt)
+    record = StageRecord(tally.loaded, tally.rejected, tally.dropped, keys_after, attempt)
     transaction.notes.setdefault("loads", {}).setdefault(load_id, {})[table.name] = asdict(record)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.totals import money_or_zero, money_total
-from orderloom.model import PENDING
+from orderloom.model import CHANGE_ORDER, IS_DELETE, PENDING
 from orderloom.operators.joins import latest_per_key
 from orderloom.operators.numbering import running_totals
 from orderloom.plans.reports.actions import OK, TO_FOLLOW_UP, TO_VERIFY, UNKNOWN, orders_with_action
 from orderloom.plans.reports.invoices import invoices_with_orders
-from orderloom.plans.upkeep.invoices import CHANGE_ORDER, IS_DELETE
 from orderloom.sources.tables import Ledger
 
 _IS_PENDING = f"status_id = {PENDING}"

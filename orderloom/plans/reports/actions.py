@@ -14,12 +14,18 @@ from orderloom.sources.tables import Ledger
 # The actions, from the least urgent to the most.
 OK, UNKNOWN, TO_VERIFY, TO_FOLLOW_UP = "OK", "Unknown Status", "To verify", "To follow up"
 
+# The urgency of an invoice by its status, which is also the position of its action above.
+URGENCIES = {"paid": 1, "other": 2, "blank": 3, "pending": 4}
 URGENCY = f"""CASE
-    WHEN status_id = {PENDING} THEN 4
-    WHEN status_id IS NULL THEN 3
-    WHEN status_id = {PAID} THEN 1
-    ELSE 2
+    WHEN status_id = {PENDING} THEN {URGENCIES["pending"]}
+    WHEN status_id IS NULL THEN {URGENCIES["blank"]}
+    WHEN status_id = {PAID} THEN {URGENCIES["paid"]}
+    ELSE {URGENCIES["other"]}
 END"""
+# What an invoice adds to its order's count of each urgency.
+URGENCY_COUNTS = {
+    f"{name}_count": f"IF({URGENCY} = {level}, 1, 0)" for name, level in URGENCIES.items()
+}
 
 
 @rule(takes="int")
@@ -34,6 +40,11 @@ def order_urgency(ledger: Ledger) -> DataFrame:
     return invoices_per_order(ledger, urgency=("max", URGENCY))
 
 
+def urgency_counts(ledger: Ledger) -> DataFrame:
+    """The invoices of each `order_id` counted by urgency. Unlike a maximum, counts can be undone."""
+    return invoices_per_order(ledger, **{name: ("sum", of) for name, of in URGENCY_COUNTS.items()})
+
+
 def orders_with_action(ledger: Ledger) -> DataFrame:
     """Every order with its `action`."""
     return (

@@ -77,18 +77,18 @@ def order_invoice_rollup(ledger: Ledger) -> DataFrame:
     return roll_up(invoices_with_orders(ledger))
 
 
-def roll_up(invoices: DataFrame) -> DataFrame:
-    """Per `order_ref`: the total, the stem of the smallest reference, and all references by date.
+def roll_up(invoices: DataFrame, key: str = "order_ref") -> DataFrame:
+    """Per key: the total, the stem of the smallest reference, and all references by date.
 
     The list is one value and is never cut. It is built day by day, so the sorting for a blanket
     order is spread out and the last task only joins one finished piece per day.
     """
-    days = invoices.groupBy("order_ref", "invoice_date").agg(
+    days = invoices.groupBy(key, "invoice_date").agg(
         F.expr("sum(invoice_amount) AS amount"),
         F.expr("min(invoice_reference) AS smallest"),
         F.expr("listagg(invoice_reference, '|') WITHIN GROUP (ORDER BY invoice_reference) AS piece"),
     )
-    return days.groupBy("order_ref").agg(
+    return days.groupBy(key).agg(
         money_total("amount").alias("invoice_amount"),
         F.expr(f"substr(min(smallest), 1, {INVOICE_PREFIX_LENGTH}) AS invoice_reference"),
         F.expr("listagg(piece, '|') WITHIN GROUP (ORDER BY invoice_date NULLS LAST)").alias(

@@ -7,15 +7,11 @@ from orderloom.functions.dates import period_text
 from orderloom.functions.totals import money_or_zero, money_total
 from orderloom.model import REPORTING_PERIOD, Period
 from orderloom.operators.joins import lookup
-from orderloom.operators.numbering import running_totals
-from orderloom.operators.ranking import lower_medians, top_ranks
+from orderloom.operators.ranking import lower_medians, rank_by_amount, top_ranks
 from orderloom.plans.reports.suppliers import orders_in
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Ledger
 
-# Totals lie far apart when counted in cents, so their blocks can be wide.
-_CENTS_PER_BLOCK = 10**6
-
 
 def supplier_months(orders: DataFrame) -> DataFrame:
     """The number and total of each supplier's orders in each month that has any."""
@@ -50,11 +46,7 @@ def monthly_spend(orders: DataFrame) -> DataFrame:
 
 
 def spend_ranking(orders: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """All suppliers of a period ranked by total, with the cumulative share of spending.
-
-    Equal totals are folded into one step first, and the steps are accumulated in blocks, so
-    neither the ranking nor a mass tie passes through one task.
-    """
+    """All suppliers of a period ranked by total, with the cumulative share of spending."""
     per_supplier = (
         orders_in(orders, period)
         .groupBy("supplier_id")
@@ -62,22 +54,12 @@ def spend_ranking(orders: DataFrame, period: Period = REPORTING_PERIOD) -> DataF
     )
     totals = materialize(per_supplier, "supplier-totals")
     overall, largest = totals.selectExpr("sum(order_total)", "max(abs(order_total))").first()
-    steps = totals.groupBy("order_total").agg(
-        F.expr("count(*) AS tied"), F.expr("CAST(order_total * -100 AS decimal(22,0)) AS place")
-    )
-    accumulated = running_totals(
-        steps,
-        "place",
-        {"ranked": "tied", "spent": "order_total * CAST(tied AS decimal(16,0))"},
-        reach=int((largest or 0) * 100),
-        width=_CENTS_PER_BLOCK,
-    )
-    return lookup(totals, accumulated, ["order_total"], "inner").select(
+    return rank_by_amount(totals, "order_total", max_cents=int((largest or 0) * 100)).select(
         "supplier_id",
         "order_total",
-        F.expr("ranked - tied + 1 AS spend_rank"),
-        money_or_zero("spent").alias("cumulative_total"),
-        F.expr(f"try_divide(CAST(spent AS double), {overall or 0}D) AS cumulative_share"),
+        F.expr("rank AS spend_rank"),
+        money_or_zero("cumulative").alias("cumulative_total"),
+        F.expr(f"try_divide(CAST(cumulative AS double), {overall or 0}D) AS cumulative_share"),
     )
 
 

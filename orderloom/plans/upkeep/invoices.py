@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from orderloom.model import INVOICES
-from orderloom.operators.joins import latest_per_key
+from orderloom.model import CHANGE_ORDER, INVOICES, IS_DELETE
+from orderloom.operators.joins import latest_per_key, newer_than
 from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached
 from orderloom.sources.store import Snapshot, Transaction
 
 VERSIONS = "invoice_versions"
-CHANGE_ORDER = ["changed_at", "change_id"]
-IS_DELETE = "op = 'D'"
 
 
 def purge_orphans(transaction: Transaction) -> None:
@@ -29,9 +27,7 @@ def merge_changes(transaction: Transaction, changes: DataFrame) -> None:
     key = [INVOICES.key]
     fresh = latest_per_key(changes, key, CHANGE_ORDER)
     if VERSIONS in transaction:
-        version = f"struct({', '.join(CHANGE_ORDER)})"
-        applied = transaction.read(VERSIONS).selectExpr(*key, f"{version} AS applied")
-        fresh = fresh.join(applied, key, "left").where(f"applied IS NULL OR {version} > applied")
+        fresh = newer_than(fresh, transaction.read(VERSIONS), key, CHANGE_ORDER)
     with cached(fresh):
         side_by_side(
             transaction.spark,

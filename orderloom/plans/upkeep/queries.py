@@ -10,17 +10,10 @@ from orderloom.model import INVOICES, ORDERS, REPORTING_PERIOD, SUPPLIERS, Table
 from orderloom.plans.reports.orders import order_summary
 from orderloom.plans.upkeep import exports, invoices, summaries, upserts
 from orderloom.sources.scratch import scratch_folder
-from orderloom.sources.store import Store, Transaction
+from orderloom.sources.store import Store, Transaction, stored_copy
 from orderloom.sources.tables import read_ledger, read_table
 
 
-def _stored_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    ledger = read_ledger(spark, data_dir)
-    copy = Store.scratch(spark, "ledger")
-    copy.publish({table.name: ledger[table] for table in tables})
-    return copy
-
-
 def _upserted(
     copy: Store, data_dir: str, table: Table, upsert: Callable[[Transaction, DataFrame], DataFrame]
 ) -> DataFrame:
@@ -31,7 +24,7 @@ def _upserted(
 
 def purge_orphan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices after deleting those that belong to no order line."""
-    copy = _stored_copy(spark, data_dir, INVOICES)
+    copy = stored_copy(read_ledger(spark, data_dir), [INVOICES])
     with copy.begin() as transaction:
         invoices.purge_orphans(transaction)
     return copy.read(INVOICES.name)
@@ -39,7 +32,7 @@ def purge_orphan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices after merging the log of inserts, updates and deletes."""
-    copy = _stored_copy(spark, data_dir, INVOICES)
+    copy = stored_copy(read_ledger(spark, data_dir), [INVOICES])
     with copy.begin() as transaction:
         invoices.merge_changes(transaction, read_table(spark, data_dir, "invoice_changes"))
     return invoices.with_last_change(copy.snapshot())
@@ -47,13 +40,13 @@ def merge_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored suppliers after applying the feed's latest details, with what befell each."""
-    copy = _stored_copy(spark, data_dir, SUPPLIERS)
+    copy = stored_copy(read_ledger(spark, data_dir), [SUPPLIERS])
     return _upserted(copy, data_dir, SUPPLIERS, upserts.upsert_suppliers)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after applying the feed's latest headers, with what befell each."""
-    copy = _stored_copy(spark, data_dir, SUPPLIERS, ORDERS)
+    copy = stored_copy(read_ledger(spark, data_dir), [SUPPLIERS, ORDERS])
     return _upserted(copy, data_dir, ORDERS, upserts.upsert_orders)
 
 

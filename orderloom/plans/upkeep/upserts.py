@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import supplier_values
-from orderloom.model import ORDERS, SUPPLIERS, Table
+from orderloom.model import ENTRY_ORDER, ORDERS, SUPPLIERS, Table
 from orderloom.operators.faults import with_faults
 from orderloom.operators.joins import latest_per_key, lookup
 from orderloom.operators.numbering import highest_key, number_rows
@@ -19,8 +19,6 @@ from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached, materialize
 from orderloom.sources.store import Transaction
 
-ENTRY_ORDER = ["entered_at", "entry_id"]
-
 _FAULTS_AS_TEXT = """array_join(
     transform(faults, fault -> concat(fault.column_name, ': ', fault.rule)), ', '
 )"""

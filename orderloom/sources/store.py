@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.model import Table
 from orderloom.operators.joins import latest_per_key, without
 from orderloom.session import side_by_side
 from orderloom.sources.folder import Folder
@@ -80,6 +81,10 @@ class Snapshot:
             patches = latest_per_key(patches, files.key, ["_patch"])
         return kept.unionByName(patches.where("NOT _deleted").select(rows.columns))
 
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows of a table; before its first write, no rows with the columns of `like`."""
+        return self.read(name) if name in self else self._scan([], like.schema)
+
     def ledger(self) -> Ledger:
         """The four entity tables, all from this commit."""
         return Ledger(lambda table: self.read(table.name))
@@ -220,6 +225,13 @@ class Store:
             transaction.replace_all(tables)
 
 
+def stored_copy(ledger: Ledger, tables: Sequence[Table]) -> Store:
+    """A scratch store holding some of a ledger's tables, for trying a job without altering them."""
+    copy = Store.scratch(ledger[tables[0]].sparkSession, "ledger")
+    copy.publish({table.name: ledger[table] for table in tables})
+    return copy
+
+
 def _as_declared(schema: StructType, available: Sequence[str]) -> list[Column]:
     """The columns of `schema` in its types; those that are not available are null."""
     return [
