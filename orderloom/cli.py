@@ -75,8 +75,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store the three business reports beside the target's ledger."""
-    target = Store(spark, args.target)
-    publishing.store_reports(target.snapshot().ledger(), target, Period(args.start, args.end))
+    with Store(spark, args.target).begin() as transaction:
+        publishing.write_reports(transaction, Period(args.start, args.end))
 
 
 def update(spark: SparkSession, args: Namespace) -> None:

@@ -9,12 +9,13 @@ MONTH_NAMES = (
 ).split()
 MAX_DATE_BYTES = 30
 
-_GAP = "[^A-Za-z0-9]"
-_DAY = "[0-9]{1,2}"
-_MONTH = "[0-9]{1,2}|[A-Za-z]+"
-_YEAR = "(?!0000)[0-9]{4}"
+# In Spark's regular expressions these classes are ASCII only.
+_GAP = r"\P{Alnum}"
+_DAY = r"\d\d?"
+_MONTH = r"\d\d?|\p{Alpha}+"
+_YEAR = r"(?!0000)\d{4}"
 _SEPARATED = f"{_DAY}{_GAP}+(?:{_MONTH}){_GAP}+{_YEAR}"
-_COMPACT = "[0-9]{2}(?:[0-9]{2}|[A-Za-z]{3})" + _YEAR
+_COMPACT = r"\d\d(?:\d\d|\p{Alpha}{3})" + _YEAR
 _MONTH_OF_WELL_FORMED = rf"^(?=(?:{_SEPARATED}|{_COMPACT})\z){_DAY}{_GAP}*({_MONTH})"
 
 _MONTH_BY_SPELLING = ", ".join(
@@ -34,7 +35,7 @@ def clean_date(text: str) -> str:
     typed = f"trim({text})"
     spelling = ascii_upper.sql(f"regexp_extract({typed}, r'{_MONTH_OF_WELL_FORMED}', 1)")
     month = f"try_element_at(map({_MONTH_BY_SPELLING}), {spelling})"
-    day = f"regexp_extract({typed}, '^{_DAY}', 0)"
+    day = f"regexp_extract({typed}, r'^{_DAY}', 0)"
     return f"""CASE WHEN octet_length({typed}) <= {MAX_DATE_BYTES}
         THEN try_cast(concat(substr({typed}, -4), '-', {month}, '-', {day}) AS date)
     END"""

@@ -39,4 +39,4 @@ def header_ref(reference: str) -> str:
 @rule(returns="bigint")
 def order_number(reference: str) -> str:
     """The first run of digits as a number, so `PO007` is 7; null if there is none that fits."""
-    return f"try_cast(regexp_extract({reference}, '[0-9]+', 0) AS bigint)"
+    return f"try_cast(regexp_substr({reference}, '[0-9]+') AS bigint)"

@@ -32,7 +32,7 @@ def name_key(text: str) -> str:
 @rule()
 def reference_key(text: str) -> str:
     """Only the ASCII letters and digits of a reference, upper-cased; null if there are none."""
-    return ascii_upper.sql(f"nullif(regexp_replace({text}, '[^A-Za-z0-9]+', ''), '')")
+    return ascii_upper.sql(rf"nullif(regexp_replace({text}, r'\P{{Alnum}}+', ''), '')")
 
 
 @rule()

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_FILTER_VALUES = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key or null may be hot, to a `table` with few rows per key.
@@ -18,13 +20,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     grouped table, or one that is followed by a grouping on the same key, therefore runs a hot
     key in one task. This join keeps the split possible.
     """
-    joined = rows.join(_forget_partitioning(table, keys), list(keys), how)
-    return _forget_partitioning(joined, keys)
+    rows, table = _forget_partitioning(rows, keys), _forget_partitioning(table, keys)
+    return _forget_partitioning(rows.join(table, list(keys), how), keys)
 
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the planner no longer knows to be hash-partitioned."""
-    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+    """The same rows, with keys that the planner no longer knows to be hash-partitioned.
+
+    `greatest` skips nulls, so this is the identity, but one that the optimizer does not remove.
+    """
+    return rows.withColumns({key: F.expr(f"greatest(`{key}`, NULL)") for key in keys})
 
 
 def lookup_only_match(
@@ -45,6 +50,19 @@ def lookup_highest(rows: DataFrame, table: DataFrame, keys: Sequence[str], value
     return lookup(rows, table.groupBy(*keys).agg(F.max(value).alias(value)), keys)
 
 
+def restricted_to(rows: DataFrame, others: DataFrame, key: str, probe: bool = True) -> DataFrame:
+    """The rows whose `key` occurs in `others`, which are expected to have few keys.
+
+    With `probe`, a job fetches at most `MAX_FILTER_VALUES` keys and one more. If that is all of
+    them, they become a filter on the scan of `rows`, which is then pruned and never shuffled.
+    Otherwise this is a lazy semi-join.
+    """
+    keys = others.select(key).distinct()
+    if probe and len(found := keys.take(MAX_FILTER_VALUES + 1)) <= MAX_FILTER_VALUES:
+        return rows.where(F.col(key).isin([value for (value,) in found]))
+    return lookup(rows, keys, [key], "semi")
+
+
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`, nulls being equal."""
     theirs = others.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))

@@ -50,7 +50,8 @@ def running_totals(
         offsets = running_totals(blocks, block, through, reach // width, within, width).selectExpr(
             *keys, *(f"{name}_through - {name}_in_block AS {name}_before" for name in totals)
         )
-        blocked = blocked.join(offsets, keys)
+        # The window needs the rows shuffled by block anyway, so the join shares that shuffle.
+        blocked = blocked.join(offsets.hint("shuffle_hash"), keys)
         sums = {name: f"{name}_before + {in_block}" for name, in_block in sums.items()}
     return blocked.selectExpr(*rows.columns, *(f"{sums[name]} AS {name}" for name in totals))
 

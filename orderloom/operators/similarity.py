@@ -37,6 +37,8 @@ def near_pairs(texts: DataFrame, column: str, crowded: int = CROWDED_BUCKET) ->
     work between the two kinds of signature and never changes the result.
     """
     distinct = texts.selectExpr(f"{column} AS text").where("text IS NOT NULL").distinct()
+    # The texts are few bytes but much work, so their partitions must not be merged by size.
+    distinct = distinct.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     coarse = _signed(distinct.selectExpr("text", f"{_CORE} AS core"), _COARSE_SIGNATURES)
     sizes = coarse.groupBy("signature").agg(F.expr("count(*) AS size")).where("size > 1")
     shared = materialize(lookup(coarse, sizes, ["signature"], "inner"), "signatures")

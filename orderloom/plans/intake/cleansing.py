@@ -10,13 +10,16 @@ from orderloom.functions.text import is_filled
 from orderloom.model import TYPED_AMOUNTS, TYPED_DATES
 
 
-def _filled_values(staging: DataFrame, columns: list[str]) -> DataFrame:
-    return staging.unpivot("src_seq", columns, "column_name", "typed").where(is_filled("typed"))
+def filled_values(staging: DataFrame, columns: list[str]) -> DataFrame:
+    """`src_seq`, `column_name` and `typed` for every value that is more than spaces."""
+    pairs = ", ".join(f"'{name}', {name}" for name in columns)
+    stacked = f"stack({len(columns)}, {pairs}) AS (column_name, typed)"
+    return staging.selectExpr("src_seq", stacked).where(is_filled("typed"))
 
 
 def cleansed_amounts(staging: DataFrame) -> DataFrame:
     """Every filled amount as money, with outcome `ok`, `overflow` or `unparseable`."""
-    parsed = _filled_values(staging, TYPED_AMOUNTS).withColumn("amount", clean_amount("typed"))
+    parsed = filled_values(staging, TYPED_AMOUNTS).withColumn("amount", clean_amount("typed"))
     outcome = f"""CASE WHEN amount IS NOT NULL THEN 'ok'
         WHEN {is_number.sql("typed")} THEN 'overflow'
         ELSE 'unparseable' END"""
@@ -25,7 +28,7 @@ def cleansed_amounts(staging: DataFrame) -> DataFrame:
 
 def cleansed_dates(staging: DataFrame) -> DataFrame:
     """Every filled date as a day, and whether it is one."""
-    parsed = _filled_values(staging, TYPED_DATES).withColumn("parsed_date", clean_date("typed"))
+    parsed = filled_values(staging, TYPED_DATES).withColumn("parsed_date", clean_date("typed"))
     return parsed.selectExpr("*", "parsed_date IS NOT NULL AS is_valid").drop("typed")
 
 

@@ -66,7 +66,7 @@ def _date_cell(column: str, needed: str, **inferences: str) -> Cell:
         return clean_date.sql(f"regexp_replace({tidied}, r'^(?:{layout}|.+)$', '{day_first}')")
 
     digits = f"translate({column}, '{LOOK_ALIKE_LETTERS}', '{LOOK_ALIKE_DIGITS}')"
-    serial = rf"try_cast(regexp_extract({column}, r'^ *(\d{{5}}) *$') AS int)"
+    serial = rf"try_cast(regexp_substr({column}, r'^ *\d{{5}} *$') AS int)"
     readings = {
         "look_alike_letters": clean_date.sql(digits),
         "surplus_text": rearranged(r"(\d+)-(\d+|[A-Za-z]{3})[A-Za-z]*-(\d{4})", "$1-$2-$3"),

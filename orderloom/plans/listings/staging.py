@@ -9,6 +9,7 @@ from orderloom.functions.dates import clean_date
 from orderloom.functions.references import header_ref, is_header, is_line
 from orderloom.model import TYPED_AMOUNTS, TYPED_DATES
 from orderloom.operators.joins import lookup_only_match
+from orderloom.plans.intake.cleansing import filled_values
 from orderloom.sources.tables import read_ledger, read_staging
 
 
@@ -62,8 +63,7 @@ def typed_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def decimal_comma_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts like `4,5` that load ten or a hundred times too high, and their likely meaning."""
     return (
-        read_staging(spark, data_dir)
-        .unpivot("src_seq", TYPED_AMOUNTS, "column_name", "typed")
+        filled_values(read_staging(spark, data_dir), TYPED_AMOUNTS)
         .where(r"typed RLIKE r'^[0-9]+,[0-9]{1,2}\z'")
         .withColumn("loads_as", clean_amount("typed"))
         .withColumn("probably", clean_amount("replace(typed, ',', '.')"))

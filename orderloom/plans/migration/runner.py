@@ -29,7 +29,8 @@ from orderloom.operators.faults import one_row_per_fault
 from orderloom.operators.numbering import highest_key, number_rows
 from orderloom.plans.integrity.loading import seed_statuses
 from orderloom.plans.migration import stages
-from orderloom.plans.reports.publishing import store_reports
+from orderloom.plans.reports.publishing import write_reports
+from orderloom.plans.upkeep.invoices import VERSIONS
 from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached
 from orderloom.sources.store import Snapshot, Store, Transaction
@@ -74,18 +75,16 @@ def migrate(
     raises `MigrationError` and the target stays as it was.
     """
     with target.begin() as transaction:
-        transaction.drop(REJECTS, *(table.name for table in LEDGER_TABLES))
-        transaction.notes["loads"] = {}
-        for table in LEDGER_TABLES[: LEDGER_TABLES.index(through) + 1]:
-            _load_stage(table, staging, transaction, FIRST_LOAD, strict=strict)
+        _replace_ledger(staging, transaction, through, strict)
 
 
 def migrate_and_report(
     staging: DataFrame, target: Store, period: Period = REPORTING_PERIOD
 ) -> None:
-    """Migrate `staging`, then store the three business reports on the tables just written."""
-    migrate(staging, target)
-    store_reports(target.snapshot().ledger(), target, period)
+    """As `migrate`, with the three business reports on the written tables in the same commit."""
+    with target.begin() as transaction:
+        _replace_ledger(staging, transaction)
+        write_reports(transaction, period)
 
 
 def migrate_append(staging: DataFrame, target: Store, load_id: str, strict: bool = False) -> None:
@@ -132,6 +131,16 @@ def stage_records(stored: Snapshot, load_id: str = FIRST_LOAD) -> dict[str, Stag
     return {name: StageRecord(**record) for name, record in recorded.items()}
 
 
+def _replace_ledger(
+    staging: DataFrame, transaction: Transaction, through: Table = INVOICES, strict: bool = False
+) -> None:
+    """Load into emptied tables. Keys start again, so what was recorded about old keys goes too."""
+    transaction.drop(REJECTS, VERSIONS, *(table.name for table in LEDGER_TABLES))
+    transaction.notes["loads"] = {}
+    for table in LEDGER_TABLES[: LEDGER_TABLES.index(through) + 1]:
+        _load_stage(table, staging, transaction, FIRST_LOAD, strict=strict)
+
+
 def _unfinished(stored: Snapshot, load_id: str) -> list[Table]:
     return [table for table in LEDGER_TABLES if table.name not in stage_records(stored, load_id)]
 

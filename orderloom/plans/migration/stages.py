@@ -39,11 +39,17 @@ SUPPLIER_CHECKS = required_checks(SUPPLIERS) + width_checks(SUPPLIERS)
 
 
 def supplier_candidates(staging: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The distinct suppliers after cleansing the phones, each with its lowest `src_seq`."""
+    """The distinct suppliers after cleansing the phones, each with its lowest `src_seq`.
+
+    `sound` says whether a candidate passes the checks that need no other row.
+    """
     return (
         staging.select(*scope, "src_seq", *supplier_values())
         .groupBy(*scope, *SUPPLIER_VALUES)
-        .agg(F.min("src_seq").alias("src_seq"))
+        .agg(
+            F.expr("min(src_seq) AS src_seq"),
+            F.expr(f"bool_and(NOT {fails_any(SUPPLIER_CHECKS)}) AS sound"),
+        )
     )
 
 
@@ -55,23 +61,23 @@ def judge_suppliers(
     An e-mail address belongs to the stored supplier that has it, or else to the earliest
     candidate that is otherwise sound.
     """
-    candidates = supplier_candidates(staging, scope)
+    candidates = supplier_candidates(staging, scope).withColumn(
+        "claim", F.expr("IF(sound, supp_email, NULL)")
+    )
+    claims = candidates.select(*scope, "src_seq", "claim")
     if stored is not None:
         candidates = without(candidates, stored.select(SUPPLIER_VALUES).distinct(), SUPPLIER_VALUES)
-    sound = f"NOT {fails_any(SUPPLIER_CHECKS)}"
-    claims = candidates.where(sound).select(*scope, "supp_email", "src_seq")
-    if stored is not None:
-        claims = claims.unionByName(stored.select("supp_email"), allowMissingColumns=True)
+        claims = claims.union(stored.selectExpr(*scope, "NULL AS src_seq", "supp_email"))
     contested = (
-        claims.groupBy(*scope, "supp_email")
+        claims.groupBy(*scope, "claim")
         .agg(
             F.expr("count(*) > 1 AS contested"),
             F.expr("IF(bool_or(src_seq IS NULL), NULL, min(src_seq)) AS owner"),
         )
         .where("contested")
     )
-    taken = Check("supp_email", "unique", f"contested AND NOT owner <=> src_seq AND {sound}")
-    checked = lookup(candidates, contested, [*scope, "supp_email"])
+    taken = Check("supp_email", "unique", "contested AND owner IS DISTINCT FROM src_seq")
+    checked = lookup(candidates, contested, [*scope, "claim"])
     return with_faults(checked, [*SUPPLIER_CHECKS, taken]).selectExpr(
         *scope, "src_seq", *SUPPLIER_VALUES, "faults", "false AS dropped"
     )

@@ -93,7 +93,7 @@ def duplicate_invoices(ledger: Ledger) -> DataFrame:
     )
     return (
         lookup(entries, groups, identity, "inner")
-        .where("invoice_id > first_invoice_id")
+        .where("invoice_id IS DISTINCT FROM first_invoice_id")
         .select("invoice_id", "first_invoice_id", *identity, "group_size")
     )
 

@@ -49,7 +49,7 @@ def line_estimates(ledger: Ledger, cutoff: date) -> DataFrame:
 
 def _described(lines: DataFrame, *kept: str) -> DataFrame:
     """The leading quantity and all words of each description. Having no quantity is a word too."""
-    quantity = "try_cast(regexp_extract(order_description, '^ *([0-9]+)') AS bigint)"
+    quantity = "try_cast(regexp_substr(order_description, '^ *[0-9]+') AS bigint)"
     words = r"regexp_extract_all(lower(coalesce(order_description, '')), r'\p{L}+', 0)"
     return lines.selectExpr(
         *kept,

@@ -13,10 +13,10 @@ from orderloom.functions.references import order_number
 from orderloom.functions.statuses import status_name
 from orderloom.functions.text import title_case
 from orderloom.model import ORDER_STATUSES
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, restricted_to
 from orderloom.operators.ranking import rows_of_rank
 from orderloom.plans.reports.actions import URGENCY, action_for, orders_with_action
-from orderloom.plans.reports.invoices import invoices_per_order, order_invoice_rollup, roll_up
+from orderloom.plans.reports.invoices import invoices_per_order, order_invoice_rollup
 from orderloom.sources.tables import Ledger
 
 
@@ -98,11 +98,16 @@ def order_full_details(ledger: Ledger) -> DataFrame:
     )
 
 
-def nth_highest_order(ledger: Ledger, n: int, rank_by: Literal["amount", "text"]) -> DataFrame:
+def nth_highest_order(
+    ledger: Ledger, n: int, rank_by: Literal["amount", "text"], probe: bool = True
+) -> DataFrame:
     """The orders of rank n by total: none if a tie covers that rank, several if they tie on it.
 
     `rank_by="text"` compares the formatted totals, so 800.00 beats 250,000.00; it is there for
-    figures that must agree with reports made that way. Only the winners' invoices are rolled up.
+    figures that must agree with reports made that way.
+
+    With `probe`, the winners' keys are looked up now, so that lines and invoices are filtered
+    and not shuffled. Without it nothing runs before the result is used, as a view requires.
     """
     measures = {"amount": F.col, "text": money_text}
     if rank_by not in measures:
@@ -110,11 +115,12 @@ def nth_highest_order(ledger: Ledger, n: int, rank_by: Literal["amount", "text"]
     measured = ledger.orders.withColumn("measure", measures[rank_by]("order_total_amount"))
     winners = rows_of_rank(measured, "measure", n)
 
-    pooled = lookup(ledger.orders, winners.select("order_ref").distinct(), ["order_ref"], "semi")
-    lines = ledger.lines.join(pooled.select("order_id", "order_ref"), "order_id")
-    invoices = ledger.invoices.join(lines.select("order_line_id", "order_ref"), "order_line_id")
+    pooled = restricted_to(ledger.orders, winners, "order_ref", probe)
+    lines = restricted_to(ledger.lines, pooled, "order_id", probe)
+    invoices = restricted_to(ledger.invoices, lines, "order_line_id", probe)
+    theirs = ledger.replacing(purchase_orders=pooled, order_lines=lines, invoices=invoices)
     return (
-        lookup(winners, roll_up(invoices), ["order_ref"])
+        lookup(winners, order_invoice_rollup(theirs), ["order_ref"])
         .join(ledger.suppliers, "supplier_id", "left")
         .select(
             "order_id",
@@ -128,6 +134,6 @@ def nth_highest_order(ledger: Ledger, n: int, rank_by: Literal["amount", "text"]
     )
 
 
-def second_highest_order(ledger: Ledger) -> DataFrame:
+def second_highest_order(ledger: Ledger, probe: bool = True) -> DataFrame:
     """The orders ranked second by their formatted total, compared as text."""
-    return nth_highest_order(ledger, 2, rank_by="text")
+    return nth_highest_order(ledger, 2, rank_by="text", probe=probe)

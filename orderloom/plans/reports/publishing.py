@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from orderloom.model import REPORTING_PERIOD, Period
 from orderloom.plans.reports import invoices, orders, suppliers
 from orderloom.plans.reports.actions import action_for, order_urgency
-from orderloom.sources.store import Store
+from orderloom.sources.store import Transaction
 from orderloom.sources.tables import Ledger
 
 PHONE_FAULTS = "supplier_phone_faults"
@@ -20,7 +20,7 @@ def report_views(ledger: Ledger, period: Period = REPORTING_PERIOD) -> dict[str,
         "order_invoice_rollup": invoices.order_invoice_rollup(ledger),
         "order_full_details": orders.order_full_details(ledger),
         "order_summary": orders.order_summary(ledger),
-        "second_highest_order": orders.second_highest_order(ledger),
+        "second_highest_order": orders.second_highest_order(ledger, probe=False),
         "supplier_order_summary": suppliers.supplier_order_summary(ledger, period),
     }
 
@@ -45,9 +45,10 @@ def register_invoice_action(ledger: Ledger) -> None:
     )
 
 
-def store_reports(ledger: Ledger, target: Store, period: Period = REPORTING_PERIOD) -> None:
-    """Write the three business reports, and the phones they could not show, in one commit."""
-    target.publish(
+def write_reports(transaction: Transaction, period: Period = REPORTING_PERIOD) -> None:
+    """Write the three business reports on the stored ledger, and the phones they could not show."""
+    ledger = transaction.ledger()
+    transaction.replace_all(
         {
             "order_summary": orders.order_summary(ledger),
             "second_highest_order": orders.second_highest_order(ledger),

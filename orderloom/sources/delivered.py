@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.numbering import number_rows
+from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
 # Possessive quantifiers never backtrack, so a line of any length is matched in linear time.
@@ -22,7 +22,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files at `path` as `record_id`, `file_name`, `line_no`, `raw_line`.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
-    lines of the file's earlier splits.
+    lines of the file's earlier splits; `record_id` counts on through all files, by their names.
+    The windows only see one row per split, a list that Spark holds in any case to plan the scan.
     """
     scanned = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
@@ -31,14 +32,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value AS raw_line",
     )
     lines = materialize(scanned, "delivered-lines")
-    earlier = Window.partitionBy("file_name").orderBy("split_start")
-    shifts = (
-        lines.groupBy("file_name", "split_start")
-        .agg(F.expr("count(*) AS size"), F.expr("max(scan_id) AS last_id"))
-        .withColumn("shift", F.sum("size").over(earlier) - F.col("last_id"))
+    splits = lines.groupBy("file_name", "split_start").agg(
+        F.expr("count(*) AS size"), F.expr("max(scan_id) AS last_id")
+    )
+    shifts = splits.selectExpr(
+        "file_name",
+        "split_start",
+        "sum(size) OVER (ORDER BY file_name, split_start) - last_id AS to_record",
+        "sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_id AS to_line",
+    )
+    return lookup(lines, shifts, ["file_name", "split_start"]).selectExpr(
+        "scan_id + to_record AS record_id", "file_name", "scan_id + to_line AS line_no", "raw_line"
     )
-    numbered = number_rows(lines.join(shifts, ["file_name", "split_start"]), "scan_id", "record_id")
-    return numbered.selectExpr("record_id", "file_name", "scan_id + shift AS line_no", "raw_line")
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

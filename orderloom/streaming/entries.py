@@ -12,7 +12,7 @@ from orderloom.functions.dates import clean_date, invalid_date
 from orderloom.functions.references import HEADER, LINE, row_kind
 from orderloom.functions.text import is_filled
 from orderloom.model import SUPPLIER_VALUES, TYPED_AMOUNTS, TYPED_DATES
-from orderloom.sources.store import Store, Transaction
+from orderloom.sources.store import Snapshot, Store, Transaction
 from orderloom.streaming.sink import start_job
 
 CLEAN_ENTRIES, QUARANTINED_ENTRIES = "feed_entries", "feed_quarantine"
@@ -73,6 +73,11 @@ def start_cleansing(feed: DataFrame, target: Store, interval: str | None = None)
     return start_job("cleansing", first_arrivals, target, append, interval=interval)
 
 
+def all_entries(stored: Snapshot) -> DataFrame:
+    """The clean and the quarantined entries together."""
+    return stored.read(CLEAN_ENTRIES).unionByName(stored.read(QUARANTINED_ENTRIES).drop("reason"))
+
+
 def daily_quality(feed: DataFrame) -> DataFrame:
     """Per day of entry: how many entries there are, and how many are late, repaired or bad."""
     parsed = feed.withColumns(

@@ -24,9 +24,7 @@ def _caught_up(
 
 def stream_feed_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed entry exactly once, cleansed, with the faulty ones quarantined."""
-    stored = _caught_up(spark, data_dir, entries.start_cleansing)
-    quarantined = stored.read(entries.QUARANTINED_ENTRIES).drop("reason")
-    return stored.read(entries.CLEAN_ENTRIES).unionByName(quarantined)
+    return entries.all_entries(_caught_up(spark, data_dir, entries.start_cleansing))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from orderloom.plans.migration.runner import migrate_and_report
 from orderloom.session import build_session
 from orderloom.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.example import example_rows
+from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +17,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.shuffle.partitions": "8",
         },
     )
@@ -47,3 +48,11 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def migrated(spark, tmp_path_factory) -> Store:
+    """The hand-worked example, migrated and reported on. Tests only read it."""
+    target = Store(spark, str(tmp_path_factory.mktemp("example")))
+    migrate_and_report(frame(spark, "order_staging", example_rows()), target)
+    return target

@@ -84,8 +84,23 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for key, value in previous.items():
+        for key, value in reversed(previous.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def edit_distance(a: str, b: str) -> int:
+    above = list(range(len(b) + 1))
+    for i, left in enumerate(a, start=1):
+        row = [i]
+        for j, right in enumerate(b, start=1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (left != right)))
+        above = row
+    return above[-1]
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every Parquet file below a folder, with when it was last written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}

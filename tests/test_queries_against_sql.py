@@ -1,5 +1,6 @@
 """Every ready-made query, on ordinary, awkward and empty tables, against its DuckDB statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -41,7 +42,8 @@ def results(request, spark):
     """The selected cases, computed a few at a time because small queries leave cores idle."""
 
     def run(name: str, data_dir: str):
-        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["folder"])
@@ -56,7 +58,8 @@ def results(request, spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_gives_the_rows_of_its_statement(request, results, name, folder):
-    actual = results[name, folder].result()
+    actual, plan = results[name, folder].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     if name in INEXACT:
         assert statement_of(name) is None
         assert actual.num_rows > 0 or folder == "empty_dir"
