@@ -116,11 +116,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the target's tables, with the report views and the rules available by name."""
     stored = Store(spark, args.target).snapshot()
     register_rules(spark)
+    for name in stored.names:
+        stored.read(name).createOrReplaceTempView(name)
+    # A view takes the place of a stored report of its name, which may be out of date.
     if all(table.name in stored for table in LEDGER_TABLES):
         publishing.publish_views(stored.ledger())
         publishing.register_invoice_action(stored.ledger())
-    for name in stored.names:
-        stored.read(name).createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args.output)
 
 

@@ -48,7 +48,8 @@ def day(text: str) -> str:
     separated = r"^(\d\d?)[^A-Za-z0-9]+(\d\d?|[A-Za-z]+)[^A-Za-z0-9]+(\d{4})$"
     compact = r"^(\d\d)(\d\d|[A-Za-z]{3})(\d{4})$"
     d, m, y = (
-        f"(regexp_extract({typed}, '{separated}', {n}) || regexp_extract({typed}, '{compact}', {n}))"
+        f"(regexp_extract({typed}, '{separated}', {n})"
+        f" || regexp_extract({typed}, '{compact}', {n}))"
         for n in (1, 2, 3)
     )
     month = f"""coalesce(list_position({_MONTHS}, lower({m})),

@@ -38,8 +38,8 @@ def near_pairs(texts: DataFrame, column: str, crowded: int = CROWDED_BUCKET) ->
     """
     distinct = texts.selectExpr(f"{column} AS text").where("text IS NOT NULL").distinct()
     # The texts are few bytes but much work, so their partitions must not be merged by size.
-    distinct = distinct.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    coarse = _signed(distinct.selectExpr("text", f"{_CORE} AS core"), _COARSE_SIGNATURES)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    coarse = _coarse_signatures(distinct.repartition(tasks))
     sizes = coarse.groupBy("signature").agg(F.expr("count(*) AS size")).where("size > 1")
     shared = materialize(lookup(coarse, sizes, ["signature"], "inner"), "signatures")
 
@@ -50,17 +50,14 @@ def near_pairs(texts: DataFrame, column: str, crowded: int = CROWDED_BUCKET) ->
     return candidates.distinct()
 
 
-_CORE = f"regexp_replace(text, '[^{_ALPHABET}]+', '')"
-_COARSE_SIGNATURES = "array({})".format(
-    ", ".join(
-        f"xxhash64({number}, translate(core, '{''.join(erased)}', ''))"
-        for number, erased in enumerate(combinations(_CLASSES, 2 * MAX_EDITS))
+def _coarse_signatures(texts: DataFrame) -> DataFrame:
+    """Erase all characters that are in no class, then those of each choice of four classes."""
+    remainders = ", ".join(
+        f"xxhash64({choice}, translate(core, '{''.join(erased)}', ''))"
+        for choice, erased in enumerate(combinations(_CLASSES, 2 * MAX_EDITS))
     )
-)
-
-
-def _signed(texts: DataFrame, signatures: str) -> DataFrame:
-    return texts.selectExpr("text", f"explode({signatures}) AS signature")
+    cores = texts.selectExpr("text", f"regexp_replace(text, '[^{_ALPHABET}]+', '') AS core")
+    return cores.selectExpr("text", f"explode(array({remainders})) AS signature")
 
 
 def _fine_signatures(texts: DataFrame) -> DataFrame:

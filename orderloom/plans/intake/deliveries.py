@@ -26,6 +26,7 @@ def ingest_lines(lines: DataFrame, target: Store) -> None:
         STAGING: ["src_seq", "extract_id", *TYPED_COLUMNS, *LINE_ORIGIN],
         MALFORMED: [*LINE_ORIGIN, "raw_line"],
     }
+    destination = f"IF(raw_line IS NULL, '{STAGING}', '{MALFORMED}')"
     with target.begin() as transaction:
         transaction.drop(*tables)
-        transaction.append_split(parsed, f"IF(raw_line IS NULL, '{STAGING}', '{MALFORMED}')", tables)
+        transaction.append_split(parsed, destination, tables)

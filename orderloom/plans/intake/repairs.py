@@ -89,13 +89,14 @@ def _amount_cell(column: str, needed: str, **inferences: str) -> Cell:
     return Cell(column, needed, f"{column}_value", readings, as_money, is_ranged=True)
 
 
-def _status_cell(column: str, statuses: Mapping[int, str], needed: str, **inferences: str) -> Cell:
+def _status_cell(column: str, statuses: Mapping[int, str], needed: str) -> Cell:
     typed = ascii_upper.sql(f"trim({column})")
     nearest = " ".join(
         f"WHEN levenshtein({typed}, '{name.upper()}', {MAX_STATUS_EDITS}) >= 0 THEN '{name}'"
         for name in statuses.values()
     )
-    return Cell(column, needed, f"{column}_value", {"spelling": f"CASE {nearest} END"}, inferences)
+    readings, inferences = {"spelling": f"CASE {nearest} END"}, {"usual": f"usual_{column}"}
+    return Cell(column, needed, f"{column}_value", readings, inferences)
 
 
 def _with_header(header: str) -> str:
@@ -109,6 +110,7 @@ def _with_header(header: str) -> str:
 _HEADER, _LINE = is_header.sql("order_ref"), is_line.sql("order_ref")
 _OTHER_LINES = "lines_total - coalesce(order_line_amount_value, 0)"
 _OTHERS_ALL_LOAD = "unread_lines = IF(order_line_amount_value IS NULL, 1, 0)"
+_HEADER_ABOVE = "IF(above.supplier_name = supplier_name, above.header, NULL)"
 
 CELLS = (
     _date_cell("order_date", _HEADER, first_invoice="first_invoiced"),
@@ -125,10 +127,8 @@ CELLS = (
     _amount_cell(
         "invoice_amount", is_filled.sql("invoice_amount"), own_line="order_line_amount_value"
     ),
-    _status_cell("order_status", ORDER_STATUSES, f"{_HEADER} OR {_LINE}", usual="usual_order_status"),
-    _status_cell(
-        "invoice_status", INVOICE_STATUSES, "invoice_status IS NOT NULL", usual="usual_invoice_status"
-    ),
+    _status_cell("order_status", ORDER_STATUSES, f"{_HEADER} OR {_LINE}"),
+    _status_cell("invoice_status", INVOICE_STATUSES, "invoice_status IS NOT NULL"),
     Cell(
         "order_ref",
         needed="true",
@@ -136,7 +136,7 @@ CELLS = (
         readings={"case_and_spaces": ascii_upper.sql("trim(order_ref)")},
         inferences={
             "invoice_reference": _with_header("billed_header"),
-            "row_above": _with_header("IF(above.supplier_name = supplier_name, above.header, NULL)"),
+            "row_above": _with_header(_HEADER_ABOVE),
         },
     ),
 )
@@ -233,7 +233,8 @@ def _proposals(broken: DataFrame, cell: Cell, lessons: Row, orders: DataFrame) -
         holds += f" AND (method IN ({inferred}) OR candidate BETWEEN '{usual[0]}' AND '{usual[1]}')"
     if cell.column == "order_ref":
         # A line needs a header that exists, and a header needs lines that are missing theirs.
-        proposals = lookup(proposals.withColumn("header", header_ref("candidate")), orders, ["header"])
+        proposals = proposals.withColumn("header", header_ref("candidate"))
+        proposals = lookup(proposals, orders, ["header"])
         holds += f" AND has_header = {is_line.sql('candidate')}"
     return proposals.selectExpr(
         "src_seq",

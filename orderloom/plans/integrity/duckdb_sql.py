@@ -86,7 +86,7 @@ CHECK_LENGTHS = _union(
 
 CHECK_AMOUNT_PRECISION = _union(
     f"""SELECT '{table}' AS table_name, row_id,
-               CASE WHEN abs({amount}) >= 99999999.995 THEN 'overflow' ELSE 'rounded' END AS outcome,
+               if(abs({amount}) >= 99999999.995, 'overflow', 'rounded') AS outcome,
                {amount} AS given_amount,
                TRY_CAST(round({amount}, 2) AS DECIMAL(10,2)) AS stored_amount
         FROM {table} WHERE round({amount}, 2) <> {amount} OR abs({amount}) > 99999999.99"""
@@ -100,12 +100,12 @@ _BAD_IDS = _union(
 )
 
 _CHILD_OUTCOMES = ", ".join(
-    f"""judged_{table} AS (
+    f"""screened_{table} AS (
         SELECT '{table}' AS table_name, row_id, {_KEYS[table]} AS id,
                CASE WHEN row_id IN (SELECT row_id FROM faulty WHERE faulty.table_name = '{table}')
                         THEN 'rejected'
                     WHEN {_KEYS[parent]} IS NULL OR {_KEYS[parent]} IN (
-                        SELECT p.id FROM judged_{parent} p WHERE p.outcome = 'loaded')
+                        SELECT p.id FROM screened_{parent} p WHERE p.outcome = 'loaded')
                         THEN 'loaded'
                     ELSE 'parent_rejected' END AS outcome,
                TRY_CAST(round({amount}, 2) AS DECIMAL(10,2)) AS amount
@@ -122,7 +122,7 @@ WITH faulty AS MATERIALIZED (
     UNION ALL SELECT 'draft_suppliers', row_id
               FROM draft_suppliers SEMI JOIN ({CHECK_UNIQUE}) USING (supp_email)
     UNION ALL {_BAD_IDS}
-), judged_draft_suppliers AS (
+), screened_draft_suppliers AS (
     SELECT 'draft_suppliers' AS table_name, row_id, supplier_id AS id,
            CASE WHEN row_id IN (
                SELECT row_id FROM faulty WHERE faulty.table_name = 'draft_suppliers')
@@ -131,7 +131,7 @@ WITH faulty AS MATERIALIZED (
     FROM draft_suppliers
 ), {_CHILD_OUTCOMES}
 SELECT table_name, row_id, outcome, CASE WHEN outcome = 'loaded' THEN amount END AS stored_amount
-FROM ({_union(f"SELECT * FROM judged_{table}" for table in _KEYS)})
+FROM ({_union(f"SELECT * FROM screened_{table}" for table in _KEYS)})
 """
 
 _SIZES = _union(

@@ -17,13 +17,15 @@ from orderloom.plans.integrity.constraints import (
     width_checks,
     with_parent_flag,
 )
+from orderloom.plans.upkeep.invoices import VERSIONS
 from orderloom.sources.store import Store, Transaction
 from orderloom.sources.tables import Ledger, constant_rows
 
 
 def status_lookup(spark: SparkSession, name: str) -> DataFrame:
     """The lookup `order_status` or `invoice_status` as a table."""
-    return constant_rows(spark, STATUS_LOOKUPS[name].items(), "status_id bigint, status_name string")
+    rows = STATUS_LOOKUPS[name].items()
+    return constant_rows(spark, rows, "status_id bigint, status_name string")
 
 
 def seed_statuses(transaction: Transaction) -> None:
@@ -43,7 +45,7 @@ def quarantine_of(table: Table) -> str:
     return f"{table.draft_name}_quarantine"
 
 
-def judge_draft(table: Table, drafts: Ledger, loaded: Ledger) -> DataFrame:
+def screen_draft(table: Table, drafts: Ledger, loaded: Ledger) -> DataFrame:
     """A draft table in the ledger's types, with `faults` and an `outcome` for every row.
 
     A row is `rejected` for its own faults; every holder of a repeated id or e-mail has one. It
@@ -86,13 +88,13 @@ def load_drafts(drafts: Ledger, target: Store) -> None:
     """
     with target.begin() as transaction:
         for table in LEDGER_TABLES:
-            judged = judge_draft(table, drafts, transaction.ledger())
+            screened = screen_draft(table, drafts, transaction.ledger())
             quarantine = quarantine_of(table)
             transaction.drop(table.name, quarantine)
             transaction.append_split(
-                judged,
+                screened,
                 f"IF(outcome = 'loaded', '{table.name}', '{quarantine}')",
-                {table.name: ["row_id", *table.columns], quarantine: judged.columns},
+                {table.name: ["row_id", *table.columns], quarantine: screened.columns},
             )
 
 
@@ -132,5 +134,6 @@ class Offer:
         if any(self.failed_rows.values()):
             return False
         with target.begin() as transaction:
+            transaction.drop(VERSIONS)
             self.write(transaction)
         return True

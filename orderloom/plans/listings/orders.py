@@ -101,7 +101,8 @@ def order_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that have lines, with the sum of those beside the header's total."""
     ledger = read_ledger(spark, data_dir)
-    sums = ledger.lines.groupBy("order_id").agg(money_total("order_line_amount").alias("line_total"))
+    line_total = money_total("order_line_amount").alias("line_total")
+    sums = ledger.lines.groupBy("order_id").agg(line_total)
     return ledger.orders.select("order_id", "order_total_amount").join(sums, "order_id")
 
 

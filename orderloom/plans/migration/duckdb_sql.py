@@ -76,7 +76,7 @@ _INVOICE_FAULTS = _faults(
 
 
 def _migration(batch: str = "0", onto_ledger: bool = False) -> str:
-    """A WITH clause that migrates each `batch` alone, giving `judged_<table>` and `new_<table>`."""
+    """A WITH clause migrating each `batch` alone into `screened_<table>` and `new_<table>`."""
 
     def stored(table: str, columns: str) -> str:
         return f"UNION ALL SELECT 0, {columns} FROM {table}" if onto_ledger else ""
@@ -85,7 +85,7 @@ def _migration(batch: str = "0", onto_ledger: bool = False) -> str:
         last = f"(SELECT coalesce(max({key}), 0) FROM {table})" if onto_ledger else "0"
         return f"""new_{table} AS MATERIALIZED (
             SELECT *, {last} + row_number() OVER (ORDER BY src_seq) AS {key}
-            FROM judged_{table} WHERE faults = [] AND NOT dropped)"""
+            FROM screened_{table} WHERE faults = [] AND NOT dropped)"""
 
     same = " AND ".join(f"c.{c} IS NOT DISTINCT FROM k.{c}" for c in SUPPLIER_COLUMNS.split(", "))
     unknown = f"ANTI JOIN suppliers k ON {same}" if onto_ledger else ""
@@ -96,14 +96,14 @@ candidates AS (
     SELECT *, {SUPPLIER_FAULTS} AS own_faults
     FROM (SELECT batch, {OFFERED_SUPPLIER}, min(src_seq) AS src_seq FROM staged GROUP BY ALL) c
     {unknown}),
-judged_suppliers AS MATERIALIZED (
+screened_suppliers AS MATERIALIZED (
     SELECT batch, src_seq, {SUPPLIER_COLUMNS}, false AS dropped,
            CASE WHEN own_faults = [] AND supp_email IS NOT NULL AND ({held} OR 1 < row_number()
                     OVER (PARTITION BY batch, supp_email, own_faults = [] ORDER BY src_seq))
                 THEN {_faults(supp_email="'unique'")} ELSE own_faults END AS faults
     FROM candidates),
 {keyed("suppliers", "supplier_id")},
-judged_purchase_orders AS MATERIALIZED (
+screened_purchase_orders AS MATERIALIZED (
     SELECT batch, src_seq, order_ref, order_description,
            {amount("s.order_total_amount")} AS order_total_amount, p.id AS supplier_id,
            {day("s.order_date")} AS order_date, {ORDER_STATUS_ID} AS status_id,
@@ -115,7 +115,7 @@ judged_purchase_orders AS MATERIALIZED (
                GROUP BY ALL) p USING (batch, supplier_name)
     WHERE length(order_ref) = 5),
 {keyed("purchase_orders", "order_id")},
-judged_order_lines AS MATERIALIZED (
+screened_order_lines AS MATERIALIZED (
     SELECT s.batch, src_seq, p.id AS order_id, order_description,
            {amount("s.order_line_amount")} AS order_line_amount, {ORDER_STATUS_ID} AS status_id,
            s.order_ref AS order_line_ref, false AS dropped, {_LINE_FAULTS} AS faults
@@ -126,7 +126,7 @@ judged_order_lines AS MATERIALIZED (
                GROUP BY ALL) p ON p.batch = s.batch AND p.order_ref = left(s.order_ref, 5)
     WHERE length(s.order_ref) > 5),
 {keyed("order_lines", "order_line_id")},
-judged_invoices AS MATERIALIZED (
+screened_invoices AS MATERIALIZED (
     SELECT s.batch, src_seq, invoice_reference, {day("s.invoice_date")} AS invoice_date,
            {INVOICE_STATUS_ID} AS status_id, invoice_hold_reason,
            {amount("s.invoice_amount")} AS invoice_amount, invoice_description,
@@ -167,7 +167,7 @@ FROM new_invoices
 MIGRATION_FAULTS = _migration() + _union(
     f"""SELECT '{table}' AS stage, src_seq, fault.column_name, {-20000 - no} AS error_code,
                fault.rule
-        FROM (SELECT src_seq, unnest(faults) AS fault FROM judged_{table})"""
+        FROM (SELECT src_seq, unnest(faults) AS fault FROM screened_{table})"""
     for no, (table, *_) in enumerate(_STAGES, start=1)
 )
 
@@ -175,8 +175,8 @@ MIGRATE_ALL = _migration() + _union(
     [
         *(
             f"""SELECT '{table}' AS table_name, count(*) AS loaded_rows,
-                       (SELECT count(*) FROM judged_{table} WHERE faults <> []) AS rejected_rows,
-                       (SELECT count(*) FROM judged_{table} WHERE dropped) AS dropped_rows,
+                       (SELECT count(*) FROM screened_{table} WHERE faults <> []) AS rejected_rows,
+                       (SELECT count(*) FROM screened_{table} WHERE dropped) AS dropped_rows,
                        {_amount_total(money)} AS amount_total
                 FROM new_{table}"""
             for table, _, money, _ in _STAGES
@@ -199,7 +199,7 @@ MIGRATE_RESTART = _migration() + _union(
 MIGRATE_APPEND = _migration(onto_ledger=True) + _union(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
                count(*) AS rows_added,
-               (SELECT count(*) FROM judged_{table} WHERE faults <> []) AS rejected_rows,
+               (SELECT count(*) FROM screened_{table} WHERE faults <> []) AS rejected_rows,
                coalesce(max({key}), (SELECT max({key}) FROM {table}), 0) AS max_id,
                {_amount_total(money)} AS added_amount
         FROM new_{table}"""
@@ -210,7 +210,7 @@ _STAGE_TALLIES = _union(
     f"""SELECT {no} AS stage_no, '{table}' AS stage, count(*) FILTER (WHERE NOT dropped) AS kept,
                count(*) FILTER (WHERE faults <> []) AS faulty,
                min(src_seq) FILTER (WHERE faults <> []) AS first_faulty
-        FROM judged_{table}"""
+        FROM screened_{table}"""
     for no, (table, *_) in enumerate(_STAGES, start=1)
 )
 
@@ -227,7 +227,7 @@ FROM (SELECT *, min(stage_no) FILTER (WHERE faulty > 0) OVER () AS stop FROM ({_
 """
 
 _VERDICTS = _union(
-    f"SELECT batch, {no} AS stage_no, faults <> [] AS faulty, dropped FROM judged_{table}"
+    f"SELECT batch, {no} AS stage_no, faults <> [] AS faulty, dropped FROM screened_{table}"
     for no, (table, *_) in enumerate(_STAGES, start=1)
 )
 

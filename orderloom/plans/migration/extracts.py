@@ -19,8 +19,8 @@ def trial_per_extract(staging: DataFrame) -> DataFrame:
     therefore use the offered rows, so the four stages need no keys and do not wait for each other.
     """
     verdicts = union_all(
-        judged.selectExpr("extract_id", f"{number} AS stage_no", "faults", "dropped")
-        for number, judged in enumerate(_judged_stages(staging), start=1)
+        screened.selectExpr("extract_id", f"{number} AS stage_no", "faults", "dropped")
+        for number, screened in enumerate(_screened_stages(staging), start=1)
     )
     tallies = verdicts.groupBy("extract_id").agg(
         F.expr(f"count_if(stage_no = {len(LEDGER_TABLES)}) AS staged_rows"),
@@ -45,15 +45,16 @@ def trial_per_extract(staging: DataFrame) -> DataFrame:
     )
 
 
-def _judged_stages(staging: DataFrame) -> list[DataFrame]:
-    suppliers = stages.supplier_candidates(staging, _SCOPE)
+def _screened_stages(staging: DataFrame) -> list[DataFrame]:
+    candidates = stages.supplier_candidates(staging, _SCOPE)
+    suppliers = candidates.withColumnRenamed("src_seq", "supplier_id")
     known_status = F.col("order_status").isin(*ORDER_STATUSES.values())
     orders = staging.where(is_header("order_ref") & known_status)
     # Once every line has loaded, the invoices that find a line are exactly those of the lines.
     not_a_line = F.expr(f"{is_line.sql('order_line_ref')} IS NOT TRUE")
     return [
-        stages.judge_suppliers(staging, scope=_SCOPE),
-        stages.judge_orders(staging, suppliers.withColumnRenamed("src_seq", "supplier_id"), _SCOPE),
-        stages.judge_lines(staging, orders.withColumnRenamed("src_seq", "order_id"), _SCOPE),
+        stages.screen_suppliers(staging, scope=_SCOPE),
+        stages.screen_orders(staging, suppliers, _SCOPE),
+        stages.screen_lines(staging, orders.withColumnRenamed("src_seq", "order_id"), _SCOPE),
         stages.checked_invoices(staging).withColumn("dropped", not_a_line),
     ]

@@ -38,6 +38,12 @@ from orderloom.sources.store import Snapshot, Store, Transaction
 REJECTS = "migration_rejects"
 FIRST_LOAD = "initial"
 
+_CHILD_STAGES = {
+    ORDERS: stages.screen_orders,
+    LINES: stages.screen_lines,
+    INVOICES: stages.screen_invoices,
+}
+
 
 @dataclass(frozen=True)
 class StageRecord:
@@ -145,12 +151,11 @@ def _unfinished(stored: Snapshot, load_id: str) -> list[Table]:
     return [table for table in LEDGER_TABLES if table.name not in stage_records(stored, load_id)]
 
 
-def _judge(table: Table, staging: DataFrame, stored: Snapshot) -> DataFrame:
+def _screen(table: Table, staging: DataFrame, stored: Snapshot) -> DataFrame:
     if table is SUPPLIERS:
         known = stored.read(table.name) if table.name in stored else None
-        return stages.judge_suppliers(staging, known)
-    judge = {ORDERS: stages.judge_orders, LINES: stages.judge_lines, INVOICES: stages.judge_invoices}
-    return judge[table](staging, stored.read(table.parent.name))
+        return stages.screen_suppliers(staging, known)
+    return _CHILD_STAGES[table](staging, stored.read(table.parent.name))
 
 
 def _load_stage(
@@ -161,11 +166,11 @@ def _load_stage(
     attempt: int = 1,
     strict: bool = False,
 ) -> None:
-    """Judge the rows of one stage, then append those that load and the faults of the others."""
+    """Screen the rows of one stage, then append those that load and the faults of the others."""
     values = table.columns[1:]
-    judged = _judge(table, staging, transaction).select("src_seq", *values, "faults", "dropped")
-    with cached(judged):
-        tally = judged.selectExpr(
+    screened = _screen(table, staging, transaction).select("src_seq", *values, "faults", "dropped")
+    with cached(screened):
+        tally = screened.selectExpr(
             f"count_if({stages.LOADS}) AS loaded",
             "count(faults) AS rejected",
             "count_if(dropped) AS dropped",
@@ -179,14 +184,14 @@ def _load_stage(
         is_new = table.name not in transaction
         keys_after = 0 if is_new else highest_key(transaction.read(table.name), table.key)
         loaded = number_rows(
-            judged.where(stages.LOADS).select("src_seq", *values),
+            screened.where(stages.LOADS).select("src_seq", *values),
             "src_seq",
             table.key,
             after=keys_after,
             reach=max(-tally.lowest, tally.highest),
         )
         rejects = one_row_per_fault(
-            judged,
+            screened,
             f"'{table.name}' AS stage",
             f"{table.error_code} AS error_code",
             "src_seq",

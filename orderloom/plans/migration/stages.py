@@ -53,7 +53,7 @@ def supplier_candidates(staging: DataFrame, scope: Sequence[str] = ()) -> DataFr
     )
 
 
-def judge_suppliers(
+def screen_suppliers(
     staging: DataFrame, stored: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The supplier candidates that are not `stored` already.
@@ -83,7 +83,7 @@ def judge_suppliers(
     )
 
 
-def judge_orders(staging: DataFrame, suppliers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def screen_orders(staging: DataFrame, suppliers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The headers, each with the one supplier of its name. An unknown status drops a header."""
     headers = staging.where(is_header("order_ref")).select(
         *_origin(staging),
@@ -117,7 +117,7 @@ def judge_orders(staging: DataFrame, suppliers: DataFrame, scope: Sequence[str]
     )
 
 
-def judge_lines(staging: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def screen_lines(staging: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The lines, repeats included, each with the one order that its reference begins with."""
     lines = staging.where(is_line("order_ref")).select(
         *_origin(staging),
@@ -164,7 +164,7 @@ def checked_invoices(staging: DataFrame) -> DataFrame:
     return with_faults(invoices, checks)
 
 
-def judge_invoices(staging: DataFrame, lines: DataFrame) -> DataFrame:
+def screen_invoices(staging: DataFrame, lines: DataFrame) -> DataFrame:
     """The invoices, each on the newest line with its row's reference, or dropped if none has it."""
     attached = lookup_highest(checked_invoices(staging), lines, ["order_line_ref"], "order_line_id")
     return attached.selectExpr(

@@ -71,11 +71,12 @@ def hold_reasons(ledger: Ledger) -> DataFrame:
 def supplier_worklist(ledger: Ledger) -> DataFrame:
     """Every supplier's orders counted by action, and the oldest order to follow up."""
     to_chase = f"action = '{TO_FOLLOW_UP}'"
+    counts = [f"count_if(action = '{action}') AS {name}" for name, action in _ACTION_COUNTS.items()]
     per_supplier = (
         orders_with_action(ledger)
         .groupBy("supplier_id")
         .agg(
-            *(F.expr(f"count_if(action = '{of}') AS {name}") for name, of in _ACTION_COUNTS.items()),
+            *map(F.expr, counts),
             F.expr(f"sum(order_total_amount) FILTER (WHERE {to_chase}) AS chased"),
             F.expr(f"min(struct(order_date, order_id)) FILTER (WHERE {to_chase}) AS oldest"),
         )

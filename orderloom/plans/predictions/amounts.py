@@ -9,7 +9,6 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Ledger
 
@@ -26,7 +25,7 @@ def line_estimates(ledger: Ledger, cutoff: date) -> DataFrame:
     `4 x premium cabinets`. That is a linear regression on logarithms. Without any positive
     earlier amount to learn from, every estimate is 1.
     """
-    dated = lookup(ledger.lines, ledger.orders.select("order_id", "order_date"), ["order_id"], "inner")
+    dated = ledger.lines.join(ledger.orders.select("order_id", "order_date"), "order_id")
     scored = dated.where(f"order_date >= DATE '{cutoff}'")
     earlier = dated.where(f"order_date < DATE '{cutoff}' AND order_line_amount > 0")
     training = materialize(_described(earlier, "ln(order_line_amount) AS label"), "line-examples")
@@ -36,7 +35,7 @@ def line_estimates(ledger: Ledger, cutoff: date) -> DataFrame:
 
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="bag", vocabSize=VOCABULARY_SIZE, binary=True),
+            CountVectorizer(inputCol="words", outputCol="bag", vocabSize=VOCABULARY_SIZE),
             VectorAssembler(inputCols=["log_quantity", "bag"], outputCol="features"),
             LinearRegression(regParam=1e-3),
         ]

@@ -67,8 +67,9 @@ def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
     """
     history = _History.of(orders)
     capped = f"least(greatest(CAST(order_total_amount AS double), 0), {history.size_cap}D)"
+    recent_size = f"IF({_MONTH_NO} >= {history.months.start}, {capped}, NULL) AS size"
     suppliers = (
-        orders.selectExpr("supplier_id", f"IF({_MONTH_NO} >= {history.months[0]}, {capped}, NULL) size")
+        orders.selectExpr("supplier_id", recent_size)
         .groupBy("supplier_id")
         .agg(
             F.expr("count(size) AS orders"),
@@ -77,7 +78,11 @@ def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
         )
     )
     overall = suppliers.selectExpr(
-        "struct(avg(orders) orders, sum(spent) / sum(orders) size, sum(squares) / sum(orders) square)"
+        """struct(
+            avg(orders) AS orders,
+            sum(spent) / sum(orders) AS size,
+            sum(squares) / sum(orders) AS square
+        )"""
     ).scalar()
     # The posterior mean of a Poisson rate whose gamma prior is centred on the overall rate.
     rate = f"""(orders + {PRIOR_RATE_ORDERS})
@@ -118,10 +123,9 @@ def forecast_backtest(orders: DataFrame, horizon: int = 3) -> DataFrame:
     forecast = spend_forecast(numbered.where(f"month_no <= {last - horizon}"), horizon)
     totals = supplier_months(numbered.where(f"month_no > {last - 2 * horizon}"))
     key = ["supplier_id", "forecast_month"]
-    actual = totals.selectExpr("supplier_id", "order_month AS forecast_month", "order_total AS actual")
-    naive = totals.selectExpr(
-        "supplier_id", f"add_months(order_month, {horizon}) AS forecast_month", "order_total AS naive"
-    )
+    actual = totals.select("supplier_id", "order_month", "order_total").toDF(*key, "actual")
+    shifted = actual.withColumn("forecast_month", F.add_months("forecast_month", horizon))
+    naive = shifted.withColumnRenamed("actual", "naive")
     return (
         forecast.join(actual, key, "left")
         .join(naive, key, "left")

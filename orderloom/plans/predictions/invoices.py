@@ -86,9 +86,9 @@ def lag_predictions(ledger: Ledger, cutoff: date) -> DataFrame:
     sizes = ledger.lines.groupBy("order_id").agg(
         F.expr(f"least(count(*), {LARGE_ORDER_LINES}) AS size")
     )
-    described = ledger.orders.join(first_invoices, "order_id", "left").join(sizes, "order_id", "left")
+    invoiced = ledger.orders.join(first_invoices, "order_id", "left")
     orders = materialize(
-        described.selectExpr(
+        invoiced.join(sizes, "order_id", "left").selectExpr(
             "order_id",
             "supplier_id",
             "size",
@@ -100,9 +100,8 @@ def lag_predictions(ledger: Ledger, cutoff: date) -> DataFrame:
     training = orders.where("is_earlier AND actual_days IS NOT NULL")
     # An exact median keeps one counter per distinct number of days, so its state is small.
     overall = training.agg(F.median("actual_days")).first()[0] or 0.0
-    blended = (
-        f"(count(*) * median(actual_days) + {PRIOR_ORDERS * overall}D) / (count(*) + {PRIOR_ORDERS})"
-    )
+    trust = f"count(*) / (count(*) + {PRIOR_ORDERS}D)"
+    blended = f"{overall}D + {trust} * (median(actual_days) - {overall}D)"
     habits = training.groupBy("supplier_id").agg(F.expr(f"{blended} AS usual_days"))
     factors = (
         lookup(training, habits, ["supplier_id"])

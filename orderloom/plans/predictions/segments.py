@@ -15,7 +15,7 @@ FEATURES = ["log_orders", "log_size", "pending_share"]
 
 
 def supplier_features(ledger: Ledger) -> DataFrame:
-    """Per supplier with orders: how many, how large, and what share of their invoices is pending."""
+    """Per supplier with orders: how many, how large, and the share of pending invoices."""
     billed = invoices_per_order(
         ledger, invoices=("sum", "1"), pending=("sum", f"IF(status_id = {PENDING}, 1, 0)")
     )

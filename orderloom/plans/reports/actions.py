@@ -41,7 +41,7 @@ def order_urgency(ledger: Ledger) -> DataFrame:
 
 
 def urgency_counts(ledger: Ledger) -> DataFrame:
-    """The invoices of each `order_id` counted by urgency. Unlike a maximum, counts can be undone."""
+    """Each `order_id`'s invoices counted by urgency. Unlike a maximum, counts can be undone."""
     return invoices_per_order(ledger, **{name: ("sum", of) for name, of in URGENCY_COUNTS.items()})
 
 

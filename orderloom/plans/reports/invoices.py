@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.statuses import status_name
@@ -86,12 +86,14 @@ def roll_up(invoices: DataFrame, key: str = "order_ref") -> DataFrame:
     days = invoices.groupBy(key, "invoice_date").agg(
         F.expr("sum(invoice_amount) AS amount"),
         F.expr("min(invoice_reference) AS smallest"),
-        F.expr("listagg(invoice_reference, '|') WITHIN GROUP (ORDER BY invoice_reference) AS piece"),
+        _joined("invoice_reference", order="invoice_reference").alias("piece"),
     )
     return days.groupBy(key).agg(
         money_total("amount").alias("invoice_amount"),
         F.expr(f"substr(min(smallest), 1, {INVOICE_PREFIX_LENGTH}) AS invoice_reference"),
-        F.expr("listagg(piece, '|') WITHIN GROUP (ORDER BY invoice_date NULLS LAST)").alias(
-            "invoice_references_concat"
-        ),
+        _joined("piece", order="invoice_date NULLS LAST").alias("invoice_references_concat"),
     )
+
+
+def _joined(text: str, order: str) -> Column:
+    return F.expr(f"listagg({text}, '|') WITHIN GROUP (ORDER BY {order})")

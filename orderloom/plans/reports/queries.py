@@ -97,12 +97,12 @@ def sql_lookup_function(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT order_id, status_id, count(*) AS lines, sum(order_line_amount) AS amount
             FROM {{lines}}
             GROUP BY order_id, status_id
-        ), judged AS (
+        ), screened AS (
             SELECT *, invoice_action(order_id) AS action FROM per_order
         )
         SELECT status_id, action, sum(lines) AS line_count, count(*) AS order_count,
                CAST(sum(amount) AS {MONEY_TOTAL}) AS line_amount
-        FROM judged
+        FROM screened
         GROUP BY status_id, action
         """,
         lines=ledger.lines,

@@ -39,7 +39,7 @@ def supplier_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_with_golden_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate staging with each supplier replaced by its golden record, and account for the rows."""
+    """Migrate staging with golden records for its suppliers, and account for the rows."""
     target = Store.scratch(spark, "golden-migration")
     runner.migrate(_golden(spark, data_dir).rewrite(read_staging(spark, data_dir)), target)
     return load_account(target.snapshot())

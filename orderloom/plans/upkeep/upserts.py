@@ -14,7 +14,7 @@ from orderloom.model import ENTRY_ORDER, ORDERS, SUPPLIERS, Table
 from orderloom.operators.faults import with_faults
 from orderloom.operators.joins import latest_per_key, lookup
 from orderloom.operators.numbering import highest_key, number_rows
-from orderloom.plans.migration.stages import SUPPLIER_CHECKS, judge_orders
+from orderloom.plans.migration.stages import SUPPLIER_CHECKS, screen_orders
 from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached, materialize
 from orderloom.sources.store import Transaction
@@ -34,14 +34,14 @@ def upsert_orders(transaction: Transaction, feed: DataFrame) -> DataFrame:
 
     Returns the `order_id` and `outcome` of the rows that changed.
     """
-    judged = judge_orders(feed, transaction.read(SUPPLIERS.name)).selectExpr(
+    screened = screen_orders(feed, transaction.read(SUPPLIERS.name)).selectExpr(
         *ENTRY_ORDER,
         *ORDERS.columns[1:],
         f"IF(dropped, 'status_id: unknown_status', {_FAULTS_AS_TEXT}) AS reason",
     )
-    with cached(judged):
-        versions = latest_per_key(judged.where("reason IS NULL"), ["order_ref"], ENTRY_ORDER)
-        refused = judged.where("reason IS NOT NULL")
+    with cached(screened):
+        versions = latest_per_key(screened.where("reason IS NULL"), ["order_ref"], ENTRY_ORDER)
+        refused = screened.where("reason IS NOT NULL")
         return _apply(transaction, ORDERS, "order_ref", versions, refused)
 
 
@@ -59,9 +59,9 @@ def upsert_suppliers(transaction: Transaction, feed: DataFrame) -> DataFrame:
     sound = entries.where("reason IS NULL").drop("reason")
     latest = latest_per_key(sound, ["supplier_name"], ENTRY_ORDER)
     with cached(_check_against_stored(latest, transaction.read(SUPPLIERS.name))) as checked:
-        judged = _check_among_themselves(checked)
-        refused = entries.unionByName(judged).where("reason IS NOT NULL")
-        versions = judged.where("reason IS NULL")
+        screened = _check_among_themselves(checked)
+        refused = entries.unionByName(screened).where("reason IS NOT NULL")
+        versions = screened.where("reason IS NULL")
         return _apply(transaction, SUPPLIERS, "supplier_name", versions, refused)
 
 

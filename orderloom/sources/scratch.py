@@ -45,3 +45,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `cached`, but computed at once, so that joins are planned with the true size."""
+    with cached(rows):
+        rows.count()
+        yield rows

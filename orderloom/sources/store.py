@@ -92,7 +92,7 @@ class Snapshot:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.range(0).select(_as_declared(schema, available=[])).limit(0)
+            return self.spark.range(1).select(_as_declared(schema, available=[])).where("false")
         return self.spark.read.schema(schema).parquet(*paths)
 
 
@@ -150,23 +150,25 @@ class Transaction(Snapshot):
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete_when: str = "false"
-    ) -> None:
+    ) -> DataFrame:
         """Replace or add rows by `key`, or remove those that meet the SQL `delete_when`.
 
         `rows` holds each key once; nulls in a key are equal. Only `rows` is written, so the
-        cost follows the size of the change and not that of the table.
+        cost follows the size of the change and not that of the table. Returns `rows` as stored.
         """
         files = self._tables.setdefault(name, _Files(rows.schema.jsonValue(), []))
         if len(files.patches) >= MAX_PATCHES or (files.patches and files.key != list(key)):
             self.compact(name)
             files = self._tables[name]
+        schema = StructType.fromJson(files.schema)
         patch = rows.select(
-            *_as_declared(StructType.fromJson(files.schema), rows.columns),
+            *_as_declared(schema, rows.columns),
             F.expr(f"{len(files.patches)} AS _patch"),
             F.expr(f"coalesce({delete_when}, false) AS _deleted"),
         )
         files.patches.append(self._write(name, patch))
         files.key = list(key)
+        return self._scan(files.patches[-1:], schema)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that grew in many steps as one folder of evenly sized files."""

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.model import CHANGE_ORDER, IS_DELETE, PENDING
+from orderloom.model import CHANGE_ORDER, IS_DELETE
 from orderloom.operators.joins import latest_per_key, newer_than
 from orderloom.plans.reports.actions import URGENCIES, URGENCY_COUNTS, action_for, urgency_counts
-from orderloom.session import side_by_side
-from orderloom.sources.scratch import cached
+from orderloom.sources.scratch import measured
 from orderloom.sources.store import Store, Transaction
 from orderloom.sources.tables import Ledger
 from orderloom.streaming.sink import start_job
 
 ACTIONS, APPLIED_CHANGES = "order_actions", "applied_changes"
 
+_INVOICE = ["invoice_id"]
+
 
 def start_actions(
     changes: DataFrame, ledger: Ledger, target: Store, interval: str | None = None
@@ -36,37 +37,36 @@ def start_actions(
 def apply_changes(transaction: Transaction, changes: DataFrame, ledger: Ledger) -> None:
     """Move each changed invoice out of its former order's counts and into its new order's.
 
-    The work follows the number of changes: the other invoices of an order are not looked at,
-    however many it has.
+    An order's other invoices are not recounted, however many it has. Every intermediate result
+    has a known size, so for a small batch the large tables are scanned but not shuffled.
     """
-    key = ["invoice_id"]
     applied = transaction.read_or_empty(APPLIED_CHANGES, like=changes)
-    latest = latest_per_key(changes, key, CHANGE_ORDER)
-    with cached(newer_than(latest, applied, key, CHANGE_ORDER)) as fresh:
-        # Counting fills the cache, so the joins below are planned with the true size.
-        if not fresh.count():
-            return
-        changed_before = applied.join(fresh, key, "semi")
-        as_opened = ledger.invoices.join(fresh, key, "semi").join(changed_before, key, "anti")
-        moves = (
-            _counted(fresh.where(f"NOT {IS_DELETE}"), +1)
-            .union(_counted(changed_before.where(f"NOT {IS_DELETE}"), -1))
-            .union(_counted(as_opened, -1))
+    latest = latest_per_key(changes, _INVOICE, CHANGE_ORDER)
+    fresh = transaction.upsert(
+        APPLIED_CHANGES, newer_than(latest, applied, _INVOICE, CHANGE_ORDER), _INVOICE
+    )
+    with (
+        measured(_moves_per_line(fresh, applied, ledger.invoices)) as line_moves,
+        measured(_summed(ledger.lines.join(line_moves, "order_line_id"), "order_id")) as moves,
+    ):
+        standing = transaction.read(ACTIONS)
+        moved = standing.join(moves.selectExpr("order_id", "struct(*) AS move"), "order_id")
+        counts = moved.selectExpr(
+            "order_id", *(f"{name} + move.{name} AS {name}" for name in URGENCY_COUNTS)
         )
-        with cached(_summed(moves, "order_line_id")) as line_moves:
-            line_moves.count()
-            order_moves = _summed(ledger.lines.join(line_moves, "order_line_id"), "order_id")
-            moved = order_moves.selectExpr("order_id", "struct(*) AS moved")
-            updated = transaction.read(ACTIONS).join(moved, "order_id").selectExpr(
-                "order_id", *(f"{name} + moved.{name} AS {name}" for name in URGENCY_COUNTS)
-            )
-            side_by_side(
-                transaction.spark,
-                [
-                    lambda: transaction.upsert(ACTIONS, _with_action(updated), ["order_id"]),
-                    lambda: transaction.upsert(APPLIED_CHANGES, fresh, key),
-                ],
-            )
+        transaction.upsert(ACTIONS, _with_action(counts), ["order_id"])
+
+
+def _moves_per_line(fresh: DataFrame, applied: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Count each invoice's new state in, and its last change or else its ledger row out."""
+    changed_before = applied.join(fresh, _INVOICE, "semi")
+    as_opened = invoices.join(fresh, _INVOICE, "semi").join(changed_before, _INVOICE, "anti")
+    moves = (
+        _counted(fresh.where(f"NOT {IS_DELETE}"), +1)
+        .union(_counted(changed_before.where(f"NOT {IS_DELETE}"), -1))
+        .union(_counted(as_opened, -1))
+    )
+    return _summed(moves, "order_line_id")
 
 
 def _counted(invoices: DataFrame, sign: int) -> DataFrame:
@@ -81,6 +81,8 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
 
 def _with_action(counts: DataFrame) -> DataFrame:
     present = ", ".join(f"IF({name}_count > 0, {level}, NULL)" for name, level in URGENCIES.items())
-    return counts.withColumns(
-        {"action": action_for(f"greatest({present})"), "invoice_count": F.expr(" + ".join(URGENCY_COUNTS))}
+    return counts.select(
+        "*",
+        action_for(f"greatest({present})").alias("action"),
+        F.expr(" + ".join(URGENCY_COUNTS)).alias("invoice_count"),
     )

@@ -23,7 +23,7 @@ LATE_AFTER_HOURS = 24
 
 
 def cleanse_entries(feed: DataFrame) -> DataFrame:
-    """Feed entries with typed values. Those that cannot be used are `quarantined` with a `reason`."""
+    """Feed entries with typed values. Unusable ones are `quarantined` with a `reason`."""
     own_amount = f"""CASE row_kind
         WHEN '{HEADER}' THEN order_total_amount WHEN '{LINE}' THEN order_line_amount END"""
     typed = (
@@ -52,8 +52,8 @@ def cleanse_entries(feed: DataFrame) -> DataFrame:
         WHEN {overflowed("typed_amount", "invoice_amount")}
             THEN 'invoice amount too large: ' || typed_amount
     END"""
-    judged = typed.withColumn("reason", F.expr(reason)).drop("typed_date", "typed_amount")
-    return judged.selectExpr("*", "reason IS NOT NULL AS quarantined")
+    screened = typed.withColumn("reason", F.expr(reason)).drop("typed_date", "typed_amount")
+    return screened.selectExpr("*", "reason IS NOT NULL AS quarantined")
 
 
 def start_cleansing(feed: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:

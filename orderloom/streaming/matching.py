@@ -19,7 +19,11 @@ PAIRS, WAITING_LINES = "line_header_pairs", "waiting_lines"
 
 MATCH_WITHIN_DAYS = 7
 
-_LINE = ["entry_id AS line_entry_id", "order_ref AS order_line_ref", "entered_at AS line_entered_at"]
+_LINE = [
+    "entry_id AS line_entry_id",
+    "order_ref AS order_line_ref",
+    "entered_at AS line_entered_at",
+]
 
 
 def pairs_of(lines: DataFrame, headers: DataFrame, days: int = MATCH_WITHIN_DAYS) -> DataFrame:

@@ -12,8 +12,6 @@ from orderloom.functions.references import is_header
 from orderloom.functions.totals import money_total
 from orderloom.model import ENTRY_ORDER, ORDER_STATUSES
 from orderloom.operators.joins import latest_per_key, newer_than, union_all
-from orderloom.session import side_by_side
-from orderloom.sources.scratch import cached
 from orderloom.sources.store import Store, Transaction
 from orderloom.streaming.sink import start_job
 
@@ -45,21 +43,15 @@ def apply_headers(transaction: Transaction, headers: DataFrame) -> None:
     """
     counted = transaction.read_or_empty(COUNTED_HEADERS, like=headers)
     latest = latest_per_key(headers, ["order_ref"], ENTRY_ORDER)
-    with cached(newer_than(latest, counted, ["order_ref"], ENTRY_ORDER)) as fresh:
-        replaced = counted.join(fresh, "order_ref", "semi")
-        moves = _summed(
-            fresh.selectExpr(*_GROUP, "1 AS order_count", "amount AS order_total"),
-            replaced.selectExpr(*_GROUP, "-1 AS order_count", "-amount AS order_total"),
-        )
-        standing = transaction.read_or_empty(TOTALS, like=moves).join(moves, _GROUP, "semi")
-        totals = _summed(standing, moves)
-        side_by_side(
-            transaction.spark,
-            [
-                lambda: transaction.upsert(TOTALS, totals, _GROUP, delete_when="order_count = 0"),
-                lambda: transaction.upsert(COUNTED_HEADERS, fresh, ["order_ref"]),
-            ],
-        )
+    newest = newer_than(latest, counted, ["order_ref"], ENTRY_ORDER)
+    fresh = transaction.upsert(COUNTED_HEADERS, newest, ["order_ref"])
+    replaced = counted.join(fresh, "order_ref", "semi")
+    moves = _summed(
+        fresh.selectExpr(*_GROUP, "1 AS order_count", "amount AS order_total"),
+        replaced.selectExpr(*_GROUP, "-1 AS order_count", "-amount AS order_total"),
+    )
+    standing = transaction.read_or_empty(TOTALS, like=moves).join(moves, _GROUP, "semi")
+    transaction.upsert(TOTALS, _summed(standing, moves), _GROUP, delete_when="order_count = 0")
 
 
 def _summed(*parts: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ GOOD_DATES = [
     *("1–3—2022", "01-01-0001", "10-10-1582", "31-12-9999", "7_7_2021"),
 ]
 BAD_DATES = [
-    *("", "  ", None, "2022-01-03", "29-02-2022", "03-JAN-22", "1-1-0000", "1SEP2022", "1-SEPT-2022"),
+    *("", "  ", None, "2022-01-03", "29-02-2022", "03-JAN-22", "1-1-0000"),
+    *("1SEP2022", "1-SEPT-2022"),
     *("01-012022", "1-1-2022\n", "1-1-2022.", "1" + " " * 24 + "1-2022", "1-ſep-2022", "0-1-2022"),
 ]
 PHONES = [
@@ -29,12 +30,12 @@ NAMES = ["d'ARVO-tek 3D", "ÉCOLE  du nord ", "Alpha", "alpha", "Alpha ", "倉
 TEXTS = [None, "", " ", "plain", "Plain ", "two\nlines", "2 x small bolts", "é" * 500, "é" * 501]
 STATUSES = ["Open", "Closed", "Cancelled", "Received"]
 REFERENCES = [None, "", "INV_A0001.1", "inv a0001-1", "INV_A0001.10", "--", "ÿ", "𝐀", "￮", "x|y"]
-MONEY = ["0", "0.5", "-0.5", "800", "800", "9500", "250000", "-1234.5", "99999999.99", "1", "2", "3"]
+MONEY = "0 0.5 -0.5 800 800 9500 250000 -1234.5 99999999.99 1 2 3".split()
 DRAFT_MONEY = ["1.005", "-1.005", "99999999.995", "-99999999.9949", "12.34", "0.0001", "1e13"]
 DAYS = [
     *(date(2021, 12, 31), date(2022, 1, 1), date(2022, 2, 28), date(2022, 8, 31), date(2022, 9, 1)),
-    *(date(2022, 12, 30), date(2022, 12, 31), date(2023, 1, 30), date(2023, 3, 1), date(2023, 4, 1)),
-    *(date(1969, 12, 31), date(1582, 10, 10)),
+    *(date(2022, 12, 30), date(2022, 12, 31), date(2023, 1, 30), date(2023, 3, 1)),
+    *(date(2023, 4, 1), date(1969, 12, 31), date(1582, 10, 10)),
 ]
 
 
@@ -57,13 +58,14 @@ class _Dice(Random):
         return start + timedelta(hours=hours, microseconds=self.choice([0, 0, 1]))
 
     def arrival(self, typed: datetime) -> datetime:
-        return typed + timedelta(hours=self.choice([-1, 0, 24, 9000]), microseconds=self.randrange(2))
+        hours = self.choice([-1, 0, 24, 9000])
+        return typed + timedelta(hours=hours, microseconds=self.randrange(2))
 
     def typed_row(self) -> dict:
         firm = self.randrange(12)
-        line = self.choice(["", "-1", "-1", "-2"])
+        reference = self.header() + self.choice(["", "-1", "-1", "-2"])
         return {
-            "order_ref": self.mostly([self.header() + line], [None, "", "É001", "A0001" + "é" * 23]),
+            "order_ref": self.mostly([reference], [None, "", "É001", "A0001" + "é" * 23]),
             "order_date": self.mostly(GOOD_DATES, BAD_DATES),
             "order_description": self.mostly(TEXTS[:-1], TEXTS),
             "order_status": self.mostly(STATUSES, [None, "", "open", "Open "]),

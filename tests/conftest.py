@@ -10,13 +10,17 @@ from tests.awkward import awkward_tables
 from tests.example import example_rows
 from tests.support import frame, write_tables
 
+# Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.memory": "3g",
             "spark.sql.codegen.fallback": "false",
             "spark.sql.shuffle.partitions": "8",
         },

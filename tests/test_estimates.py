@@ -3,7 +3,9 @@
 from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.model import MONEY
 from orderloom.plans.intake.profiling import heavy_keys
 from orderloom.plans.payables import estimates, queries
 from orderloom.plans.reports.duckdb_sql import PLACED_INVOICES
@@ -33,11 +35,8 @@ def test_monthly_distincts(spark, request, folder):
 @pytest.mark.parametrize(("folder", "copies"), [("sample_dir", 1), ("awkward_dir", 200)])
 def test_invoice_quantiles(spark, request, folder, copies):
     ledger = read_ledger(spark, request.getfixturevalue(folder))
-    multiplied = ledger.invoices.selectExpr(
-        "* EXCEPT (invoice_amount)",
-        f"explode(transform(sequence(1, {copies}), n -> CAST(invoice_amount / n AS decimal(10,2)))) "
-        "AS invoice_amount",
-    )
+    copied = ledger.invoices.selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
+    multiplied = copied.withColumn("invoice_amount", F.expr("invoice_amount / copy").cast(MONEY))
     ledger = ledger.replacing(invoices=multiplied.repartition(8))
     amounts = {}
     placed = invoices_with_orders(ledger, "inner").select("supplier_id", "invoice_amount")

@@ -38,8 +38,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text("".join(f"{name}{n}\r\n" for n in range(1, 301)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         lines = read_lines(spark, str(tmp_path)).orderBy("record_id").collect()
-    expected = [(name, n) for name in ("a", "b") for n in range(1, 301)]
-    assert [(line.raw_line, line.line_no) for line in lines] == [(f"{f}{n}", n) for f, n in expected]
+    expected = [(f"{name}{n}", n) for name in ("a", "b") for n in range(1, 301)]
+    assert [(line.raw_line, line.line_no) for line in lines] == expected
     assert [line.record_id for line in lines] == list(range(1, 601))
 
 
@@ -57,7 +57,8 @@ def test_a_delivery_becomes_staging_and_its_malformed_lines_are_kept(spark, stor
 def test_each_row_is_routed_to_exactly_one_table_with_all_its_columns(spark, store, awkward_dir):
     staging = read_staging(spark, awkward_dir)
     routing.route(staging, store)
-    parts = [bag(store.read(name).select(staging.columns)) for name in routing.ROUTED_TABLES.values()]
+    tables = map(store.read, routing.ROUTED_TABLES.values())
+    parts = [bag(table.select(staging.columns)) for table in tables]
     assert all(parts) and sum(parts, Counter()) == bag(staging)
     assert not any("" in row for part in parts for row in part)
 
@@ -89,7 +90,7 @@ def test_each_kind_of_slip_is_read_back_to_what_was_meant(spark):
         changes[src_seq][name] = typed
     # Sound copies under other references give the inferences something to be tried on.
     lessons = [
-        {name: value.replace("PO", f"X{copy}") for name, value in row.items() if isinstance(value, str)}
+        {name: row[name].replace("PO", f"X{copy}") for name in TYPED_COLUMNS if row.get(name)}
         | {"src_seq": 100 * copy + row["src_seq"]}
         for copy in range(1, 10)
         for row in example_rows({6: {"invoice_amount": "4400"}})

@@ -11,7 +11,7 @@ from tests.support import files_under, rows_of, write_tables
 
 DAY = date(2022, 1, 1)
 SOUND = {
-    "draft_suppliers": [{"row_id": 1, "supplier_id": 7, "supplier_name": "Alpha", "supp_email": ""}],
+    "draft_suppliers": [{"row_id": 1, "supplier_id": 7, "supplier_name": "Alpha"}],
     "draft_orders": [(1, 70, "PO001", "", Decimal("1.005"), 7, DAY, 1)],
     "draft_lines": [(1, 700, 70, None, Decimal("-1.005"), 4, "PO001-1")],
     "draft_invoices": [

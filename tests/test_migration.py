@@ -20,7 +20,7 @@ FAULTS = [
     ({14: {"supplier_name": None}}, ("suppliers", 14, "supplier_name", "not_null")),
     ({14: {"supp_email": "ben@beta"}}, ("suppliers", 14, "supp_email", "unique")),
     ({14: {"supp_contact_number": "1" * 16}}, ("suppliers", 14, "supp_contact_1", "length")),
-    ({14: {"supp_address": "3 Bay Rd"}}, ("purchase_orders", 10, "supplier_id", "ambiguous_lookup")),
+    ({14: {"supp_address": "Bay Rd"}}, ("purchase_orders", 10, "supplier_id", "ambiguous_lookup")),
     ({1: {"order_date": "31-02-2022"}}, ("purchase_orders", 1, "order_date", "invalid_date")),
     ({1: {"order_date": "  "}}, ("purchase_orders", 1, "order_date", "not_null")),
     ({1: {"order_total_amount": "n/a"}}, ("purchase_orders", 1, "order_total_amount", "not_null")),

@@ -40,7 +40,8 @@ def test_keys_are_gapless_whatever_the_spread_and_layout(spark):
 
 def test_running_totals_carry_across_many_levels_of_blocks(spark):
     dice = Random(2)
-    data = [(key, at, dice.randint(-9, 9)) for key in (1, 2) for at in dice.sample(range(-99, 99), 70)]
+    places = [(key, at) for key in (1, 2) for at in dice.sample(range(-99, 99), 70)]
+    data = [(key, at, dice.randint(-9, 9)) for key, at in places]
     rows = frame(spark, "key bigint, position bigint, value bigint", data)
     totals = running_totals(rows, "position", {"total": "value"}, reach=99, within=["key"], width=3)
     assert bag(totals) == Counter(
@@ -66,7 +67,7 @@ def test_rows_of_a_rank_follow_ties(spark, values, n, expected):
 
 
 def test_top_ranks(spark, amounts):
-    ranks = {n: 1 + sum(k == key and a > amount for _, k, a in amounts) for n, key, amount in amounts}
+    ranks = {n: 1 + sum(k == key and a > own for _, k, a in amounts) for n, key, own in amounts}
     found = top_ranks(amounts_frame(spark, amounts), ["key"], "amount", 9, "rank")
     assert dict(found.select("id", "rank").collect()) == {n: r for n, r in ranks.items() if r <= 9}
 
@@ -147,7 +148,8 @@ def test_lookups_never_repeat_a_row(spark):
     rows = frame(spark, "name string", [("one",), ("two",), ("none",), (None,)])
     table = frame(spark, "name string, id bigint", [("one", 1), ("two", 2), ("two", 3), (None, 4)])
     only = joins.lookup_only_match(rows, table, ["name"], "id")
-    assert bag(only) == Counter([("one", 1, 1), ("two", None, 2), ("none", None, 0), (None, None, 0)])
+    expected = [("one", 1, 1), ("two", None, 2), ("none", None, 0), (None, None, 0)]
+    assert bag(only) == Counter(expected)
     highest = joins.lookup_highest(rows, table, ["name"], "id")
     assert dict(highest.collect()) == {"one": 1, "two": 3, "none": None, None: None}
     assert rows_of(joins.without(rows, table, ["name"])) == [("none",)]
@@ -165,7 +167,8 @@ def test_a_column_is_blamed_once_for_its_first_failed_check(spark):
         Check("a", "large", "a > 10"),
         Check("b", "not_null", "b IS NULL"),
     ]
-    rows = frame(spark, "id bigint, a bigint, b string", [(1, 500, None), (2, 50, ""), (3, None, "")])
+    data = [(1, 500, None), (2, 50, ""), (3, None, "")]
+    rows = frame(spark, "id bigint, a bigint, b string", data)
     assert bag(one_row_per_fault(with_faults(rows, checks), "id")) == Counter(
         [(1, "a", "huge", "500"), (1, "b", "not_null", "(missing)"), (2, "a", "large", "50")]
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import all_queries
 from orderloom.operators.joins import lookup
-from orderloom.plans.migration.stages import judge_suppliers
+from orderloom.plans.migration.stages import screen_suppliers
 from orderloom.sources.tables import read_staging
 from tests.support import configured, final_plan
 
@@ -31,12 +31,12 @@ def as_if_large(spark):
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, hot):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", f"IF(id % 3 = 0, {hot}, id) key")
+    rows = spark.range(60_000).selectExpr("id", f"IF(id % 3 = 0, {hot}, id) AS key")
     grouped = spark.range(60_000).groupBy(F.expr("id div 2 AS key")).count()
     assert "skew=true" not in final_plan(rows.join(grouped, "key", "left"))
 
@@ -55,7 +55,7 @@ def test_invoices_and_lines_are_read_once(spark, sample_dir, name):
 
 
 def test_the_supplier_stage_reads_its_columns_of_staging_once(spark, sample_dir):
-    (scan,) = scans(final_plan(judge_suppliers(read_staging(spark, sample_dir))), "order_staging")
+    (scan,) = scans(final_plan(screen_suppliers(read_staging(spark, sample_dir))), "order_staging")
     assert "invoice" not in scan and "order_ref" not in scan
 
 

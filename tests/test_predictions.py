@@ -16,7 +16,8 @@ from orderloom.sources.tables import read_ledger
 from tests.support import duck, frame, ledger_of, rows_of
 
 BEFORE_ALL = date(1, 1, 1)
-EARLIER_LINES = f"order_lines JOIN purchase_orders USING (order_id) WHERE order_date < '{ORDER_CUTOFF}'"
+EARLIER_LINES = f"""order_lines JOIN purchase_orders USING (order_id)
+    WHERE order_date < '{ORDER_CUTOFF}'"""
 
 
 @pytest.fixture(scope="module")
@@ -53,10 +54,12 @@ def test_lag_predictions_beat_the_median_without_seeing_the_later_invoices(ledge
     error = (predicted.actual_days - predicted.predicted_days).abs().mean()
     assert error < 0.5 * (predicted.actual_days - median).abs().mean()
 
-    later_lines = ledger.lines.join(ledger.orders.where(F.col("order_date") >= ORDER_CUTOFF), "order_id")
+    later_orders = ledger.orders.where(F.col("order_date") >= ORDER_CUTOFF)
+    later_lines = ledger.lines.join(later_orders, "order_id")
     earlier_only = ledger.invoices.join(later_lines, "order_line_id", "anti")
     blind = lag_predictions(ledger.replacing(invoices=earlier_only), ORDER_CUTOFF)
-    assert sorted(rows_of(blind)) == [(key, None, days) for key, days in predicted.predicted_days.items()]
+    unchanged = [(order_id, None, days) for order_id, days in predicted.predicted_days.items()]
+    assert sorted(rows_of(blind)) == unchanged
 
 
 def test_line_estimates_beat_the_median_and_depend_on_the_description_alone(ledger, sample_dir):
@@ -83,7 +86,9 @@ def test_predictions_are_finite_even_after_two_featureless_examples(spark, model
     early, late = date(2022, 1, 1), date(2023, 1, 1)
     ledger = ledger_of(
         spark,
-        purchase_orders=[(n, "PO001", None, Decimal(1), n, day, 1) for n, day in enumerate([early, late])],
+        purchase_orders=[
+            (n, "PO001", None, Decimal(1), n, day, 1) for n, day in enumerate([early, late])
+        ],
         order_lines=[
             (0, 0, None, Decimal(1), 1, "PO001-1"),
             (1, 1, "9" * 30 + " x unheard-of goods", Decimal(-1), 1, "PO001-1"),
@@ -123,7 +128,9 @@ def test_segments_are_tight_and_numbered_by_order_frequency(ledger, sample_dir):
 
 def test_a_steady_supplier_is_forecast_to_go_on_despite_one_mistyped_total(spark):
     days = [date(2022, month, day) for month in range(1, 13) for day in range(1, 21)]
-    steady = [(n, "PO001", None, Decimal(100 if n else 10**7), 1, day, 1) for n, day in enumerate(days)]
+    steady = [
+        (n, "PO001", None, Decimal(100 if n else 10**7), 1, day, 1) for n, day in enumerate(days)
+    ]
     forecast = rows_of(spend_forecast(frame(spark, "purchase_orders", steady)))
     assert [row[:4] for row in forecast] == [(1, date(2023, n, 1), 20, 2000) for n in (1, 2, 3)]
     assert all(row[4] > 2000 for row in forecast)

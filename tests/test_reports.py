@@ -74,7 +74,7 @@ def test_supplier_report_includes_both_ends_of_its_period(migrated, ledger):
 def test_a_phone_of_a_wrong_length_is_reported_and_does_not_fail(spark):
     ledger = ledger_of(
         spark,
-        suppliers=[{"supplier_id": n, "supp_contact_1": "", "supp_contact_2": "123"} for n in (1, 2)],
+        suppliers=[(n, None, None, None, "", "123", None) for n in (1, 2)],
         purchase_orders=[(1, "ABCDE", None, Decimal(5), 1, date(2022, 3, 1), 1)],
     )
     assert rows_of(suppliers.supplier_order_summary(ledger)) == [(1, None, None, None, None, 0, 5)]
@@ -130,6 +130,7 @@ def test_views_read_the_ledger_itself_and_can_be_replaced(spark, ledger):
 
 def test_the_action_is_callable_in_sql_for_any_id(spark, ledger):
     publishing.register_invoice_action(ledger)
-    asked = spark.sql("SELECT id, invoice_action(id) FROM VALUES (1), (2), (3), (4), (9), (NULL) t(id)")
+    ids = "VALUES (1), (2), (3), (4), (9), (NULL) t(id)"
+    asked = spark.sql(f"SELECT id, invoice_action(id) FROM {ids}")
     unknown = [(order_id, "Unknown Status") for order_id in (4, 9, None)]
     assert bag(asked) == Counter([(1, "OK"), (2, "To follow up"), (3, "To verify"), *unknown])

@@ -46,10 +46,8 @@ CASES = {
     },
     is_number: {"1e999": True, "2SO,OOO,OOO": True, "12 400": False, "": False, None: None},
     clean_date: {
-        **dict.fromkeys(
-            ["03-JAN-2022", "3-jan-2022", " 3 January 2022 ", "03.01.2022", "03JAN2022", "03012022"],
-            date(2022, 1, 3),
-        ),
+        **dict.fromkeys(["03-JAN-2022", "3-jan-2022", " 3 January 2022 "], date(2022, 1, 3)),
+        **dict.fromkeys(["03.01.2022", "03JAN2022", "03012022"], date(2022, 1, 3)),
         "05/02/2022": date(2022, 2, 5),
         "29–2𝐀2020": date(2020, 2, 29),
         "1-1-0001": date(1, 1, 1),

@@ -53,7 +53,7 @@ class Inbox:
 
 
 def with_two_crashes(inbox: Inbox, data_dir: str, monkeypatch):
-    """Deliver a table in thirds, crashing just before the first commit and just after the second."""
+    """Deliver a table in thirds, crashing just before the first commit and after the second."""
     commit, crashes = Transaction.commit, {0: "before", 1: "after"}
 
     def unreliable_commit(transaction: Transaction) -> None:

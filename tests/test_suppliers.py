@@ -42,8 +42,8 @@ def golden(spark):
 
 
 def test_variants_merge_while_look_alikes_and_neighbours_stay_apart(golden):
-    aliases = dict(golden.aliases.collect())
-    assert Counter(aliases.values()) == {"Arvo Tools Ltd": 5, "Arvo Pools Ltd": 1, "Birch Catering": 1}
+    spellings = Counter(alias.supplier_name for alias in golden.aliases.collect())
+    assert spellings == {"Arvo Tools Ltd": 5, "Arvo Pools Ltd": 1, "Birch Catering": 1}
 
 
 def test_a_record_takes_the_best_of_each_value(golden):

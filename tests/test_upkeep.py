@@ -26,17 +26,19 @@ def test_merging_in_portions_out_of_order_and_twice_gives_the_same_table(spark,
     expected = duck(awkward_dir, duckdb_sql.MERGE_INVOICE_CHANGES)
     assert bag(invoices.with_last_change(copy.snapshot())) == bag(expected)
 
-    pending = [row["invoice_amount"] or 0 for row in expected.to_pylist() if row["status_id"] == PENDING]
+    merged = expected.to_pylist()
+    pending = [row["invoice_amount"] or 0 for row in merged if row["status_id"] == PENDING]
     last_day = max(rows_of(pending_balance_by_day(spark, awkward_dir)))
     assert last_day[1:3] == (len(pending), sum(pending))
 
 
 def test_purging_again_deletes_nothing(spark, awkward_dir):
     copy = stored_copy(read_ledger(spark, awkward_dir), [INVOICES])
+    expected = bag(duck(awkward_dir, duckdb_sql.PURGE_ORPHAN_INVOICES))
     for _ in range(2):
         with copy.begin() as transaction:
             invoices.purge_orphans(transaction)
-        assert bag(copy.read("invoices")) == bag(duck(awkward_dir, duckdb_sql.PURGE_ORPHAN_INVOICES))
+        assert bag(copy.read("invoices")) == expected
 
 
 def test_a_refreshed_summary_equals_one_computed_from_scratch(spark, store, awkward_dir):
@@ -57,16 +59,19 @@ def test_applying_the_headers_again_changes_no_order_and_refuses_nothing_twice(s
     outcomes, states = [], []
     for _ in range(2):
         with copy.begin() as transaction:
-            outcomes.append({row.outcome for row in upserts.upsert_orders(transaction, feed).collect()})
-        states.append([bag(copy.read(ORDERS.name)), bag(copy.read(upserts.refused_entries_of(ORDERS)))])
+            changed = upserts.upsert_orders(transaction, feed)
+        outcomes.append({row.outcome for row in changed.collect()})
+        tables = (ORDERS.name, upserts.refused_entries_of(ORDERS))
+        states.append([bag(copy.read(name)) for name in tables])
     assert outcomes == [{"inserted", "updated"}, set()]
     assert states[0] == states[1] and set(states[0][1].values()) == {1}
 
 
 def test_a_supplier_upsert_shares_no_new_email_and_explains_each_refusal(spark, awkward_dir):
     copy = stored_copy(read_ledger(spark, awkward_dir), [SUPPLIERS])
+    feed = read_table(spark, awkward_dir, "order_feed")
     with copy.begin() as transaction:
-        changed = upserts.upsert_suppliers(transaction, read_table(spark, awkward_dir, "order_feed"))
+        changed = upserts.upsert_suppliers(transaction, feed)
     emails = dict(copy.read(SUPPLIERS.name).select("supplier_id", "supp_email").collect())
     written = [emails[row.supplier_id] for row in changed.collect() if emails[row.supplier_id]]
     assert written and all(list(emails.values()).count(email) == 1 for email in written)
