@@ -85,3 +85,10 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely corrections for the dates, amounts, statuses and references that do not load."""
     return repairs.suggest_repairs(read_staging(spark, data_dir))
+
+
+def repaired_staging(spark: SparkSession, data_dir: str, min_confidence: float = 0.95) -> DataFrame:
+    """The staging table with every near-certain correction applied, ready to be migrated."""
+    staging = read_staging(spark, data_dir)
+    certain = repairs.suggest_repairs(staging).where(f"confidence >= {min_confidence}")
+    return repairs.apply_repairs(staging, certain)

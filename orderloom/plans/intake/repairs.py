@@ -8,7 +8,7 @@ A suggestion comes from one or both of two sources.
   invoice. Every inference is tried on the rows that load, and how often it is right there is
   its confidence.
 
-Suggestions are for a person to approve. Nothing here changes the staging table.
+Suggestions are for a person to approve; `apply_repairs` then writes them into the rows.
 """
 
 from __future__ import annotations
@@ -140,6 +140,7 @@ CELLS = (
         },
     ),
 )
+REPAIRED_COLUMNS = [cell.column for cell in CELLS]
 
 
 def suggest_repairs(staging: DataFrame) -> DataFrame:
@@ -162,6 +163,21 @@ def suggest_repairs(staging: DataFrame) -> DataFrame:
     return latest_per_key(suggestions, key, ["confidence", "suggested_value"])
 
 
+def apply_repairs(staging: DataFrame, approved: DataFrame) -> DataFrame:
+    """`staging` with the `approved` rows of `suggest_repairs` in place of the typed values."""
+    fixes = approved.groupBy("src_seq").agg(
+        *(
+            F.expr(f"max(suggested_value) FILTER (WHERE column_name = '{name}') AS fixed_{name}")
+            for name in REPAIRED_COLUMNS
+        )
+    )
+    return (
+        staging.join(fixes, "src_seq", "left")
+        .withColumns({name: F.coalesce(f"fixed_{name}", name) for name in REPAIRED_COLUMNS})
+        .select(staging.columns)
+    )
+
+
 def _in_context(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each row with what its values load as and with its surroundings, and the facts per order."""
     statuses = {"order_status": ORDER_STATUSES, "invoice_status": INVOICE_STATUSES}
@@ -169,7 +185,7 @@ def _in_context(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = staging.select(
         "src_seq",
         "supplier_name",
-        *(cell.column for cell in CELLS),
+        *REPAIRED_COLUMNS,
         *(clean_amount(name).alias(f"{name}_value") for name in TYPED_AMOUNTS),
         *(clean_date(name).alias(f"{name}_value") for name in TYPED_DATES),
         *(

@@ -253,3 +253,32 @@ PUBLISH_MIGRATION = f"{_migration()}, tallies AS ({_STAGE_TALLIES})" + _union(
         FROM tallies"""
     for table, *_ in _STAGES
 )
+
+REJECTION_ROOT_CAUSES = f"""{_migration()},
+lost_headers AS (
+    SELECT h.src_seq, h.order_ref, h.dropped,
+           CASE WHEN h.dropped THEN ['header_status', h.order_ref]
+                WHEN named IS NULL THEN ['supplier_not_loaded', s.supplier_name]
+                WHEN named > 1 THEN ['ambiguous_supplier', s.supplier_name]
+                ELSE ['header_value', h.order_ref] END AS blame
+    FROM screened_purchase_orders h JOIN staged s USING (src_seq)
+    LEFT JOIN (SELECT supplier_name, count(*) AS named FROM new_suppliers GROUP BY ALL)
+        USING (supplier_name)
+    WHERE h.dropped OR h.faults <> []),
+lost_lines AS (
+    SELECT l.src_seq,
+           CASE (SELECT count(*) FROM new_purchase_orders o WHERE o.order_ref = l.header)
+               WHEN 0 THEN coalesce(
+                   (SELECT min_by(h.blame, h.src_seq) FROM lost_headers h
+                    WHERE h.order_ref = l.header),
+                   ['missing_header', l.header])
+               WHEN 1 THEN ['line_value', l.order_line_ref]
+               ELSE ['repeated_header', l.header] END AS blame
+    FROM (SELECT *, left(order_line_ref, 5) AS header FROM screened_order_lines) l
+    WHERE l.faults <> [])
+SELECT blame[1] AS cause, blame[2] AS subject, count(*) FILTER (WHERE is_order) AS rejected_orders,
+       count(*) FILTER (WHERE NOT is_order) AS rejected_lines, min(src_seq) AS first_src_seq
+FROM (SELECT src_seq, blame, true AS is_order FROM lost_headers WHERE NOT dropped
+      UNION ALL SELECT src_seq, blame, false FROM lost_lines)
+GROUP BY ALL
+"""

@@ -19,6 +19,7 @@ from orderloom.model import (
 )
 from orderloom.operators.joins import union_all
 from orderloom.plans.migration import accounts, runner
+from orderloom.plans.migration.causes import root_causes
 from orderloom.plans.migration.extracts import trial_per_extract
 from orderloom.plans.reports.orders import newest_first
 from orderloom.sources.store import Snapshot, Store, stored_copy
@@ -58,6 +59,12 @@ def migration_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select("stage", "src_seq", "column_name", "error_code", "rule", "detail")
 
 
+def rejection_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to fix in staging, with the numbers of orders and lines that each thing keeps out."""
+    rejects = _migrated(spark, data_dir, LINES).read(runner.REJECTS)
+    return root_causes(read_staging(spark, data_dir), rejects)
+
+
 def migrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate all of staging into the six tables, and account for every row."""
     return accounts.load_account(_migrated(spark, data_dir))

@@ -201,7 +201,7 @@ def _load_stage(
             transaction.spark,
             [
                 lambda: transaction.append(table.name, loaded.select("src_seq", *table.columns)),
-                lambda: transaction.append(REJECTS, rejects),
+                lambda: transaction.append(REJECTS, rejects.hint("rebalance")),
                 lambda: seed_statuses(transaction),
             ],
         )

@@ -1,22 +1,25 @@
-"""Orders as plain Parquet with one folder per month, for readers outside this library."""
+"""Orders in one folder per month, so that a period can be exported again on its own."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from orderloom.model import ORDERS, Period
 from orderloom.plans.reports.suppliers import orders_in
+from orderloom.sources.store import Store
+
+EXPORT = "orders_by_month"
 
 
 def export_by_month(
-    orders: DataFrame, path: str, export_no: int, period: Period | None = None
+    orders: DataFrame, target: Store, export_no: int, period: Period | None = None
 ) -> None:
-    """Write the orders, or those of a period, replacing only the months that are written.
+    """Replace all months of `orders_by_month`, or those of a period, stamping rows `export_no`.
 
-    Every row is stamped with `export_no`. Rebalancing gives a small month one file and spreads
-    a large one over many tasks.
+    The months change in one commit, and one that has no orders any more disappears. The folders
+    of other months are not touched.
     """
     if period:
         if period.start.day != 1 or (period.end + timedelta(days=1)).day != 1:
@@ -25,14 +28,9 @@ def export_by_month(
     stamped = orders.selectExpr(
         *ORDERS.columns, f"{export_no} AS export_no", "trunc(order_date, 'month') AS order_month"
     )
-    (
-        stamped.hint("rebalance", "order_month")
-        .write.partitionBy("order_month")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
 
+    def is_replaced(month: str) -> bool:
+        return period is None or period.start <= date.fromisoformat(month) <= period.end
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The exported orders. A filter on `order_month` skips the other folders."""
-    return spark.read.schema(f"{ORDERS.schema}, export_no int, order_month date").parquet(path)
+    with target.begin() as transaction:
+        transaction.replace_partitions(EXPORT, stamped, "order_month", is_replaced)

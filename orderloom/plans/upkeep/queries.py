@@ -9,7 +9,6 @@ from orderloom.functions.totals import money_total
 from orderloom.model import INVOICES, ORDERS, REPORTING_PERIOD, SUPPLIERS, Table
 from orderloom.plans.reports.orders import order_summary
 from orderloom.plans.upkeep import exports, invoices, summaries, upserts
-from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.store import Store, Transaction, stored_copy
 from orderloom.sources.tables import read_ledger, read_table
 
@@ -65,11 +64,11 @@ def refresh_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all orders by month, export the reporting period again, and describe the folders."""
     orders = read_ledger(spark, data_dir).orders
-    path = f"{scratch_folder(spark, 'export')}/orders"
-    exports.export_by_month(orders, path, export_no=1)
-    exports.export_by_month(orders, path, export_no=2, period=REPORTING_PERIOD)
+    target = Store.scratch(spark, "export")
+    exports.export_by_month(orders, target, export_no=1)
+    exports.export_by_month(orders, target, export_no=2, period=REPORTING_PERIOD)
     return (
-        exports.read_export(spark, path)
+        target.read(exports.EXPORT)
         .groupBy("order_month", "export_no")
         .agg(
             F.expr("count(*) AS order_count"),

@@ -24,6 +24,10 @@ class Folder:
         """Whether a file or folder of this relative name exists."""
         return self._fs.exists(self._at(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the paths that match a pattern."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._at(pattern))]
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the last file, by name, that matches a pattern; None if none does."""
         matches = self._fs.globStatus(self._at(pattern))

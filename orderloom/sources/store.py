@@ -11,7 +11,7 @@ refused, stopped or is still running. Nothing is overwritten or removed.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -30,6 +30,8 @@ from orderloom.sources.tables import Ledger
 
 # After this many upserts a table is rewritten, which bounds the work of reading it.
 MAX_PATCHES = 16
+# After this many appends their folders are merged into one, so that a stream leaves few files.
+MAX_APPENDS = 32
 
 
 class CommitConflict(RuntimeError):
@@ -41,7 +43,8 @@ class _Files:
     """A table's folders of rows, and the folders of later changes to them by `key`."""
 
     schema: dict
-    folders: list[str]
+    folders: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
@@ -69,7 +72,7 @@ class Snapshot:
         if name not in self:
             raise LookupError(f"{self._folder.path} has no table {name!r}; it has {self.names}")
         files = self._tables[name]
-        rows = self._scan(files.folders, StructType.fromJson(files.schema))
+        rows = self._scan(files.folders + files.appended, StructType.fromJson(files.schema))
         if not files.patches:
             return rows
         patches = self._scan(
@@ -117,6 +120,21 @@ class Transaction(Snapshot):
         """Replace several tables, writing them side by side."""
         side_by_side(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, is_replaced: Callable[[str], bool]
+    ) -> None:
+        """Write `rows` as one folder per value of `column`, to a table that is laid out so.
+
+        They take the place of the folders whose value, as text, `is_replaced`. Rebalancing gives
+        a rare value one file and spreads a frequent one over many tasks.
+        """
+        by_value = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
+        folder = self._write(name, by_value, ["part"])
+        earlier = self._tables[name].folders if name in self else []
+        kept = [part for part in earlier if not is_replaced(part.rpartition("/part=")[2])]
+        written = [f"{folder}/{part}" for part in self._folder.names(f"{folder}/part=*")]
+        self._tables[name] = _Files(rows.schema.jsonValue(), kept + written)
+
     def drop(self, *names: str) -> None:
         """Leave tables out of the next commit. Earlier commits keep their files."""
         for name in names:
@@ -127,7 +145,7 @@ class Transaction(Snapshot):
         files = self._appendable(name, rows.schema)
         schema = StructType.fromJson(files.schema)
         folder = self._write(name, rows.select(_as_declared(schema, rows.columns)))
-        files.folders.append(folder)
+        files.appended.append(folder)
         return self._scan([folder], schema)
 
     def append_split(
@@ -144,7 +162,7 @@ class Transaction(Snapshot):
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])
             parts = [part for part in [f"{folder}/_table={name}"] if self._folder.has(part)]
-            self._appendable(name, schema).folders.extend(parts)
+            self._appendable(name, schema).appended.extend(parts)
             added[name] = self._scan(parts, schema)
         return added
 
@@ -156,7 +174,7 @@ class Transaction(Snapshot):
         `rows` holds each key once; nulls in a key are equal. Only `rows` is written, so the
         cost follows the size of the change and not that of the table. Returns `rows` as stored.
         """
-        files = self._tables.setdefault(name, _Files(rows.schema.jsonValue(), []))
+        files = self._tables.setdefault(name, _Files(rows.schema.jsonValue()))
         if len(files.patches) >= MAX_PATCHES or (files.patches and files.key != list(key)):
             self.compact(name)
             files = self._tables[name]
@@ -186,10 +204,16 @@ class Transaction(Snapshot):
         self.version = version
 
     def _appendable(self, name: str, schema: StructType) -> _Files:
-        """The table without patches, which would hide a new row that has one of their keys."""
+        """The table, created or tidied up so that it can take another folder."""
         if name in self and self._tables[name].patches:
+            # A patch would hide a new row that has one of its keys.
             self.compact(name)
-        return self._tables.setdefault(name, _Files(schema.jsonValue(), []))
+        files = self._tables.setdefault(name, _Files(schema.jsonValue()))
+        if len(files.appended) >= MAX_APPENDS:
+            recent = self._scan(files.appended, StructType.fromJson(files.schema))
+            files.folders.append(self._write(name, recent))
+            files.appended = []
+        return files
 
     def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
         folder = f"data/{label}-{uuid4().hex}"

@@ -23,6 +23,7 @@ from orderloom.model import (
     TYPED_COLUMNS,
     Table,
 )
+from orderloom.sources.scratch import materialize
 
 DRAFT_MONEY = "decimal(18,4)"
 
@@ -113,6 +114,27 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_staging")
 
 
+def as_staging(rows: DataFrame) -> DataFrame:
+    """A table from any other source, such as a database, with the typed columns as staging.
+
+    If it has no `src_seq`, its rows are numbered as they are read and written to scratch, so that
+    every stage sees the same order and the source is read once.
+    """
+    kinds = {name.lower(): kind for name, kind in rows.dtypes}
+
+    def as_text(name: str) -> str:
+        is_date = kinds.get(name, "").startswith(("date", "timestamp"))
+        return f"date_format({name}, 'dd-MM-yyyy')" if is_date else f"CAST({name} AS string)"
+
+    defaults = {"src_seq": "monotonically_increasing_id()", "extract_id": "0"}
+    ids = {name: name if name in kinds else default for name, default in defaults.items()}
+    staging = rows.selectExpr(
+        *(f"CAST({value} AS bigint) AS {name}" for name, value in ids.items()),
+        *(f"{as_text(name)} AS {name}" for name in TYPED_COLUMNS),
+    )
+    return empty_as_null(staging if "src_seq" in kinds else materialize(staging, "staging"))
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     """The normalized tables that reports read."""
     return Ledger(lambda table: read_table(spark, data_dir, table.name))

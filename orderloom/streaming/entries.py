@@ -13,10 +13,11 @@ from orderloom.functions.references import HEADER, LINE, row_kind
 from orderloom.functions.text import is_filled
 from orderloom.model import SUPPLIER_VALUES, TYPED_AMOUNTS, TYPED_DATES
 from orderloom.sources.store import Snapshot, Store, Transaction
+from orderloom.streaming.increments import add_to_totals, first_arrivals
 from orderloom.streaming.sink import start_job
 
 CLEAN_ENTRIES, QUARANTINED_ENTRIES = "feed_entries", "feed_quarantine"
-QUALITY = "feed_quality"
+QUALITY, COUNTED_ENTRIES = "feed_quality", "counted_entries"
 REGISTER = "supplier_register"
 
 LATE_AFTER_HOURS = 24
@@ -57,20 +58,15 @@ def cleanse_entries(feed: DataFrame) -> DataFrame:
 
 
 def start_cleansing(feed: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
-    """Append each entry once, cleansed, to `feed_entries` or to `feed_quarantine`.
+    """Append each entry once, cleansed, to `feed_entries` or to `feed_quarantine`."""
 
-    The state is one id per entry, spread over the executors by that id.
-    """
-
-    def append(transaction: Transaction, entries: DataFrame) -> None:
-        transaction.append_split(
-            entries,
-            f"IF(quarantined, '{QUARANTINED_ENTRIES}', '{CLEAN_ENTRIES}')",
-            {CLEAN_ENTRIES: entries.drop("reason").columns, QUARANTINED_ENTRIES: entries.columns},
-        )
+    def append(transaction: Transaction, batch: DataFrame) -> None:
+        tables = {CLEAN_ENTRIES: batch.drop("reason").columns, QUARANTINED_ENTRIES: batch.columns}
+        destination = f"IF(quarantined, '{QUARANTINED_ENTRIES}', '{CLEAN_ENTRIES}')"
+        with first_arrivals(batch, transaction, *tables) as entries:
+            transaction.append_split(entries, destination, tables)
 
-    first_arrivals = cleanse_entries(feed).dropDuplicates(["entry_id"])
-    return start_job("cleansing", first_arrivals, target, append, interval=interval)
+    return start_job("cleansing", cleanse_entries(feed), target, append, interval=interval)
 
 
 def all_entries(stored: Snapshot) -> DataFrame:
@@ -78,8 +74,8 @@ def all_entries(stored: Snapshot) -> DataFrame:
     return stored.read(CLEAN_ENTRIES).unionByName(stored.read(QUARANTINED_ENTRIES).drop("reason"))
 
 
-def daily_quality(feed: DataFrame) -> DataFrame:
-    """Per day of entry: how many entries there are, and how many are late, repaired or bad."""
+def quality_marks(feed: DataFrame) -> DataFrame:
+    """What each entry adds to its day's counts of all, late, repaired and bad entries."""
     parsed = feed.withColumns(
         {f"{name}_value": clean_amount(name) for name in TYPED_AMOUNTS}
         | {f"{name}_value": clean_date(name) for name in TYPED_DATES}
@@ -89,6 +85,7 @@ def daily_quality(feed: DataFrame) -> DataFrame:
         return " OR ".join(f"{name}_value IS NULL AND {is_filled.sql(name)}" for name in columns)
 
     flags = {
+        "entry_count": "true",
         "late_entries": f"received_at > entered_at + INTERVAL {LATE_AFTER_HOURS} HOURS",
         "repaired_entries": " OR ".join(
             f"{name}_value IS NOT NULL AND {name} RLIKE '[{LOOK_ALIKE_LETTERS}]'"
@@ -97,25 +94,22 @@ def daily_quality(feed: DataFrame) -> DataFrame:
         "bad_amount_entries": unreadable(TYPED_AMOUNTS),
         "bad_date_entries": unreadable(TYPED_DATES),
     }
-    flagged = parsed.selectExpr(
+    return parsed.selectExpr(
         "entry_id",
         "CAST(entered_at AS date) AS entry_day",
-        *(f"{applies} AS {name}" for name, applies in flags.items()),
-    )
-    return (
-        flagged.dropDuplicates(["entry_id"])
-        .groupBy("entry_day")
-        .agg(F.expr("count(*) AS entry_count"), *(F.count_if(name).alias(name) for name in flags))
+        *(f"IF({applies}, 1L, 0L) AS {name}" for name, applies in flags.items()),
     )
 
 
 def start_quality(feed: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
     """Keep `feed_quality` current. A late entry corrects the stored row of its own day."""
 
-    def update(transaction: Transaction, days: DataFrame) -> None:
-        transaction.upsert(QUALITY, days, ["entry_day"])
+    def update(transaction: Transaction, batch: DataFrame) -> None:
+        with first_arrivals(batch, transaction, COUNTED_ENTRIES) as entries:
+            counted = transaction.append(COUNTED_ENTRIES, entries)
+        add_to_totals(transaction, QUALITY, counted.drop("entry_id"), ["entry_day"])
 
-    return start_job("quality", daily_quality(feed), target, update, "update", interval)
+    return start_job("quality", quality_marks(feed), target, update, interval=interval)
 
 
 def seen_suppliers(feed: DataFrame) -> DataFrame:

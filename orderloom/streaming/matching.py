@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.references import header_ref, is_header
 from orderloom.sources.store import Snapshot, Store, Transaction
+from orderloom.streaming.increments import first_arrivals
 from orderloom.streaming.sink import start_job
 
 SEEN_LINES, SEEN_HEADERS = "seen_lines", "seen_headers"
@@ -54,16 +55,14 @@ def pairs_of(lines: DataFrame, headers: DataFrame, days: int = MATCH_WITHIN_DAYS
 
 
 def apply_entries(
-    transaction: Transaction, entries: DataFrame, days: int = MATCH_WITHIN_DAYS
+    transaction: Transaction, batch: DataFrame, days: int = MATCH_WITHIN_DAYS
 ) -> None:
     """Store entries not seen before, add the pairs they complete, and update the waiting lines."""
-    old_lines = transaction.read_or_empty(SEEN_LINES, like=entries)
-    old_headers = transaction.read_or_empty(SEEN_HEADERS, like=entries)
-    new_lines, new_headers = transaction.append_split(
-        entries,
-        f"IF({is_header.sql('order_ref')}, '{SEEN_HEADERS}', '{SEEN_LINES}')",
-        {SEEN_LINES: entries.columns, SEEN_HEADERS: entries.columns},
-    ).values()
+    tables = dict.fromkeys([SEEN_LINES, SEEN_HEADERS], batch.columns)
+    old_lines, old_headers = (transaction.read_or_empty(name, like=batch) for name in tables)
+    destination = f"IF({is_header.sql('order_ref')}, '{SEEN_HEADERS}', '{SEEN_LINES}')"
+    with first_arrivals(batch, transaction, *tables) as entries:
+        new_lines, new_headers = transaction.append_split(entries, destination, tables).values()
 
     in_reach = _in_reach_of(new_lines.union(new_headers), days)
     headers = new_headers.union(old_headers.where(in_reach))
@@ -89,7 +88,7 @@ def _in_reach_of(entries: DataFrame, days: int) -> str:
 def start_matching(feed: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
     """Keep `line_header_pairs` and `waiting_lines` current."""
     routed = feed.where(header_ref("order_ref").isNotNull())
-    entries = routed.select("entry_id", "order_ref", "entered_at").dropDuplicates(["entry_id"])
+    entries = routed.select("entry_id", "order_ref", "entered_at")
     return start_job("matching", entries, target, apply_entries, interval=interval)
 
 

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.amounts import clean_amount
 from orderloom.functions.dates import clean_date
 from orderloom.functions.references import is_header
-from orderloom.functions.totals import money_total
+from orderloom.functions.totals import money_or_zero
 from orderloom.model import ENTRY_ORDER, ORDER_STATUSES
-from orderloom.operators.joins import latest_per_key, newer_than, union_all
+from orderloom.operators.joins import latest_per_key, newer_than
 from orderloom.sources.store import Store, Transaction
+from orderloom.streaming.increments import add_to_totals
 from orderloom.streaming.sink import start_job
 
 TOTALS, COUNTED_HEADERS = "supplier_totals", "counted_headers"
@@ -46,23 +47,13 @@ def apply_headers(transaction: Transaction, headers: DataFrame) -> None:
     newest = newer_than(latest, counted, ["order_ref"], ENTRY_ORDER)
     fresh = transaction.upsert(COUNTED_HEADERS, newest, ["order_ref"])
     replaced = counted.join(fresh, "order_ref", "semi")
-    moves = _summed(
-        fresh.selectExpr(*_GROUP, "1 AS order_count", "amount AS order_total"),
-        replaced.selectExpr(*_GROUP, "-1 AS order_count", "-amount AS order_total"),
-    )
-    standing = transaction.read_or_empty(TOTALS, like=moves).join(moves, _GROUP, "semi")
-    transaction.upsert(TOTALS, _summed(standing, moves), _GROUP, delete_when="order_count = 0")
+    moves = _signed(fresh, +1).union(_signed(replaced, -1))
+    add_to_totals(transaction, TOTALS, moves, _GROUP, delete_when="order_count = 0")
 
 
-def _summed(*parts: DataFrame) -> DataFrame:
-    return (
-        union_all(parts)
-        .groupBy(*_GROUP)
-        .agg(
-            F.expr("sum(order_count) AS order_count"),
-            money_total("order_total").alias("order_total"),
-        )
-    )
+def _signed(headers: DataFrame, sign: int) -> DataFrame:
+    amount = money_or_zero(f"{sign} * amount").alias("order_total")
+    return headers.select(*_GROUP, F.expr(f"{sign}L AS order_count"), amount)
 
 
 def start_totals(feed: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:

@@ -9,9 +9,10 @@ from orderloom.functions.amounts import clean_amount
 from orderloom.model import TYPED_COLUMNS
 from orderloom.plans.intake import deliveries, routing
 from orderloom.plans.intake.profiling import silent_losses
-from orderloom.plans.intake.repairs import suggest_repairs
+from orderloom.plans.intake.repairs import apply_repairs, suggest_repairs
 from orderloom.sources.delivered import parse_lines, read_lines
-from orderloom.sources.tables import read_staging
+from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import as_staging, read_staging
 from tests.example import example_rows
 from tests.support import bag, configured, frame, rows_of
 
@@ -54,6 +55,18 @@ def test_a_delivery_becomes_staging_and_its_malformed_lines_are_kept(spark, stor
     assert rows_of(store.read(deliveries.MALFORMED)) == [(2, "a.csv", 3, "cut,off")]
 
 
+def test_a_table_from_elsewhere_is_given_the_staging_schema_and_a_fixed_order(spark):
+    values = {"order_total_amount": "id", "order_date": "DATE '2022-02-01'", "order_ref": "''"}
+    foreign = spark.range(50).selectExpr(
+        *(f"{values.get(name, 'NULL')} AS {name.upper()}" for name in reversed(TYPED_COLUMNS))
+    )
+    staging = as_staging(foreign.repartition(3))
+    assert staging.dtypes == frame(spark, "order_staging", []).dtypes
+    numbered = dict(staging.select("src_seq", "order_total_amount").collect())
+    assert sorted(map(int, numbered.values())) == list(range(50))
+    assert bag(staging.select("order_ref", "order_date")) == {(None, "01-02-2022"): 50}
+
+
 def test_each_row_is_routed_to_exactly_one_table_with_all_its_columns(spark, store, awkward_dir):
     staging = read_staging(spark, awkward_dir)
     routing.route(staging, store)
@@ -96,14 +109,21 @@ def test_each_kind_of_slip_is_read_back_to_what_was_meant(spark):
         for row in example_rows({6: {"invoice_amount": "4400"}})
     ]
     staging = frame(spark, "order_staging", example_rows(changes) + lessons)
+    suggestions = materialize(suggest_repairs(staging).where("src_seq < 100"), "test")
     suggested = {
         (row.src_seq, row.column_name): (row.typed_value, row.suggested_value)
-        for row in suggest_repairs(staging).where("src_seq < 100").collect()
+        for row in suggestions.collect()
     }
     assert suggested.items() >= slips.items()
     already_faulty = {(12, "invoice_amount"), (12, "invoice_status"), (13, "order_status")}
     assert suggested.keys() - slips.keys() == already_faulty | {(14, "order_ref")}
 
+    expected = {row.src_seq: row.asDict() for row in staging.collect()}
+    for (src_seq, name), (typed, meant) in suggested.items():
+        expected[src_seq][name] = meant or typed
+    repaired = apply_repairs(staging, suggestions).collect()
+    assert {row.src_seq: row.asDict() for row in repaired} == expected
+
 
 def test_hidden_values_are_recovered_about_as_often_as_promised(spark, sample_dir):
     staging = read_staging(spark, sample_dir).withColumn("true", clean_amount("order_line_amount"))

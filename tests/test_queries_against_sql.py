@@ -22,6 +22,7 @@ INEXACT = {
     "migrate_with_golden_suppliers",
     "predict_invoice_lag",
     "predict_invoice_pending",
+    "repaired_staging",
     "similar_supplier_names",
     "suggest_value_repairs",
     "supplier_aliases",

@@ -74,6 +74,18 @@ def test_many_upserts_are_folded_together(spark, store, monkeypatch):
     assert len({Path(file).parent for file in store.read("t").inputFiles()}) <= 3
 
 
+def test_many_appends_are_merged_without_rewriting_older_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
+    store.publish({"t": pairs(spark, (0, "x"))})
+    original = set(store.read("t").inputFiles())
+    with store.begin() as transaction:
+        for step in range(1, 5):
+            transaction.append("t", pairs(spark, (step, "x")))
+    assert content(store) == dict.fromkeys(range(5), "x")
+    files = set(store.read("t").inputFiles())
+    assert original < files and len({Path(file).parent for file in files}) == 3
+
+
 def test_an_appended_row_may_reuse_a_deleted_key(spark, store):
     with store.begin() as transaction:
         transaction.append("t", pairs(spark, (1, "a"), (2, "b")))

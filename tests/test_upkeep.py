@@ -1,6 +1,7 @@
 """The laws that merges, upserts, refreshes and exports obey when they are repeated or split."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from orderloom.plans.reports.orders import order_summary
 from orderloom.plans.upkeep import duckdb_sql, exports, invoices, summaries, upserts
 from orderloom.sources.store import stored_copy
 from orderloom.sources.tables import read_ledger, read_table
-from tests.support import bag, duck, files_under, rows_of
+from tests.support import bag, duck, rows_of
 
 
 def portions(changes, *numbers: int):
@@ -85,15 +86,18 @@ def test_a_supplier_upsert_shares_no_new_email_and_explains_each_refusal(spark,
     }
 
 
-def test_exporting_a_period_leaves_the_other_months_untouched(spark, small_dir, tmp_path):
+def test_exporting_a_period_replaces_its_months_and_touches_no_others(spark, small_dir, store):
+    def month_folders() -> set[Path]:
+        return {Path(file).parent for file in store.read(exports.EXPORT).inputFiles()}
+
     orders = read_ledger(spark, small_dir).orders
-    path = str(tmp_path / "orders")
-    exports.export_by_month(orders, path, 1)
-    before = files_under(path)
-    exports.export_by_month(orders, path, 2, REPORTING_PERIOD)
-    replaced = {file.parent.name for file, _ in before.items() - files_under(path).items()}
-    assert replaced == {f"order_month=2022-{month:02}-01" for month in range(1, 9)}
-    assert bag(exports.read_export(spark, path).select(orders.columns)) == bag(orders)
+    exports.export_by_month(orders, store, 1)
+    before = month_folders()
+    without_march = orders.where("order_date NOT BETWEEN '2022-03-01' AND '2022-03-31'")
+    exports.export_by_month(without_march, store, 2, REPORTING_PERIOD)
+    replaced = {folder.name for folder in before - month_folders()}
+    assert replaced == {f"part=2022-{month:02}-01" for month in range(1, 9)}
+    assert bag(store.read(exports.EXPORT).select(orders.columns)) == bag(without_march)
 
     with pytest.raises(ValueError, match="whole"):
-        exports.export_by_month(orders, path, 3, Period(date(2022, 1, 1), date(2022, 1, 15)))
+        exports.export_by_month(orders, store, 3, Period(date(2022, 1, 1), date(2022, 1, 15)))
