@@ -41,7 +41,8 @@ def near_pairs(texts: DataFrame, column: str, crowded: int = CROWDED_BUCKET) ->
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     coarse = _coarse_signatures(distinct.repartition(tasks))
     sizes = coarse.groupBy("signature").agg(F.expr("count(*) AS size")).where("size > 1")
-    shared = materialize(lookup(coarse, sizes, ["signature"], "inner"), "signatures")
+    # Spark's size estimates ignore `explode`; without hints it might broadcast the signatures.
+    shared = materialize(lookup(coarse, sizes.hint("merge"), ["signature"], "inner"), "signatures")
 
     in_a_crowd = shared.where(f"size > {crowded}").select("text").distinct()
     candidates = _sharing_a_signature(shared.where(f"size <= {crowded}"))
@@ -51,13 +52,22 @@ def near_pairs(texts: DataFrame, column: str, crowded: int = CROWDED_BUCKET) ->
 
 
 def _coarse_signatures(texts: DataFrame) -> DataFrame:
-    """Erase all characters that are in no class, then those of each choice of four classes."""
-    remainders = ", ".join(
-        f"xxhash64({choice}, translate(core, '{''.join(erased)}', ''))"
-        for choice, erased in enumerate(combinations(_CLASSES, 2 * MAX_EDITS))
+    """A hash of what remains of the text for each choice of four classes to keep.
+
+    A remainder is fixed by what each two of its classes leave, so 28 passes over the text are
+    enough for all 70.
+    """
+    classes = range(len(_CLASSES))
+    by_twos = [
+        f"xxhash64(regexp_replace(text, '[^{_CLASSES[a]}{_CLASSES[b]}]+', '')) AS kept_{a}_{b}"
+        for a, b in combinations(classes, 2)
+    ]
+    signatures = ", ".join(
+        f"xxhash64({choice}, {', '.join(f'kept_{a}_{b}' for a, b in combinations(kept, 2))})"
+        for choice, kept in enumerate(combinations(classes, len(classes) - 2 * MAX_EDITS))
     )
-    cores = texts.selectExpr("text", f"regexp_replace(text, '[^{_ALPHABET}]+', '') AS core")
-    return cores.selectExpr("text", f"explode(array({remainders})) AS signature")
+    hashed = texts.selectExpr("text", *by_twos)
+    return hashed.selectExpr("text", f"explode(array({signatures})) AS signature")
 
 
 def _fine_signatures(texts: DataFrame) -> DataFrame:
@@ -76,7 +86,7 @@ def _sharing_a_signature(signed: DataFrame) -> DataFrame:
     first = signed.selectExpr("signature", "text AS text_a")
     second = signed.selectExpr("signature", "text AS text_b")
     return (
-        first.join(second, "signature")
+        first.join(second.hint("merge"), "signature")
         .where("text_a < text_b")
         .selectExpr("text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance")
         .where("distance > 0")
