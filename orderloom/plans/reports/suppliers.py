@@ -1,6 +1,6 @@
 """The report with one row per supplier."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import display_phone
@@ -14,12 +14,21 @@ def orders_in(orders: DataFrame, period: Period) -> DataFrame:
     return orders.where(f"order_date BETWEEN DATE '{period.start}' AND DATE '{period.end}'")
 
 
-def supplier_order_summary(ledger: Ledger, period: Period = REPORTING_PERIOD) -> DataFrame:
+def supplier_order_summary(
+    ledger: Ledger, period: Period = REPORTING_PERIOD, strict: bool = False
+) -> DataFrame:
     """Contact, phones, order count and order total of each supplier with orders in a period.
 
     An order whose reference has no digit has no order number, so it adds to the total but not
-    to the count. A phone of a wrong length is shown as null; `phone_faults` lists those.
+    to the count. A phone of a wrong length is shown as null, and `phone_faults` lists those;
+    with `strict` it fails the report instead.
     """
+
+    def shown(phone: str) -> Column:
+        failure = f"raise_error('{PHONE_ERROR_CODE}: phone of a wrong length: ' || {phone})"
+        otherwise = F.expr(f"IF({phone} <> '', {failure}, NULL)" if strict else "NULL")
+        return F.coalesce(display_phone(phone), otherwise).alias(phone)
+
     totals = (
         orders_in(ledger.orders, period)
         .groupBy("supplier_id")
@@ -32,8 +41,8 @@ def supplier_order_summary(ledger: Ledger, period: Period = REPORTING_PERIOD) ->
         "supplier_id",
         "supplier_name",
         "supp_contact_name",
-        display_phone("supp_contact_1").alias("supp_contact_1"),
-        display_phone("supp_contact_2").alias("supp_contact_2"),
+        shown("supp_contact_1"),
+        shown("supp_contact_2"),
         "total_orders",
         "order_total_amount",
     )

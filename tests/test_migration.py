@@ -109,6 +109,25 @@ def test_other_spellings_another_layout_and_a_second_run_change_nothing(spark, s
     assert contents(store) == contents(migrated)
 
 
+def test_losing_all_cached_and_shuffled_data_in_every_stage_changes_nothing(
+    spark, store, migrated, monkeypatch
+):
+    number_rows, runtime, lost = runner.number_rows, spark._jsc.sc().env(), []
+
+    def after_losing_the_executor(*args, **kwargs):
+        blocks = runtime.blockManager()
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            blocks.master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        runtime.mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+        return number_rows(*args, **kwargs)
+
+    monkeypatch.setattr(runner, "number_rows", after_losing_the_executor)
+    runner.migrate(staged(spark).repartition(3), store)
+    assert len(lost) >= len(LEDGER_TABLES)
+    assert contents(store) == contents(migrated)
+
+
 def test_a_strict_run_keeps_earlier_stages_and_goes_on_once_the_fault_is_fixed(
     spark, store, migrated
 ):

@@ -61,6 +61,7 @@ def results(request, spark):
 def test_query_gives_the_rows_of_its_statement(request, results, name, folder):
     actual, plan = results[name, folder].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert actual.num_rows > 0 or folder != "sample_dir"
     if name in INEXACT:
         assert statement_of(name) is None
         assert actual.num_rows > 0 or folder == "empty_dir"

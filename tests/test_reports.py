@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from orderloom.model import Period
 from orderloom.plans.migration.queries import migrate_and_report
@@ -71,7 +72,7 @@ def test_supplier_report_includes_both_ends_of_its_period(migrated, ledger):
     ]
 
 
-def test_a_phone_of_a_wrong_length_is_reported_and_does_not_fail(spark):
+def test_a_phone_of_a_wrong_length_is_reported_and_fails_only_a_strict_report(spark):
     ledger = ledger_of(
         spark,
         suppliers=[(n, None, None, None, "", "123", None) for n in (1, 2)],
@@ -79,6 +80,8 @@ def test_a_phone_of_a_wrong_length_is_reported_and_does_not_fail(spark):
     )
     assert rows_of(suppliers.supplier_order_summary(ledger)) == [(1, None, None, None, None, 0, 5)]
     assert rows_of(suppliers.phone_faults(ledger)) == [(1, 2, "123", -20003)]
+    with pytest.raises(PySparkException, match="-20003.*123"):
+        suppliers.supplier_order_summary(ledger, strict=True).collect()
 
 
 def test_orders_sharing_a_reference_pool_their_invoices_but_not_their_action(spark):
