@@ -13,13 +13,13 @@ from orderloom.catalog import all_queries
 from orderloom.functions.registry import register_rules
 from orderloom.model import LEDGER_TABLES, REPORTING_PERIOD, Period
 from orderloom.plans.intake import deliveries
-from orderloom.plans.integrity.loading import Offer, row_counts
+from orderloom.plans.integrity.loading import Offer
 from orderloom.plans.migration import runner
 from orderloom.plans.reports import publishing
 from orderloom.plans.upkeep import invoices, upserts
 from orderloom.session import build_session
 from orderloom.sources.delivered import read_lines
-from orderloom.sources.store import Store
+from orderloom.sources.store import CommitConflict, MissingTable, Store
 from orderloom.sources.tables import (
     read_drafts,
     read_ledger,
@@ -138,8 +138,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _print_sizes(target: Store, names: Sequence[str]) -> None:
-    stored = target.snapshot()
-    for name, size in row_counts({name: stored.read(name) for name in names}).items():
+    for name, size in target.snapshot().sizes(names).items():
         print(f"{name}: {size} rows")
 
 
@@ -197,7 +196,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(), args)
-    except (runner.MigrationError, Refused) as refusal:
+    except (runner.MigrationError, Refused, MissingTable, CommitConflict) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -70,6 +70,11 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def versions_name(self) -> str:
+        """The table that remembers the last change applied to each row, so that no older one is."""
+        return f"{self.name}_versions"
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

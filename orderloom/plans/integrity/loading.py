@@ -5,39 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import LEDGER_TABLES, MONEY, STATUS_LOOKUPS, Table
+from orderloom.model import LEDGER_TABLES, MONEY, Table
 from orderloom.operators.faults import Check, with_faults
-from orderloom.operators.joins import lookup, union_all
+from orderloom.operators.joins import lookup
 from orderloom.plans.integrity.constraints import (
     reference_checks,
     required_checks,
     width_checks,
     with_parent_flag,
 )
-from orderloom.plans.upkeep.invoices import VERSIONS
 from orderloom.sources.store import Store, Transaction
-from orderloom.sources.tables import Ledger, constant_rows
-
-
-def status_lookup(spark: SparkSession, name: str) -> DataFrame:
-    """The lookup `order_status` or `invoice_status` as a table."""
-    rows = STATUS_LOOKUPS[name].items()
-    return constant_rows(spark, rows, "status_id bigint, status_name string")
-
-
-def seed_statuses(transaction: Transaction) -> None:
-    """Write whichever of the two status lookups the store does not have yet."""
-    missing = [name for name in STATUS_LOOKUPS if name not in transaction]
-    transaction.replace_all({name: status_lookup(transaction.spark, name) for name in missing})
-
-
-def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The sizes of a few tables, from a single job."""
-    labels = union_all(rows.selectExpr(f"'{name}' AS name") for name, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(labels.groupBy("name").count().collect())
+from orderloom.sources.stored_ledger import clear_ledger
+from orderloom.sources.tables import Ledger
 
 
 def quarantine_of(table: Table) -> str:
@@ -87,10 +69,11 @@ def load_drafts(drafts: Ledger, target: Store) -> None:
     `quarantine_of(table)` in the same pass and the same commit.
     """
     with target.begin() as transaction:
+        clear_ledger(transaction)
         for table in LEDGER_TABLES:
             screened = screen_draft(table, drafts, transaction.ledger())
             quarantine = quarantine_of(table)
-            transaction.drop(table.name, quarantine)
+            transaction.drop(quarantine)
             transaction.append_split(
                 screened,
                 f"IF(outcome = 'loaded', '{table.name}', '{quarantine}')",
@@ -112,7 +95,7 @@ class Offer:
         workspace = Store.scratch(drafts.suppliers.sparkSession, "offer")
         load_drafts(drafts, workspace)
         loaded = workspace.snapshot()
-        counts = row_counts({name: loaded.read(name) for name in loaded.names})
+        counts = loaded.sizes(loaded.names)
         return cls(
             loaded.ledger(),
             {table.name: counts[table.name] for table in LEDGER_TABLES},
@@ -134,6 +117,6 @@ class Offer:
         if any(self.failed_rows.values()):
             return False
         with target.begin() as transaction:
-            transaction.drop(VERSIONS)
+            clear_ledger(transaction)
             self.write(transaction)
         return True

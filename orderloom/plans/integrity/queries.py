@@ -19,15 +19,10 @@ from orderloom.model import (
 from orderloom.operators.joins import union_all
 from orderloom.operators.numbering import number_rows
 from orderloom.plans.integrity import constraints
-from orderloom.plans.integrity.loading import (
-    Offer,
-    load_drafts,
-    quarantine_of,
-    row_counts,
-    seed_statuses,
-)
+from orderloom.plans.integrity.loading import Offer, load_drafts, quarantine_of
 from orderloom.session import side_by_side
-from orderloom.sources.store import Store, stored_copy
+from orderloom.sources.store import Store
+from orderloom.sources.stored_ledger import seed_statuses, stored_copy
 from orderloom.sources.tables import constant_rows, read_drafts, read_ledger
 
 
@@ -134,8 +129,7 @@ def publish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     sound = everything.without_failures()
 
     def read_back(attempt: int, offer: Offer, published: bool) -> list[tuple]:
-        reader = target.snapshot()
-        visible = row_counts({table.name: reader.read(table.name) for table in LEDGER_TABLES})
+        visible = target.snapshot().sizes(table.name for table in LEDGER_TABLES)
         return [
             (attempt, name, offer.passed_rows[name] + offer.failed_rows[name], published, rows)
             for name, rows in visible.items()

@@ -9,9 +9,9 @@ from orderloom.functions.statuses import status_name
 from orderloom.functions.text import reference_key
 from orderloom.functions.totals import money_or_zero, money_total
 from orderloom.model import ORDER_STATUSES, PENDING
-from orderloom.plans.integrity.loading import status_lookup
 from orderloom.plans.reports.actions import urgency_counts
 from orderloom.plans.reports.invoices import invoices_per_order, invoices_with_orders, roll_up
+from orderloom.sources.stored_ledger import status_lookup
 from orderloom.sources.tables import read_ledger
 
 # Typed where the real amount was not known.

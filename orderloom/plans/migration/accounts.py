@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.totals import money_total
 from orderloom.model import LEDGER_TABLES, MONEY_TOTAL, STATUS_LOOKUPS, Table
 from orderloom.operators.joins import union_all
-from orderloom.plans.integrity.loading import row_counts
 from orderloom.plans.migration.runner import MigrationError, stage_records
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import constant_rows
@@ -72,8 +71,7 @@ def append_account(stored: Snapshot, load_id: str) -> DataFrame:
 
 def strict_account(stored: Snapshot, failure: MigrationError | None) -> DataFrame:
     """Per stage of a strict migration: whether it `committed`, `failed` or was `not_run`."""
-    committed = {name: stored.read(name) for name in stage_records(stored)}
-    sizes = row_counts(committed) if committed else {}
+    sizes = stored.sizes(stage_records(stored))
 
     def outcome(table: Table) -> tuple:
         if failure and failure.table is table:

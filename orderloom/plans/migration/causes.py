@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.references import header_ref, is_header
 from orderloom.functions.statuses import status_code
-from orderloom.model import LINES, ORDER_STATUSES, ORDERS
+from orderloom.model import LINES, ORDERS, ORDER_STATUSES
 from orderloom.operators.joins import lookup
 
 

@@ -13,8 +13,8 @@ from orderloom.model import (
     LEDGER_TABLES,
     LINES,
     ORDERS,
-    SUPPLIER_VALUES,
     SUPPLIERS,
+    SUPPLIER_VALUES,
     Table,
 )
 from orderloom.operators.joins import union_all
@@ -22,7 +22,8 @@ from orderloom.plans.migration import accounts, runner
 from orderloom.plans.migration.causes import root_causes
 from orderloom.plans.migration.extracts import trial_per_extract
 from orderloom.plans.reports.orders import newest_first
-from orderloom.sources.store import Snapshot, Store, stored_copy
+from orderloom.sources.store import Snapshot, Store
+from orderloom.sources.stored_ledger import stored_copy
 from orderloom.sources.tables import read_ledger, read_staging
 
 

@@ -27,15 +27,13 @@ from orderloom.model import (
 )
 from orderloom.operators.faults import one_row_per_fault
 from orderloom.operators.numbering import highest_key, number_rows
-from orderloom.plans.integrity.loading import seed_statuses
 from orderloom.plans.migration import stages
 from orderloom.plans.reports.publishing import write_reports
-from orderloom.plans.upkeep.invoices import VERSIONS
 from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached
 from orderloom.sources.store import Snapshot, Store, Transaction
+from orderloom.sources.stored_ledger import LOADS_NOTE, REJECTS, clear_ledger, seed_statuses
 
-REJECTS = "migration_rejects"
 FIRST_LOAD = "initial"
 
 _CHILD_STAGES = {
@@ -133,16 +131,14 @@ def written_stages(
 
 def stage_records(stored: Snapshot, load_id: str = FIRST_LOAD) -> dict[str, StageRecord]:
     """The committed stages of a load, by table name."""
-    recorded = stored.notes.get("loads", {}).get(load_id, {})
+    recorded = stored.notes.get(LOADS_NOTE, {}).get(load_id, {})
     return {name: StageRecord(**record) for name, record in recorded.items()}
 
 
 def _replace_ledger(
     staging: DataFrame, transaction: Transaction, through: Table = INVOICES, strict: bool = False
 ) -> None:
-    """Load into emptied tables. Keys start again, so what was recorded about old keys goes too."""
-    transaction.drop(REJECTS, VERSIONS, *(table.name for table in LEDGER_TABLES))
-    transaction.notes["loads"] = {}
+    clear_ledger(transaction)
     for table in LEDGER_TABLES[: LEDGER_TABLES.index(through) + 1]:
         _load_stage(table, staging, transaction, FIRST_LOAD, strict=strict)
 
@@ -206,4 +202,5 @@ def _load_stage(
             ],
         )
     record = StageRecord(tally.loaded, tally.rejected, tally.dropped, keys_after, attempt)
-    transaction.notes.setdefault("loads", {}).setdefault(load_id, {})[table.name] = asdict(record)
+    load = transaction.notes.setdefault(LOADS_NOTE, {}).setdefault(load_id, {})
+    load[table.name] = asdict(record)

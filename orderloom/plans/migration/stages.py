@@ -19,13 +19,13 @@ from orderloom.functions.dates import clean_date, invalid_date
 from orderloom.functions.references import header_ref, is_header, is_line
 from orderloom.functions.statuses import status_code
 from orderloom.model import (
-    INVOICE_STATUSES,
     INVOICES,
+    INVOICE_STATUSES,
     LINES,
-    ORDER_STATUSES,
     ORDERS,
-    SUPPLIER_VALUES,
+    ORDER_STATUSES,
     SUPPLIERS,
+    SUPPLIER_VALUES,
     TYPED_COLUMNS,
     Table,
 )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import is_email, is_phone, supplier_values
 from orderloom.functions.text import name_key
-from orderloom.model import SUPPLIER_VALUES, SUPPLIERS
+from orderloom.model import SUPPLIERS, SUPPLIER_VALUES
 from orderloom.operators.components import label_components, star_edges
 from orderloom.operators.joins import latest_per_key, lookup, union_all
 from orderloom.operators.similarity import near_pairs

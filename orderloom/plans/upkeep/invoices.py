@@ -8,7 +8,7 @@ from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached
 from orderloom.sources.store import Snapshot, Transaction
 
-VERSIONS = "invoice_versions"
+VERSIONS = INVOICES.versions_name
 
 
 def purge_orphans(transaction: Transaction) -> None:
@@ -20,7 +20,7 @@ def purge_orphans(transaction: Transaction) -> None:
 def merge_changes(transaction: Transaction, changes: DataFrame) -> None:
     """Apply each invoice's latest change: a delete removes it, any other gives its whole row.
 
-    `invoice_versions` remembers the change last applied to each invoice, deleted ones too. A
+    `invoices_versions` remembers the change last applied to each invoice, deleted ones too. A
     change that is not newer is ignored, so the log may come in any portions, order and number
     of times. The invoice table itself is neither read nor rewritten.
     """

@@ -9,7 +9,8 @@ from orderloom.functions.totals import money_total
 from orderloom.model import INVOICES, ORDERS, REPORTING_PERIOD, SUPPLIERS, Table
 from orderloom.plans.reports.orders import order_summary
 from orderloom.plans.upkeep import exports, invoices, summaries, upserts
-from orderloom.sources.store import Store, Transaction, stored_copy
+from orderloom.sources.store import Store, Transaction
+from orderloom.sources.stored_ledger import stored_copy
 from orderloom.sources.tables import read_ledger, read_table
 
 

@@ -1,7 +1,7 @@
 """Applying the typed order feed to the stored suppliers and orders.
 
-Both jobs take the latest entry among those they are given, so give them the whole feed, or a
-window of it that reaches back further than any entry is late.
+The feed may come in portions. The entry last applied to each name or reference is remembered, so
+one that was typed before it but arrives after it changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.contacts import supplier_values
 from orderloom.model import ENTRY_ORDER, ORDERS, SUPPLIERS, Table
 from orderloom.operators.faults import with_faults
-from orderloom.operators.joins import latest_per_key, lookup
+from orderloom.operators.joins import latest_per_key, lookup, newer_than
 from orderloom.operators.numbering import highest_key, number_rows
 from orderloom.plans.migration.stages import SUPPLIER_CHECKS, screen_orders
 from orderloom.session import side_by_side
@@ -99,7 +99,10 @@ def _apply(
     """Store the changes that `versions` make and, meanwhile, each refused entry once."""
 
     def store_changes() -> DataFrame:
-        changes = _changes(transaction.read(table.name), table, match, versions)
+        applied = transaction.read_or_empty(table.versions_name, like=versions)
+        newer = newer_than(versions.drop("reason"), applied, [match], ENTRY_ORDER)
+        fresh = transaction.upsert(table.versions_name, newer, [match])
+        changes = _changes(transaction.read(table.name), table, match, fresh)
         transaction.upsert(table.name, changes, [table.key])
         return changes.select(table.key, "outcome")
 

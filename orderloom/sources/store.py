@@ -11,7 +11,7 @@ refused, stopped or is still running. Nothing is overwritten or removed.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.model import Table
-from orderloom.operators.joins import latest_per_key, without
+from orderloom.operators.joins import latest_per_key, union_all, without
 from orderloom.session import side_by_side
 from orderloom.sources.folder import Folder
 from orderloom.sources.scratch import scratch_folder
@@ -34,6 +33,10 @@ MAX_PATCHES = 16
 MAX_APPENDS = 32
 
 
+class MissingTable(LookupError):
+    """The store has no committed table of that name."""
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed first. Nothing of this transaction is visible; run it again."""
 
@@ -70,7 +73,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         if name not in self:
-            raise LookupError(f"{self._folder.path} has no table {name!r}; it has {self.names}")
+            raise MissingTable(f"{self._folder.path} has no table {name!r}; it has {self.names}")
         files = self._tables[name]
         rows = self._scan(files.folders + files.appended, StructType.fromJson(files.schema))
         if not files.patches:
@@ -88,6 +91,14 @@ class Snapshot:
         """The rows of a table; before its first write, no rows with the columns of `like`."""
         return self.read(name) if name in self else self._scan([], like.schema)
 
+    def sizes(self, names: Iterable[str]) -> dict[str, int]:
+        """The numbers of rows in some tables, from a single job."""
+        sizes = dict.fromkeys(names, 0)
+        if sizes:
+            labels = union_all(self.read(name).selectExpr(f"'{name}' AS name") for name in sizes)
+            sizes.update(labels.groupBy("name").count().collect())
+        return sizes
+
     def ledger(self) -> Ledger:
         """The four entity tables, all from this commit."""
         return Ledger(lambda table: self.read(table.name))
@@ -251,13 +262,6 @@ class Store:
             transaction.replace_all(tables)
 
 
-def stored_copy(ledger: Ledger, tables: Sequence[Table]) -> Store:
-    """A scratch store holding some of a ledger's tables, for trying a job without altering them."""
-    copy = Store.scratch(ledger[tables[0]].sparkSession, "ledger")
-    copy.publish({table.name: ledger[table] for table in tables})
-    return copy
-
-
 def _as_declared(schema: StructType, available: Sequence[str]) -> list[Column]:
     """The columns of `schema` in its types; those that are not available are null."""
     return [

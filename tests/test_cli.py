@@ -38,8 +38,9 @@ def test_a_refusal_is_an_exit_status_and_a_message(store, small_dir, capsys):
     folders = ["--data", small_dir, "--target", store.folder.path]
     assert main(["migrate", "--strict", "--in-stages", *folders]) == 1
     assert main(["publish", *folders]) == 1
+    assert main(["report", *folders[2:]]) == 1
     printed = capsys.readouterr().err
-    assert "-20005" in printed and "break a constraint" in printed
+    assert "-20005" in printed and "break a constraint" in printed and "no table" in printed
     assert "invoices" not in store.snapshot()
 
 

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from orderloom.model import LEDGER_TABLES, SUPPLIERS
 from orderloom.plans.integrity import constraints
-from orderloom.plans.integrity.loading import Offer, load_drafts, quarantine_of, seed_statuses
+from orderloom.plans.integrity.loading import Offer, load_drafts, quarantine_of
+from orderloom.sources.stored_ledger import seed_statuses
 from orderloom.sources.tables import read_drafts
 from tests.support import files_under, rows_of, write_tables
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from orderloom.sources import store as store_module
+from orderloom.sources import store
 from orderloom.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from orderloom.sources.store import CommitConflict, Store
 from tests.support import configured, files_under, frame
@@ -66,7 +66,7 @@ def test_upserts_replace_add_and_delete_without_rewriting(spark, store):
 
 
 def test_many_upserts_are_folded_together(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr("orderloom.sources.store.MAX_PATCHES", 2)
     with store.begin() as transaction:
         for step in range(5):
             transaction.upsert("t", pairs(spark, (0, str(step)), (step + 1, "x")), ["key"])
@@ -75,7 +75,7 @@ def test_many_upserts_are_folded_together(spark, store, monkeypatch):
 
 
 def test_many_appends_are_merged_without_rewriting_older_rows(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
+    monkeypatch.setattr("orderloom.sources.store.MAX_APPENDS", 3)
     store.publish({"t": pairs(spark, (0, "x"))})
     original = set(store.read("t").inputFiles())
     with store.begin() as transaction:

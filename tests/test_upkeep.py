@@ -1,6 +1,6 @@
 """The laws that merges, upserts, refreshes and exports obey when they are repeated or split."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,9 +9,9 @@ from orderloom.model import INVOICES, ORDERS, PENDING, REPORTING_PERIOD, SUPPLIE
 from orderloom.plans.payables.queries import pending_balance_by_day
 from orderloom.plans.reports.orders import order_summary
 from orderloom.plans.upkeep import duckdb_sql, exports, invoices, summaries, upserts
-from orderloom.sources.store import stored_copy
+from orderloom.sources.stored_ledger import stored_copy
 from orderloom.sources.tables import read_ledger, read_table
-from tests.support import bag, duck, rows_of
+from tests.support import bag, duck, frame, rows_of
 
 
 def portions(changes, *numbers: int):
@@ -68,6 +68,16 @@ def test_applying_the_headers_again_changes_no_order_and_refuses_nothing_twice(s
     assert states[0] == states[1] and set(states[0][1].values()) == {1}
 
 
+def test_an_entry_that_arrives_in_a_later_portion_does_not_undo_a_newer_one(spark, store):
+    store.publish({SUPPLIERS.name: frame(spark, SUPPLIERS.name, [])})
+    for day, address in ((2, "typed second"), (1, "typed first")):
+        entry = {"entry_id": day, "entered_at": datetime(2023, 4, day), "supp_address": address}
+        feed = frame(spark, "order_feed", [entry | {"supplier_name": "Alpha"}])
+        with store.begin() as transaction:
+            upserts.upsert_suppliers(transaction, feed)
+    assert rows_of(store.read(SUPPLIERS.name).select("supp_address")) == [("typed second",)]
+
+
 def test_a_supplier_upsert_shares_no_new_email_and_explains_each_refusal(spark, awkward_dir):
     copy = stored_copy(read_ledger(spark, awkward_dir), [SUPPLIERS])
     feed = read_table(spark, awkward_dir, "order_feed")
