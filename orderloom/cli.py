@@ -16,7 +16,7 @@ from orderloom.plans.intake import deliveries
 from orderloom.plans.integrity.loading import Offer
 from orderloom.plans.migration import runner
 from orderloom.plans.reports import publishing
-from orderloom.plans.upkeep import invoices, upserts
+from orderloom.plans.upkeep import exports, invoices, upserts
 from orderloom.session import build_session
 from orderloom.sources.delivered import read_lines
 from orderloom.sources.store import CommitConflict, MissingTable, Store
@@ -92,6 +92,14 @@ def update(spark: SparkSession, args: Namespace) -> None:
     _print_sizes(target, [table.name for table in LEDGER_TABLES])
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the target's orders in one folder per month, or replace the months of a period."""
+    target = Store(spark, args.target)
+    period = Period(*args.period) if args.period else None
+    exports.export_by_month(target.snapshot().ledger().orders, target, args.number, period)
+    _print_sizes(target, [exports.EXPORT])
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     target = Store(spark, args.target)
@@ -177,6 +185,10 @@ def _parser() -> ArgumentParser:
     options = command(update, "--data", "--target")
     options.add_argument("--purge-orphans", action="store_true", help="drop invoices with no line")
 
+    options = command(export, "--target")
+    options.add_argument("number", type=int, help="the export number to stamp on the rows")
+    options.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"))
+
     options = command(stream, "--data", "--target")
     options.add_argument("job", choices=[*FEED_JOBS, "actions"])
     options.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")

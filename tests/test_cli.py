@@ -44,7 +44,7 @@ def test_a_refusal_is_an_exit_status_and_a_message(store, small_dir, capsys):
     assert "invoices" not in store.snapshot()
 
 
-def test_a_published_ledger_can_be_updated_and_compacted(store, small_dir):
+def test_a_published_ledger_can_be_updated_compacted_and_exported(store, small_dir):
     folders = ["--data", small_dir, "--target", store.folder.path]
     assert main(["publish", "--skip-faulty", *folders]) == 0
     published = store.read("purchase_orders").count()
@@ -55,6 +55,10 @@ def test_a_published_ledger_can_be_updated_and_compacted(store, small_dir):
     assert main(["compact", "purchase_orders", *folders[2:]]) == 0
     assert bag(store.read("purchase_orders")) == updated
 
+    assert main(["export", "1", *folders[2:]]) == 0
+    assert main(["export", "2", "--period", "2022-01-01", "2022-06-30", *folders[2:]]) == 0
+    assert bag(store.read("orders_by_month").drop("export_no", "order_month")) == updated
+
 
 def test_a_stream_resumes_in_its_target(store, small_dir):
     for _ in range(2):

@@ -13,16 +13,24 @@ from orderloom.plans.predictions.invoices import lag_predictions, pending_scores
 from orderloom.plans.predictions.queries import INVOICE_CUTOFF, ORDER_CUTOFF
 from orderloom.plans.predictions.segments import FEATURES, supplier_segments
 from orderloom.sources.tables import read_ledger
-from tests.support import duck, frame, ledger_of, rows_of
+from tests.planted import planted_tables
+from tests.support import duck, frame, ledger_of, rows_of, write_tables
 
 BEFORE_ALL = date(1, 1, 1)
 EARLIER_LINES = f"""order_lines JOIN purchase_orders USING (order_id)
     WHERE order_date < '{ORDER_CUTOFF}'"""
 
 
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def data_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
 @pytest.fixture(scope="module")
-def ledger(spark, sample_dir):
-    return read_ledger(spark, sample_dir)
+def ledger(spark, data_dir):
+    return read_ledger(spark, data_dir)
 
 
 def one_value(data_dir: str, sql: str) -> float:
@@ -42,10 +50,10 @@ def test_pending_scores_separate_pending_from_paid_without_seeing_which_is_which
     assert dict(rescored.collect()) == pytest.approx(scores)
 
 
-def test_lag_predictions_beat_the_median_without_seeing_the_later_invoices(ledger, sample_dir):
+def test_lag_predictions_beat_the_median_without_seeing_the_later_invoices(ledger, data_dir):
     predicted = lag_predictions(ledger, ORDER_CUTOFF).toPandas().set_index("order_id").sort_index()
     median = one_value(
-        sample_dir,
+        data_dir,
         f"""SELECT median(lag) FROM (
             SELECT min(invoice_date - order_date) AS lag
             FROM invoices JOIN (SELECT * FROM {EARLIER_LINES}) USING (order_line_id)
@@ -62,13 +70,13 @@ def test_lag_predictions_beat_the_median_without_seeing_the_later_invoices(ledge
     assert sorted(rows_of(blind)) == unchanged
 
 
-def test_line_estimates_beat_the_median_and_depend_on_the_description_alone(ledger, sample_dir):
+def test_line_estimates_beat_the_median_and_depend_on_the_description_alone(ledger, data_dir):
     described = line_estimates(ledger, ORDER_CUTOFF).join(
         ledger.lines.select("order_line_id", "order_description"), "order_line_id"
     )
     lines = described.toPandas()
     assert (lines.groupby("order_description", dropna=False).estimated_amount.nunique() == 1).all()
-    median = one_value(sample_dir, f"SELECT median(order_line_amount) FROM {EARLIER_LINES}")
+    median = one_value(data_dir, f"SELECT median(order_line_amount) FROM {EARLIER_LINES}")
     positive = lines[lines.order_line_amount > 0]
     actual = np.log(positive.order_line_amount.astype(float))
     error = (actual - np.log(positive.estimated_amount)).abs().mean()
@@ -114,9 +122,9 @@ GROUP BY supplier_id ORDER BY supplier_id
 """
 
 
-def test_segments_are_tight_and_numbered_by_order_frequency(ledger, sample_dir):
+def test_segments_are_tight_and_numbered_by_order_frequency(ledger, data_dir):
     suppliers = supplier_segments(ledger).orderBy("supplier_id").toPandas()
-    expected = duck(sample_dir, SUPPLIER_FEATURES).to_pandas()
+    expected = duck(data_dir, SUPPLIER_FEATURES).to_pandas()
     np.testing.assert_allclose(suppliers[expected.columns], expected)
 
     scaled = (suppliers[FEATURES] - suppliers[FEATURES].mean()) / suppliers[FEATURES].std()
@@ -126,6 +134,12 @@ def test_segments_are_tight_and_numbered_by_order_frequency(ledger, sample_dir):
     assert list(frequency.index) == [0, 1, 2, 3, 4] and frequency.is_monotonic_increasing
 
 
+def test_fewer_kinds_of_supplier_than_segments_give_one_segment_per_kind(spark):
+    orders = [(n, "PO001", None, Decimal(n % 2), n, date(2022, 1, 1), 1) for n in range(6)]
+    found = supplier_segments(ledger_of(spark, purchase_orders=orders))
+    assert dict(found.select("supplier_id", "segment").collect()) == {n: n % 2 for n in range(6)}
+
+
 def test_a_steady_supplier_is_forecast_to_go_on_despite_one_mistyped_total(spark):
     days = [date(2022, month, day) for month in range(1, 13) for day in range(1, 21)]
     steady = [
