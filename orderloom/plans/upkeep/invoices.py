@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 
 from orderloom.model import CHANGE_ORDER, INVOICES, IS_DELETE
 from orderloom.operators.joins import latest_per_key, newer_than
-from orderloom.session import side_by_side
-from orderloom.sources.scratch import cached
 from orderloom.sources.store import Snapshot, Transaction
 
 VERSIONS = INVOICES.versions_name
@@ -25,17 +23,10 @@ def merge_changes(transaction: Transaction, changes: DataFrame) -> None:
     of times. The invoice table itself is neither read nor rewritten.
     """
     key = [INVOICES.key]
-    fresh = latest_per_key(changes, key, CHANGE_ORDER)
-    if VERSIONS in transaction:
-        fresh = newer_than(fresh, transaction.read(VERSIONS), key, CHANGE_ORDER)
-    with cached(fresh):
-        side_by_side(
-            transaction.spark,
-            [
-                lambda: transaction.upsert(INVOICES.name, fresh, key, delete_when=IS_DELETE),
-                lambda: transaction.upsert(VERSIONS, fresh.select(*key, *CHANGE_ORDER), key),
-            ],
-        )
+    applied = transaction.read_or_empty(VERSIONS, like=changes)
+    newer = newer_than(latest_per_key(changes, key, CHANGE_ORDER), applied, key, CHANGE_ORDER)
+    fresh = transaction.upsert(VERSIONS, newer, key)
+    transaction.upsert(INVOICES.name, fresh, key, delete_when=IS_DELETE)
 
 
 def with_last_change(stored: Snapshot) -> DataFrame:

@@ -13,7 +13,7 @@ from orderloom.functions.contacts import supplier_values
 from orderloom.model import ENTRY_ORDER, ORDERS, SUPPLIERS, Table
 from orderloom.operators.faults import with_faults
 from orderloom.operators.joins import latest_per_key, lookup, newer_than
-from orderloom.operators.numbering import highest_key, number_rows
+from orderloom.operators.numbering import highest_key, number_rows, reach_of
 from orderloom.plans.migration.stages import SUPPLIER_CHECKS, screen_orders
 from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached, materialize
@@ -58,11 +58,11 @@ def upsert_suppliers(transaction: Transaction, feed: DataFrame) -> DataFrame:
     )
     sound = entries.where("reason IS NULL").drop("reason")
     latest = latest_per_key(sound, ["supplier_name"], ENTRY_ORDER)
-    with cached(_check_against_stored(latest, transaction.read(SUPPLIERS.name))) as checked:
-        screened = _check_among_themselves(checked)
-        refused = entries.unionByName(screened).where("reason IS NOT NULL")
-        versions = screened.where("reason IS NULL")
-        return _apply(transaction, SUPPLIERS, "supplier_name", versions, refused)
+    checked = _check_against_stored(latest, transaction.read(SUPPLIERS.name))
+    screened = _check_among_themselves(materialize(checked, "supplier-versions"))
+    refused = entries.unionByName(screened).where("reason IS NOT NULL")
+    versions = screened.where("reason IS NULL")
+    return _apply(transaction, SUPPLIERS, "supplier_name", versions, refused)
 
 
 def _check_against_stored(versions: DataFrame, stored: DataFrame) -> DataFrame:
@@ -123,7 +123,9 @@ def _changes(stored: DataFrame, table: Table, match: str, versions: DataFrame) -
         .selectExpr("* EXCEPT (offered)", "offered.*", "'updated' AS outcome")
     )
     unknown = versions.join(stored.select(match).distinct(), match, "left_anti")
-    with cached(unknown.selectExpr("entry_id", match, *values, "'inserted' AS outcome")) as new:
-        inserted = number_rows(new, "entry_id", table.key, after=highest_key(stored, table.key))
-        changes = updated.unionByName(inserted.drop("entry_id"), allowMissingColumns=True)
-        return materialize(changes, f"{table.name}-changes")
+    new = unknown.selectExpr("entry_id", match, *values, "'inserted' AS outcome")
+    inserted = number_rows(
+        new, "entry_id", table.key, highest_key(stored, table.key), reach_of(versions, "entry_id")
+    )
+    changes = updated.unionByName(inserted.drop("entry_id"), allowMissingColumns=True)
+    return materialize(changes, f"{table.name}-changes")

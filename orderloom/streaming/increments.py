@@ -21,15 +21,14 @@ def first_arrivals(batch: DataFrame, stored: Snapshot, *seen_in: str) -> Iterato
     of an entry to one task. Here copies collapse before the shuffle and the stored tables are
     the memory. Only the batch's range of ids is read from them, so old files are skipped.
     """
-    entries = batch.distinct()
     seen = [stored.read(name).select("entry_id") for name in seen_in if name in stored]
     if not seen:
-        yield entries
+        yield batch.distinct()
         return
-    with cached(entries):
-        lowest, highest = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
+    with cached(batch):
+        lowest, highest = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
         in_range = union_all(seen).where(F.col("entry_id").between(lowest, highest))
-        yield entries.join(in_range, "entry_id", "anti")
+        yield batch.distinct().join(in_range, "entry_id", "anti")
 
 
 def add_to_totals(
