@@ -171,8 +171,9 @@ def apply_repairs(staging: DataFrame, approved: DataFrame) -> DataFrame:
             for name in REPAIRED_COLUMNS
         )
     )
+    # Once their size is known, a few fixes are joined without shuffling the staging table.
     return (
-        staging.join(fixes, "src_seq", "left")
+        staging.join(materialize(fixes, "fixes"), "src_seq", "left")
         .withColumns({name: F.coalesce(f"fixed_{name}", name) for name in REPAIRED_COLUMNS})
         .select(staging.columns)
     )

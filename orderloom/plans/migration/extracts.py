@@ -7,6 +7,7 @@ from orderloom.functions.references import is_header, is_line
 from orderloom.model import LEDGER_TABLES, ORDER_STATUSES
 from orderloom.operators.joins import union_all
 from orderloom.plans.migration import stages
+from orderloom.sources.scratch import materialize
 
 _SCOPE = ["extract_id"]
 _LOADED_COLUMNS = ["suppliers_loaded", "orders_loaded", "lines_loaded", "invoices_loaded"]
@@ -46,14 +47,14 @@ def trial_per_extract(staging: DataFrame) -> DataFrame:
 
 
 def _screened_stages(staging: DataFrame) -> list[DataFrame]:
-    candidates = stages.supplier_candidates(staging, _SCOPE)
+    candidates = materialize(stages.supplier_candidates(staging, _SCOPE), "supplier-candidates")
     suppliers = candidates.withColumnRenamed("src_seq", "supplier_id")
     known_status = F.col("order_status").isin(*ORDER_STATUSES.values())
     orders = staging.where(is_header("order_ref") & known_status)
     # Once every line has loaded, the invoices that find a line are exactly those of the lines.
     not_a_line = F.expr(f"{is_line.sql('order_line_ref')} IS NOT TRUE")
     return [
-        stages.screen_suppliers(staging, scope=_SCOPE),
+        stages.screen_suppliers(candidates, scope=_SCOPE),
         stages.screen_orders(staging, suppliers, _SCOPE),
         stages.screen_lines(staging, orders.withColumnRenamed("src_seq", "order_id"), _SCOPE),
         stages.checked_invoices(staging).withColumn("dropped", not_a_line),

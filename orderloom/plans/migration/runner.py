@@ -150,7 +150,7 @@ def _unfinished(stored: Snapshot, load_id: str) -> list[Table]:
 def _screen(table: Table, staging: DataFrame, stored: Snapshot) -> DataFrame:
     if table is SUPPLIERS:
         known = stored.read(table.name) if table.name in stored else None
-        return stages.screen_suppliers(staging, known)
+        return stages.screen_suppliers(stages.supplier_candidates(staging), known)
     return _CHILD_STAGES[table](staging, stored.read(table.parent.name))
 
 

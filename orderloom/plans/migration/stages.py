@@ -54,16 +54,14 @@ def supplier_candidates(staging: DataFrame, scope: Sequence[str] = ()) -> DataFr
 
 
 def screen_suppliers(
-    staging: DataFrame, stored: DataFrame | None = None, scope: Sequence[str] = ()
+    candidates: DataFrame, stored: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The supplier candidates that are not `stored` already.
+    """The `supplier_candidates` that are not `stored` already.
 
     An e-mail address belongs to the stored supplier that has it, or else to the earliest
     candidate that is otherwise sound.
     """
-    candidates = supplier_candidates(staging, scope).withColumn(
-        "claim", F.expr("IF(sound, supp_email, NULL)")
-    )
+    candidates = candidates.withColumn("claim", F.expr("IF(sound, supp_email, NULL)"))
     claims = candidates.select(*scope, "src_seq", "claim")
     if stored is not None:
         candidates = without(candidates, stored.select(SUPPLIER_VALUES).distinct(), SUPPLIER_VALUES)

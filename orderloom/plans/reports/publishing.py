@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderloom.model import REPORTING_PERIOD, Period
 from orderloom.plans.reports import invoices, orders, suppliers
 from orderloom.plans.reports.actions import action_for, order_urgency
+from orderloom.session import side_by_side
 from orderloom.sources.store import Transaction
 from orderloom.sources.tables import Ledger
 
@@ -48,11 +51,14 @@ def register_invoice_action(ledger: Ledger) -> None:
 def write_reports(transaction: Transaction, period: Period = REPORTING_PERIOD) -> None:
     """Write the three business reports on the stored ledger, and the phones they could not show."""
     ledger = transaction.ledger()
-    transaction.replace_all(
-        {
-            "order_summary": orders.order_summary(ledger),
-            "second_highest_order": orders.second_highest_order(ledger),
-            "supplier_order_summary": suppliers.supplier_order_summary(ledger, period),
-            PHONE_FAULTS: suppliers.phone_faults(ledger, period),
-        }
-    )
+    reports = {
+        "order_summary": orders.order_summary,
+        "second_highest_order": orders.second_highest_order,
+        "supplier_order_summary": partial(suppliers.supplier_order_summary, period=period),
+        PHONE_FAULTS: partial(suppliers.phone_faults, period=period),
+    }
+
+    def write(name: str) -> None:
+        transaction.replace(name, reports[name](ledger))
+
+    side_by_side(transaction.spark, [partial(write, name) for name in reports])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import all_queries
 from orderloom.operators.joins import lookup
-from orderloom.plans.migration.stages import screen_suppliers
+from orderloom.plans.migration.stages import screen_suppliers, supplier_candidates
 from orderloom.sources.tables import read_staging
 from tests.support import configured, final_plan
 
@@ -55,10 +55,17 @@ def test_invoices_and_lines_are_read_once(spark, sample_dir, name):
 
 
 def test_the_supplier_stage_reads_its_columns_of_staging_once(spark, sample_dir):
-    (scan,) = scans(final_plan(screen_suppliers(read_staging(spark, sample_dir))), "order_staging")
+    screened = screen_suppliers(supplier_candidates(read_staging(spark, sample_dir)))
+    (scan,) = scans(final_plan(screened), "order_staging")
     assert "invoice" not in scan and "order_ref" not in scan
 
 
+def test_the_trial_of_all_extracts_cleanses_the_phones_once(spark, sample_dir):
+    plan = final_plan(QUERIES["migrate_each_extract"](spark, sample_dir))
+    assert len(set(re.findall(r"supplier-candidates-\w+", plan))) == 1
+    assert "supp_contact_number" not in plan
+
+
 @pytest.mark.parametrize(
     ("name", "table", "pushed"),
     [
