@@ -9,7 +9,8 @@ Candidates are texts that share a signature. Both kinds of signature below lose
 * Fine: all ways to delete up to two characters. There are hundreds per text, but texts that
   share one are nearly equal, so the candidates stay in proportion to the result.
 
-Only texts in a crowded coarse bucket need their fine signatures.
+Only texts in a crowded coarse bucket need their fine signatures. Their number grows with the
+square of the length, so a bucket of long texts has to be fuller before it counts as crowded.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
 MAX_EDITS = 2
+# Up to this many texts of the usual length, comparing them costs less than their fine signatures.
 CROWDED_BUCKET = 32
+USUAL_LENGTH = 32
 
 # Letters by falling frequency, then digits: dealt in turn, they give classes of similar weight.
 _ALPHABET = "ETAOINSRHLDCUMFPGWYBVKXJQZ0123456789"
@@ -40,15 +43,21 @@ def near_pairs(texts: DataFrame, column: str, crowded: int = CROWDED_BUCKET) ->
     # The texts are few bytes but much work, so their partitions must not be merged by size.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     coarse = _coarse_signatures(distinct.repartition(tasks))
-    sizes = coarse.groupBy("signature").agg(F.expr("count(*) AS size")).where("size > 1")
-    # Spark's size estimates ignore `explode`; without hints it might broadcast the signatures.
-    shared = materialize(lookup(coarse, sizes.hint("merge"), ["signature"], "inner"), "signatures")
+    allowance = f"{crowded} * greatest(1, avg(power(length(text) / {USUAL_LENGTH}, 2)))"
+    buckets = (
+        coarse.groupBy("signature")
+        .agg(F.expr("count(*) AS size"), F.expr(f"count(*) > {allowance} AS is_crowded"))
+        .where("size > 1")
+        # Spark's size estimates ignore `explode`; without hints it might broadcast signatures.
+        .hint("merge")
+    )
+    shared = materialize(lookup(coarse, buckets, ["signature"], "inner"), "signatures")
 
-    in_a_crowd = shared.where(f"size > {crowded}").select("text").distinct()
-    candidates = _sharing_a_signature(shared.where(f"size <= {crowded}"))
-    if not in_a_crowd.isEmpty():
+    in_a_crowd = shared.where("is_crowded").select("text").distinct().repartition(tasks)
+    candidates = _sharing_a_signature(shared.where("NOT is_crowded"))
+    if not shared.where("is_crowded").isEmpty():
         candidates = candidates.union(_sharing_a_signature(_fine_signatures(in_a_crowd)))
-    return candidates.distinct()
+    return _verified(candidates)
 
 
 def _coarse_signatures(texts: DataFrame) -> DataFrame:
@@ -82,12 +91,21 @@ def _fine_signatures(texts: DataFrame) -> DataFrame:
 
 
 def _sharing_a_signature(signed: DataFrame) -> DataFrame:
-    """The true pairs among texts with an equal signature, once per signature."""
+    """The candidates of nearly equal length, once for each signature they share."""
     first = signed.selectExpr("signature", "text AS text_a")
     second = signed.selectExpr("signature", "text AS text_b")
     return (
         first.join(second.hint("merge"), "signature")
-        .where("text_a < text_b")
-        .selectExpr("text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance")
-        .where("distance > 0")
+        .where(f"text_a < text_b AND abs(length(text_a) - length(text_b)) <= {MAX_EDITS}")
+        .select("text_a", "text_b")
     )
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """The distinct candidates that are true pairs, with their distance.
+
+    The bound is an aggregate so that the comparison stays after the grouping, and is not
+    repeated for every signature of a pair.
+    """
+    distance = F.expr(f"levenshtein(text_a, text_b, max({MAX_EDITS})) AS distance")
+    return candidates.groupBy("text_a", "text_b").agg(distance).where("distance > 0")

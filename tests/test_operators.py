@@ -144,6 +144,12 @@ def test_near_pairs_are_exactly_those_of_comparing_all(spark, crowded):
     assert bag(near_pairs(rows, "text", crowded)) == Counter(d for d in distances if d[2] <= 2)
 
 
+def test_very_long_near_copies_are_compared_whole(spark):
+    texts = [("ABCDEFGHIJ" * 300 + "é" * n,) for n in range(40)]
+    found = near_pairs(frame(spark, "text string", texts), "text").groupBy("distance").count()
+    assert dict(found.collect()) == {1: 39, 2: 38}
+
+
 def test_lookups_never_repeat_a_row(spark):
     rows = frame(spark, "name string", [("one",), ("two",), ("none",), (None,)])
     table = frame(spark, "name string, id bigint", [("one", 1), ("two", 2), ("two", 3), (None, 4)])
