@@ -43,7 +43,9 @@ class Inbox:
         self.files.mkdir()
 
     def deliver(self, rows) -> None:
-        pq.write_table(rows, self.files / f"{len(list(self.files.iterdir()))}.parquet")
+        incoming = self.folder / "incoming"
+        pq.write_table(rows, incoming)
+        incoming.rename(self.files / f"{len(list(self.files.iterdir()))}.parquet")
 
     def catch_up(self):
         target = Store(self.spark, str(self.folder / "store"))
@@ -65,6 +67,9 @@ def with_two_crashes(inbox: Inbox, data_dir: str, monkeypatch):
             raise RuntimeError("power cut")
 
     monkeypatch.setattr(Transaction, "commit", unreliable_commit)
+    # The third batch then also makes the store merge its earlier writes.
+    monkeypatch.setattr("orderloom.sources.store.MAX_PATCHES", 2)
+    monkeypatch.setattr("orderloom.sources.store.MAX_APPENDS", 2)
     rows = pq.read_table(f"{data_dir}/{inbox.table}.parquet")
     for third in range(2):
         inbox.deliver(rows[third::3])
@@ -120,3 +125,19 @@ def test_a_correction_takes_the_order_back_from_its_former_supplier(spark, tmp_p
     assert after(1, 1, "Alpha") == [("Alpha", 1, 5)]
     assert after(2, 3, "Beta") == [("Beta", 1, 5)]
     assert after(3, 2, "Typed earlier, arrived later") == [("Beta", 1, 5)]
+
+
+def test_a_job_with_an_interval_picks_up_files_while_it_runs(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path, "order_feed", start=None)
+    feed = stream_table(spark, str(tmp_path), "order_feed")
+    running = entries.start_cleansing(feed, store, interval="200 milliseconds")
+    try:
+        for delivered in ([1], [1, 2]):
+            inbox.deliver(arrow_table("order_feed", [entry(n, 0, "PO001") for n in delivered]))
+            # The first call may return with a poll that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            stored = entries.all_entries(store.snapshot()).collect()
+            assert sorted(row.entry_id for row in stored) == delivered
+    finally:
+        running.stop()
