@@ -20,6 +20,8 @@ from orderloom.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabil
 
 WORD_FEATURES = 2**18
 FORM_FEATURES = 2**14
+# Words that begin alike share a feature, so a rare form learns from its relatives.
+STEM_BYTES = 5
 PRIOR_SCALE = 10.0
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -108,14 +110,16 @@ def grade_documents(
 
 
 def _features(texts: pa.Array) -> SparseRows:
-    """Roots of the shares of each word and word shape, and classes of length and variety."""
+    """Roots of the shares of each word, stem and word shape, and classes of length and variety."""
     sizes, features, values = [], [], []
     for text in as_bytes(texts):
-        words = Counter(text.lower().translate(_NO_PUNCTUATION).split())
+        spelt = text.lower().translate(_NO_PUNCTUATION).split()
+        words = Counter(spelt)
         forms = Counter(text.translate(_SHAPES, _NOT_ASCII).split())
-        length = max(words.total(), forms.total(), 1)
+        length = max(len(spelt), forms.total(), 1)
         forms[b"length %d" % math.log2(length)] = length / 16
         forms[b"variety %d" % (10 * len(words) / length)] = length / 16
+        words.update([word[:STEM_BYTES] + b"-" for word in spelt if len(word) > STEM_BYTES])
         families = (words, 0, WORD_FEATURES), (forms, WORD_FEATURES, FORM_FEATURES)
         for counts, first, width in families:
             hashes = np.fromiter(map(xxh3_64_intdigest, counts), np.uint64, len(counts))
