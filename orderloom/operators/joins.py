@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_FILTER_VALUES = 1000
+MAX_BROADCAST_KEY_BYTES = 2**25
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -18,18 +19,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     partition of `rows` into many tasks. It only does the latter if both sides come straight
     from a shuffle and nothing afterwards counts on the join's partitioning. A plain join to a
     grouped table, or one that is followed by a grouping on the same key, therefore runs a hot
-    key in one task. This join keeps the split possible.
+    key in one task. This join keeps the split possible, by joining on copies of the keys that
+    the planner cannot trace. The keys of `rows` are returned, so filters on them reach its scan.
     """
-    rows, table = _forget_partitioning(rows, keys), _forget_partitioning(table, keys)
-    return _forget_partitioning(rows.join(table, list(keys), how), keys)
+    # `greatest` skips nulls, so this is the identity, but one that the optimizer does not remove.
+    copies = {f"_lookup_{key}": F.expr(f"greatest(`{key}`, NULL)") for key in keys}
+    joined = rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how)
+    return joined.selectExpr(*keys, f"* EXCEPT ({', '.join([*keys, *copies])})")
 
 
-def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the planner no longer knows to be hash-partitioned.
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, for several readers in one plan, who then reuse the shuffles below them.
 
-    `greatest` skips nulls, so this is the identity, but one that the optimizer does not remove.
+    No reader's filter or choice of columns gets past this, so all of them ask for the same work.
     """
-    return rows.withColumns({key: F.expr(f"greatest(`{key}`, NULL)") for key in keys})
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def lookup_only_match(
@@ -51,16 +55,38 @@ def lookup_highest(rows: DataFrame, table: DataFrame, keys: Sequence[str], value
 
 
 def restricted_to(rows: DataFrame, others: DataFrame, key: str, probe: bool = True) -> DataFrame:
-    """The rows whose `key` occurs in `others`, which are expected to have few keys.
+    """The rows whose `key` occurs in `others`: by `key_filter`, or without `probe` lazily."""
+    if probe:
+        return key_filter(others, [key])(rows)
+    return lookup(rows, others.select(key).distinct(), [key], "semi")
 
-    With `probe`, a job fetches at most `MAX_FILTER_VALUES` keys and one more. If that is all of
-    them, they become a filter on the scan of `rows`, which is then pruned and never shuffled.
-    Otherwise this is a lazy semi-join.
+
+def key_filter(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down to the keys of `others`, which are measured now.
+
+    Up to `MAX_FILTER_VALUES` keys become a filter on the table's scan. Of more, only the range
+    does, and the keys are joined: broadcast if they are few bytes, and shuffled otherwise.
     """
-    keys = others.select(key).distinct()
-    if probe and len(found := keys.take(MAX_FILTER_VALUES + 1)) <= MAX_FILTER_VALUES:
-        return rows.where(F.col(key).isin([value for (value,) in found]))
-    return lookup(rows, keys, [key], "semi")
+    wanted = others.select(*keys).distinct()
+    found = wanted.take(MAX_FILTER_VALUES + 1)
+    if is_listed := len(found) <= MAX_FILTER_VALUES:
+        limits = [F.col(key).isin([row[key] for row in found]) for key in keys]
+        size = sum(len(str(row)) for row in found)
+    else:
+        widths = " + ".join(f"32 + octet_length(string(`{key}`))" for key in keys)
+        ranges = (F.struct(F.min(key), F.max(key)) for key in keys)
+        size, *ends = wanted.agg(F.expr(f"coalesce(sum({widths}), 0)"), *ranges).first()
+        limits = [F.col(key).between(*end) for key, end in zip(keys, ends)]
+    if size <= MAX_BROADCAST_KEY_BYTES:
+        wanted = F.broadcast(wanted.dropna())
+
+    def restrict(rows: DataFrame) -> DataFrame:
+        pruned = rows.where(reduce(lambda all_of, limit: all_of & limit, limits))
+        if is_listed and len(keys) == 1:
+            return pruned
+        return pruned.join(wanted, list(keys), "semi").select(rows.columns)
+
+    return restrict
 
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,7 +111,7 @@ def newer_than(
 ) -> DataFrame:
     """The rows whose key is not `known`, or that come after the known row by `order`.
 
-    Both sides hold each key once.
+    Both sides hold each key once. Cut a large `known` down with `key_filter` first.
     """
     version = f"struct({', '.join(order)})"
     compared = rows.join(known.selectExpr(*keys, f"{version} AS _known"), list(keys), "left")
