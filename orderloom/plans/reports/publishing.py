@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from orderloom.model import REPORTING_PERIOD, Period
+from orderloom.model import LEDGER_TABLES, REPORTING_PERIOD, Period
 from orderloom.plans.reports import invoices, orders, suppliers
 from orderloom.plans.reports.actions import action_for, order_urgency
 from orderloom.session import side_by_side
@@ -49,7 +49,10 @@ def register_invoice_action(ledger: Ledger) -> None:
 
 
 def write_reports(transaction: Transaction, period: Period = REPORTING_PERIOD) -> None:
-    """Write the three business reports on the stored ledger, and the phones they could not show."""
+    """Write the three business reports on the stored ledger, and the phones they could not show.
+
+    A later commit that changes the ledger drops them, so nobody reads reports on another ledger.
+    """
     ledger = transaction.ledger()
     reports = {
         "order_summary": orders.order_summary,
@@ -59,6 +62,6 @@ def write_reports(transaction: Transaction, period: Period = REPORTING_PERIOD) -
     }
 
     def write(name: str) -> None:
-        transaction.replace(name, reports[name](ledger))
+        transaction.replace(name, reports[name](ledger), [table.name for table in LEDGER_TABLES])
 
     side_by_side(transaction.spark, [partial(write, name) for name in reports])

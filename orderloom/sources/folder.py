@@ -28,6 +28,10 @@ class Folder:
         """The last parts of the paths that match a pattern."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._at(pattern))]
 
+    def size(self, name: str) -> int:
+        """The bytes in and below a folder of this relative name."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the last file, by name, that matches a pattern; None if none does."""
         matches = self._fs.globStatus(self._at(pattern))

@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import latest_per_key, union_all, without
+from orderloom.operators.joins import key_filter, latest_per_key, union_all, without
 from orderloom.session import side_by_side
 from orderloom.sources.folder import Folder
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.tables import Ledger
 
-# After this many upserts a table is rewritten, which bounds the work of reading it.
+# After this many upserts the newest of them are merged, which bounds the work of reading.
 MAX_PATCHES = 16
 # After this many appends their folders are merged into one, so that a stream leaves few files.
 MAX_APPENDS = 32
@@ -43,13 +43,18 @@ class CommitConflict(RuntimeError):
 
 @dataclass
 class _Files:
-    """A table's folders of rows, and the folders of later changes to them by `key`."""
+    """A table's folders of rows, and the folders of later changes to them by `key`.
+
+    `laid_out_by` is the column with a folder per value, and `sources` what it was computed from.
+    """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    laid_out_by: str | None = None
+    sources: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -70,23 +75,31 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
+    def read(self, name: str, restrict: Callable = lambda rows: rows) -> DataFrame:
+        """The rows of a table. `restrict` may choose keys before the patches are applied."""
         if name not in self:
             raise MissingTable(f"{self._folder.path} has no table {name!r}; it has {self.names}")
         files = self._tables[name]
-        rows = self._scan(files.folders + files.appended, StructType.fromJson(files.schema))
+        schema = StructType.fromJson(files.schema)
+        rows = restrict(self._scan(files.folders + files.appended, schema))
         if not files.patches:
             return rows
-        patches = self._scan(
-            files.patches,
-            StructType.fromJson(files.schema).add("_patch", "integer").add("_deleted", "boolean"),
-        )
+        patches = restrict(self._scan_patches(files))
         kept = without(rows, patches, files.key)
         if len(files.patches) > 1:
             patches = latest_per_key(patches, files.key, ["_patch"])
         return kept.unionByName(patches.where("NOT _deleted").select(rows.columns))
 
+    def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of a table that is upserted by `key` whose key occurs in `batch`.
+
+        The table is cut down as it is scanned, so what is shuffled follows the batch and not the
+        table. Before its first write, there are no rows, with the columns of `batch`.
+        """
+        if name not in self:
+            return self._scan([], batch.schema)
+        return self.read(name, key_filter(batch, key))
+
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The rows of a table; before its first write, no rows with the columns of `like`."""
         return self.read(name) if name in self else self._scan([], like.schema)
@@ -109,6 +122,10 @@ class Snapshot:
             return self.spark.range(1).select(_as_declared(schema, available=[])).where("false")
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _scan_patches(self, files: _Files, start: int = 0) -> DataFrame:
+        schema = StructType.fromJson(files.schema).add("_patch", "integer")
+        return self._scan(files.patches[start:], schema.add("_deleted", "boolean"))
+
 
 class Transaction(Snapshot):
     """A snapshot plus writes that only this transaction sees until `commit`.
@@ -116,6 +133,10 @@ class Transaction(Snapshot):
     As a context manager it commits at the end of the block, unless that raises.
     """
 
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self._outdated: set[str] = set()
+
     def __enter__(self) -> Transaction:
         return self
 
@@ -123,9 +144,14 @@ class Transaction(Snapshot):
         if error_type is None:
             self.commit()
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._tables[name] = _Files(rows.schema.jsonValue(), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, sources: Sequence[str] = ()) -> None:
+        """Make `rows` the whole table.
+
+        A commit that changes one of its `sources` drops the table, unless it is written after that.
+        """
+        folders = [self._write(name, rows)]
+        self._tables[name] = _Files(rows.schema.jsonValue(), folders, sources=list(sources))
+        self._changed(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -139,12 +165,17 @@ class Transaction(Snapshot):
         They take the place of the folders whose value, as text, `is_replaced`. Rebalancing gives
         a rare value one file and spreads a frequent one over many tasks.
         """
-        by_value = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
-        folder = self._write(name, by_value, ["part"])
         earlier = self._tables[name].folders if name in self else []
         kept = [part for part in earlier if not is_replaced(part.rpartition("/part=")[2])]
-        written = [f"{folder}/{part}" for part in self._folder.names(f"{folder}/part=*")]
-        self._tables[name] = _Files(rows.schema.jsonValue(), kept + written)
+        folders = kept + self._write_by_value(name, rows, column)
+        self._tables[name] = _Files(rows.schema.jsonValue(), folders, laid_out_by=column)
+        self._changed(name)
+
+    def add_column(self, name: str, column: str, kind: str) -> None:
+        """Give a table a column that it lacks. Stored rows read it as null; nothing is written."""
+        schema = self.read(name).schema
+        if column not in schema.names:
+            self._tables[name].schema = StructType(schema.fields[:]).add(column, kind).jsonValue()
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the next commit. Earlier commits keep their files."""
@@ -153,6 +184,9 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as stored."""
+        if name in self and self._tables[name].patches:
+            # An earlier patch would hide a new row that has one of its keys.
+            return self.upsert(name, rows, self._tables[name].key)
         files = self._appendable(name, rows.schema)
         schema = StructType.fromJson(files.schema)
         folder = self._write(name, rows.select(_as_declared(schema, rows.columns)))
@@ -186,9 +220,10 @@ class Transaction(Snapshot):
         cost follows the size of the change and not that of the table. Returns `rows` as stored.
         """
         files = self._tables.setdefault(name, _Files(rows.schema.jsonValue()))
-        if len(files.patches) >= MAX_PATCHES or (files.patches and files.key != list(key)):
+        if files.patches and files.key != list(key):
             self.compact(name)
-            files = self._tables[name]
+        elif len(files.patches) >= MAX_PATCHES:
+            self._merge_patches(name)
         schema = StructType.fromJson(files.schema)
         patch = rows.select(
             *_as_declared(schema, rows.columns),
@@ -197,14 +232,26 @@ class Transaction(Snapshot):
         )
         files.patches.append(self._write(name, patch))
         files.key = list(key)
+        self._changed(name)
         return self._scan(files.patches[-1:], schema)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that grew in many steps as one folder of evenly sized files."""
-        self.replace(name, self.read(name).hint("rebalance"))
+        """Rewrite a table that grew in many steps as evenly sized files.
+
+        One with a folder per value stays so. One with a key is sorted by it, which lets a read of
+        some keys skip the files of all others.
+        """
+        rows, files = self.read(name), self._tables[name]
+        if files.laid_out_by:
+            files.folders = self._write_by_value(name, rows, files.laid_out_by)
+        else:
+            evened = rows.orderBy(*files.key) if files.key else rows.hint("rebalance")
+            files.folders = [self._write(name, evened)]
+        files.appended, files.patches = [], []
 
     def commit(self) -> None:
         """Show every write of this transaction, and its notes, to new readers at once."""
+        self.drop(*self._outdated)
         version = self.version + 1
         tables = {name: asdict(files) for name, files in self._tables.items()}
         text = json.dumps({"version": version, "notes": self.notes, "tables": tables})
@@ -214,6 +261,26 @@ class Transaction(Snapshot):
             raise CommitConflict(f"Version {version} was committed by another writer") from taken
         self.version = version
 
+    def _changed(self, name: str) -> None:
+        self._outdated.discard(name)
+        tables = list(self._tables.items())
+        self._outdated.update(other for other, files in tables if name in files.sources)
+
+    def _merge_patches(self, name: str) -> None:
+        """Merge from the oldest folder that is no larger than all newer ones together.
+
+        A row is thus rewritten about once per doubling of the table, and not every few batches.
+        """
+        files, size = self._tables[name], self._folder.size
+        sizes = [sum(map(size, files.folders + files.appended)), *map(size, files.patches)]
+        last_two = len(sizes) - 2
+        start = next((n for n in range(last_two) if sizes[n] <= sum(sizes[n + 1 :])), last_two) - 1
+        if start < 0:
+            return self.compact(name)
+        merged = latest_per_key(self._scan_patches(files, start), files.key, ["_patch"])
+        merged = merged.withColumn("_patch", F.lit(start)).orderBy(*files.key)
+        files.patches[start:] = [self._write(name, merged)]
+
     def _appendable(self, name: str, schema: StructType) -> _Files:
         """The table, created or tidied up so that it can take another folder."""
         if name in self and self._tables[name].patches:
@@ -224,8 +291,14 @@ class Transaction(Snapshot):
             recent = self._scan(files.appended, StructType.fromJson(files.schema))
             files.folders.append(self._write(name, recent))
             files.appended = []
+        self._changed(name)
         return files
 
+    def _write_by_value(self, name: str, rows: DataFrame, column: str) -> list[str]:
+        by_value = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
+        folder = self._write(name, by_value, ["part"])
+        return [f"{folder}/{part}" for part in self._folder.names(f"{folder}/part=*")]
+
     def _write(self, label: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
         folder = f"data/{label}-{uuid4().hex}"
         rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)

@@ -74,6 +74,49 @@ def test_many_upserts_are_folded_together(spark, store, monkeypatch):
     assert len({Path(file).parent for file in store.read("t").inputFiles()}) <= 3
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_PATCHES", 3)
+    store.publish({"t": spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value")})
+    expected, original = content(store), set(store.read("t").inputFiles())
+    with store.begin() as transaction:
+        for step in range(1, 8):
+            patch = pairs(spark, (0, str(step)), (step, None))
+            transaction.upsert("t", patch, ["key"], delete_when="value IS NULL")
+            del expected[step]
+    files = set(store.read("t").inputFiles())
+    assert content(store) == expected | {0: "7"}
+    assert original < files and len({Path(file).parent for file in files}) <= 4
+
+
+@pytest.mark.parametrize(("listed", "broadcast"), [(10, 10**6), (1, 10**6), (1, 0)])
+@pytest.mark.parametrize("key", [["key"], ["key", "value"]])
+def test_few_or_many_keys_select_the_same_rows(spark, store, monkeypatch, key, listed, broadcast):
+    monkeypatch.setattr("orderloom.operators.joins.MAX_FILTER_VALUES", listed)
+    monkeypatch.setattr("orderloom.operators.joins.MAX_BROADCAST_KEY_BYTES", broadcast)
+    transaction = store.begin()
+    transaction.replace("t", pairs(spark, (1, "a"), (2, "a"), (3, "c"), (4, "d")))
+    transaction.upsert("t", pairs(spark, (3, "c"), (5, "e"), (6, "f")), key, "key = 3")
+    batch = pairs(spark, (1, "a"), (1, "a"), (3, "c"), (5, "e"), (9, "z"), (None, None))
+    assert sorted(transaction.read_matching("t", batch, key).collect()) == [(1, "a"), (5, "e")]
+
+
+def test_a_derived_table_goes_with_the_commit_that_changes_its_source(spark, store):
+    def stays_after(*steps: str) -> bool:
+        with store.begin() as transaction:
+            writes = {
+                "derive": lambda: transaction.replace("u", transaction.read("t"), sources=["t"]),
+                "append": lambda: transaction.append("t", pairs(spark, (1, "a"))),
+                "upsert": lambda: transaction.upsert("t", pairs(spark, (1, "b")), ["key"]),
+                "compact": lambda: transaction.compact("t"),
+            }
+            for step in steps:
+                writes[step]()
+        return "u" in store.snapshot()
+
+    assert stays_after("append", "derive") and stays_after("compact")
+    assert not stays_after("append") and not stays_after("derive", "upsert")
+
+
 def test_many_appends_are_merged_without_rewriting_older_rows(spark, store, monkeypatch):
     monkeypatch.setattr("orderloom.sources.store.MAX_APPENDS", 3)
     store.publish({"t": pairs(spark, (0, "x"))})
