@@ -99,7 +99,7 @@ def _apply(
     """Store the changes that `versions` make and, meanwhile, each refused entry once."""
 
     def store_changes() -> DataFrame:
-        applied = transaction.read_or_empty(table.versions_name, like=versions)
+        applied = transaction.read_matching(table.versions_name, versions, [match])
         newer = newer_than(versions.drop("reason"), applied, [match], ENTRY_ORDER)
         fresh = transaction.upsert(table.versions_name, newer, [match])
         changes = _changes(transaction.read(table.name), table, match, fresh)
@@ -107,7 +107,8 @@ def _apply(
         return changes.select(table.key, "outcome")
 
     def store_refused() -> None:
-        transaction.upsert(refused_entries_of(table), refused.distinct(), ["entry_id"])
+        entries = refused.distinct().withColumn("stage", F.lit(table.name))
+        transaction.upsert(refused_entries_of(table), entries, ["entry_id"])
 
     return side_by_side(transaction.spark, [store_changes, store_refused])[0]
 

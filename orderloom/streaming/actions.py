@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.model import CHANGE_ORDER, IS_DELETE
-from orderloom.operators.joins import latest_per_key, newer_than
+from orderloom.operators.joins import latest_per_key, newer_than, restricted_to
 from orderloom.plans.reports.actions import URGENCIES, URGENCY_COUNTS, action_for, urgency_counts
 from orderloom.sources.scratch import measured
 from orderloom.sources.store import Store, Transaction
@@ -26,30 +26,34 @@ def start_actions(
 ) -> StreamingQuery:
     """Keep `order_actions` current. The ledger stands still; only `changes` alter its invoices."""
     if ACTIONS not in target.snapshot():
-        counts = urgency_counts(ledger)
-        opening = ledger.orders.select("order_id").join(counts, "order_id", "left").fillna(0)
-        target.publish({ACTIONS: _with_action(opening)})
+        open_actions(ledger, target)
     relevant = changes.select("invoice_id", *CHANGE_ORDER, "op", "status_id", "order_line_id")
     apply_batch = partial(apply_changes, ledger=ledger)
     return start_job("actions", relevant, target, apply_batch, interval=interval)
 
 
+def open_actions(ledger: Ledger, target: Store) -> None:
+    """Store `order_actions` as they stand before any change."""
+    opening = ledger.orders.select("order_id").join(urgency_counts(ledger), "order_id", "left")
+    target.publish({ACTIONS: _with_action(opening.fillna(0))})
+
+
 def apply_changes(transaction: Transaction, changes: DataFrame, ledger: Ledger) -> None:
     """Move each changed invoice out of its former order's counts and into its new order's.
 
-    An order's other invoices are not recounted, however many it has. Every intermediate result
-    has a known size, so for a small batch the large tables are scanned but not shuffled.
+    An order's other invoices are not recounted, however many it has. The batch's keys go into the
+    scan of every large table, so none of them is shuffled and unrelated files are skipped.
     """
-    applied = transaction.read_or_empty(APPLIED_CHANGES, like=changes)
+    applied = transaction.read_matching(APPLIED_CHANGES, changes, _INVOICE)
     latest = latest_per_key(changes, _INVOICE, CHANGE_ORDER)
     fresh = transaction.upsert(
         APPLIED_CHANGES, newer_than(latest, applied, _INVOICE, CHANGE_ORDER), _INVOICE
     )
     with (
         measured(_moves_per_line(fresh, applied, ledger.invoices)) as line_moves,
-        measured(_summed(ledger.lines.join(line_moves, "order_line_id"), "order_id")) as moves,
+        measured(_moves_per_order(line_moves, ledger.lines)) as moves,
     ):
-        standing = transaction.read(ACTIONS)
+        standing = transaction.read_matching(ACTIONS, moves, ["order_id"])
         moved = standing.join(moves.selectExpr("order_id", "struct(*) AS move"), "order_id")
         counts = moved.selectExpr(
             "order_id", *(f"{name} + move.{name} AS {name}" for name in URGENCY_COUNTS)
@@ -60,7 +64,7 @@ def apply_changes(transaction: Transaction, changes: DataFrame, ledger: Ledger)
 def _moves_per_line(fresh: DataFrame, applied: DataFrame, invoices: DataFrame) -> DataFrame:
     """Count each invoice's new state in, and its last change or else its ledger row out."""
     changed_before = applied.join(fresh, _INVOICE, "semi")
-    as_opened = invoices.join(fresh, _INVOICE, "semi").join(changed_before, _INVOICE, "anti")
+    as_opened = restricted_to(invoices, fresh, "invoice_id").join(changed_before, _INVOICE, "anti")
     moves = (
         _counted(fresh.where(f"NOT {IS_DELETE}"), +1)
         .union(_counted(changed_before.where(f"NOT {IS_DELETE}"), -1))
@@ -69,6 +73,11 @@ def _moves_per_line(fresh: DataFrame, applied: DataFrame, invoices: DataFrame) -
     return _summed(moves, "order_line_id")
 
 
+def _moves_per_order(line_moves: DataFrame, lines: DataFrame) -> DataFrame:
+    touched = restricted_to(lines, line_moves, "order_line_id")
+    return _summed(touched.join(line_moves, "order_line_id"), "order_id")
+
+
 def _counted(invoices: DataFrame, sign: int) -> DataFrame:
     return invoices.selectExpr(
         "order_line_id", *(f"{sign} * {of} AS {name}" for name, of in URGENCY_COUNTS.items())

@@ -40,10 +40,9 @@ def add_to_totals(
 ) -> None:
     """Add every other column of `moves` to the stored row of its `key`, keeping its type.
 
-    Only the rows that move are written.
+    Only the rows that move are read and written.
     """
-    standing = transaction.read_or_empty(name, like=moves)
-    moving = standing.join(moves.select(*key).distinct(), list(key), "semi")
+    moving = transaction.read_matching(name, moves, key)
     sums = [
         F.sum(column).cast(kind).alias(column) for column, kind in moves.dtypes if column not in key
     ]

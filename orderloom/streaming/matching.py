@@ -71,9 +71,12 @@ def apply_entries(
     )
     matched = transaction.append(PAIRS, completed).select("line_entry_id").distinct()
 
+    # Only the differences are written: new lines without a match, and old lines that found one.
     arrived = new_lines.selectExpr(*_LINE)
-    waiting = transaction.read_or_empty(WAITING_LINES, like=arrived).union(arrived)
-    transaction.replace(WAITING_LINES, waiting.join(matched, "line_entry_id", "anti"))
+    either = arrived.join(matched.selectExpr("*", "true AS matched"), "line_entry_id", "full")
+    is_old = "order_line_ref IS NULL"
+    differences = either.where(f"matched IS NULL OR {is_old}").drop("matched")
+    transaction.upsert(WAITING_LINES, differences, ["line_entry_id"], delete_when=is_old)
 
 
 def _in_reach_of(entries: DataFrame, days: int) -> str:

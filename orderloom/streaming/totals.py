@@ -42,7 +42,7 @@ def apply_headers(transaction: Transaction, headers: DataFrame) -> None:
     A correction may move an order to another supplier or month, which Spark's streaming
     aggregates cannot undo. So `counted_headers` keeps the version that counts for each reference.
     """
-    counted = transaction.read_or_empty(COUNTED_HEADERS, like=headers)
+    counted = transaction.read_matching(COUNTED_HEADERS, headers, ["order_ref"])
     latest = latest_per_key(headers, ["order_ref"], ENTRY_ORDER)
     newest = newer_than(latest, counted, ["order_ref"], ENTRY_ORDER)
     fresh = transaction.upsert(COUNTED_HEADERS, newest, ["order_ref"])

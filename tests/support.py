@@ -1,9 +1,10 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -76,6 +77,21 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of `work` write to shuffles and to files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(status.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     previous = {key: spark.conf.get(key, None) for key in settings}

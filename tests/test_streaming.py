@@ -1,16 +1,18 @@
 """Every streaming job gives its batch result, whatever the batching, order and interruptions."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderloom.sources.store import Store, Transaction
-from orderloom.sources.tables import read_ledger, stream_table
+from orderloom.sources.tables import Ledger, read_ledger, stream_table
 from orderloom.streaming import actions, duckdb_sql, entries, matching, totals
-from tests.support import arrow_table, bag, duck, rows_of
+from tests.support import arrow_table, bag, configured, duck, rows_moved, rows_of
 
 # Per job: how to start it, how to read its result, and the statement of that result.
 FEED_JOBS = {
@@ -141,3 +143,44 @@ def test_a_job_with_an_interval_picks_up_files_while_it_runs(spark, store, tmp_p
             assert sorted(row.entry_id for row in stored) == delivered
     finally:
         running.stop()
+
+
+HISTORY = 50_000
+# Columns from which each job's batches, and the ledger below the invoice changes, are selected.
+NUMBERED = {
+    **dict.fromkeys(["entry_id", "change_id", "invoice_id", "order_line_id", "order_id"], "id"),
+    **dict.fromkeys(["entered_at", "changed_at"], "TIMESTAMP_NTZ '2023-04-01 00:00:00'"),
+    "order_ref": "lpad(id, 5, '0')",
+    "supplier_name": "string(id)",
+    "order_month": "DATE '2023-04-01'",
+    "amount": "5.00",
+    "op": "'U'",
+    "status_id": "2L",
+}
+
+
+@pytest.mark.parametrize("batch_size", [20, 1500])
+@pytest.mark.parametrize("job", ["totals", "actions", "matching"])
+def test_the_rows_that_a_batch_moves_follow_its_own_size(spark, store, job, batch_size):
+    values = {name: F.expr(sql) for name, sql in NUMBERED.items()}
+    store.publish({"rows": spark.range(HISTORY).withColumns(values)})
+    rows = store.read("rows")
+    later = F.expr("entered_at + INTERVAL 1 DAY")
+    batch = rows.where(f"id < {batch_size}").withColumns({"entered_at": later, "changed_at": later})
+    columns = ["order_ref", "entered_at", "entry_id"]
+    if job == "totals":
+        apply, columns = totals.apply_headers, [*columns, "supplier_name", "order_month", "amount"]
+    elif job == "matching":
+        apply = matching.apply_entries
+        rows = rows.withColumn("order_ref", F.expr("order_ref || '-1'"))
+    else:
+        ledger = Ledger.of(purchase_orders=rows, order_lines=rows, invoices=rows)
+        actions.open_actions(ledger, store)
+        apply = partial(actions.apply_changes, ledger=ledger)
+        columns = ["invoice_id", "changed_at", "change_id", "op", "status_id", "order_line_id"]
+
+    transaction = store.begin()
+    apply(transaction, rows.select(columns))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        moved = rows_moved(spark, lambda: apply(transaction, batch.select(columns)))
+    assert batch_size <= moved <= 25 * batch_size
