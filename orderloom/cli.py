@@ -13,10 +13,12 @@ from orderloom.catalog import all_queries
 from orderloom.functions.registry import register_rules
 from orderloom.model import LEDGER_TABLES, REPORTING_PERIOD, Period
 from orderloom.plans.intake import deliveries
+from orderloom.plans.integrity.audit import audit_ledger
 from orderloom.plans.integrity.loading import Offer
 from orderloom.plans.migration import runner
 from orderloom.plans.reports import publishing
-from orderloom.plans.upkeep import exports, invoices, upserts
+from orderloom.plans.upkeep import exports, invoices, upserts, withdrawal
+from orderloom.plans.upkeep.feed import load_feed
 from orderloom.session import build_session
 from orderloom.sources.delivered import read_lines
 from orderloom.sources.store import CommitConflict, MissingTable, Store
@@ -42,6 +44,9 @@ class Refused(RuntimeError):
     """The input is not fit for what was asked, and nothing was changed."""
 
 
+REFUSALS = (Refused, runner.MigrationError, withdrawal.CannotWithdraw, MissingTable, CommitConflict)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Read delivered comma-separated files into the target's staging table."""
     target = Store(spark, args.target)
@@ -54,10 +59,12 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
     target = Store(spark, args.target)
     staging = read_staging(spark, args.data) if args.data else target.read(deliveries.STAGING)
     load_id = args.append or runner.FIRST_LOAD
+    if args.fresh_keys and (args.in_stages or not args.append):
+        raise Refused("--fresh-keys goes with --append, in one commit")
     if args.in_stages:
         runner.migrate_in_stages(staging, target, load_id, args.strict)
     elif args.append:
-        runner.migrate_append(staging, target, load_id, args.strict)
+        runner.migrate_append(staging, target, load_id, args.strict, not args.fresh_keys)
     else:
         runner.migrate(staging, target, strict=args.strict)
     for name, stage in runner.stage_records(target.snapshot(), load_id).items():
@@ -92,6 +99,29 @@ def update(spark: SparkSession, args: Namespace) -> None:
     _print_sizes(target, [table.name for table in LEDGER_TABLES])
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Carry the order feed, with its lines and invoices, into the target's ledger."""
+    target = Store(spark, args.target)
+    load_feed(read_table(spark, args.data, "order_feed"), target, args.load_id)
+    _print_sizes(target, [table.name for table in LEDGER_TABLES])
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Delete the rows that the newest migration added to the target's ledger."""
+    target = Store(spark, args.target)
+    withdrawal.withdraw(target, args.load_id)
+    _print_sizes(target, list(runner.stage_records(target.snapshot(), args.load_id)))
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the rows of the target's ledger that break a constraint; fail if there are any."""
+    findings = audit_ledger(Store(spark, args.target).snapshot().ledger())
+    violations = findings.where("violation_count > 0")
+    _deliver(violations, args.output)
+    if count := violations.count():
+        raise Refused(f"The ledger has {count} violations")
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the target's orders in one folder per month, or replace the months of a period."""
     target = Store(spark, args.target)
@@ -126,7 +156,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     register_rules(spark)
     for name in stored.names:
         stored.read(name).createOrReplaceTempView(name)
-    # A view takes the place of a stored report of its name, which may be out of date.
+    # A view takes the place of a stored report of its name.
     if all(table.name in stored for table in LEDGER_TABLES):
         publishing.publish_views(stored.ledger())
         publishing.register_invoice_action(stored.ledger())
@@ -174,6 +204,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--append", metavar="LOAD_ID", help="add to the ledger, once per id")
     options.add_argument("--in-stages", action="store_true", help="commit each stage; resumable")
     options.add_argument("--strict", action="store_true", help="stop at the first faulty stage")
+    options.add_argument("--fresh-keys", action="store_true", help="reuse no deleted row's key")
 
     options = command(publish, "--data", "--target")
     options.add_argument("--skip-faulty", action="store_true", help="publish the rows that pass")
@@ -193,6 +224,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("job", choices=[*FEED_JOBS, "actions"])
     options.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
 
+    command(load, "--data", "--target").add_argument("load_id", help="loaded once per id")
+    command(withdraw, "--target").add_argument("load_id")
+    command(audit, "--target", "--output")
     command(compact, "--target").add_argument("tables", nargs="+")
     command(sql, "--target", "--output").add_argument("statement")
     command(query, "--data", "--output").add_argument("name", choices=all_queries(), metavar="name")
@@ -208,7 +242,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(), args)
-    except (runner.MigrationError, Refused, MissingTable, CommitConflict) as refusal:
+    except REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

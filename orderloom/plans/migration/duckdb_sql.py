@@ -15,7 +15,7 @@ from orderloom.functions.duckdb_sql import (
 from orderloom.plans.reports.duckdb_sql import order_summary_of
 
 # Per stage: the table, its key, its amount and its parent's key.
-_STAGES = [
+STAGES = [
     ("suppliers", "supplier_id", None, None),
     ("purchase_orders", "order_id", "order_total_amount", "supplier_id"),
     ("order_lines", "order_line_id", "order_line_amount", "order_id"),
@@ -59,14 +59,14 @@ _ORDER_FAULTS = _faults(
     order_description=_wider("order_description", 1000),
     supplier_id=_LOOKUP_FAULT,
 )
-_LINE_FAULTS = _faults(
+LINE_FAULTS = _faults(
     order_id=_LOOKUP_FAULT,
     order_line_amount=_required_amount("s.order_line_amount"),
     order_description=_wider("order_description", 1000),
     order_line_ref=_wider("s.order_ref", 50),
     status_id=f"CASE WHEN {ORDER_STATUS_ID} IS NULL THEN 'not_null' END",
 )
-_INVOICE_FAULTS = _faults(
+INVOICE_FAULTS = _faults(
     invoice_date=f"CASE WHEN {invalid_day('s.invoice_date')} THEN 'invalid_date' END",
     invoice_amount=f"CASE WHEN {overflows('s.invoice_amount')} THEN 'precision' END",
     invoice_reference=_wider("invoice_reference", 30),
@@ -118,7 +118,7 @@ screened_purchase_orders AS MATERIALIZED (
 screened_order_lines AS MATERIALIZED (
     SELECT s.batch, src_seq, p.id AS order_id, order_description,
            {amount("s.order_line_amount")} AS order_line_amount, {ORDER_STATUS_ID} AS status_id,
-           s.order_ref AS order_line_ref, false AS dropped, {_LINE_FAULTS} AS faults
+           s.order_ref AS order_line_ref, false AS dropped, {LINE_FAULTS} AS faults
     FROM staged s
     LEFT JOIN (SELECT batch, order_ref, count(*) AS n, min(order_id) AS id
                FROM (SELECT batch, order_ref, order_id FROM new_purchase_orders
@@ -130,7 +130,7 @@ screened_invoices AS MATERIALIZED (
     SELECT s.batch, src_seq, invoice_reference, {day("s.invoice_date")} AS invoice_date,
            {INVOICE_STATUS_ID} AS status_id, invoice_hold_reason,
            {amount("s.invoice_amount")} AS invoice_amount, invoice_description,
-           p.id AS order_line_id, {_INVOICE_FAULTS} AS faults,
+           p.id AS order_line_id, {INVOICE_FAULTS} AS faults,
            faults = [] AND p.id IS NULL AS dropped
     FROM staged s
     LEFT JOIN (SELECT batch, order_line_ref, max(order_line_id) AS id
@@ -168,7 +168,7 @@ MIGRATION_FAULTS = _migration() + _union(
     f"""SELECT '{table}' AS stage, src_seq, fault.column_name, {-20000 - no} AS error_code,
                fault.rule
         FROM (SELECT src_seq, unnest(faults) AS fault FROM screened_{table})"""
-    for no, (table, *_) in enumerate(_STAGES, start=1)
+    for no, (table, *_) in enumerate(STAGES, start=1)
 )
 
 MIGRATE_ALL = _migration() + _union(
@@ -179,31 +179,33 @@ MIGRATE_ALL = _migration() + _union(
                        (SELECT count(*) FROM screened_{table} WHERE dropped) AS dropped_rows,
                        {_amount_total(money)} AS amount_total
                 FROM new_{table}"""
-            for table, _, money, _ in _STAGES
+            for table, _, money, _ in STAGES
         ),
         "SELECT 'order_status', 4, 0, 0, NULL",
         "SELECT 'invoice_status', 2, 0, 0, NULL",
     ]
 )
 
-MIGRATE_AND_REPORT = _migration() + order_summary_of(*(f"new_{table}" for table, *_ in _STAGES))
+MIGRATE_AND_REPORT = _migration() + order_summary_of(*(f"new_{table}" for table, *_ in STAGES))
 
 MIGRATE_RESTART = _migration() + _union(
     f"""SELECT '{table}' AS table_name, {attempt} AS attempt, count(*) AS row_count,
                coalesce(max({key}), 0) AS max_id, {_amount_total(money)} AS amount_total,
                {f"count(DISTINCT {parent})" if parent else "NULL::BIGINT"} AS parents_used
         FROM new_{table}"""
-    for attempt, (table, key, money, parent) in zip([1, 1, 2, 2], _STAGES)
+    for attempt, (table, key, money, parent) in zip([1, 1, 2, 2], STAGES)
 )
 
-MIGRATE_APPEND = _migration(onto_ledger=True) + _union(
+APPENDED_ROWS = _migration(onto_ledger=True)
+
+MIGRATE_APPEND = APPENDED_ROWS + _union(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
                count(*) AS rows_added,
                (SELECT count(*) FROM screened_{table} WHERE faults <> []) AS rejected_rows,
                coalesce(max({key}), (SELECT max({key}) FROM {table}), 0) AS max_id,
                {_amount_total(money)} AS added_amount
         FROM new_{table}"""
-    for table, key, money, _ in _STAGES
+    for table, key, money, _ in STAGES
 )
 
 _STAGE_TALLIES = _union(
@@ -211,7 +213,7 @@ _STAGE_TALLIES = _union(
                count(*) FILTER (WHERE faults <> []) AS faulty,
                min(src_seq) FILTER (WHERE faults <> []) AS first_faulty
         FROM screened_{table}"""
-    for no, (table, *_) in enumerate(_STAGES, start=1)
+    for no, (table, *_) in enumerate(STAGES, start=1)
 )
 
 MIGRATE_STRICT = f"""{_migration()}
@@ -228,7 +230,7 @@ FROM (SELECT *, min(stage_no) FILTER (WHERE faulty > 0) OVER () AS stop FROM ({_
 
 _VERDICTS = _union(
     f"SELECT batch, {no} AS stage_no, faults <> [] AS faulty, dropped FROM screened_{table}"
-    for no, (table, *_) in enumerate(_STAGES, start=1)
+    for no, (table, *_) in enumerate(STAGES, start=1)
 )
 
 MIGRATE_EACH_EXTRACT = f"""{_migration(batch="extract_id")},
@@ -237,7 +239,7 @@ verdicts AS (
            NOT dropped AND stage_no < coalesce(stop, 5) AS loads
     FROM ({_VERDICTS}))
 SELECT batch AS extract_id, count(*) FILTER (WHERE stage_no = 4) AS staged_rows,
-       {[table for table, *_ in _STAGES]}[stop] AS failed_stage, -20000 - stop AS error_code,
+       {[table for table, *_ in STAGES]}[stop] AS failed_stage, -20000 - stop AS error_code,
        count(*) FILTER (WHERE loads AND stage_no = 1) AS suppliers_loaded,
        count(*) FILTER (WHERE loads AND stage_no = 2) AS orders_loaded,
        count(*) FILTER (WHERE loads AND stage_no = 3) AS lines_loaded,
@@ -251,7 +253,7 @@ PUBLISH_MIGRATION = f"{_migration()}, tallies AS ({_STAGE_TALLIES})" + _union(
                if(sum(faulty) = 0, (SELECT count(*) FROM new_{table}),
                   (SELECT count(*) FROM {table})) AS visible_rows
         FROM tallies"""
-    for table, *_ in _STAGES
+    for table, *_ in STAGES
 )
 
 REJECTION_ROOT_CAUSES = f"""{_migration()},

@@ -32,7 +32,14 @@ from orderloom.plans.reports.publishing import write_reports
 from orderloom.session import side_by_side
 from orderloom.sources.scratch import cached
 from orderloom.sources.store import Snapshot, Store, Transaction
-from orderloom.sources.stored_ledger import LOADS_NOTE, REJECTS, clear_ledger, seed_statuses
+from orderloom.sources.stored_ledger import (
+    LAST_KEYS_NOTE,
+    LOADS_NOTE,
+    REJECTS,
+    clear_ledger,
+    record_last_key,
+    seed_statuses,
+)
 
 FIRST_LOAD = "initial"
 
@@ -91,16 +98,19 @@ def migrate_and_report(
         write_reports(transaction, period)
 
 
-def migrate_append(staging: DataFrame, target: Store, load_id: str, strict: bool = False) -> None:
+def migrate_append(
+    staging: DataFrame, target: Store, load_id: str, strict: bool = False, reuse_keys: bool = True
+) -> None:
     """Add `staging` to the target's ledger in one commit, unless `load_id` is in it already.
 
     Known suppliers are reused, lookups see stored and new rows together, and keys continue from
-    the highest stored ones. Stored rows are not rewritten.
+    the highest stored ones. Without `reuse_keys` they continue from the highest ever used, so that
+    the key of a deleted row is not given out again. Stored rows are not rewritten.
     """
     transaction = target.begin()
     unfinished = _unfinished(transaction, load_id)
     for table in unfinished:
-        _load_stage(table, staging, transaction, load_id, strict=strict)
+        load_stage(table, staging, transaction, load_id, strict=strict, reuse_keys=reuse_keys)
     if unfinished:
         transaction.commit()
 
@@ -125,7 +135,7 @@ def written_stages(
     attempts = [record.attempt for record in stage_records(start, load_id).values()]
     for table in _unfinished(start, load_id):
         transaction = target.begin()
-        _load_stage(table, staging, transaction, load_id, max(attempts, default=0) + 1, strict)
+        load_stage(table, staging, transaction, load_id, max(attempts, default=0) + 1, strict)
         yield table, transaction
 
 
@@ -140,7 +150,7 @@ def _replace_ledger(
 ) -> None:
     clear_ledger(transaction)
     for table in LEDGER_TABLES[: LEDGER_TABLES.index(through) + 1]:
-        _load_stage(table, staging, transaction, FIRST_LOAD, strict=strict)
+        load_stage(table, staging, transaction, FIRST_LOAD, strict=strict)
 
 
 def _unfinished(stored: Snapshot, load_id: str) -> list[Table]:
@@ -154,13 +164,14 @@ def _screen(table: Table, staging: DataFrame, stored: Snapshot) -> DataFrame:
     return _CHILD_STAGES[table](staging, stored.read(table.parent.name))
 
 
-def _load_stage(
+def load_stage(
     table: Table,
     staging: DataFrame,
     transaction: Transaction,
     load_id: str,
     attempt: int = 1,
     strict: bool = False,
+    reuse_keys: bool = True,
 ) -> None:
     """Screen the rows of one stage, then append those that load and the faults of the others."""
     values = table.columns[1:]
@@ -177,8 +188,7 @@ def _load_stage(
         if strict and tally.rejected:
             raise MigrationError(table, tally.rejected, tally.first_rejected)
 
-        is_new = table.name not in transaction
-        keys_after = 0 if is_new else highest_key(transaction.read(table.name), table.key)
+        keys_after = _take_keys(transaction, table, tally.loaded, reuse_keys)
         loaded = number_rows(
             screened.where(stages.LOADS).select("src_seq", *values),
             "src_seq",
@@ -204,3 +214,13 @@ def _load_stage(
     record = StageRecord(tally.loaded, tally.rejected, tally.dropped, keys_after, attempt)
     load = transaction.notes.setdefault(LOADS_NOTE, {}).setdefault(load_id, {})
     load[table.name] = asdict(record)
+
+
+def _take_keys(transaction: Transaction, table: Table, count: int, reuse_keys: bool) -> int:
+    """The key after which `count` new rows are to be numbered."""
+    if reuse_keys:
+        is_new = table.name not in transaction
+        return 0 if is_new else highest_key(transaction.read(table.name), table.key)
+    last_key = record_last_key(transaction, table)
+    transaction.notes[LAST_KEYS_NOTE][table.name] += count
+    return last_key

@@ -9,7 +9,13 @@ from orderloom.functions.duckdb_sql import (
     day,
     total,
 )
-from orderloom.plans.migration.duckdb_sql import SUPPLIER_FAULTS
+from orderloom.plans.migration.duckdb_sql import (
+    APPENDED_ROWS,
+    INVOICE_FAULTS,
+    LINE_FAULTS,
+    STAGES,
+    SUPPLIER_FAULTS,
+)
 from orderloom.plans.reports.duckdb_sql import IN_REPORTING_PERIOD, ORDER_SUMMARY, order_summary_of
 
 PURGE_ORPHAN_INVOICES = "SELECT * FROM invoices WHERE order_line_id IS NOT NULL"
@@ -93,3 +99,131 @@ SELECT date_trunc('month', order_date)::DATE AS order_month,
        count(DISTINCT supplier_id) AS supplier_count, {total("order_total_amount")} AS order_total
 FROM purchase_orders GROUP BY ALL
 """
+
+LOAD_FEED_INTO_LEDGER = f"""
+WITH upserted_suppliers AS MATERIALIZED ({UPSERT_SUPPLIERS}),
+all_orders AS MATERIALIZED ({UPSERT_ORDERS.replace("FROM suppliers", "FROM upserted_suppliers")}),
+all_lines AS MATERIALIZED (
+    SELECT order_line_id, order_id, order_line_amount, order_line_ref FROM order_lines
+    UNION ALL
+    SELECT (SELECT coalesce(max(order_line_id), 0) FROM order_lines)
+               + row_number() OVER (ORDER BY entry_id),
+           p.id, {amount("s.order_line_amount")}, s.order_ref
+    FROM {FEED} s
+    JOIN (SELECT order_ref, count(*) AS n, min(order_id) AS id FROM all_orders GROUP BY ALL) p
+        ON p.order_ref = left(s.order_ref, 5)
+    WHERE length(s.order_ref) > 5 AND {LINE_FAULTS} = []),
+all_invoices AS (
+    SELECT invoice_id, order_line_id, invoice_amount FROM invoices
+    UNION ALL
+    SELECT (SELECT coalesce(max(invoice_id), 0) FROM invoices)
+               + row_number() OVER (ORDER BY entry_id),
+           p.id, {amount("s.invoice_amount")}
+    FROM {FEED} s
+    JOIN (SELECT order_line_ref, max(order_line_id) AS id FROM all_lines GROUP BY ALL) p
+        ON p.order_line_ref = s.order_ref
+    WHERE {INVOICE_FAULTS} = [])
+SELECT order_id, order_ref, supplier_id, order_total_amount, outcome,
+       coalesce(l.n, 0) AS line_count, coalesce(l.amount, 0) AS line_total,
+       coalesce(i.n, 0) AS invoice_count, coalesce(i.amount, 0) AS invoice_total,
+       l.id AS max_line_id, i.id AS max_invoice_id
+FROM all_orders
+LEFT JOIN (SELECT order_id, count(*) n, sum(order_line_amount) amount, max(order_line_id) id
+           FROM all_lines GROUP BY ALL) l USING (order_id)
+LEFT JOIN (SELECT order_id, count(*) n, sum(invoice_amount) amount, max(invoice_id) id
+           FROM all_invoices JOIN all_lines USING (order_line_id) GROUP BY ALL) i USING (order_id)
+"""
+
+
+def _repeated(table: str, column: str) -> str:
+    return f"{column} IN (SELECT {column} FROM {table} GROUP BY ALL HAVING count(*) > 1)"
+
+
+_REQUIRED = {
+    "suppliers": "supplier_name",
+    "purchase_orders": "order_ref order_total_amount supplier_id order_date status_id",
+    "order_lines": "order_id order_line_amount status_id order_line_ref",
+}
+_WIDTHS = {
+    "suppliers": dict(zip(SUPPLIER_COLUMNS.split(", "), [150, 50, 200, 15, 15, 100])),
+    "purchase_orders": {"order_ref": 20, "order_description": 1000},
+    "order_lines": {"order_description": 1000, "order_line_ref": 50},
+    "invoices": {"invoice_reference": 30, "invoice_hold_reason": 2000, "invoice_description": 1000},
+}
+_REFERENCES = {
+    "purchase_orders": {"supplier_id": "SELECT #1 FROM suppliers", "status_id": "1, 2, 3, 4"},
+    "order_lines": {"order_id": "SELECT #1 FROM purchase_orders", "status_id": "1, 2, 3, 4"},
+    "invoices": {"order_line_id": "SELECT #1 FROM order_lines", "status_id": "1, 2"},
+}
+# Per constraint: its table, column and rule, and the condition that breaks it.
+_CONSTRAINTS = [
+    *((t, key, "primary_key", f"{key} IS NULL") for t, key, *_ in STAGES),
+    ("suppliers", "supp_email", "unique", _repeated("suppliers", "supp_email")),
+    *((t, c, "not_null", f"{c} IS NULL") for t in _REQUIRED for c in _REQUIRED[t].split()),
+    *((t, c, "length", f"strlen({c}) > {n}") for t in _WIDTHS for c, n in _WIDTHS[t].items()),
+    *(
+        (t, c, "foreign_key", f"{c} IS NOT NULL AND {c} NOT IN ({known})")
+        for t in _REFERENCES
+        for c, known in _REFERENCES[t].items()
+    ),
+]
+
+
+def _merged(table: str) -> str:
+    return "merged" if table == "invoices" else table
+
+
+def _audited(table: str, column: str, rule: str, breaks: str) -> str:
+    rows = _merged(table)
+    if rule == "primary_key":
+        breaks += f" OR {_repeated(rows, column)}"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, offending_id,
+       coalesce(sum(n) OVER (), 0)::BIGINT AS violation_count, filled_count, detail
+FROM (SELECT count({column}) AS filled_count FROM {rows})
+LEFT JOIN (SELECT #1 AS offending_id, count(*) AS n,
+                  min(coalesce({column}::VARCHAR, '(missing)')) AS detail
+           FROM {rows} WHERE {breaks} GROUP BY ALL) ON true
+"""
+
+
+AUDIT_STORED_LEDGER = f"WITH merged AS MATERIALIZED ({MERGE_INVOICE_CHANGES})" + "UNION ALL".join(
+    _audited(*constraint) for constraint in _CONSTRAINTS
+)
+
+
+def _key_figures(table: str, key: str) -> str:
+    """The rows that a load adds, the key that they follow in `new_<table>`, and the last key."""
+    named = "(SELECT max(invoice_id) FROM invoice_changes)" if table == "invoices" else "0"
+    return f"""keys_{table} AS (
+    SELECT (SELECT count(*) FROM new_{table}) AS added, coalesce(max({key}), 0) AS highest,
+           greatest(highest, {named}, 0) AS last_key
+    FROM {table})"""
+
+
+def _steps(table: str, key: str, parent: str, parent_key: str | None) -> str:
+    parent_key = parent_key or "NULL::BIGINT"
+    return f"""
+SELECT step_no, '{table}' AS table_name, stored + if(is_loaded, own.added, 0) AS row_count,
+       if(is_loaded AND own.added > 0, own.last_key + loads * own.added, stored_id) AS max_id,
+       own.last_key + loads * own.added AS last_key,
+       greatest(stored_parent, CASE
+           WHEN NOT is_loaded THEN NULL WHEN new_parent <= above.highest THEN new_parent
+           ELSE new_parent - above.highest + above.last_key + (loads - 1) * above.added
+       END) AS max_parent_id
+FROM (VALUES (1, 0, false), (2, 1, true), (3, 1, false), (4, 2, true)) v(step_no, loads, is_loaded),
+     keys_{table} own, keys_{parent} above,
+     (SELECT max({parent_key}) AS new_parent, count(*) FROM new_{table}),
+     (SELECT count(*) AS stored, coalesce(max({key}), 0) AS stored_id,
+             max({parent_key}) AS stored_parent FROM {_merged(table)})
+"""
+
+
+WITHDRAW_AND_RELOAD = (
+    f"{APPENDED_ROWS}, merged AS ({MERGE_INVOICE_CHANGES}), "
+    + ", ".join(_key_figures(table, key) for table, key, *_ in STAGES)
+    + "UNION ALL".join(
+        _steps(table, key, STAGES[max(no - 1, 0)][0], parent_key)
+        for no, (table, key, _, parent_key) in enumerate(STAGES)
+    )
+)

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame
 from orderloom.model import CHANGE_ORDER, INVOICES, IS_DELETE
 from orderloom.operators.joins import latest_per_key, newer_than
 from orderloom.sources.store import Snapshot, Transaction
+from orderloom.sources.stored_ledger import record_last_key
 
 VERSIONS = INVOICES.versions_name
+LAST_CHANGE = "last_change_id"
 
 
 def purge_orphans(transaction: Transaction) -> None:
     """Delete the invoices that name no order line."""
+    record_last_key(transaction, INVOICES)
     attached = transaction.read(INVOICES.name).where("order_line_id IS NOT NULL")
     transaction.replace(INVOICES.name, attached)
 
@@ -23,13 +26,13 @@ def merge_changes(transaction: Transaction, changes: DataFrame) -> None:
     of times. The invoice table itself is neither read nor rewritten.
     """
     key = [INVOICES.key]
-    applied = transaction.read_or_empty(VERSIONS, like=changes)
+    applied = transaction.read_matching(VERSIONS, changes, key)
     newer = newer_than(latest_per_key(changes, key, CHANGE_ORDER), applied, key, CHANGE_ORDER)
-    fresh = transaction.upsert(VERSIONS, newer, key)
+    fresh = transaction.upsert(VERSIONS, newer, key).withColumnRenamed("change_id", LAST_CHANGE)
+    transaction.add_column(INVOICES.name, LAST_CHANGE, "long")
     transaction.upsert(INVOICES.name, fresh, key, delete_when=IS_DELETE)
 
 
 def with_last_change(stored: Snapshot) -> DataFrame:
     """The merged invoices with `last_change_id`, which is null for those never changed."""
-    versions = stored.read(VERSIONS).selectExpr(INVOICES.key, "change_id AS last_change_id")
-    return stored.read(INVOICES.name).join(versions, INVOICES.key, "left")
+    return stored.read(INVOICES.name).select(*INVOICES.columns, LAST_CHANGE)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.totals import money_total
-from orderloom.model import INVOICES, ORDERS, REPORTING_PERIOD, SUPPLIERS, Table
+from orderloom.model import INVOICES, LEDGER_TABLES, ORDERS, REPORTING_PERIOD, SUPPLIERS, Table
+from orderloom.operators.joins import union_all
+from orderloom.plans.integrity.audit import audit_ledger
+from orderloom.plans.migration.runner import migrate_append
 from orderloom.plans.reports.orders import order_summary
-from orderloom.plans.upkeep import exports, invoices, summaries, upserts
+from orderloom.plans.upkeep import exports, feed, invoices, summaries, upserts, withdrawal
 from orderloom.sources.store import Store, Transaction
-from orderloom.sources.stored_ledger import stored_copy
-from orderloom.sources.tables import read_ledger, read_table
+from orderloom.sources.stored_ledger import record_last_key, stored_copy
+from orderloom.sources.tables import read_ledger, read_staging, read_table
 
 
 def _upserted(
@@ -77,3 +80,44 @@ def export_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             money_total("order_total_amount").alias("order_total"),
         )
     )
+
+
+def load_feed_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order, with its lines and invoices, after carrying the whole feed into the ledger."""
+    copy = stored_copy(read_ledger(spark, data_dir), LEDGER_TABLES)
+    load_id = "order_feed"
+    feed.load_feed(read_table(spark, data_dir, "order_feed"), copy, load_id)
+    return feed.order_account(copy.snapshot(), load_id)
+
+
+def audit_stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint with the stored rows that break it, after merging the invoice changes."""
+    copy = stored_copy(read_ledger(spark, data_dir), LEDGER_TABLES)
+    with copy.begin() as transaction:
+        invoices.merge_changes(transaction, read_table(spark, data_dir, "invoice_changes"))
+    return audit_ledger(copy.snapshot().ledger())
+
+
+def withdraw_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and keys after each of: merging the changes, a load, its withdrawal, and a new load."""
+    copy = stored_copy(read_ledger(spark, data_dir), LEDGER_TABLES)
+    staging = read_staging(spark, data_dir)
+
+    def merge() -> None:
+        with copy.begin() as transaction:
+            invoices.merge_changes(transaction, read_table(spark, data_dir, "invoice_changes"))
+            for table in LEDGER_TABLES:
+                record_last_key(transaction, table)
+
+    steps = (
+        merge,
+        lambda: migrate_append(staging, copy, "first", reuse_keys=False),
+        lambda: withdrawal.withdraw(copy, "first"),
+        lambda: migrate_append(staging, copy, "second", reuse_keys=False),
+    )
+    accounts = []
+    for step_no, step in enumerate(steps, start=1):
+        step()
+        account = withdrawal.key_account(copy.snapshot())
+        accounts.append(account.selectExpr(f"{step_no} AS step_no", "*"))
+    return union_all(accounts)

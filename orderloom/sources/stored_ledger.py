@@ -5,12 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import LEDGER_TABLES, STATUS_LOOKUPS, Table
+from orderloom.operators.joins import union_all
+from orderloom.operators.numbering import highest_key
 from orderloom.sources.store import Store, Transaction
 from orderloom.sources.tables import Ledger, constant_rows
 
 # Where migrations keep the rows they rejected, and their record of each load.
 REJECTS = "migration_rejects"
 LOADS_NOTE = "loads"
+WITHDRAWN_NOTE = "withdrawn_loads"
+LAST_KEYS_NOTE = "last_keys"
+# Where loads of the feed keep the entries they took, and what they did to the orders.
+LOADED_ENTRIES = "loaded_entries"
+ORDER_OUTCOMES = "order_outcomes"
 
 
 def status_lookup(spark: SparkSession, name: str) -> DataFrame:
@@ -29,8 +36,22 @@ def clear_ledger(transaction: Transaction) -> None:
     """Make way for another ledger: drop the four tables and what was recorded about them."""
     for table in LEDGER_TABLES:
         transaction.drop(table.name, table.versions_name)
-    transaction.drop(REJECTS)
-    transaction.notes.pop(LOADS_NOTE, None)
+    transaction.drop(REJECTS, LOADED_ENTRIES, ORDER_OUTCOMES)
+    for note in (LOADS_NOTE, WITHDRAWN_NOTE, LAST_KEYS_NOTE):
+        transaction.notes.pop(note, None)
+
+
+def record_last_key(transaction: Transaction, table: Table) -> int:
+    """Note and return the highest key that a table ever held or a change named; at least 0.
+
+    A job that deletes rows without leaving their versions behind calls this first.
+    """
+    names = [name for name in (table.name, table.versions_name) if name in transaction]
+    keyed = [rows for rows in map(transaction.read, names) if table.key in rows.columns]
+    highest = highest_key(union_all(rows[[table.key]] for rows in keyed), table.key) if keyed else 0
+    last_keys = transaction.notes.setdefault(LAST_KEYS_NOTE, {})
+    last_keys[table.name] = max(last_keys.get(table.name, 0), highest)
+    return last_keys[table.name]
 
 
 def stored_copy(ledger: Ledger, tables: Sequence[Table]) -> Store:

@@ -33,6 +33,12 @@ def test_a_delivered_file_becomes_the_reports_of_the_example(store, migrated, tm
     assert "purchase_orders: 5 loaded, 0 rejected, 1 dropped" in printed
     assert "To follow up" in printed and "1,200.00" in printed
 
+    assert main(["withdraw", "unheard-of", *target]) == 1
+    assert main(["withdraw", "initial", *target]) == 0
+    assert main(["migrate", "--append", "again", "--fresh-keys", *target]) == 0
+    assert {row.order_id for row in store.read("purchase_orders").collect()} == {6, 7, 8, 9, 10}
+    assert "order_summary" not in store.snapshot()
+
 
 def test_a_refusal_is_an_exit_status_and_a_message(store, small_dir, capsys):
     folders = ["--data", small_dir, "--target", store.folder.path]
@@ -48,7 +54,9 @@ def test_a_published_ledger_can_be_updated_compacted_and_exported(store, small_d
     folders = ["--data", small_dir, "--target", store.folder.path]
     assert main(["publish", "--skip-faulty", *folders]) == 0
     published = store.read("purchase_orders").count()
+    assert main(["audit", *folders[2:]]) == main(["report", *folders[2:]]) == 0
     assert main(["update", "--purge-orphans", *folders]) == 0
+    assert "order_summary" not in store.snapshot() and main(["audit", *folders[2:]]) == 1
     updated = bag(store.read("purchase_orders"))
     assert updated.total() > published
 
@@ -56,6 +64,7 @@ def test_a_published_ledger_can_be_updated_compacted_and_exported(store, small_d
     assert bag(store.read("purchase_orders")) == updated
 
     assert main(["export", "1", *folders[2:]]) == 0
+    assert main(["compact", "orders_by_month", *folders[2:]]) == 0
     assert main(["export", "2", "--period", "2022-01-01", "2022-06-30", *folders[2:]]) == 0
     assert bag(store.read("orders_by_month").drop("export_no", "order_month")) == updated
 
