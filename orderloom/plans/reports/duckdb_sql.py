@@ -141,3 +141,10 @@ JOIN (SELECT order_id, {ACTION} AS action
       GROUP BY order_id) USING (order_id)
 GROUP BY status_id, action
 """
+
+SUPPLIER_PHONE_FAULTS = f"""
+SELECT supplier_id, contact_no, phone, -20003 AS error_code
+FROM suppliers, LATERAL (VALUES (1, supp_contact_1), (2, supp_contact_2)) p(contact_no, phone)
+WHERE length(phone) NOT IN (0, 7, 8)
+  AND supplier_id IN (SELECT supplier_id FROM purchase_orders WHERE {IN_REPORTING_PERIOD})
+"""

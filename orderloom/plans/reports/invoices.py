@@ -35,7 +35,8 @@ def invoices_with_orders(ledger: Ledger, how: str = "left") -> DataFrame:
         "supplier_id",
         "status_id AS order_status_id",
     )
-    on_lines = lookup(ledger.invoices, lines, ["order_line_id"], how)
+    # Between two stored tables a plain join can be split, and passes a key filter to both scans.
+    on_lines = ledger.invoices.join(lines, "order_line_id", how)
     return lookup(on_lines, orders, ["line_order_id"], how).drop("line_order_id")
 
 
@@ -83,11 +84,21 @@ def roll_up(invoices: DataFrame, key: str = "order_ref") -> DataFrame:
     The list is one value and is never cut. It is built day by day, so the sorting for a blanket
     order is spread out and the last task only joins one finished piece per day.
     """
-    days = invoices.groupBy(key, "invoice_date").agg(
+    return roll_up_days(invoice_days(invoices, key), key)
+
+
+def invoice_days(invoices: DataFrame, key: str, *more: Column) -> DataFrame:
+    """The first step of `roll_up`: its figures per key and day, beside any `more` aggregates."""
+    return invoices.groupBy(key, "invoice_date").agg(
         F.expr("sum(invoice_amount) AS amount"),
         F.expr("min(invoice_reference) AS smallest"),
         _joined("invoice_reference", order="invoice_reference").alias("piece"),
+        *more,
     )
+
+
+def roll_up_days(days: DataFrame, key: str) -> DataFrame:
+    """The second step of `roll_up`, from the rows of `invoice_days`."""
     return days.groupBy(key).agg(
         money_total("amount").alias("invoice_amount"),
         F.expr(f"substr(min(smallest), 1, {INVOICE_PREFIX_LENGTH}) AS invoice_reference"),

@@ -13,10 +13,16 @@ from orderloom.functions.references import order_number
 from orderloom.functions.statuses import status_name
 from orderloom.functions.text import title_case
 from orderloom.model import ORDER_STATUSES
-from orderloom.operators.joins import lookup, restricted_to
+from orderloom.operators.joins import lookup, restricted_to, shared
 from orderloom.operators.ranking import rows_of_rank
-from orderloom.plans.reports.actions import URGENCY, action_for, orders_with_action
-from orderloom.plans.reports.invoices import invoices_per_order, order_invoice_rollup
+from orderloom.plans.reports.actions import URGENCY, action_for
+from orderloom.plans.reports.invoices import (
+    invoice_days,
+    invoices_per_order,
+    invoices_with_orders,
+    order_invoice_rollup,
+    roll_up_days,
+)
 from orderloom.sources.tables import Ledger
 
 
@@ -73,8 +79,15 @@ def _orders_with_billing(ledger: Ledger) -> DataFrame:
 
 
 def order_full_details(ledger: Ledger) -> DataFrame:
-    """Every order with raw and formatted values, invoice rollup and action, newest first."""
-    rows = lookup(orders_with_action(ledger), order_invoice_rollup(ledger), ["order_ref"])
+    """Every order with raw and formatted values, invoice rollup and action, newest first.
+
+    One pass over invoices and lines gives a row per reference and day, which serves both.
+    """
+    urgencies = F.expr(f"collect_set((order_id, {URGENCY} AS urgency)) AS urgencies")
+    days = shared(invoice_days(invoices_with_orders(ledger, "inner"), "order_ref", urgencies))
+    by_order = days.selectExpr("inline(urgencies)").groupBy("order_id")
+    orders = ledger.orders.join(by_order.agg(F.max("urgency").alias("urgency")), "order_id", "left")
+    rows = lookup(orders, roll_up_days(days, "order_ref"), ["order_ref"])
     suppliers = ledger.suppliers.select(
         "supplier_id",
         F.col("supplier_id").alias("known_supplier_id"),
@@ -92,7 +105,7 @@ def order_full_details(ledger: Ledger) -> DataFrame:
         "supplier_name",
         "invoice_reference",
         money_text("invoice_amount").alias("invoice_amount"),
-        "action",
+        action_for("urgency").alias("action"),
         F.col("known_supplier_id").alias("supplier_id"),
         "invoice_references_concat",
     )

@@ -1,7 +1,5 @@
 """The reports, run on the ledger of a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import MONEY_TOTAL
@@ -9,8 +7,6 @@ from orderloom.plans.reports import actions, invoices, orders, publishing, suppl
 from orderloom.sources.store import Store
 from orderloom.sources.tables import read_ledger
 
-log = logging.getLogger(__name__)
-
 # The money column by which each view is reconciled.
 _CONTROL_AMOUNTS = {
     "invoice_details": "invoice_amount",
@@ -42,18 +38,25 @@ def nth_highest_by_amount(spark: SparkSession, data_dir: str, n: int = 2) -> Dat
     return orders.nth_highest_order(read_ledger(spark, data_dir), n, rank_by="amount")
 
 
-def supplier_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_order_summary(
+    spark: SparkSession, data_dir: str, target: Store | None = None
+) -> DataFrame:
     """Each supplier's contact, phones, order count and total for the reporting period.
 
-    Phones of a wrong length do not fail the report; they are written as a table of faults.
+    Phones of a wrong length do not fail the report. They are written as `supplier_phone_faults`
+    to `target`, or else to scratch; the query of that name returns them too.
     """
     ledger = read_ledger(spark, data_dir)
-    target = Store.scratch(spark, "phone-faults")
+    target = target or Store.scratch(spark, "phone-faults")
     target.publish({publishing.PHONE_FAULTS: suppliers.phone_faults(ledger)})
-    log.info("Phones of a wrong length are listed in %s", target.folder.path)
     return suppliers.supplier_order_summary(ledger)
 
 
+def supplier_phone_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phones of a wrong length that the supplier summary shows as null, with their code."""
+    return suppliers.phone_faults(read_ledger(spark, data_dir))
+
+
 def format_contact_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored phones of every supplier for display, flagging those of a wrong length."""
     return suppliers.formatted_phones(read_ledger(spark, data_dir).suppliers).drop("phone")

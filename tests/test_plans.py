@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.catalog import all_queries
 from orderloom.operators.joins import lookup
 from orderloom.plans.migration.stages import screen_suppliers, supplier_candidates
-from orderloom.sources.tables import read_staging
+from orderloom.plans.reports.publishing import publish_views
+from orderloom.sources.tables import read_ledger, read_staging
 from tests.support import configured, final_plan
 
 QUERIES = all_queries()
@@ -46,12 +47,20 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, h
 
 @pytest.mark.parametrize(
     "name",
-    ["order_summary", "order_reconciliation", "duplicate_invoices", "approx_monthly_distincts"],
+    [
+        "order_summary",
+        "order_full_details",
+        "order_reconciliation",
+        "duplicate_invoices",
+        "approx_monthly_distincts",
+    ],
 )
 def test_invoices_and_lines_are_read_once(spark, sample_dir, name):
-    plan = final_plan(QUERIES[name](spark, sample_dir))
-    assert len(scans(plan, "invoices")) == len(scans(plan, "order_lines")) == 1
-    assert "description" not in plan
+    result = QUERIES[name](spark, sample_dir)
+    plan = final_plan(result)
+    (invoices,), (lines,) = scans(plan, "invoices"), scans(plan, "order_lines")
+    shows_description = "order_description" in result.columns
+    assert "description" not in (invoices + lines if shows_description else plan)
 
 
 def test_the_supplier_stage_reads_its_columns_of_staging_once(spark, sample_dir):
@@ -80,6 +89,22 @@ def test_filters_reach_the_scan(spark, sample_dir, name, table, pushed):
     assert found and all(pushed in scan for scan in found)
 
 
+def test_a_filter_on_a_join_key_reaches_the_scans_below_a_view_and_a_lookup(spark, sample_dir):
+    ledger = read_ledger(spark, sample_dir)
+    line = ledger.invoices.agg(F.min("order_line_id")).first()[0]
+    publish_views(ledger)
+    plan = final_plan(spark.sql(f"SELECT * FROM invoice_details WHERE order_line_id = {line}"))
+    looked_up = lookup(ledger.invoices, ledger.lines[["order_line_id"]], ["order_line_id"])
+    found = scans(plan, "invoices") + scans(plan, "order_lines")
+    found += scans(final_plan(looked_up.where(f"order_line_id = {line}")), "invoices")
+    assert [f"EqualTo(order_line_id,{line})" in scan for scan in found] == [True] * 3
+
+
+def test_merged_invoices_are_read_back_with_one_join_and_one_shuffle_a_side(spark, sample_dir):
+    plan = final_plan(QUERIES["merge_invoice_changes"](spark, sample_dir))
+    assert plan.count("Join ") == 1 and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_top_orders_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = final_plan(QUERIES["top_orders_per_supplier"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*row_number\(\), 2, Partial", plan)
