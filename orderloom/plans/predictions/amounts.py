@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Ledger
 
-VOCABULARY_SIZE = 2**16
+# Every word is hashed to one of this many features, so no vocabulary is collected or cut off.
+WORD_FEATURES = 2**16
 
 # The logarithms of one cent and of the largest amount that a line can hold.
 _LOG_AMOUNT_RANGE = ("ln(0.01)", "ln(1e8)")
@@ -35,9 +36,9 @@ def line_estimates(ledger: Ledger, cutoff: date) -> DataFrame:
 
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="bag", vocabSize=VOCABULARY_SIZE),
+            HashingTF(inputCol="words", outputCol="bag", numFeatures=WORD_FEATURES),
             VectorAssembler(inputCols=["log_quantity", "bag"], outputCol="features"),
-            LinearRegression(regParam=1e-3),
+            LinearRegression(regParam=1e-3, maxIter=30, tol=1e-4),
         ]
     ).fit(training)
     lowest, highest = _LOG_AMOUNT_RANGE

@@ -5,14 +5,16 @@ follow noise. The total is modelled as
 
     orders per month of the supplier  x  seasonal index of the month  x  usual order size
 
-The index is shared by all suppliers, and the other two lean on the overall figures where a
-supplier has little history.
+Each factor is learned from all of the supplier's own orders. Where these are few it leans on the
+figures of all suppliers, but never by more than a factor of two.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -21,12 +23,16 @@ from pyspark.sql import functions as F
 from orderloom.functions.totals import money_or_zero
 from orderloom.plans.spend.analysis import supplier_months
 
-HISTORY_MONTHS = 36
 # The weight of the overall order rate and order size, as a number of orders.
 PRIOR_RATE_ORDERS = 1
-PRIOR_SIZE_ORDERS = 5
-# Totals are capped at this quantile, so that a lost decimal point does not set a budget.
-SIZE_CAP_QUANTILE = 0.99
+PRIOR_SIZE_ORDERS = 2
+# How much suppliers are expected to differ in how far they follow the common seasons.
+SEASONAL_VARIANCE = 0.1
+# A largest order of this many times the others' mean, and more than all of them, is a one-off.
+ONE_OFF_RATIO = 30
+# A month with less than this share of the usual orders, or this far from the rest, holds strays.
+STRAY_SHARE = 0.1
+STRAY_GAP_MONTHS = 12
 # The 90th percentile of the standard normal distribution.
 HIGH_CASE_DEVIATIONS = 1.2816
 
@@ -34,96 +40,90 @@ _MONTH_NO = "year(order_date) * 12 + month(order_date) - 1"
 
 
 @dataclass(frozen=True)
-class _History:
-    """What all suppliers share: the months learned from, their seasons and the cap on sizes."""
+class _Calendar:
+    """The months in which the business was trading, and their seasonal index, whose mean is 1."""
 
     months: range
-    seasons: dict[int, float]
-    size_cap: float
+    seasons: list[float]
 
     @classmethod
-    def of(cls, orders: DataFrame) -> _History:
+    def of(cls, orders: DataFrame, last: int | None = None) -> _Calendar:
         counts = Counter(dict(orders.groupBy(F.expr(_MONTH_NO)).count().collect()))
-        last = max(counts, default=0)
-        months = range(max(min(counts, default=0), last - HISTORY_MONTHS + 1), last + 1)
-        seasons = dict.fromkeys(range(12), 1.0)
-        if len(months) >= 12:
-            usual = {s: 1 + fmean(counts[m] for m in months if m % 12 == s) for s in seasons}
-            seasons = {season: count / fmean(usual.values()) for season, count in usual.items()}
-        cap = orders.agg(F.percentile_approx("order_total_amount", SIZE_CAP_QUANTILE)).first()[0]
-        return cls(months, seasons, max(float(cap or 0), 0.0))
+        trading = _trading_months(counts)
+        months = range(trading[0], 1 + (trading[-1] if last is None or not counts else last))
+        if len(months) < 12:
+            return cls(months, [1.0] * 12)
+        usual = [1 + fmean(counts[m] for m in months if m % 12 == season) for season in range(12)]
+        mean = fmean(usual[month % 12] for month in months)
+        return cls(months, [count / mean for count in usual])
 
     @property
-    def exposure(self) -> float:
-        """The length of the history in months of average activity."""
-        return sum(self.seasons[month % 12] for month in self.months)
+    def swing(self) -> float:
+        """The sum of squares of the index around its mean."""
+        return sum((self.seasons[month % 12] - 1) ** 2 for month in self.months)
 
 
-def spend_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
-    """Per supplier and month after the last one with an order: expected orders and totals.
+def spend_forecast(orders: DataFrame, horizon: int = 3, origin: date | None = None) -> DataFrame:
+    """Per supplier and month after that of `origin`: the expected orders and totals.
+
+    With an `origin`, orders of later months are not known yet. Without, it is the last month of
+    regular trade, and orders with stray dates count like any other.
 
     `forecast_total` is the expected total, and `high_total` is one that should be exceeded in
-    about one month of ten.
+    about one month of ten. `one_off_total` shows a single order that dwarfs the supplier's others,
+    as after a lost decimal point. It is budgeted at their size; large orders that recur are not.
     """
-    history = _History.of(orders)
-    capped = f"least(greatest(CAST(order_total_amount AS double), 0), {history.size_cap}D)"
-    recent_size = f"IF({_MONTH_NO} >= {history.months.start}, {capped}, NULL) AS size"
-    suppliers = (
-        orders.selectExpr("supplier_id", recent_size)
-        .groupBy("supplier_id")
-        .agg(
-            F.expr("count(size) AS orders"),
-            F.expr("coalesce(sum(size), 0) AS spent"),
-            F.expr("coalesce(sum(size * size), 0) AS squares"),
-        )
-    )
-    overall = suppliers.selectExpr(
+    last = origin and origin.year * 12 + origin.month - 1
+    known = orders.where(f"{_MONTH_NO} <= {last}") if origin else orders
+    calendar = _Calendar.of(known, last)
+    suppliers = _habits(known, calendar)
+    # Geometric means over all orders, which no single supplier can move far.
+    overall = suppliers.where("size > 0").selectExpr(
         """struct(
             avg(orders) AS orders,
-            sum(spent) / sum(orders) AS size,
-            sum(squares) / sum(orders) AS square
+            exp(sum(orders * ln(size)) / sum(orders)) AS size,
+            exp(sum(orders * ln(square / size / size)) / sum(orders)) AS spread
         )"""
-    ).scalar()
-    # The posterior mean of a Poisson rate whose gamma prior is centred on the overall rate.
+    )
+
+    # The posterior mean of a Poisson rate, whose gamma prior lies towards the overall rate.
     rate = f"""(orders + {PRIOR_RATE_ORDERS})
-        / ({history.exposure}D * (1 + {PRIOR_RATE_ORDERS} / overall.orders))"""
+        / ({len(calendar.months)} * (1 + {PRIOR_RATE_ORDERS} / {_towards_overall("orders")}))"""
+    size = f"""(orders * size + {PRIOR_SIZE_ORDERS} * {_towards_overall("size")})
+        / (orders + {PRIOR_SIZE_ORDERS})"""
     ahead = ", ".join(
-        f"struct(make_date({month // 12}, {month % 12 + 1}, 1), {history.seasons[month % 12]}D)"
-        for month in range(history.months.stop, history.months.stop + horizon)
+        f"struct(make_date({month // 12}, {month % 12 + 1}, 1), {calendar.seasons[month % 12]}D)"
+        for month in range(calendar.months.stop, calendar.months.stop + horizon)
     )
-    weight = f"(orders + {PRIOR_SIZE_ORDERS})"
     months = (
-        suppliers.withColumn("overall", overall)
+        suppliers.withColumn("overall", overall.scalar())
         .selectExpr("*", f"inline(array({ahead})) AS (forecast_month, season)")
-        .selectExpr(
-            "supplier_id",
-            "forecast_month",
-            f"{rate} * season AS expected",
-            f"(spent + {PRIOR_SIZE_ORDERS} * overall.size) / {weight} AS size",
-            f"(squares + {PRIOR_SIZE_ORDERS} * overall.square) / {weight} AS square",
-        )
+        .selectExpr("*", f"{rate} * (1 + seasonality * (season - 1)) AS expected", f"{size} usual")
     )
-    high = f"expected * size + {HIGH_CASE_DEVIATIONS} * sqrt(expected * square)"
+    # Few orders show little of the spread of sizes, and leave their mean uncertain.
+    spread = "expected * greatest(square, overall.spread * usual * usual)"
+    spread += " * (1 + (1 + coalesce(overall.spread, 1)) / orders)"
+    high = f"expected * usual + {HIGH_CASE_DEVIATIONS} * sqrt({spread})"
     return months.select(
         "supplier_id",
         "forecast_month",
         F.expr("round(expected, 4) AS expected_orders"),
-        money_or_zero("expected * size").alias("forecast_total"),
+        money_or_zero("expected * usual").alias("forecast_total"),
         money_or_zero(high).alias("high_total"),
+        "one_off_total",
     )
 
 
 def forecast_backtest(orders: DataFrame, horizon: int = 3) -> DataFrame:
-    """The forecast for the last months, made without them, beside what was really ordered.
+    """The forecast for the last months of trade, made without them, beside what was ordered.
 
     `naive_total`, the total of `horizon` months earlier, is the figure to beat.
     """
-    numbered = orders.selectExpr("*", f"{_MONTH_NO} AS month_no")
-    last = numbered.agg(F.max("month_no")).first()[0] or 0
-    forecast = spend_forecast(numbered.where(f"month_no <= {last - horizon}"), horizon)
-    totals = supplier_months(numbered.where(f"month_no > {last - 2 * horizon}"))
+    year, month = divmod(max(_Calendar.of(orders).months[-1] - horizon, 12), 12)
+    forecast = spend_forecast(orders, horizon, origin=date(year, month + 1, 1))
     key = ["supplier_id", "forecast_month"]
-    actual = totals.select("supplier_id", "order_month", "order_total").toDF(*key, "actual")
+    totals = supplier_months(orders).select("supplier_id", "order_month", "order_total")
+    actual = totals.toDF(*key, "actual")
     shifted = actual.withColumn("forecast_month", F.add_months("forecast_month", horizon))
     naive = shifted.withColumnRenamed("actual", "naive")
     return (
@@ -135,3 +135,67 @@ def forecast_backtest(orders: DataFrame, horizon: int = 3) -> DataFrame:
             money_or_zero("naive").alias("naive_total"),
         )
     )
+
+
+def _trading_months(counts: Counter[int]) -> list[int]:
+    """The busy months of the unbroken stretch that holds the most orders."""
+    sizes = sorted(counts.values())
+    halfway = (size for size, seen in zip(sizes, accumulate(sizes)) if 2 * seen >= counts.total())
+    least = STRAY_SHARE * next(halfway, 0)
+    stretches: list[list[int]] = []
+    for month in sorted(month for month, count in counts.items() if count >= least):
+        if not stretches or month - stretches[-1][-1] > STRAY_GAP_MONTHS:
+            stretches.append([])
+        stretches[-1].append(month)
+    return max(stretches, key=lambda months: sum(map(counts.get, months)), default=[0])
+
+
+def _habits(orders: DataFrame, calendar: _Calendar) -> DataFrame:
+    """Per supplier: its `orders`, their mean `size` and `square`, and its `seasonality`."""
+    sized = orders.selectExpr(
+        "supplier_id", f"{_MONTH_NO} AS month_no", "order_total_amount AS amount"
+    )
+    monthly = sized.groupBy("supplier_id", "month_no").agg(
+        F.expr("count(*) AS orders"),
+        F.expr("sum(amount) AS spent"),
+        F.expr("sum(amount * amount) AS squares"),
+        F.expr("max(amount) AS largest"),
+    )
+    traded = f"FILTER (WHERE month_no BETWEEN {calendar.months[0]} AND {calendar.months[-1]})"
+    lift = f"array({', '.join(f'{index - 1}D' for index in calendar.seasons)})[month_no % 12]"
+    totals = monthly.groupBy("supplier_id").agg(
+        *(F.sum(name).alias(name) for name in ("orders", "spent", "squares")),
+        F.expr("max(largest) AS largest"),
+        F.expr(f"sum(orders) {traded} / {len(calendar.months)} AS pace"),
+        F.expr(f"sum(power(orders, 2)) {traded} AS pace_squares"),
+        F.expr(f"try_divide(sum(orders * {lift}) {traded}, {calendar.swing}D) AS slope"),
+    )
+    others = "(spent - largest)"
+    dwarfs = f"{others} > 0 AND largest > {others} * greatest(1, {ONE_OFF_RATIO} / (orders - 1))"
+    usual_orders = "(orders - IF(one_off_total IS NULL, 0, 1))"
+    return totals.withColumn("one_off_total", F.expr(f"IF({dwarfs}, largest, NULL)")).selectExpr(
+        "supplier_id",
+        "orders",
+        "one_off_total",
+        f"double(spent - coalesce(one_off_total, 0)) / {usual_orders} AS size",
+        f"double(squares - coalesce(one_off_total * one_off_total, 0)) / {usual_orders} AS square",
+        f"{_seasonality(calendar)} AS seasonality",
+    )
+
+
+def _seasonality(calendar: _Calendar) -> str:
+    """From 0 for a supplier that ignores the seasons to 1 for one that follows them.
+
+    This is the slope of its monthly orders on the index, trusted as far as they fit that line.
+    """
+    months, swing = len(calendar.months), f"{calendar.swing}D"
+    residual = f"greatest(pace_squares - {months} * pace * pace - slope * slope * {swing}, 0)"
+    signal = f"{SEASONAL_VARIANCE} * pace * pace * {swing} * {max(months - 2, 1)}"
+    own = f"1 + try_divide({signal}, {signal} + {residual}) * (slope / pace - 1)"
+    return f"greatest(0, least(1, {own}))"
+
+
+def _towards_overall(figure: str) -> str:
+    """The overall figure, but no further from the supplier's own than half or double that."""
+    lowest, highest = f"{figure} - abs({figure}) / 2", f"{figure} + abs({figure})"
+    return f"greatest({lowest}, least({highest}, coalesce(overall.{figure}, {figure})))"

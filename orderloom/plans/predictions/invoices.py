@@ -18,8 +18,8 @@ from orderloom.sources.tables import Ledger
 # A supplier's own record is blended with the overall one as if that were this many more rows.
 PRIOR_INVOICES = 12
 PRIOR_ORDERS = 0.1
-# Orders with more lines than this are taken to be invoiced as early as those with this many.
-LARGE_ORDER_LINES = 8
+# Orders are classed by the logarithm of their number of lines, so there are under 200 classes.
+SIZE_CLASSES_PER_DOUBLING = 3
 
 _PENDING_FEATURES = [
     "ln(supplier_rate / (1 - supplier_rate))",
@@ -80,11 +80,11 @@ def lag_predictions(ledger: Ledger, cutoff: date) -> DataFrame:
 
     The prediction is the supplier's median lag, scaled for the order's size because more lines
     bring the first invoice forward. Medians minimize the absolute error and ignore misdated
-    invoices. A new supplier gets the overall median.
+    invoices. A new supplier gets the overall median, and a new size the next smaller one's scale.
     """
     first_invoices = invoices_per_order(ledger, first_invoice=("min", "invoice_date"))
     sizes = ledger.lines.groupBy("order_id").agg(
-        F.expr(f"least(count(*), {LARGE_ORDER_LINES}) AS size")
+        F.expr(f"floor({SIZE_CLASSES_PER_DOUBLING} * log2(count(*))) AS size")
     )
     invoiced = ledger.orders.join(first_invoices, "order_id", "left")
     orders = materialize(
@@ -110,8 +110,8 @@ def lag_predictions(ledger: Ledger, cutoff: date) -> DataFrame:
         .agg(F.expr("median(round(actual_days / usual_days, 2)) AS factor"))
     )
     scored = lookup(orders.where("NOT is_earlier"), habits, ["supplier_id"])
-    return scored.join(F.broadcast(factors), "size", "left").selectExpr(
-        "order_id",
-        "actual_days",
-        f"coalesce(usual_days, {overall}D) * coalesce(factor, 1) AS predicted_days",
-    )
+    factor = F.when(F.col("size").isNull(), 1.0)
+    for size, learned in sorted(factors.collect(), reverse=True):
+        factor = factor.when(F.col("size") >= size, learned)
+    predicted = F.coalesce("usual_days", F.lit(overall)) * factor.otherwise(1.0)
+    return scored.select("order_id", "actual_days", predicted.alias("predicted_days"))

@@ -158,3 +158,39 @@ def test_the_forecast_beats_repeating_the_last_quarter(ledger):
     assert errors.forecast_total.mean() < errors.naive_total.mean()
     assert (errors.forecast_total**2).mean() < 0.7 * (errors.naive_total**2).mean()
     assert (money.actual_total > money.high_total).mean() <= 0.1
+
+
+def test_a_large_steady_supplier_is_not_dragged_to_the_level_of_small_ones(spark, ledger):
+    days = [date(2021 + month // 12, month % 12 + 1, 15) for month in range(6, 24)]
+    large = [(-1 - n, "PO001", None, Decimal(10**6), -1, day, 1) for n, day in enumerate(days)]
+    forecast = spend_forecast(ledger.orders.union(frame(spark, "purchase_orders", large)))
+    totals = [float(row.forecast_total) for row in forecast.where("supplier_id = -1").collect()]
+    assert totals == pytest.approx([10**6] * 3, rel=0.2)
+
+
+@pytest.mark.parametrize("stray", ["2032-03-01", "2023-06-01", "0222-01-01"])
+def test_a_stray_date_moves_neither_the_origin_nor_the_budget(ledger, stray):
+    def budget(orders) -> dict:
+        months = spend_forecast(orders).groupBy("forecast_month")
+        return dict(months.agg(F.sum("forecast_total").cast("double")).collect())
+
+    first = ledger.orders.agg(F.min("order_id")).first()[0]
+    retyped = F.expr(f"IF(order_id = {first}, DATE '{stray}', order_date)")
+    misdated = ledger.orders.withColumn("order_date", retyped)
+    assert budget(misdated) == pytest.approx(budget(ledger.orders), rel=0.03)
+
+
+def test_all_history_up_to_the_origin_counts_and_so_do_large_orders_that_recur(spark):
+    days = [date(2012 + month // 12, month % 12 + 1, 1) for month in range(120)]
+    totals = {1: [10**5] * 2 + [100] * 118, 2: [10**5] + [100] * 119}
+    orders = [
+        (1000 * supplier + n, "PO001", None, Decimal(total), supplier, days[n], 1)
+        for supplier in totals
+        for n, total in enumerate(totals[supplier])
+    ]
+    forecast = spend_forecast(frame(spark, "purchase_orders", orders), 1, origin=days[99])
+    recurring, lone = sorted(forecast.collect())
+    assert recurring.forecast_month == days[100]
+    assert (recurring.one_off_total, lone.one_off_total) == (None, 10**5)
+    found = [float(row.forecast_total) for row in (recurring, lone)]
+    assert found == pytest.approx([(2 * 10**5 + 9800) / 100, 100], rel=0.03)
