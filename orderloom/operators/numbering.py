@@ -1,4 +1,4 @@
-"""Gapless keys and running totals without a window over the whole table.
+"""Gapless keys, running totals and previous rows without a window over the whole table.
 
 Rows are ordered by a whole-number position that does not repeat. Positions are cut into blocks
 of a fixed width, so no block can exceed twice that many rows, however they are spread. A row's
@@ -56,6 +56,25 @@ def running_totals(
     return blocked.selectExpr(*rows.columns, *(f"{sums[name]} AS {name}" for name in totals))
 
 
+def with_previous(
+    rows: DataFrame, position: str, value: str, name: str, reach: int, width: int = BLOCK_WIDTH
+) -> DataFrame:
+    """Add `name`: the never-null SQL `value` of the row before, or null for the very first row.
+
+    A block's first row takes it from the last row of the nearest block before it, so gaps in the
+    positions do not matter. The other arguments are as in `running_totals`.
+    """
+    block, carried = f"{position}_block", f"{name}_carried"
+    blocked = rows.selectExpr("*", f"{position} div {width} AS {block}")
+    previous = f"lag({value}) OVER (PARTITION BY {block} ORDER BY {position})"
+    if reach >= width:
+        lasts = blocked.groupBy(block).agg(F.expr(f"max_by({value}, {position}) AS {name}_last"))
+        handed_on = with_previous(lasts, block, f"{name}_last", carried, reach // width, width)
+        blocked = blocked.join(handed_on.select(block, carried).hint("shuffle_hash"), block)
+        previous = f"coalesce({previous}, {carried})"
+    return blocked.selectExpr(*rows.columns, f"{previous} AS {name}")
+
+
 def number_rows(
     rows: DataFrame, position: str, name: str, after: int = 0, reach: int | None = None
 ) -> DataFrame:

@@ -90,5 +90,5 @@ def suggest_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_staging(spark: SparkSession, data_dir: str, min_confidence: float = 0.95) -> DataFrame:
     """The staging table with every near-certain correction applied, ready to be migrated."""
     staging = read_staging(spark, data_dir)
-    certain = repairs.suggest_repairs(staging).where(f"confidence >= {min_confidence}")
-    return repairs.apply_repairs(staging, certain)
+    is_safe = f"confidence >= {min_confidence} AND NOT needs_review"
+    return repairs.apply_repairs(staging, repairs.suggest_repairs(staging).where(is_safe))

@@ -8,12 +8,15 @@ A suggestion comes from one or both of two sources.
   invoice. Every inference is tried on the rows that load, and how often it is right there is
   its confidence.
 
-Suggestions are for a person to approve; `apply_repairs` then writes them into the rows.
+What was typed comes first: an inference never overrides a reading, replaces a status that was
+filled in, or moves a row whose reference is well formed. Suggestions are for a person to approve,
+and `apply_repairs` then writes them into the rows. One that rests only on a guessed status or line
+number `needs_review`, however confident it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -32,13 +35,27 @@ from orderloom.model import (
     TYPED_DATES,
 )
 from orderloom.operators.joins import latest_per_key, lookup, union_all
-from orderloom.operators.numbering import BLOCK_WIDTH
+from orderloom.operators.numbering import reach_of, with_previous
 from orderloom.sources.scratch import materialize
 
+# A value that is right up to case and outer spaces is certain. Other readings are trusted less.
 READING_CONFIDENCE = 0.9
+SPELLING_CONFIDENCE = 0.97
 # An inference that is right less often than this on the rows that load is not used.
 MIN_CONFIDENCE = 0.5
-MAX_STATUS_EDITS = 2
+# A misspelt status may differ in one of this many letters, so `Unpaid` is no slip for `Paid`.
+LETTERS_PER_EDIT = 4
+
+
+@dataclass(frozen=True)
+class Method:
+    """A way to arrive at `value` where `applies` holds. Without a confidence it is an inference."""
+
+    name: str
+    value: str
+    confidence: float | None = None
+    applies: str = "true"
+    is_guess: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,17 +63,27 @@ class Cell:
     """How to repair one staging column. All strings are SQL over a row of `_in_context`.
 
     `needed` says in which rows the migration uses the column, and `value` is what it loads as.
-    `readings` and `inferences` give values of the same type, by the name of their method.
     """
 
     column: str
     needed: str
-    value: str
-    readings: Mapping[str, str]
-    inferences: Mapping[str, str]
+    methods: Sequence[Method]
     as_text: str = "CAST({} AS string)"
     is_ranged: bool = False
 
+    @property
+    def value(self) -> str:
+        return f"{self.column}_value"
+
+    @property
+    def inferences(self) -> list[Method]:
+        return [method for method in self.methods if method.confidence is None]
+
+
+def _methods(readings: Mapping[str, str], inferences: Mapping[str, str]) -> list[Method]:
+    read = [Method(name, value, READING_CONFIDENCE) for name, value in readings.items()]
+    return read + [Method(name, value) for name, value in inferences.items()]
+
 
 def _date_cell(column: str, needed: str, **inferences: str) -> Cell:
     untimed = rf"regexp_replace({column}, r'([ T]+\d\d?(:\d\d)+)?\W*$', '')"
@@ -76,7 +103,7 @@ def _date_cell(column: str, needed: str, **inferences: str) -> Cell:
         "spreadsheet_day": f"date_add(DATE '1899-12-30', {serial})",
     }
     as_text = "date_format({}, 'dd-MM-yyyy')"
-    return Cell(column, needed, f"{column}_value", readings, inferences, as_text, is_ranged=True)
+    return Cell(column, needed, _methods(readings, inferences), as_text, is_ranged=True)
 
 
 def _amount_cell(column: str, needed: str, **inferences: str) -> Cell:
@@ -86,31 +113,55 @@ def _amount_cell(column: str, needed: str, **inferences: str) -> Cell:
     signed = rf"regexp_replace({bare}, r'^\((.+)\)$|^(.+)-$', '-$1$2')"
     readings = {"number_layout": clean_amount.sql(f"translate({signed}, 'iL', '11')")}
     as_money = {method: f"try_cast({value} AS {MONEY})" for method, value in inferences.items()}
-    return Cell(column, needed, f"{column}_value", readings, as_money, is_ranged=True)
+    return Cell(column, needed, _methods(readings, as_money), is_ranged=True)
 
 
 def _status_cell(column: str, statuses: Mapping[int, str], needed: str) -> Cell:
     typed = ascii_upper.sql(f"trim({column})")
-    nearest = " ".join(
-        f"WHEN levenshtein({typed}, '{name.upper()}', {MAX_STATUS_EDITS}) >= 0 THEN '{name}'"
+    same = " ".join(f"WHEN '{name.upper()}' THEN '{name}'" for name in statuses.values())
+    near = " ".join(
+        f"WHEN levenshtein({typed}, '{name.upper()}', {len(name) // LETTERS_PER_EDIT}) > 0 "
+        f"THEN '{name}'"
         for name in statuses.values()
     )
-    readings, inferences = {"spelling": f"CASE {nearest} END"}, {"usual": f"usual_{column}"}
-    return Cell(column, needed, f"{column}_value", readings, inferences)
-
+    is_blank = f"({is_filled.sql(column)}) IS NOT TRUE"
+    methods = [
+        Method("case_and_spaces", f"CASE {typed} {same} END", 1.0),
+        Method("spelling", f"CASE {near} END", SPELLING_CONFIDENCE),
+        Method("usual", f"usual_{column}", applies=is_blank, is_guess=True),
+    ]
+    return Cell(column, needed, methods)
 
-def _with_header(header: str) -> str:
-    """The row's reference under another header. A line whose own number is lost becomes line 0."""
-    return rf"""concat({header}, CASE
-        WHEN order_ref_value IS NOT NULL THEN substr(order_ref, {HEADER_REF_LENGTH + 1})
-        WHEN order_line_amount IS NOT NULL THEN coalesce(regexp_substr(order_ref, r'\W\d+$'), '-0')
-    END)"""
 
+def _reference_cell() -> Cell:
+    """A broken reference takes its header from its invoice or from the row above.
 
+    It keeps its own line number if that has survived. Otherwise the number is a guess too.
+    """
+    tidied = ascii_upper.sql("trim(order_ref)")
+    is_broken = f"({tidied} RLIKE {_WELL_FORMED}) IS NOT TRUE"
+    own_number = f"IF(order_line_amount IS NULL, NULL, {_LINE_NUMBER})"
+    header_above = "IF(above.supplier_name = supplier_name, above.header, NULL)"
+    sources = {
+        "invoice_reference": ("billed_header", "billed_number"),
+        "row_above": (header_above, "coalesce(above.line_number, 0) + 1"),
+    }
+    methods = [Method("case_and_spaces", tidied, 1.0)]
+    for name, (header, number) in sources.items():
+        is_unnumbered = f"{is_broken} AND order_line_amount IS NOT NULL AND {own_number} IS NULL"
+        guessed = f"IF(order_line_amount IS NULL, NULL, concat({header}, '-', {number}))"
+        methods += [
+            Method(name, f"concat({header}, '-', {own_number})", applies=is_broken),
+            Method(f"{name}_and_number", guessed, applies=is_unnumbered, is_guess=True),
+        ]
+    return Cell("order_ref", "true", methods)
+
+
+_WELL_FORMED = rf"r'^[A-Z0-9]{{{HEADER_REF_LENGTH}}}(-\d+)?\z'"
+_LINE_NUMBER = r"try_cast(regexp_extract(order_ref, r'\W(\d{1,9}) *$') AS bigint)"
 _HEADER, _LINE = is_header.sql("order_ref"), is_line.sql("order_ref")
 _OTHER_LINES = "lines_total - coalesce(order_line_amount_value, 0)"
 _OTHERS_ALL_LOAD = "unread_lines = IF(order_line_amount_value IS NULL, 1, 0)"
-_HEADER_ABOVE = "IF(above.supplier_name = supplier_name, above.header, NULL)"
 
 CELLS = (
     _date_cell("order_date", _HEADER, first_invoice="first_invoiced"),
@@ -129,16 +180,7 @@ CELLS = (
     ),
     _status_cell("order_status", ORDER_STATUSES, f"{_HEADER} OR {_LINE}"),
     _status_cell("invoice_status", INVOICE_STATUSES, "invoice_status IS NOT NULL"),
-    Cell(
-        "order_ref",
-        needed="true",
-        value="order_ref_value",
-        readings={"case_and_spaces": ascii_upper.sql("trim(order_ref)")},
-        inferences={
-            "invoice_reference": _with_header("billed_header"),
-            "row_above": _with_header(_HEADER_ABOVE),
-        },
-    ),
+    _reference_cell(),
 )
 REPAIRED_COLUMNS = [cell.column for cell in CELLS]
 
@@ -147,7 +189,8 @@ def suggest_repairs(staging: DataFrame) -> DataFrame:
     """One row per value that the migration needs and cannot use, with the best suggestion.
 
     `suggested_value` is text that would load, or null if nothing could be suggested. `methods`
-    lists what led to it; where several agree, `confidence` is the chance that not all are wrong.
+    lists what led to it. Inferences tend to fail together, so only the best one counts towards
+    `confidence`; if a reading agrees with it, that is the chance that not both are wrong.
     """
     rows, orders = _in_context(staging)
     lessons = _lessons(rows)
@@ -156,11 +199,17 @@ def suggest_repairs(staging: DataFrame) -> DataFrame:
     proposals = union_all(_proposals(broken, cell, lessons, orders) for cell in CELLS)
 
     key = ["src_seq", "column_name"]
+    read, inferred = (
+        F.expr(f"max(confidence) FILTER (WHERE is_reading = {kind})") for kind in (True, False)
+    )
     suggestions = proposals.groupBy(*key, "typed_value", "suggested_value").agg(
         F.expr("listagg(method, '+') WITHIN GROUP (ORDER BY method) AS methods"),
-        F.round(1 - F.product(1 - F.col("confidence")), 4).alias("confidence"),
+        F.round(F.coalesce(1 - (1 - read) * (1 - inferred), read, inferred), 4).alias("confidence"),
+        F.expr("bool_and(is_guess) AS needs_review"),
+        F.expr("bool_or(is_reading) AS is_read"),
     )
-    return latest_per_key(suggestions, key, ["confidence", "suggested_value"])
+    best = latest_per_key(suggestions, key, ["is_read", "confidence", "suggested_value"])
+    return best.drop("is_read")
 
 
 def apply_repairs(staging: DataFrame, approved: DataFrame) -> DataFrame:
@@ -195,17 +244,19 @@ def _in_context(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
         ),
         header_ref("order_ref").alias("header"),
         F.expr(f"nullif({billed}, '') AS billed_header"),
+        F.expr("nullif(regexp_extract(invoice_reference, '[.]([0-9]+)$'), '') AS billed_number"),
         F.expr(
             f"concat_ws(' ', {_HEADER}, invoice_reference IS NULL, invoice_hold_reason IS NULL)"
         ).alias("situation"),
     )
-    # The first row of a block goes without its neighbour, which keeps the window bounded.
-    above = f"""lag(struct(header, supplier_name, invoice_date_value AS invoice_date))
-        OVER (PARTITION BY src_seq div {BLOCK_WIDTH} ORDER BY src_seq)"""
-    parsed = materialize(parsed.withColumn("above", F.expr(above)), "parsed-staging")
+    above = f"""struct(
+        header, {_LINE_NUMBER} AS line_number, supplier_name, invoice_date_value AS invoice_date)"""
+    in_sequence = with_previous(parsed, "src_seq", above, "above", reach_of(staging, "src_seq"))
+    parsed = materialize(in_sequence, "parsed-staging")
 
     orders = parsed.groupBy("header").agg(
         F.expr(f"bool_or({_HEADER}) AS has_header"),
+        F.expr(f"bool_or({_LINE}) AS has_lines"),
         F.expr(f"min(order_total_amount_value) FILTER (WHERE {_HEADER}) AS header_total"),
         F.expr(f"sum(order_line_amount_value) FILTER (WHERE {_LINE}) AS lines_total"),
         F.expr(f"count_if({_LINE} AND order_line_amount_value IS NULL) AS unread_lines"),
@@ -216,16 +267,19 @@ def _in_context(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
         *(F.mode(f"{name}_value", deterministic=True).alias(f"usual_{name}") for name in statuses)
     )
     rows = lookup(parsed, orders, ["header"]).join(F.broadcast(habits), "situation")
-    return rows.withColumn("order_ref_value", F.expr("IF(has_header, order_ref, NULL)")), orders
+    # A well-formed line whose header is absent is not mistyped; an odd header without lines may be.
+    sound = f"IF(order_ref RLIKE {_WELL_FORMED} OR has_header AND has_lines, order_ref, NULL)"
+    return rows.withColumn("order_ref_value", F.expr(sound)), orders
 
 
 def _lessons(rows: DataFrame) -> Row:
     """From the values that load: the hit rate of every inference, and each column's usual range."""
     measures = []
     for cell in CELLS:
-        for method, inferred in cell.inferences.items():
-            hit = f"IF({cell.needed}, {inferred} = {cell.value}, NULL)"
-            measures.append(f"(count_if({hit}) + 1) / (count({hit}) + 2) AS {cell.column}_{method}")
+        for method in cell.inferences:
+            hit = f"IF({cell.needed}, {method.value} = {cell.value}, NULL)"
+            rate = f"(count_if({hit}) + 1) / (count({hit}) + 2)"
+            measures.append(f"{rate} AS {cell.column}_{method.name}")
         if cell.is_ranged:
             measures.append(
                 f"CAST(percentile_approx({cell.value}, array(0.001, 0.999)) AS array<string>) "
@@ -236,18 +290,21 @@ def _lessons(rows: DataFrame) -> Row:
 
 def _proposals(broken: DataFrame, cell: Cell, lessons: Row, orders: DataFrame) -> DataFrame:
     """A row per unusable value of a column and method; without a suggestion, the rest is null."""
-    offers = [(method, value, READING_CONFIDENCE) for method, value in cell.readings.items()]
-    offers += [(m, value, lessons[f"{cell.column}_{m}"]) for m, value in cell.inferences.items()]
-    stacked = ", ".join(f"'{method}', {value}, {trust}D" for method, value, trust in offers)
+    offers = ", ".join(
+        f"'{method.name}', IF({method.applies}, {method.value}, NULL), "
+        f"{method.confidence or lessons[f'{cell.column}_{method.name}']}D, "
+        f"{method.confidence is not None}, {method.is_guess}"
+        for method in cell.methods
+    )
+    fields = "method, candidate, confidence, is_reading, is_guess"
     proposals = broken.where(f"({cell.needed}) AND {cell.value} IS NULL").selectExpr(
         "src_seq",
         f"{cell.column} AS typed_value",
-        f"stack({len(offers)}, {stacked}) AS (method, candidate, confidence)",
+        f"stack({len(cell.methods)}, {offers}) AS ({fields})",
     )
     holds = f"candidate IS NOT NULL AND confidence >= {MIN_CONFIDENCE}"
     if cell.is_ranged and (usual := lessons[f"{cell.column}_range"]):
-        inferred = ", ".join(f"'{method}'" for method in cell.inferences)
-        holds += f" AND (method IN ({inferred}) OR candidate BETWEEN '{usual[0]}' AND '{usual[1]}')"
+        holds += f" AND (NOT is_reading OR candidate BETWEEN '{usual[0]}' AND '{usual[1]}')"
     if cell.column == "order_ref":
         # A line needs a header that exists, and a header needs lines that are missing theirs.
         proposals = proposals.withColumn("header", header_ref("candidate"))
@@ -258,6 +315,8 @@ def _proposals(broken: DataFrame, cell: Cell, lessons: Row, orders: DataFrame) -
         f"'{cell.column}' AS column_name",
         "typed_value",
         f"IF({holds}, {cell.as_text.format('candidate')}, NULL) AS suggested_value",
-        f"IF({holds}, method, NULL) AS method",
-        f"IF({holds}, confidence, NULL) AS confidence",
+        *(
+            f"IF({holds}, {name}, NULL) AS {name}"
+            for name in ("method", "confidence", "is_reading", "is_guess")
+        ),
     )

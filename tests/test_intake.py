@@ -4,17 +4,19 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import clean_amount
 from orderloom.model import TYPED_COLUMNS
 from orderloom.plans.intake import deliveries, routing
 from orderloom.plans.intake.profiling import silent_losses
+from orderloom.plans.intake.queries import repaired_staging
 from orderloom.plans.intake.repairs import apply_repairs, suggest_repairs
 from orderloom.sources.delivered import parse_lines, read_lines
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import as_staging, read_staging
 from tests.example import example_rows
-from tests.support import bag, configured, frame, rows_of
+from tests.support import bag, configured, frame, rows_of, write_tables
 
 LINES = {
     "a, b ,": ("a", " b ", None),
@@ -134,7 +136,7 @@ def test_hidden_values_are_recovered_about_as_often_as_promised(spark, sample_di
             hidden[row["src_seq"], "order_line_amount"] = str(row["true"])
             row["order_line_amount"] = "tbc"
         else:
-            hidden[row["src_seq"], "order_ref"] = row["order_ref"][:5] + "-0"
+            hidden[row["src_seq"], "order_ref"] = row["order_ref"]
             row["order_ref"] = None
     kept = ["src_seq", *TYPED_COLUMNS]
     damaged = frame(spark, "order_staging", [{name: row[name] for name in kept} for row in rows])
@@ -143,3 +145,44 @@ def test_hidden_values_are_recovered_about_as_often_as_promised(spark, sample_di
     right = sum(row.suggested_value == hidden[row.src_seq, row.column_name] for row in tried)
     assert right >= 0.85 * len(hidden)
     assert right == pytest.approx(sum(row.confidence for row in tried), rel=0.05)
+
+
+def test_automatic_repairs_tidy_what_was_typed_and_overrule_nothing(spark, tmp_path):
+    def line(reference: str | None, billed: str, **typed) -> dict:
+        sound = {"order_status": "Received", "order_line_amount": "5", "invoice_status": "Paid"}
+        return {"order_ref": reference, "invoice_reference": f"INV_{billed}"} | sound | typed
+
+    def header(reference: str, status: str = "Open") -> dict:
+        sound = {"order_date": "1-1-2022", "order_total_amount": "5"}
+        return {"order_ref": reference, "order_status": status} | sound
+
+    # So many paid lines make every inference near-certain.
+    references = [f"A{n:04}" for n in range(300)]
+    usual = [row for ref in references for row in (header(ref), line(f"{ref}-1", f"{ref}.1"))]
+    cases = [
+        (header("ZZZZ1", "OPEN"), {"order_status": "Open"}),
+        (line("ZZZZ1-1", "ZZZZ1.1", invoice_status=" pending"), {"invoice_status": "Pending"}),
+        (line("ZZZZ1-2", "ZZZZ1.2", invoice_status="On hold"), {}),
+        (line("ZZZZ1-3", "ZZZZ1.3", invoice_status="Unpaid"), {}),
+        (line("ZZZZ1-4", "ZZZZ1.4", invoice_status=" "), {}),
+        (line("ZZZZ1-5", "ZZZZ1.5", order_status="Canceled"), {"order_status": "Cancelled"}),
+        (line(None, "ZZZZ1.6"), {}),
+        (line("ZZ1-7", "ZZZZ1.7"), {"order_ref": "ZZZZ1-7"}),
+        (header("ZZZZ2"), {}),
+        (line("QQQQ9-1", "QQQQ9.1"), {}),
+        (header("53kte"), {"order_ref": "53KTE"}),
+        (line("53KTE-1", "53KTE.1"), {}),
+    ]
+    typed = usual + [row for row, _ in cases]
+    rows = [row | {"src_seq": n, "supplier_name": "Alpha"} for n, row in enumerate(typed)]
+    repairs = [{}] * len(usual) + [repair for _, repair in cases]
+    expected = frame(spark, "order_staging", [row | repair for row, repair in zip(rows, repairs)])
+    assert bag(repaired_staging(spark, write_tables(tmp_path, order_staging=rows))) == bag(expected)
+
+
+def test_gaps_in_the_load_order_change_no_suggestion(spark, small_dir):
+    staging = read_staging(spark, small_dir)
+    spread_out = suggest_repairs(staging.withColumn("src_seq", F.col("src_seq") * 20_000))
+    expected = bag(suggest_repairs(staging))
+    assert any("row_above" in str(row) for row in expected)
+    assert bag(spread_out.withColumn("src_seq", F.expr("src_seq div 20000"))) == expected

@@ -11,7 +11,7 @@ import pytest
 from orderloom.operators import joins
 from orderloom.operators.components import label_components, star_edges
 from orderloom.operators.faults import Check, one_row_per_fault, with_faults
-from orderloom.operators.numbering import number_rows, running_totals
+from orderloom.operators.numbering import number_rows, running_totals, with_previous
 from orderloom.operators.ranking import lower_medians, rank_by_amount, rows_of_rank, top_ranks
 from orderloom.operators.runs import value_runs
 from orderloom.operators.similarity import near_pairs
@@ -30,6 +30,13 @@ def amounts_frame(spark, amounts):
     return frame(spark, "id bigint, key bigint, amount decimal(10,2)", amounts).repartition(5)
 
 
+def test_the_previous_row_is_found_across_blocks_and_gaps(spark):
+    positions = sorted(Random(3).sample(range(-400, 400), 60))
+    rows = frame(spark, "position bigint", [(position,) for position in positions])
+    found = with_previous(rows, "position", "position", "before", reach=400, width=8)
+    assert dict(found.collect()) == dict(zip(positions, [None, *positions]))
+
+
 def test_keys_are_gapless_whatever_the_spread_and_layout(spark):
     positions = [-(2**63), -16_385, -16_384, -1, 0, 1, 16_383, 16_384, 2**40, 2**63 - 1]
     rows = frame(spark, "position bigint", [(position,) for position in reversed(positions)])
