@@ -10,6 +10,9 @@ Names are the same supplier if they
 * begin with the same word and share an e-mail or phone.
 
 A shared contact alone is not enough, because different firms use one switchboard or bookkeeper.
+
+Different firms may also bear one name. They get one record, since a lookup needs one, but it is
+flagged as `conflicting` and takes all its details from a single variant, so it never mixes them.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import is_email, is_phone, supplier_values
 from orderloom.functions.text import name_key
-from orderloom.model import SUPPLIERS, SUPPLIER_VALUES
+from orderloom.model import SUPPLIERS, SUPPLIER_DETAILS, SUPPLIER_VALUES
 from orderloom.operators.components import label_components, star_edges
 from orderloom.operators.joins import latest_per_key, lookup, union_all
 from orderloom.operators.similarity import near_pairs
@@ -39,6 +42,17 @@ class GoldenSuppliers(NamedTuple):
     records: DataFrame
     aliases: DataFrame
 
+    def of_ledger(self, stored: DataFrame) -> DataFrame:
+        """Every stored supplier with its record's name and id, which are null if it has no name."""
+        records = lookup(self.aliases, self.records, ["supplier_name"]).selectExpr(
+            "typed_name AS supplier_name",
+            "supplier_name AS golden_name",
+            "ledger_supplier_id AS golden_supplier_id",
+            "conflicting",
+        )
+        mapped = lookup(stored.select("supplier_id", "supplier_name"), records, ["supplier_name"])
+        return mapped.select("supplier_id", *records.columns)
+
     def rewrite(self, staging: DataFrame) -> DataFrame:
         """`staging` with every row's five supplier columns taken from its golden record."""
         replacements = lookup(self.aliases, self.records, ["supplier_name"]).selectExpr(
@@ -58,14 +72,15 @@ def golden_suppliers(staging: DataFrame, feed: DataFrame, stored: DataFrame) ->
     """Resolve the suppliers of all three sources.
 
     Names and e-mails are unique among the records, and every detail fits its column. Beside the
-    six values, a record has its lowest `ledger_supplier_id` and counts of what was merged.
+    six values, a record says whether it is `conflicting` and counts what was merged. Its
+    `ledger_supplier_id` is the lowest that agrees with it; `of_ledger` maps all the others.
     """
     variants = materialize(_variants(staging, feed, stored), "supplier-variants")
-    resolved = materialize(
-        label_components(variants, "name", _links(variants), "entity"), "resolved-variants"
-    )
+    entities = label_components(variants, "name", _links(variants), "entity")
+    resolved = materialize(_with_conflicts(materialize(entities, "entities")), "resolved-variants")
     evidence = resolved.groupBy("entity").agg(
-        F.expr("min(ledger_supplier_id) AS ledger_supplier_id"),
+        F.expr("min(ledger_supplier_id) FILTER (WHERE NOT contradicts) AS ledger_supplier_id"),
+        F.expr("bool_or(contradicts) AS conflicting"),
         F.expr("count(DISTINCT supplier_name) AS spelling_count"),
         F.expr("count(*) AS variant_count"),
         *(F.sum(name).alias(name) for name in ("staging_rows", "feed_entries", "ledger_rows")),
@@ -106,18 +121,54 @@ def _links(variants: DataFrame) -> DataFrame:
         return listed.where("clue IS NOT NULL").distinct()
 
     any_clue = clues(*CONTACTS, name_key.sql("supp_address"), name_key.sql("supp_contact_name"))
+    # Only a clue that two names hold can link them, so no other name needs to be compared.
+    held_twice = any_clue.groupBy("clue").count().where("count > 1")
+    any_clue = materialize(lookup(any_clue, held_twice, ["clue"], "semi"), "shared-clues")
     typos = (
-        near_pairs(variants, "name")
+        near_pairs(any_clue, "name")
         .selectExpr("text_a AS a", "text_b AS b")
-        .join(any_clue.toDF("a", "clue"), "a")
-        .join(any_clue.toDF("b", "clue"), ["b", "clue"], "semi")
+        .join(any_clue.toDF("clue", "a"), "a")
+        .join(any_clue.toDF("clue", "b"), ["b", "clue"], "semi")
     )
     contacts = clues(*CONTACTS).withColumn("leading_word", F.substring_index("name", " ", 1))
     return typos.select("a", "b").union(star_edges(contacts, "name", ["leading_word", "clue"]))
 
 
+def _with_conflicts(variants: DataFrame) -> DataFrame:
+    """Add whether a variant `contradicts` its entity's leading one, and whether it `has_a_say`.
+
+    The leading variant is the one mentioned most often of those with a well-formed contact. Another
+    contradicts it if two of e-mail, phones and address differ and none agrees, or if both are
+    ledger suppliers with e-mails of their own. Then only the leading variant has a say.
+    """
+    email, *phones = CONTACTS
+    profile = f"""struct(
+        {email} AS email,
+        nullif(array_compact(array({", ".join(phones)})), array()) AS phones,
+        {name_key.sql("supp_address")} AS address,
+        ledger_rows > 0 AS is_stored,
+        struct({", ".join(SUPPLIER_DETAILS)}) AS details)"""
+    standing = f"""struct(
+        coalesce({", ".join(CONTACTS)}) IS NOT NULL,
+        staging_rows + feed_entries + ledger_rows,
+        profile)"""
+    profiled = variants.withColumn("profile", F.expr(profile))
+    leaders = profiled.groupBy("entity").agg(F.expr(f"max({standing}).profile AS leader"))
+    agreements = """array_compact(array(
+        profile.email = leader.email,
+        arrays_overlap(profile.phones, leader.phones),
+        profile.address = leader.address))"""
+    contradicts = f"""size({agreements}) >= 2 AND NOT array_contains({agreements}, true)
+        OR (profile.is_stored AND leader.is_stored AND profile.email <> leader.email) IS TRUE"""
+    judged = lookup(profiled, leaders, ["entity"]).withColumn("contradicts", F.expr(contradicts))
+    disputed = judged.where("contradicts").selectExpr("entity", "true AS is_disputed").distinct()
+    has_a_say = "is_disputed IS NULL OR profile.details = leader.details AS has_a_say"
+    flagged = lookup(judged, disputed, ["entity"])
+    return flagged.selectExpr(*variants.columns, "contradicts", has_a_say)
+
+
 def _best_values(resolved: DataFrame) -> DataFrame:
-    """Choose each of an entity's six values on its own.
+    """Choose each of an entity's six values on its own, among the variants that have a say.
 
     A well-formed value beats a malformed one. Then the detail most recently confirmed in the
     feed wins, because suppliers move, and otherwise the value that was given most often.
@@ -132,6 +183,7 @@ def _best_values(resolved: DataFrame) -> DataFrame:
     options = (
         resolved.selectExpr("*", f"stack({len(SUPPLIER_VALUES)}, {cells}) AS (field, width, value)")
         .where("trim(value) <> '' AND (octet_length(value) <= width OR field = 'supplier_name')")
+        .where("has_a_say OR field = 'supplier_name'")
         .groupBy("entity", "field", "width", "value")
         .agg(
             F.expr(f"{well_formed} AS well_formed"),

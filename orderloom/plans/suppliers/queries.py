@@ -38,6 +38,11 @@ def supplier_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _golden(spark, data_dir).aliases
 
 
+def ledger_supplier_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger supplier with its golden record, and whether that record's sources conflict."""
+    return _golden(spark, data_dir).of_ledger(read_ledger(spark, data_dir).suppliers)
+
+
 def migrate_with_golden_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate staging with golden records for its suppliers, and account for the rows."""
     target = Store.scratch(spark, "golden-migration")

@@ -19,6 +19,7 @@ INEXACT = {
     "approx_invoice_quantiles",
     "approx_monthly_distincts",
     "estimate_line_amounts",
+    "ledger_supplier_mapping",
     "migrate_with_golden_suppliers",
     "predict_invoice_lag",
     "predict_invoice_pending",

@@ -56,6 +56,22 @@ def test_a_record_takes_the_best_of_each_value(golden):
     )
 
 
+def test_namesakes_are_flagged_and_never_mixed_and_every_ledger_id_is_mapped(spark, golden):
+    harbour = ("Delta Ltd", None, "1 Quay St", "4061938", None, "delta@harbour.example")
+    hills = ("Delta Ltd", "Ben Li", "9 Hill Rd", "5550001", "5550002", "info@hills.example")
+    stored = frame(spark, "suppliers", [(1, *hills), (2, *harbour), (3, "Elm Ltd"), (4, " ")])
+    staged = [{"src_seq": 1, **dict(zip(TYPED, [value for value in harbour if value]))}]
+    staging, feed = frame(spark, "order_staging", staged), frame(spark, "order_feed", [])
+    resolved = golden_suppliers(staging, feed, stored)
+
+    records = resolved.records.where("conflicting").select("ledger_supplier_id", *SUPPLIER_VALUES)
+    assert bag(records) == Counter([(2, *harbour)])
+    assert bag(resolved.of_ledger(stored).drop("supplier_name")) == Counter(
+        [(n, "Delta Ltd", 2, True) for n in (1, 2)] + [(3, "Elm Ltd", 3, False), (4, *[None] * 3)]
+    )
+    assert golden.records.where("conflicting").isEmpty()
+
+
 def test_rewritten_staging_has_no_ambiguous_supplier_left(spark, store, sample_dir):
     staging = read_staging(spark, sample_dir)
     others = (read_table(spark, sample_dir, name) for name in ("order_feed", "suppliers"))
