@@ -191,14 +191,15 @@ FROM order_lines LEFT JOIN invoices USING (order_line_id)
 """
 
 BILLED_PER_LINE = f"""
-SELECT order_line_id, {total("invoice_amount")} AS billed_amount FROM invoices GROUP BY ALL
+SELECT order_line_id, {total("invoice_amount")} AS billed_amount
+FROM invoices SEMI JOIN order_lines USING (order_line_id) GROUP BY ALL
 """
 
 REFERENCES_PER_LINE = """
 SELECT order_line_id,
        string_agg(invoice_reference, '|' ORDER BY invoice_date NULLS LAST, invoice_reference)
            AS invoice_references_concat
-FROM invoices GROUP BY ALL
+FROM invoices SEMI JOIN order_lines USING (order_line_id) GROUP BY ALL
 """
 
 FIRST_INVOICE_REFERENCES = """

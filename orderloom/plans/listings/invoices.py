@@ -9,6 +9,7 @@ from orderloom.functions.statuses import status_name
 from orderloom.functions.text import reference_key
 from orderloom.functions.totals import money_or_zero, money_total
 from orderloom.model import ORDER_STATUSES, PENDING
+from orderloom.operators.joins import lookup
 from orderloom.plans.reports.actions import urgency_counts
 from orderloom.plans.reports.invoices import invoices_per_order, invoices_with_orders, roll_up
 from orderloom.sources.stored_ledger import status_lookup
@@ -95,13 +96,13 @@ def lines_with_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billed_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice total of each line, which is zero if all its invoices are blank."""
-    by_line = read_ledger(spark, data_dir).invoices.groupBy("order_line_id")
+    by_line = _invoices_with_a_line(spark, data_dir).groupBy("order_line_id")
     return by_line.agg(money_total("invoice_amount").alias("billed_amount"))
 
 
 def references_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's invoice references in date order, joined by `|`."""
-    lists = roll_up(read_ledger(spark, data_dir).invoices, "order_line_id")
+    lists = roll_up(_invoices_with_a_line(spark, data_dir), "order_line_id")
     return lists.select("order_line_id", "invoice_references_concat")
 
 
@@ -131,3 +132,9 @@ def invoice_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(invoice_date) AS with_date"),
         F.expr("count(invoice_amount) AS with_amount"),
     )
+
+
+def _invoices_with_a_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices whose line exists. Those without one would form a group of unbounded size."""
+    ledger = read_ledger(spark, data_dir)
+    return lookup(ledger.invoices, ledger.lines, ["order_line_id"], "semi")
