@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_FILTER_VALUES = 1000
@@ -70,13 +71,13 @@ def key_filter(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     wanted = others.select(*keys).distinct()
     found = wanted.take(MAX_FILTER_VALUES + 1)
     if is_listed := len(found) <= MAX_FILTER_VALUES:
-        limits = [F.col(key).isin([row[key] for row in found]) for key in keys]
+        limits = [F.col(key).isin([_literal(row[key]) for row in found]) for key in keys]
         size = sum(len(str(row)) for row in found)
     else:
         widths = " + ".join(f"32 + octet_length(string(`{key}`))" for key in keys)
         ranges = (F.struct(F.min(key), F.max(key)) for key in keys)
         size, *ends = wanted.agg(F.expr(f"coalesce(sum({widths}), 0)"), *ranges).first()
-        limits = [F.col(key).between(*end) for key, end in zip(keys, ends)]
+        limits = [F.col(key).between(*map(_literal, end)) for key, end in zip(keys, ends)]
     if size <= MAX_BROADCAST_KEY_BYTES:
         wanted = F.broadcast(wanted.dropna())
 
@@ -89,6 +90,11 @@ def key_filter(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     return restrict
 
 
+def _literal(value: object) -> Column:
+    """A fetched key as a constant. Dates go as text, since early ones do not cross to the JVM."""
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
+
+
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`, nulls being equal."""
     theirs = others.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))
