@@ -10,14 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import WORD, Workspace, column, let, text_of
 from orderloom.operators.joins import lookup
+from orderloom.operators.numbering import number_rows
 from orderloom.sources.scratch import materialize
 
 PLAN_COLUMNS = ("size", "source_size", "target", "taken", "positions")
+MAX_BROADCAST_FILES = 200_000
 
 
 def schedules_in_turn(
@@ -25,9 +28,12 @@ def schedules_in_turn(
 ) -> DataFrame:
     """Deal the schedules out to the sources of `docs`, by code point with null last, repeating."""
     choices = F.array(*(F.lit([float(weight) for weight in weights]) for weights in schedules))
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     sources = docs.select(column(source).cast("string").alias("source")).distinct()
-    return sources.withColumn("schedule", choices[turn % len(schedules)])
+    ordered = sources.orderBy(F.asc_nulls_last("source"))
+    # These ids depend on how the sort is split, so they are written once for all who read them.
+    placed = materialize(ordered.withColumn("place", F.monotonically_increasing_id()), "sources")
+    schedule = choices[(F.col("turn") - 1) % len(schedules)].alias("schedule")
+    return number_rows(placed, "place", "turn").select("source", schedule)
 
 
 def plan_mixture(
@@ -46,27 +52,28 @@ def plan_mixture(
     between them the weight is linear. `size` counts a row's tokens, by default the words of `text`.
     The sources share `budget` times the total size by their mean weights. No `target` exceeds
     `max_epochs` times its source's size, and the excess is shared out among the others. Rows are
-    taken whole, however long, so a source misses its target by at most half its largest row.
+    taken whole, however long. When the next one no longer fits, the source closes with the row
+    that comes nearest to what is left, so it misses its target by at most half that next row.
 
     Null is a source like any other. A source without a schedule gets nothing. A row of null or
-    empty text has size 0 and no position. The order within a source follows a hash of `key` and
-    `seed`, so reruns agree; rows with null or repeated keys each count, and stand side by side.
+    empty text has size 0 and no position. The order within a source follows a hash of `key`, size
+    and `seed`, so reruns agree. Rows with null keys count, and repeated rows stand side by side.
     An empty table stays empty. Other columns pass through unless they are named like an output.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget must not be negative, and max_epochs must be at least 1")
     size = F.regexp_count(text_of("text"), F.lit(WORD)) if size is None else size
-    lot = F.xxhash64(column(key), F.lit(seed))
-    # With a square root of the rows as blocks, neither running total below sees more than that.
-    block = F.pmod(lot, F.lit(math.isqrt(docs.count()) + 1))
     origin = F.struct(column(source).cast("string").alias("source"))
-    work = Workspace(
-        docs,
-        cell=F.struct(origin.alias("origin"), block.alias("block")),
-        lot=lot,
-        size=F.greatest(size.cast("bigint"), F.lit(0)),
+    size = F.greatest(size.cast("bigint"), F.lit(0))
+    work = Workspace(docs, id=column(key), origin=origin, size=size)
+    # With a square root of the rows as blocks, neither running total below sees more than that.
+    rows = work.rows.selectExpr(
+        "* EXCEPT (id, origin)",
+        f"xxhash64(id, size, {seed}L) AS lot",
+        f"(origin, pmod(lot, {math.isqrt(docs.count()) + 1}) AS block) AS cell",
     )
-    cells = materialize(work.rows.groupBy("cell").agg(F.sum("size").alias("cell_size")), "cells")
+    sizes = materialize(rows.select("cell", "lot", "size"), "sizes")
+    cells = sizes.groupBy("cell").agg(F.sum("size").alias("cell_size"))
     cells = cells.withColumn("origin", F.col("cell.origin"))
     earlier_cells = F.sum("cell_size").over(Window.partitionBy("origin").orderBy("cell.block"))
     offsets = lookup(
@@ -74,15 +81,16 @@ def plan_mixture(
         _targets(cells, schedules, budget, max_epochs),
         ["origin"],
     )
+    offsets = materialize(offsets, "offsets")
+    closers = _closing_rows(_queued(sizes, offsets))
+    placed = _queued(rows, materialize(lookup(offsets, closers, ["origin"]), "offsets"))
 
-    in_cell = Window.partitionBy("cell").orderBy("lot", "size")
-    served = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
-    placed = work.rows.join(offsets.hint("shuffle_hash"), "cell").withColumn(
-        "middle", F.col("offset") + served - F.col("size") / 2
-    )
     demands = F.expr(
-        f"""filter(transform(sequence(0, {max_epochs - 1}), epoch -> epoch * source_size + middle),
-            demand -> size > 0 AND demand < target)"""
+        f"""array_compact(array_append(
+            transform(sequence(0, {max_epochs - 1}), epoch ->
+                IF(size > 0 AND epoch * source_size + served <= target,
+                   epoch * source_size + served - size / 2, NULL)),
+            IF(size > 0 AND served = closer.served, target - closer.gap + size / 2, NULL)))"""
     )
     positions = F.transform(demands, lambda demand: _time_of(demand / F.col("target")))
     planned = placed.withColumn("positions", positions)
@@ -90,17 +98,54 @@ def plan_mixture(
     return work.finish(planned, *PLAN_COLUMNS)
 
 
-def training_order(plan: DataFrame) -> DataFrame:
+def training_order(plan: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per position of a plan, with `epoch` and `position`, range-sorted by position.
 
-    Rows without a position are left out. Rows of equal position follow a hash of the plan's
-    figures. Columns named `epoch` or `position` are replaced.
+    Rows without a position are left out, and ties go by `key`. Columns named `epoch` or `position`
+    are replaced.
     """
-    work = Workspace(plan, positions=F.col("positions"), tie=F.xxhash64(*PLAN_COLUMNS))
+    work = Workspace(plan, positions=F.col("positions"), tie=column(key))
     uses = work.rows.select("*", F.posexplode("positions").alias("epoch", "position"))
     return work.finish(uses.orderBy("position", "tie"), "epoch", "position").drop(*PLAN_COLUMNS)
 
 
+def with_stored_order(rows: DataFrame) -> DataFrame:
+    """Add `sequence`, which counts from 0 through Parquet files in the order of their names.
+
+    A scan does not keep the order in which a sorted table was written, and this recovers it. Rows
+    that do not come straight from files have no such order and get null.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows.withColumn("sequence", F.lit(None).cast("bigint"))
+    work = Workspace(rows, file=place["file_path"], row=place["row_index"])
+    # One row per file, of which Spark holds the list in memory anyway.
+    files = work.rows.groupBy("file").agg(F.expr("max(row) + 1 AS rows"))
+    files = files.selectExpr("file", "sum(rows) OVER (ORDER BY file) - rows AS rows_before")
+    is_small = len(rows.inputFiles()) <= MAX_BROADCAST_FILES
+    numbered = work.rows.join(F.broadcast(files) if is_small else files, "file")
+    return work.finish(numbered, sequence=F.col("rows_before") + F.col("row"))
+
+
+def _queued(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add each row's source figures and `served`: its source's tokens up to and with the row."""
+    in_cell = Window.partitionBy("cell").orderBy("lot", "size")
+    so_far = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
+    # The window needs the rows shuffled by cell anyway, so the join shares that shuffle.
+    joined = rows.join(offsets.hint("shuffle_hash"), "cell")
+    return joined.withColumn("served", F.col("offset") + so_far)
+
+
+def _closing_rows(queue: DataFrame) -> DataFrame:
+    """Per source: the `gap` that its last epoch leaves, and the unused row that fills it best."""
+    queue = queue.where("size > 0").withColumn("cut", F.try_mod("target", "source_size"))
+    gaps = queue.groupBy("origin").agg(F.expr("min(cut - IF(served <= cut, served, 0)) AS gap"))
+    fitting = lookup(queue.where("served > cut"), gaps, ["origin"]).where("size < 2 * gap")
+    best = F.expr("min_by((served, gap), (abs(size - gap), served)) AS closer")
+    return fitting.groupBy("origin").agg(best)
+
+
 def _targets(cells: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Per source: its size, its target, its schedule and the area under it up to each knot."""
     sizes = cells.groupBy("origin").agg(F.sum("cell_size").alias("source_size"))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.llm.mixing import plan_mixture, schedules_in_turn, training_order
+from orderloom.llm.mixing import plan_mixture, schedules_in_turn, training_order, with_stored_order
+from orderloom.sources.scratch import materialize
 from tests.support import bag, frame
 
 SIZED = "doc_id bigint, source string, tokens bigint"
@@ -56,6 +57,20 @@ def test_tokens_arrive_as_the_integral_of_each_schedule_demands(spark):
     assert set(map(tuple, epochs.values())) == {(0,), (0, 1), (0, 1, 2)}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_long_row_at_the_end_of_the_budget_gives_way_to_one_that_fits(spark, seed):
+    rows = [(n, "a", 1000) for n in range(9)] + [(9, "a", 100)]
+    plan = planned(spark, rows, [[1]], budget=2100 / 9100, seed=seed)
+    assert plan.agg(F.sum("taken")).first()[0] == 2100
+
+
+def test_the_order_of_a_stored_table_is_recovered(spark):
+    rows = spark.range(500).selectExpr("id", "repeat(md5(string(id)), int(id)) AS file")
+    stored = materialize(rows.repartitionByRange(12, "id").sortWithinPartitions("id"), "test")
+    assert bag(with_stored_order(stored).drop("file")) == Counter((n, n) for n in range(500))
+    assert with_stored_order(rows).first().sequence is None
+
+
 def test_the_plan_follows_the_seed_but_not_the_layout(spark):
     rows = [(n, "ab"[n % 2], 1 + n % 7) for n in range(200)]
 
