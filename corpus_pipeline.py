@@ -7,6 +7,8 @@ rows of their input unchanged, whatever other columns these have and however tho
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from orderloom.llm.columns import Workspace
 from orderloom.llm.corpus import CURRICULUM, read_documents, read_vocabulary
 from orderloom.llm.exact_dedup import drop_exact_duplicates
 from orderloom.llm.language_id import LETTER, fit_language_model, keep_identified
-from orderloom.llm.mixing import plan_mixture, schedules_in_turn, training_order
+from orderloom.llm.mixing import plan_mixture, schedules_in_turn, training_order, with_stored_order
 from orderloom.llm.near_dedup import drop_near_duplicates
 from orderloom.llm.pieces import encode_pieces
+from orderloom.session import build_session
 from orderloom.sources.scratch import materialize
 
 
@@ -24,7 +27,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Learn the languages from the labelled rows, and drop texts of no clear language.
 
     Null texts and texts without a letter go. A row needs no label to stay, and repeated rows share
-    their fate. If no row is labelled, there is nothing to judge by and all texts with a letter stay.
+    their fate. With no labelled row there is nothing to judge by, and all texts with a letter stay.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -61,11 +64,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id` with its sampled `piece_ids`, checked by decoding them again.
 
-    Null text gives null ids. Rows equal in id and text, null ids included, get equal pieces.
+    `sequence` is the row's place in the stored training order. Null text gives null ids. Rows equal
+    in id and text, null ids included, get equal pieces.
     """
-    encoded = encode_pieces(docs, read_vocabulary())
+    encoded = encode_pieces(with_stored_order(docs), read_vocabulary())
     n_pieces = F.array_size("piece_ids").alias("n_pieces")
-    return encoded.select("doc_id", "lang", "source", "piece_ids", n_pieces, "lossless")
+    return encoded.select("doc_id", "lang", "source", "sequence", "piece_ids", n_pieces, "lossless")
 
 
 STAGES = [
@@ -83,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
