@@ -16,10 +16,16 @@ from orderloom.sources.scratch import materialize
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_run: int = 3, gram: int = 2, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_run: int = 3,
+    gram: int = 2,
+    long_line_words: int | None = 50,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Delete every run of `min_run` or more lines that occurred before, in any text or its own.
 
+    A line of more than `long_line_words` words is a run by itself, unless that is None.
     `text` is rewritten, and `n_lines` (before) and `removed_lines` (numbers from 0) are added.
     Earlier means a smaller `key`, then a smaller line number. Lines end at a line feed and are
     compared by 64-bit hash without outer white space. Blank lines neither count towards a run nor
@@ -38,7 +44,10 @@ def drop_repeated_lines(
     )
     work = Workspace(docs, doc=doc, text=body)
 
-    selected = let(_filled_lines(F.col("text")), lambda lines: _winnow(lines, min_run, gram))
+    selected = let(
+        _filled_lines(F.col("text"), long_line_words),
+        lambda lines: F.concat(_winnow(lines, min_run, gram), _long_lines(lines)),
+    )
     positions = materialize(work.rows.select("doc", F.inline(selected)), "fingerprints")
     recurring = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     stretches = _extend(lookup(positions, recurring, ["fingerprint"], "semi"), min_run)
@@ -65,11 +74,14 @@ def drop_repeated_lines(
     return work.finish(marked, **{text: rewritten} | outputs)
 
 
-def _filled_lines(text: Column) -> Column:
-    """`(number, hash)` of each line that is not blank."""
+def _filled_lines(text: Column, long_line_words: int | None) -> Column:
+    """`(number, hash, is_long)` of each line that is not blank."""
+    more_words = rf"\A(?:\S++\s++){{{long_line_words}}}"
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        is_long = F.lit(False) if long_line_words is None else line.rlike(more_words)
+        fields = number.alias("number"), F.xxhash64(line).alias("hash"), is_long.alias("is_long")
+        return F.when(line != "", F.struct(*fields))
 
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)))
     return F.array_compact(F.transform(trimmed, hashed))
@@ -107,7 +119,15 @@ def _winnow(lines: Column, min_run: int, gram: int) -> Column:
     hashes = F.transform(
         starts(gram), lambda at: F.xxhash64(*(lines[at + step]["hash"] for step in range(gram)))
     )
-    return F.when(F.size(lines) >= min_run, let(hashes, select))
+    return F.when(F.size(lines) >= min_run, let(hashes, select)).otherwise(F.array())
+
+
+def _long_lines(lines: Column) -> Column:
+    """Every long line as its own fingerprint and context."""
+    return F.transform(
+        F.filter(lines, lambda line: line["is_long"]),
+        lambda line: F.struct(line["hash"].alias("fingerprint"), F.array(line).alias("context")),
+    )
 
 
 def _extend(positions: DataFrame, min_run: int) -> DataFrame:
@@ -115,10 +135,10 @@ def _extend(positions: DataFrame, min_run: int) -> DataFrame:
 
     A longer match is a chain of overlapping stretches, so it is found to both of its ends.
     """
-    starts = f"sequence(1, size(context) - {min_run - 1})"
+    starts = f"sequence(1, greatest(size(context) - {min_run - 1}, 1))"
     grown = f"transform({starts}, start -> slice(context, start, {min_run}))"
     return positions.selectExpr("doc", f"explode({grown}) AS lines").selectExpr(
         "lines.hash AS stretch",
         "(doc, lines[0].number AS line) AS place",
-        f"lines[{min_run - 1}].number AS last_line",
+        "element_at(lines, -1).number AS last_line",
     )

@@ -15,7 +15,7 @@ from tests.llm.support import by_id, documents, jumbles
 from tests.support import bag
 
 LONG = "x" * 500_000
-TEXTS = jumbles(["a", "A", "é", "😀", " ", "\t", "\x0b", "\r\n", " ", "\0"], 1500, 4)
+TEXTS = jumbles(["a", "A", "é", "😀", " ", "\t", "\x0b", "\r\n", "\u00a0", "\0"], 1500, 4)
 TEXTS += [None, None, LONG + "a", LONG + "b", LONG + " a"]
 
 

@@ -44,6 +44,14 @@ def test_a_match_is_extended_to_both_ends_of_a_long_run_and_no_further(spark):
     )
 
 
+def test_a_single_line_is_a_run_if_it_has_more_than_fifty_words(spark):
+    short, long = " é\tb" * 25 + " ", " é\tb" * 25 + " c"
+    texts = [f"{short}\n{long}", f"{long} \nown\n{short}", long]
+    docs = documents(spark, texts)
+    assert by_id(drop_repeated_lines(docs), "text") == {0: texts[0], 1: f"own\n{short}", 2: ""}
+    assert by_id(drop_repeated_lines(docs, long_line_words=None), "text") == dict(enumerate(texts))
+
+
 def test_repeated_rows_are_one_document_and_null_keys_come_last(spark):
     run = "a\nb\nc"
     docs = documents(spark, [(None, run), (7, run), (7, run), (9, f"{run}\nd"), (9, f"e\n{run}")])

@@ -62,7 +62,7 @@ def corpus() -> list:
     lists += [words(random, 40) for _ in range(30)]
     texts = [" ".join(text) for text in lists]
     texts += [texts[0].upper().replace(" ", "\t\n"), "Word", "word ", "É", "é", "", " ", None, None]
-    texts += ["a b c d e", "a b c d e f", "a b", "a b"]
+    texts += ["a b c d e", "a b c d e f", "a\u00a0b", "a b"]
     random.shuffle(texts)
     return texts
 

@@ -19,13 +19,13 @@ DISGUISES = [
     ("email", "ana_at_example_dot_org"),
     ("email", "ａｎａ＠ｍａｉｌ．ｅｘａｍｐｌｅ"),
     ("email", "аnа@mаil.ехаmрlе"),
-    ("email", "ﬁona​@​mail.example"),
+    ("email", "ﬁona\u200b@\u200bmail.example"),
     ("email", "ana [аt] mail {dоt} example"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("ip", "١٩٢.٠.٢.١"),
     ("card", "four " + "one " * 14 + "ONE"),
-    ("card", "𝟜111–1111 1111 111１"),
+    ("card", "𝟜111–1111\u00a01111 111１"),
     ("phone", "plus one five five five 010 nine-nine zero zero"),
     ("phone", "＋1 (555) оne two three 4567"),
 ]
@@ -72,7 +72,7 @@ def test_plain_spans_are_those_of_the_textbook_patterns(spark):
 
 
 def test_disguised_spans_cover_exactly_the_characters_that_spell_them(spark):
-    lead = "Ｎo­ two ﬂaws 😀: "
+    lead = "Ｎo\u00ad two ﬂaws 😀: "
     found = scanned(spark, [f"{lead}{written}, thanks" for _, written in DISGUISES])
     for (kind, written), spans in zip(DISGUISES, found):
         assert (kind, len(lead), len(lead + written), True) in spans, written
@@ -107,4 +107,5 @@ def test_every_output_character_maps_back_to_the_input_that_made_it(text):
         for match in re.finditer("zz|.", text)
         for char in rules.get(match[0], match[0])
     ]
-    assert [(c, rewritten.source_span(at, at + 1)) for at, c in enumerate(rewritten.text)] == origins
+    mapped = [(char, rewritten.source_span(at, at + 1)) for at, char in enumerate(rewritten.text)]
+    assert mapped == origins

@@ -12,8 +12,8 @@ from orderloom.llm.corpus import PIECE_MODEL, read_vocabulary
 from orderloom.llm.pieces import decode_pieces, encode_pieces
 from tests.llm.support import by_id, documents, jumbles, prose
 
-ODD_PIECES = ["the", "ing", " ", "   ", "\n", "\r", "\t", "\0", "▁", "<s>", "<0x41>", "é", "é"]
-ODD_PIECES += ["漢字", "😀", "\U0010ffff", "ﬁ", "�", "Привет", "12.5", " "]
+ODD_PIECES = ["the", "ing", " ", "   ", "\n", "\r", "\t", "\0", "▁", "<s>", "<0x41>"]
+ODD_PIECES += ["é", "e\u0301", "漢字", "😀", "\U0010ffff", "ﬁ", "\ufffd", "Привет", "12.5", "\u00a0"]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,7 @@ def test_the_uses_of_a_word_in_one_text_are_drawn_independently(spark, vocabular
 def test_a_draw_follows_key_and_seed_but_not_the_layout(spark, vocabulary):
     random = Random(2)
     shared = prose(random, 200, "ee")
-    rows = [(1, shared), (2, shared), (None, shared)] + [(n, prose(random, 50)) for n in range(3, 40)]
+    rows = [(key, shared) for key in (1, 2, None)] + [(n, prose(random, 50)) for n in range(3, 40)]
 
     def draw(docs, seed=0):
         return by_id(encode_pieces(docs, vocabulary, seed=seed), "piece_ids")
@@ -87,4 +87,4 @@ def test_ids_that_no_encoding_gives_decode_to_defined_text(spark, vocabulary, li
     word, stray_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE2>")
     ids = f"array({library.bos_id()}, {word}, {stray_byte}, -1, 99999, NULL, {library.eos_id()})"
     decoded = decode_pieces(spark.sql(f"SELECT {ids} AS piece_ids"), vocabulary)
-    assert decoded.first().decoded_text == "the" + "�" * 4
+    assert decoded.first().decoded_text == "the" + "\ufffd" * 4

@@ -33,7 +33,7 @@ def brute_force(text: str | None) -> tuple:
 
 
 def test_measures_are_those_of_plain_counting(spark):
-    texts = jumbles(["a ", "b ", "a\n", "é", "😀", "#", "<", "\n", "\r", "\x0c", " "], 500, 150)
+    texts = jumbles(["a ", "b ", "a\n", "é", "😀", "#", "<", "\n", "\r", "\x0c", "\u00a0"], 500, 150)
     texts += [None, "", "a a a", "a a a a", prose(Random(1), 100_000), "same " * 100_000]
     measured = check_quality(documents(spark, texts)).select("doc_id", *MEASURES, "base_failed")
     assert bag(measured) == Counter((n, *brute_force(text)) for n, text in enumerate(texts))
@@ -52,7 +52,7 @@ def test_each_rule_rejects_its_kind_of_junk_and_prose_passes(spark):
         "shouting": " ".join(plain).upper(),
         "few_letters": " ".join(f"{word} {n}" for n, word in enumerate(plain)),
         "placeholder": " ".join(["Lorem ipsum", *plain]),
-        "broken_encoding": " ".join(plain).replace("o", "�"),
+        "broken_encoding": " ".join(plain).replace("o", "\ufffd"),
     }
     assert junk.keys() == {None, "base", *RULES}
     judged = check_quality(documents(spark, list(junk.values())))

@@ -4,19 +4,21 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 from random import Random
+from statistics import fmean
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderloom.llm import corpus, queries
+from orderloom.llm import corpus, duckdb_sql, queries
 from orderloom.llm.pieces import decode_pieces
 from orderloom.llm.quality_model import fit_quality_model, grade_documents
 from orderloom.sources.scratch import materialize
 from tests.llm.support import by_id, prose
-from tests.support import arrow_table, bag, frame
+from tests.support import arrow_table, bag, frame, rows_of
 
 CLEAN = 60
 COPY, NEAR_COPY, NO_LETTER, NO_TEXT, LEAK = range(CLEAN, CLEAN + 5)
@@ -69,11 +71,22 @@ def test_reports_count_and_digest_the_plain_spans_and_list_all(spark, folder):
         (queries.curriculum_mixture, "size = 0 OR taken > 3 * size", {NO_TEXT}),
     ],
 )
-def test_every_document_has_a_row_and_planted_ones_stand_out(spark, folder, query, is_caught, caught):
+def test_all_have_a_row_and_planted_documents_stand_out(spark, folder, query, is_caught, caught):
     found = bag(query(spark, folder).selectExpr("doc_id", is_caught))
     assert found == Counter((n, n in caught) for n in range(LEAK + 1))
 
 
+@pytest.mark.parametrize("name", ["exact_duplicate_groups", "texts_without_repeated_lines"])
+def test_query_gives_the_rows_of_its_statement(spark, folder, sample_dir, name):
+    for data_dir in (folder, sample_dir):
+        with duckdb.connect() as connection:
+            connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+            expected = connection.sql(getattr(duckdb_sql, name.upper())).to_arrow_table()
+        actual = getattr(queries, name)(spark, data_dir)
+        assert actual.columns == expected.column_names
+        assert sorted(rows_of(actual)) == sorted(rows_of(expected))
+
+
 def test_held_out_labels_never_reach_the_language_model(spark, rows, folder, tmp_path):
     held_out = {n for n, *_ in rows if zlib.crc32(str(n).encode()) % 4 == 2}
     spoilt = [(n, text, "zz" if n in held_out else lang, *rest) for n, text, lang, *rest in rows]
@@ -91,8 +104,8 @@ def test_labels_become_grades(spark, folder):
 
 def test_models_are_accurate_on_held_out_sample_documents(spark, sample_dir):
     docs, ratings = corpus.read_documents(spark, sample_dir), corpus.read_ratings(spark, sample_dir)
-    languages = queries.language_predictions(spark, sample_dir).where("held_out").join(docs, "doc_id")
-    assert languages.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.99
+    held_out = queries.language_predictions(spark, sample_dir).where("held_out")
+    assert held_out.join(docs, "doc_id").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.99
 
     model = fit_quality_model(docs, ratings.where("doc_id % 4 > 0"))
     graded = grade_documents(docs.where("doc_id % 4 = 0"), model, corpus.CLEAN_GRADE)
@@ -106,6 +119,11 @@ def test_the_pipeline_gives_ids_that_spell_the_surviving_texts(spark, rows, fold
     assert not {row.doc_id for row in result} & {COPY, NEAR_COPY, NO_LETTER, NO_TEXT}
     uses = Counter(row.source for row in result)
     assert [uses[f"s{n}"] for n in range(3)] == pytest.approx([38, 15, 7.6], abs=1)
+    assert sorted(row.sequence for row in result) == list(range(len(result)))
+    early, steady, late = (
+        fmean(row.sequence for row in result if row.source == f"s{n}") for n in range(3)
+    )
+    assert early < steady < late
 
 
 def test_each_stage_drops_its_own_cases_and_carries_other_columns(spark, rows, folder):

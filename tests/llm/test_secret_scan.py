@@ -3,7 +3,6 @@
 import math
 import re
 from collections import Counter
-from random import Random
 
 import pytest
 
