@@ -72,7 +72,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest)
     forest = _span_tiles(seats, test)
     divided = forest.where("blocks > 1")
     if not divided.where("loose").isEmpty():
-        forest = forest.unionByName(_span_tiles(_visits(divided, payloads), test))
+        forest = forest.unionByName(_span_tiles(_visits(divided, payloads), test, across=True))
     return forest.where("node <> root").selectExpr("node AS a", "root AS b")
 
 
@@ -100,10 +100,10 @@ def _visits(members: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-def _span_tiles(seats: DataFrame, test: PairTest) -> DataFrame:
+def _span_tiles(seats: DataFrame, test: PairTest, across: bool = False) -> DataFrame:
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = groupby(map(_Seat._make, rows_in(batches)), key=lambda seat: seat[:3])
-        rows = chain.from_iterable(_span_tile(list(tile), test) for _, tile in tiles)
+        rows = chain.from_iterable(_span_tile(list(tile), test, across) for _, tile in tiles)
         return (batch_of(some, _FOREST) for some in batched(rows, 10_000))
 
     tile, order = _Seat._fields[:3], _Seat._fields[:5]
@@ -111,13 +111,18 @@ def _span_tiles(seats: DataFrame, test: PairTest) -> DataFrame:
     return materialize(seated.mapInArrow(span, from_arrow_schema(_FOREST)), "forest")
 
 
-def _span_tile(seats: list[_Seat], test: PairTest) -> Iterator[tuple]:
-    """Tie every member to the first one it can reach. Connected members are not compared."""
+def _span_tile(seats: list[_Seat], test: PairTest, across: bool) -> Iterator[tuple]:
+    """Tie every member to the first one it can reach. Connected members are not compared.
+
+    Visitors are seated first. With `across`, the only comparisons are of them with residents.
+    """
+    visitors = sum(not seat.resident for seat in seats)
     are_linked = test([seat.payload for seat in seats])
     firsts: dict[int, int] = {}
     labels = np.array([firsts.setdefault(seat.root, index) for index, seat in enumerate(seats)])
-    for one in range(len(seats) - 1):
-        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
+    for one in range(visitors if across else len(seats) - 1):
+        start = visitors if across else one + 1
+        others = start + np.flatnonzero(labels[start:] != labels[one])
         if len(others) and len(linked := others[are_linked(one, others)]):
             merging = np.zeros(len(seats), bool)
             merging[labels[linked]] = merging[labels[one]] = True
