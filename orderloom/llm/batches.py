@@ -10,12 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from orderloom.llm.columns import Workspace, fields_of
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**19
+BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def annotate(
@@ -41,13 +43,38 @@ def annotate(
                 results = compute(*batch[start:stop].flatten())
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(docs)
     arguments = F.struct(*(value.alias(f"input_{index}") for index, value in enumerate(inputs)))
     work = Workspace(docs, arguments=arguments)
     computed = work.rows.select("*", fields_of(F.arrow_udf(run, record)("arguments")))
     return work.finish(computed, *record.names)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator], Iterable], schema: pa.Schema
+) -> DataFrame:
+    """`mapInArrow` with small batches, by a worker that gives its memory back when it is done."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+
+    _limit_batches(rows)
+    return rows.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    """Make the session's Arrow batches small, unless it has a limit of its own.
+
+    A batch is held several times over outside the JVM's heap, and the default allows 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges over `sizes`; each adds up to at most `limit` plus its last item."""
     shelf = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

@@ -14,10 +14,9 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest
 
-from orderloom.llm.batches import annotate, as_bytes, batch_of, rows_in
+from orderloom.llm.batches import annotate, as_bytes, batch_of, map_batches, rows_in
 from orderloom.llm.columns import WHITESPACE, Workspace, column, text_of
 from orderloom.llm.radix_trie import RadixTrie
 from orderloom.operators.joins import lookup
@@ -101,21 +100,17 @@ def _owners(rows: DataFrame, trie_bytes: int) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = RadixTrie()
-        for partition, partials in groupby(rows_in(batches), key=lambda row: row[0]):
-            for _, content, priority, row_id, count in partials:
+        for partition, alike in groupby(rows_in(batches), key=lambda row: row[0]):
+            for _, content, priority, row_id, count in alike:
                 trie.insert(partition + content, _identifier(priority, row_id), count)
             # The input is sorted, so nothing more will come for the subtrees built so far.
             if trie.size > trie_bytes:
                 yield from map(_final_batch, trie.spill())
         yield from map(_final_batch, trie.spill())
 
-    return (
-        rows.select(F.col("text").cast("binary"), "priority", "id")
-        .mapInArrow(fold, from_arrow_schema(_PARTIAL))
-        .repartition("partition")
-        .sortWithinPartitions("partition")
-        .mapInArrow(merge, from_arrow_schema(_FINAL))
-    )
+    texts = rows.select(F.col("text").cast("binary"), "priority", "id")
+    partials = map_batches(texts, fold, _PARTIAL).repartition("partition")
+    return map_batches(partials.sortWithinPartitions("partition"), merge, _FINAL)
 
 
 def _identifier(priority: int | None, row_id: int | None) -> tuple:

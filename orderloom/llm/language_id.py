@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import SLICE_BYTES, annotate, flat_bytes, slices
+from orderloom.llm.batches import SLICE_BYTES, annotate, flat_bytes, map_batches, slices
 from orderloom.llm.columns import Workspace, column, text_of
 from orderloom.sources.scratch import materialize
 
@@ -35,6 +35,7 @@ TYPICAL_MARGIN = 4.0
 SHARPNESS = 3.0
 SMOOTHING = 1e-6
 
+_COUNTS = pa.schema({"lang": pa.string(), "feature": pa.int32(), "count": pa.int64()})
 _SPACE = ord(" ")
 _LETTERS_ONLY = np.array(
     [byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8
@@ -97,7 +98,7 @@ def fit_language_model(
     drawn = F.pmod(F.xxhash64("text"), size) < rows_per_language
     sample = materialize(labelled.where(drawn & F.col("text").rlike(LETTER)).distinct(), "sample")
 
-    counted = sample.mapInArrow(_count_grams, "lang string, feature int, count bigint")
+    counted = map_batches(sample, _count_grams, _COUNTS)
     totals = counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
     languages = tuple(sorted(totals["lang"].unique().to_pylist()))
     counts = np.zeros((len(languages), 2**FEATURE_BITS))

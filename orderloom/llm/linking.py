@@ -17,9 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderloom.llm.batches import batch_of, rows_in
+from orderloom.llm.batches import batch_of, map_batches, rows_in
 from orderloom.operators.components import label_components
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
@@ -44,6 +43,7 @@ class _Seat(NamedTuple):
     payload: bytes
 
 
+_EDGES = pa.schema({"a": pa.int64(), "b": pa.int64()})
 _FOREST = pa.schema(
     dict.fromkeys(("group", "block", "blocks", "node", "root"), pa.int64())
     | {"load": pa.float64(), "loose": pa.bool_()}
@@ -82,7 +82,7 @@ def label_connected(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     Tasks first shrink their share of the edges to stars, which saves most distributed passes.
     """
     tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
-    stars = edges.repartition(tasks).mapInArrow(_contract, "a bigint, b bigint")
+    stars = map_batches(edges.repartition(tasks), _contract, _EDGES)
     return label_components(nodes, "node", stars, name)
 
 
@@ -108,7 +108,7 @@ def _span_tiles(seats: DataFrame, test: PairTest, across: bool = False) -> DataF
 
     tile, order = _Seat._fields[:3], _Seat._fields[:5]
     seated = seats.select(*_Seat._fields).repartition(*tile).sortWithinPartitions(*order)
-    return materialize(seated.mapInArrow(span, from_arrow_schema(_FOREST)), "forest")
+    return materialize(map_batches(seated, span, _FOREST), "forest")
 
 
 def _span_tile(seats: list[_Seat], test: PairTest, across: bool) -> Iterator[tuple]:
