@@ -63,12 +63,12 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row of each group of `exact_duplicates`, unchanged. A repeated owner stays once."""
     work = _workspace(docs, key, text, priority)
-    # The row's own key is part of the join key, so the copies of a text spread over all tasks.
-    claims = _with_digest(work.rows).withColumn("claim", F.struct("text_sha256", "id", "priority"))
-    owners = _owners(work.rows, trie_bytes).selectExpr(
-        "(text_sha256, keep_id AS id, keep_priority AS priority) AS claim"
-    )
-    return work.finish(claims.join(owners, "claim", "semi").dropDuplicates(["claim"]))
+    # A claim includes the row's own key, so the copies of a text spread over all tasks. As a plain
+    # string it lets the join share the shuffle that removes repeated rows.
+    claim = "format_string('%s %s %s', text_sha256, {}, {}) AS claim"
+    claims = _with_digest(work.rows).selectExpr("*", claim.format("id", "priority"))
+    owners = _owners(work.rows, trie_bytes).selectExpr(claim.format("keep_id", "keep_priority"))
+    return work.finish(claims.dropDuplicates(["claim"]).join(owners, "claim"))
 
 
 def _workspace(docs: DataFrame, key: str, text: str, priority: Column | None) -> Workspace:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.exact_dedup import TRIE_BYTES, drop_exact_duplicates, exact_duplicates
 from orderloom.llm.radix_trie import RadixTrie
 from tests.llm.support import by_id, documents, jumbles
-from tests.support import bag
+from tests.support import bag, configured, final_plan
 
 LONG = "x" * 500_000
 TEXTS = jumbles(["a", "A", "é", "😀", " ", "\t", "\x0b", "\r\n", "\u00a0", "\0"], 1500, 4)
@@ -52,6 +52,13 @@ def test_repeated_rows_count_but_stay_once_and_null_keys_lose_ties(spark):
     assert bag(drop_exact_duplicates(docs)) == Counter([(4, "a"), (None, "b"), (-2, None)])
 
 
+def test_dropping_shuffles_the_rows_once(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_exact_duplicates(documents(spark, ["a", "a", "b"])))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert keys == ["claim", "claim", "partition"]
+
+
 def test_a_priority_chooses_the_owner(spark):
     docs = documents(spark, ["a  b", "ab", "a b"])
     marked = exact_duplicates(docs, priority=F.expr("nullif(doc_id, 2)"))
