@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, tracked_scratch
 
 
 def star_edges(memberships: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
@@ -26,9 +26,13 @@ def star_edges(memberships: DataFrame, node: str, group: Sequence[str]) -> DataF
 def label_components(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add `name` to `nodes`: the smallest node reachable over the undirected edges `(a, b)`."""
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct(), "links")
+    with tracked_scratch() as discard:
+        links = materialize(links.distinct(), "links")
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        discard_last_pass = discard
+        with tracked_scratch() as discard:
+            links = materialize(_small_star(_large_star(links)), "links")
+        discard_last_pass()
     centres = links.selectExpr(f"high AS {node}", f"low AS {name}")
     return lookup(nodes, centres, [node]).withColumn(name, F.coalesce(name, node))
 

@@ -16,6 +16,7 @@ class Folder:
         self._io = spark._jvm.org.apache.commons.io.IOUtils
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(configuration)
+        self._temporaries: list[str] = []
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -60,4 +61,10 @@ class Folder:
         name = f"{label}-{uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
+        self._temporaries.append(name)
         return f"{self.path}/{name}"
+
+    def discard_temporaries(self) -> None:
+        """Remove now the subfolders that this object's `temporary_subfolder` has made."""
+        while self._temporaries:
+            self._fs.delete(self._at(self._temporaries.pop()), True)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from orderloom.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_trackers: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_trackers", default=())
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside the cluster's shared one, kept until the application ends.
@@ -24,7 +27,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).temporary_subfolder(f"orderloom-{label}")
+    folder = Folder(spark, shared)
+    for tracker in _trackers.get():
+        tracker.append(folder)
+    return folder.temporary_subfolder(f"orderloom-{label}")
+
+
+@contextmanager
+def tracked_scratch() -> Iterator[Callable[[], None]]:
+    """Give a function that removes the scratch folders which this thread makes in the block.
+
+    Call it once nothing reads them any more, which is usually after the block.
+    """
+    used: list[Folder] = []
+
+    def discard() -> None:
+        for folder in used:
+            folder.discard_temporaries()
+
+    token = _trackers.set((*_trackers.get(), used))
+    try:
+        yield discard
+    finally:
+        _trackers.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -7,7 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from orderloom.sources import store
-from orderloom.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from orderloom.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    tracked_scratch,
+)
 from orderloom.sources.store import CommitConflict, Store
 from tests.support import configured, files_under, frame
 
@@ -156,6 +161,16 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
     assert all(str(tmp_path) in file for file in rows.inputFiles())
 
 
+def test_only_the_scratch_of_a_tracked_block_is_discarded(spark):
+    before = materialize(spark.range(1), "test")
+    with tracked_scratch() as discard, tracked_scratch():
+        inside = materialize(before, "test")
+    after = materialize(inside, "test")
+    discard()
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (before, inside, after)]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
