@@ -21,7 +21,7 @@ from orderloom.llm.batches import annotate, as_bytes, scramble
 from orderloom.llm.columns import Workspace, column, text_of
 from orderloom.llm.linking import label_connected, link_within_groups
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, tracked_scratch
 
 MAX_BROADCAST_IDS = 2_000_000
 SHINGLES_PER_PASS = 512
@@ -183,8 +183,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns."""
     work = Workspace(docs, node=column(key).cast("bigint"), text=column(text))
-    dropped = near_duplicates(work.rows, minhash, "node").where("NOT kept").select("node")
-    return work.finish(_sift(work.rows, materialize(dropped, "dropped"), "anti"))
+    with tracked_scratch() as discard_sketches:
+        verdicts = near_duplicates(work.rows, minhash, "node")
+    dropped = materialize(verdicts.where("NOT kept").select("node"), "dropped")
+    discard_sketches()
+    return work.finish(_sift(work.rows, dropped, "anti"))
 
 
 def _clusters(classes: DataFrame, minhash: MinHash, blocks: BlockSizes) -> DataFrame:
