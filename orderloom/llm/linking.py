@@ -3,7 +3,8 @@
 A group is cut into blocks of bounded load, and a task returns only a spanning forest of a block.
 One member, the anchor, visits every block of its group. Members that reach the anchor are
 connected across blocks without being compared, so a huge group of near copies costs linear work.
-Only the members left loose then visit the other blocks, which makes the result exact.
+Only the members left loose then visit the other blocks, which makes the result exact. That is
+quadratic in their number, so where they are many, those that provably have no link go first.
 """
 
 from __future__ import annotations
@@ -24,9 +25,13 @@ from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
+# Up to this many blocks of loose members, comparing them costs less than looking for loners.
+MAX_LOOSE_BLOCKS = 8
 
 # Given the payloads of a tile: a function that tells which of `others` member `one` is linked to.
 PairTest = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+# Given a table of `node`s: some that are certain not to be linked to any other of them.
+LonerSearch = Callable[[DataFrame], DataFrame]
 
 
 class _Seat(NamedTuple):
@@ -50,7 +55,9 @@ _FOREST = pa.schema(
 )
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, test: PairTest, loners: LonerSearch | None = None
+) -> DataFrame:
     """Edges `(a, b)` that connect exactly what the linked pairs within each group connect.
 
     `members` has `group`, `node` and `load`, the share of a block that the member fills.
@@ -72,6 +79,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest)
     forest = _span_tiles(seats, test)
     divided = forest.where("blocks > 1")
     if not divided.where("loose").isEmpty():
+        divided = _without_loners(divided, loners) if loners else divided
         forest = forest.unionByName(_span_tiles(_visits(divided, payloads), test, across=True))
     return forest.where("node <> root").selectExpr("node AS a", "root AS b")
 
@@ -82,14 +90,30 @@ def label_connected(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     Tasks first shrink their share of the edges to stars, which saves most distributed passes.
     """
     tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
-    stars = map_batches(edges.repartition(tasks), _contract, _EDGES)
+    stars = map_batches(edges.repartition(tasks), _to_stars, _EDGES)
     return label_components(nodes, "node", stars, name)
 
 
+def _parties(members: DataFrame) -> DataFrame:
+    """Per group that has loose members, how many blocks these would fill."""
+    return members.where("loose").groupBy("group").agg(F.ceil(F.sum("load")).alias("parties"))
+
+
+def _without_loners(members: DataFrame, loners: LonerSearch) -> DataFrame:
+    teeming = _parties(members).where(f"parties > {MAX_LOOSE_BLOCKS}")
+    if teeming.isEmpty():
+        return members
+    flagged = materialize(lookup(members, teeming, ["group"]), "members")
+    crowd = flagged.where("parties IS NOT NULL")
+    hopeful = crowd.join(loners(crowd.select("node").distinct()), "node", "anti")
+    rest = flagged.where("parties IS NULL")
+    return materialize(rest.unionByName(hopeful).drop("parties"), "members")
+
+
 def _visits(members: DataFrame, payloads: DataFrame) -> DataFrame:
     """Seats in which the loose members, in parties of bounded load, meet every other block."""
-    parties = members.where("loose").groupBy("group").agg(F.ceil(F.sum("load")).alias("parties"))
-    members = lookup(lookup(members, parties, ["group"], "inner"), payloads, ["node"], "inner")
+    members = lookup(members, _parties(members), ["group"], "inner")
+    members = lookup(members, payloads, ["node"], "inner")
     as_resident = "transform(sequence(0, parties - 1), party -> (block, party, true AS resident))"
     as_visitor = """transform(
         array_remove(sequence(0, blocks - 1), block),
@@ -132,7 +156,7 @@ def _span_tile(seats: list[_Seat], test: PairTest, across: bool) -> Iterator[tup
         yield seat.group, seat.block, seat.blocks, seat.node, root, seat.load, label > 0
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's edges by one from each node to the smallest it reaches over them."""
     ends = [np.stack([side.to_numpy() for side in batch.columns]) for batch in batches]
     if not ends:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,11 @@ class MinHash:
     def hashes(self) -> int:
         return self.bands * self.band_rows
 
+    @property
+    def per_million(self) -> int:
+        """The threshold as a whole number, so that a pair exactly on it is linked."""
+        return round(self.threshold * 10**6)
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of a text's distinct shingles."""
         words = text.lower().split()
@@ -110,14 +116,13 @@ class MinHash:
         sizes = np.array([len(shingles) for shingles in sets])
         distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         sets = np.split(numbers, np.cumsum(sizes)[:-1])
-        per_million = round(self.threshold * 10**6)
 
         def are_linked(one: int, others: np.ndarray) -> np.ndarray:
             held = np.zeros(len(distinct), bool)
             held[sets[one]] = True
             shared = np.array([np.count_nonzero(held[sets[other]]) for other in others])
             union = sizes[one] + sizes[others] - shared
-            return (shared > 0) & (10**6 * shared >= per_million * union)
+            return (shared > 0) & (10**6 * shared >= self.per_million * union)
 
         return are_linked
 
@@ -168,7 +173,7 @@ def near_duplicates(
 
     copied = classes.where("node < last").selectExpr("digest", "node AS b")
     copies = lookup(linkable.selectExpr("digest", "node AS a"), copied, ["digest"], "inner")
-    confirmed = _confirm(_clusters(classes, minhash, blocks), texts, minhash, blocks)
+    confirmed = _confirm(_clusters(classes, texts, minhash, blocks), texts, minhash, blocks)
     links = confirmed.unionByName(materialize(copies.select("a", "b"), "copies"))
     return label_connected(sketches.select("node", "n_shingles"), links, "component_id").select(
         F.col("node").alias(key),
@@ -190,13 +195,16 @@ def drop_near_duplicates(
     return work.finish(_sift(work.rows, dropped, "anti"))
 
 
-def _clusters(classes: DataFrame, minhash: MinHash, blocks: BlockSizes) -> DataFrame:
+def _clusters(
+    classes: DataFrame, texts: DataFrame, minhash: MinHash, blocks: BlockSizes
+) -> DataFrame:
     """The nodes that share a band with one estimated to be close, labelled by `group`."""
     buckets = classes.select(
         F.explode_outer("bands").alias("group"), "node", F.lit(1 / blocks.signatures).alias("load")
     )
     signatures = classes.selectExpr("node", "signature AS payload")
-    likely = link_within_groups(buckets, signatures, minhash.signature_test)
+    loners = partial(_loners, texts, minhash)
+    likely = link_within_groups(buckets, signatures, minhash.signature_test, loners)
     ends = likely.selectExpr("explode(array(a, b)) AS node").distinct()
     nodes = classes.select("node", "n_shingles").join(ends, "node", "semi")
     return materialize(label_connected(nodes, likely, "group"), "clusters")
@@ -210,7 +218,28 @@ def _confirm(
     payloads = _sift(texts, clusters.select("node"), "semi").selectExpr(
         "node", "CAST(text AS binary) AS payload"
     )
-    return link_within_groups(members, payloads.distinct(), minhash.exact_test)
+    loners = partial(_loners, texts, minhash)
+    return link_within_groups(members, payloads.distinct(), minhash.exact_test, loners)
+
+
+def _loners(texts: DataFrame, minhash: MinHash, nodes: DataFrame) -> DataFrame:
+    """The nodes that share too few shingles with all the others together to be linked to one.
+
+    This clears, in linear work, the buckets that a common passage fills with unrelated texts.
+    """
+
+    def listed(batch: pa.Array) -> list[list]:
+        return [[minhash.shingles(text).view(np.int64) for text in as_bytes(batch)]]
+
+    suspects = _sift(texts, nodes, "semi").distinct()
+    sets = annotate(suspects, [F.col("text")], "shingles array<bigint>", listed).drop("text")
+    sets = materialize(sets.withColumn("size", F.size("shingles")), "shingles")
+    held = sets.selectExpr("node", "explode(shingles) AS shingle")
+    sole_holders = held.groupBy("shingle").agg(F.expr("IF(count(*) = 1, min(node), NULL) AS node"))
+    own = sole_holders.groupBy("node").agg(F.count("*").alias("own"))
+    sizes = sets.groupBy("node").agg(F.sum("size").alias("held"), F.min("size").alias("least"))
+    too_few = f"(held - own) * {10**6} < {minhash.per_million}L * least"
+    return sizes.join(own, "node").where(too_few).select("node")
 
 
 def _sift(rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from orderloom.llm import linking
 from orderloom.llm.near_dedup import BlockSizes, MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.support import documents, words
-from tests.support import bag, frame
+from tests.support import bag, frame, rows_moved
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -97,6 +97,22 @@ def test_a_huge_group_of_linked_members_takes_one_edge_each(spark):
     assert edges.count() == 2999 and edges.select("b").distinct().count() == 1
 
 
+def test_a_passage_shared_by_unrelated_texts_costs_linear_work_and_hides_no_link(spark):
+    random, moved = Random(3), []
+    passage = words(random, 70)
+    for count in (150, 600):
+        texts = [" ".join(passage + words(random, 25)) for _ in range(count)]
+        docs, dropped = documents(spark, [*texts, f"{texts[7]} more"]), []
+
+        def run() -> None:
+            found = near_duplicates(docs, blocks=BlockSizes(signatures=2, texts=2))
+            dropped.extend(found.where("NOT kept").select("doc_id", "component_id").collect())
+
+        moved.append(rows_moved(spark, run))
+        assert dropped == [(count, 7)]
+    assert moved[1] < 4.5 * moved[0]
+
+
 def test_edges_spread_over_many_tasks_give_the_same_components(spark, monkeypatch):
     monkeypatch.setattr(linking, "EDGES_PER_TASK", 40)
     random = Random(2)
