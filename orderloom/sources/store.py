@@ -181,6 +181,7 @@ class Transaction(Snapshot):
         """Leave tables out of the next commit. Earlier commits keep their files."""
         for name in names:
             self._tables.pop(name, None)
+            self._changed(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as stored."""
