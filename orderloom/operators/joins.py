@@ -29,12 +29,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.selectExpr(*keys, f"* EXCEPT ({', '.join([*keys, *copies])})")
 
 
-def shared(rows: DataFrame) -> DataFrame:
-    """The same rows, for several readers in one plan, who then reuse the shuffles below them.
+def shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` partitioned by `keys`, in a shuffle that several readers in one plan can share.
 
-    No reader's filter or choice of columns gets past this, so all of them ask for the same work.
+    No reader's choice of the other columns gets past this, so all of them ask for the same work.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    rest = ", ".join(column for column in rows.columns if column not in keys)
+    return rows.repartition(*keys).selectExpr(*keys, f"inline(array(struct({rest})))")
 
 
 def lookup_only_match(

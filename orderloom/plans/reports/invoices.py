@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,27 +80,18 @@ def order_invoice_rollup(ledger: Ledger) -> DataFrame:
     return roll_up(invoices_with_orders(ledger))
 
 
-def roll_up(invoices: DataFrame, key: str = "order_ref") -> DataFrame:
+def roll_up(invoices: DataFrame, key: str = "order_ref", split_by: Sequence[str] = ()) -> DataFrame:
     """Per key: the total, the stem of the smallest reference, and all references by date.
 
     The list is one value and is never cut. It is built day by day, so the sorting for a blanket
-    order is spread out and the last task only joins one finished piece per day.
+    order is spread out and the last task only joins one finished piece per day. `split_by` may
+    divide a day further, as long as its invoices with a reference stay together.
     """
-    return roll_up_days(invoice_days(invoices, key), key)
-
-
-def invoice_days(invoices: DataFrame, key: str, *more: Column) -> DataFrame:
-    """The first step of `roll_up`: its figures per key and day, beside any `more` aggregates."""
-    return invoices.groupBy(key, "invoice_date").agg(
+    days = invoices.groupBy(key, "invoice_date", *split_by).agg(
         F.expr("sum(invoice_amount) AS amount"),
         F.expr("min(invoice_reference) AS smallest"),
         _joined("invoice_reference", order="invoice_reference").alias("piece"),
-        *more,
     )
-
-
-def roll_up_days(days: DataFrame, key: str) -> DataFrame:
-    """The second step of `roll_up`, from the rows of `invoice_days`."""
     return days.groupBy(key).agg(
         money_total("amount").alias("invoice_amount"),
         F.expr(f"substr(min(smallest), 1, {INVOICE_PREFIX_LENGTH}) AS invoice_reference"),

@@ -13,15 +13,14 @@ from orderloom.functions.references import order_number
 from orderloom.functions.statuses import status_name
 from orderloom.functions.text import title_case
 from orderloom.model import ORDER_STATUSES
-from orderloom.operators.joins import lookup, restricted_to, shared
+from orderloom.operators.joins import lookup, restricted_to, shuffled_once
 from orderloom.operators.ranking import rows_of_rank
 from orderloom.plans.reports.actions import URGENCY, action_for
 from orderloom.plans.reports.invoices import (
-    invoice_days,
     invoices_per_order,
     invoices_with_orders,
     order_invoice_rollup,
-    roll_up_days,
+    roll_up,
 )
 from orderloom.sources.tables import Ledger
 
@@ -81,13 +80,18 @@ def _orders_with_billing(ledger: Ledger) -> DataFrame:
 def order_full_details(ledger: Ledger) -> DataFrame:
     """Every order with raw and formatted values, invoice rollup and action, newest first.
 
-    One pass over invoices and lines gives a row per reference and day, which serves both.
+    Invoices and lines are joined once, and both the rollup and the action read that result.
     """
-    urgencies = F.expr(f"collect_set((order_id, {URGENCY} AS urgency)) AS urgencies")
-    days = shared(invoice_days(invoices_with_orders(ledger, "inner"), "order_ref", urgencies))
-    by_order = days.selectExpr("inline(urgencies)").groupBy("order_id")
-    orders = ledger.orders.join(by_order.agg(F.max("urgency").alias("urgency")), "order_id", "left")
-    rows = lookup(orders, roll_up_days(days, "order_ref"), ["order_ref"])
+    billed = invoices_with_orders(ledger, "inner").selectExpr(
+        *("order_id", "order_ref", "invoice_date", "invoice_reference", "invoice_amount"),
+        f"{URGENCY} AS urgency",
+        # Blank invoices add nothing to the list, so those of a blanket order need not meet.
+        "IF(invoice_reference IS NULL, invoice_id % 1024, NULL) AS salt",
+    )
+    billed = shuffled_once(billed, ["order_ref", "invoice_date", "salt"])
+    urgencies = billed.groupBy("order_id").agg(F.max("urgency").alias("urgency"))
+    orders = ledger.orders.join(urgencies, "order_id", "left")
+    rows = lookup(orders, roll_up(billed, split_by=["salt"]), ["order_ref"])
     suppliers = ledger.suppliers.select(
         "supplier_id",
         F.col("supplier_id").alias("known_supplier_id"),
