@@ -2,13 +2,14 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import LEDGER_TABLES
@@ -88,8 +89,14 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(status.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    moved = 0
+    for stage_id in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets its skipped stages first, and those have moved nothing.
+        with suppress(Py4JJavaError):
+            stage = status.lastStageAttempt(stage_id)
+            moved += stage.shuffleWriteRecords() + stage.outputRecords()
+    assert moved > 0
+    return moved
 
 
 @contextmanager
