@@ -1,7 +1,7 @@
 """Connecting the members of groups under a pairwise test, without ever listing their pairs.
 
 A group is cut into blocks of bounded load, and a task returns only a spanning forest of a block.
-One member, the anchor, visits every block of its group. Members that reach the anchor are
+The most central member, the anchor, visits every block of its group. Members that reach it are
 connected across blocks without being compared, so a huge group of near copies costs linear work.
 Only the members left loose then visit the other blocks, which makes the result exact. That is
 quadratic in their number, so where they are many, those that provably have no link go first.
@@ -30,7 +30,7 @@ MAX_LOOSE_BLOCKS = 8
 
 # Given the payloads of a tile: a function that tells which of `others` member `one` is linked to.
 PairTest = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
-# Given a table of `node`s: some that are certain not to be linked to any other of them.
+# Given whole groups as `(group, node)`: some members certain to have no link within their group.
 LonerSearch = Callable[[DataFrame], DataFrame]
 
 
@@ -60,15 +60,16 @@ def link_within_groups(
 ) -> DataFrame:
     """Edges `(a, b)` that connect exactly what the linked pairs within each group connect.
 
-    `members` has `group`, `node` and `load`, the share of a block that the member fills.
+    `members` has `group`, `node`, `load`, the share of a block that the member fills, and
+    `centrality`, a guess at how many links it has, which decides the work but not the result.
     `payloads` has `node` and the binary `payload` that `test` reads.
     """
-    lot = F.hash("group", "node")
+    rank = F.struct("centrality", "node")
     groups = members.groupBy("group").agg(
-        F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"), F.min(lot).alias("lot")
+        F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"), F.max(rank).alias("top")
     )
     placed = lookup(members, groups.where("size > 1"), ["group"], "inner").select(
-        "group", "node", "load", "blocks", (lot != F.col("lot")).alias("resident")
+        "group", "node", "load", "blocks", F.expr("node <> top.node AS resident")
     )
     seats = lookup(placed, payloads, ["node"], "inner").selectExpr(
         "*",
@@ -105,7 +106,7 @@ def _without_loners(members: DataFrame, loners: LonerSearch) -> DataFrame:
         return members
     flagged = materialize(lookup(members, teeming, ["group"]), "members")
     crowd = flagged.where("parties IS NOT NULL")
-    hopeful = crowd.join(loners(crowd.select("node").distinct()), "node", "anti")
+    hopeful = crowd.join(loners(crowd.select("group", "node")), ["group", "node"], "anti")
     rest = flagged.where("parties IS NULL")
     return materialize(rest.unionByName(hopeful).drop("parties"), "members")
 

@@ -199,22 +199,34 @@ def _clusters(
     classes: DataFrame, texts: DataFrame, minhash: MinHash, blocks: BlockSizes
 ) -> DataFrame:
     """The nodes that share a band with one estimated to be close, labelled by `group`."""
-    buckets = classes.select(
-        F.explode_outer("bands").alias("group"), "node", F.lit(1 / blocks.signatures).alias("load")
-    )
+    buckets = _shared_buckets(classes).withColumn("load", F.lit(1 / blocks.signatures))
     signatures = classes.selectExpr("node", "signature AS payload")
     loners = partial(_loners, texts, minhash)
     likely = link_within_groups(buckets, signatures, minhash.signature_test, loners)
     ends = likely.selectExpr("explode(array(a, b)) AS node").distinct()
-    nodes = classes.select("node", "n_shingles").join(ends, "node", "semi")
+    central = buckets.groupBy("node").agg(F.max("centrality").alias("centrality"))
+    nodes = classes.select("node", "n_shingles").join(central, "node").join(ends, "node", "semi")
     return materialize(label_connected(nodes, likely, "group"), "clusters")
 
 
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """The band keys that several nodes have, as `group`, `node` and the node's `centrality`.
+
+    That is the total size of the node's buckets. An original shares more bands with its edited
+    copies than they do with each other, so it is the most central of them.
+    """
+    buckets = classes.select(F.explode_outer("bands").alias("group"), "node")
+    sizes = buckets.groupBy("group").count()
+    shared = lookup(buckets, sizes.where("count > 1"), ["group"], "inner")
+    centrality = "sum(count) OVER (PARTITION BY node) AS centrality"
+    return materialize(shared.selectExpr("group", "node", centrality), "buckets")
+
+
 def _confirm(
     clusters: DataFrame, texts: DataFrame, minhash: MinHash, blocks: BlockSizes
 ) -> DataFrame:
     load = F.greatest(F.lit(1 / blocks.texts), F.col("n_shingles") / blocks.shingles)
-    members = clusters.select("group", "node", F.least(load, F.lit(0.5)).alias("load"))
+    members = clusters.withColumn("load", F.least(load, F.lit(0.5)))
     payloads = _sift(texts, clusters.select("node"), "semi").selectExpr(
         "node", "CAST(text AS binary) AS payload"
     )
@@ -222,24 +234,31 @@ def _confirm(
     return link_within_groups(members, payloads.distinct(), minhash.exact_test, loners)
 
 
-def _loners(texts: DataFrame, minhash: MinHash, nodes: DataFrame) -> DataFrame:
-    """The nodes that share too few shingles with all the others together to be linked to one.
+def _loners(texts: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
+    """The members that share too few shingles with all the others together to be linked to one.
 
-    This clears, in linear work, the buckets that a common passage fills with unrelated texts.
+    At threshold t, sets of a and b shingles must have both t * a and t * (a + b) / (1 + t) in
+    common, and b is no less than the group's smallest size. This clears, in linear work, groups
+    that a common passage fills with unrelated texts, and copies that were edited a little too much.
     """
 
     def listed(batch: pa.Array) -> list[list]:
         return [[minhash.shingles(text).view(np.int64) for text in as_bytes(batch)]]
 
-    suspects = _sift(texts, nodes, "semi").distinct()
+    suspects = _sift(texts, members.select("node").distinct(), "semi").distinct()
     sets = annotate(suspects, [F.col("text")], "shingles array<bigint>", listed).drop("text")
     sets = materialize(sets.withColumn("size", F.size("shingles")), "shingles")
     held = sets.selectExpr("node", "explode(shingles) AS shingle")
     sole_holders = held.groupBy("shingle").agg(F.expr("IF(count(*) = 1, min(node), NULL) AS node"))
     own = sole_holders.groupBy("node").agg(F.count("*").alias("own"))
     sizes = sets.groupBy("node").agg(F.sum("size").alias("held"), F.min("size").alias("least"))
-    too_few = f"(held - own) * {10**6} < {minhash.per_million}L * least"
-    return sizes.join(own, "node").where(too_few).select("node")
+    sized = lookup(members, sizes, ["node"], "inner")
+    smallest = sized.groupBy("group").agg(F.min("least").alias("smallest"))
+    bounded = lookup(lookup(sized, own, ["node"], "inner"), smallest, ["group"], "inner")
+    threshold = f"{minhash.per_million}L"
+    too_few = f"""(held - own) * {10**6} < {threshold} * least
+        OR (held - own) * ({10**6} + {threshold}) < {threshold} * (least + smallest)"""
+    return bounded.where(too_few).select("group", "node")
 
 
 def _sift(rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:

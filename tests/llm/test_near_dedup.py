@@ -91,7 +91,7 @@ def test_the_corrected_estimate_is_unbiased(bits):
 
 
 def test_a_huge_group_of_linked_members_takes_one_edge_each(spark):
-    members = spark.range(3000).selectExpr("7L AS group", "id AS node", "0.01D AS load")
+    members = spark.range(3000).selectExpr("7L group", "id node", "0.01D load", "0 centrality")
     payloads = members.selectExpr("node", "binary('') AS payload")
     edges = linking.link_within_groups(members, payloads, lambda _: lambda one, others: others >= 0)
     assert edges.count() == 2999 and edges.select("b").distinct().count() == 1
@@ -113,6 +113,27 @@ def test_a_passage_shared_by_unrelated_texts_costs_linear_work_and_hides_no_link
     assert moved[1] < 4.5 * moved[0]
 
 
+def test_copies_that_resemble_only_their_original_cost_linear_work(spark):
+    random, moved = Random(4), []
+    original = [f"word{at}" for at in range(304)]
+
+    def copy(edits: int) -> str:
+        changed = random.sample(range(4, 300, 5), edits)
+        return " ".join(str(random.random()) if n in changed else w for n, w in enumerate(original))
+
+    for count in (150, 600):
+        # Six edits leave a similarity of 0.82 to the original, and seven one of 0.79.
+        texts = [*(copy(6 + number % 2) for number in range(count)), " ".join(original)]
+        docs, found = documents(spark, texts), Counter()
+
+        def run() -> None:
+            found.update(bag(near_duplicates(docs, blocks=BlockSizes(texts=2))))
+
+        moved.append(rows_moved(spark, run))
+        assert found == brute_force(texts, 5)
+    assert moved[1] < 4.5 * moved[0]
+
+
 def test_edges_spread_over_many_tasks_give_the_same_components(spark, monkeypatch):
     monkeypatch.setattr(linking, "EDGES_PER_TASK", 40)
     random = Random(2)
