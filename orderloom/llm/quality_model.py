@@ -54,14 +54,16 @@ def fit_quality_model(
 
     `ratings` holds `key` and a numeric `grade`, of which only the order is modelled. Ratings with
     a null key or grade, or without a document, are ignored. Repeated rows count once, and a
-    document with several grades counts for each. One grade alone gives a constant model, and none
-    a model without grades. Only the hashed features of the drawn rows are collected.
+    document with several grades counts for each. Of different texts under one key, that with the
+    smallest hash stands for it. One grade alone gives a constant model, and none a model without
+    grades. Only the hashed features of one text per drawn rating are collected.
     """
     rated = ratings.select(column(key).alias("id"), column(grade).cast("double").alias("grade"))
     drawn = rated.dropna().distinct().orderBy(F.xxhash64("id"), "id", "grade").limit(max_rows)
     texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
+    one_text = F.min_by("text", F.xxhash64("text")).alias("text")
     examples = annotate(
-        texts.join(F.broadcast(drawn), "id").distinct(),
+        texts.join(F.broadcast(drawn), "id").groupBy("id", "grade").agg(one_text),
         [F.col("text")],
         "features array<int>, values array<float>",
         _feature_lists,

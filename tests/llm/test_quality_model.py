@@ -69,6 +69,13 @@ def test_the_bounded_sample_does_not_depend_on_the_layout(spark, docs):
     assert len(fit_quality_model(docs, ratings, max_rows=1).grades) == 1
 
 
+def test_a_key_that_holds_many_texts_adds_one_of_them_to_the_sample(spark):
+    ratings = frame(spark, RATINGS, [(0, 1), (1, 2)])
+    texts = [(0, "junk"), *((1, f"w{number}") for number in range(1000, 3000))]
+    few, many = (fit_quality_model(documents(spark, some), ratings) for some in (texts[:2], texts))
+    assert np.count_nonzero(abs(many.weights) > 1e-9) == np.count_nonzero(abs(few.weights) > 1e-9)
+
+
 @pytest.mark.parametrize(
     ("ratings", "expected"), [([], (None, None, True)), ([(0, 2)], (2, 0, False))]
 )
