@@ -63,7 +63,7 @@ def drop_repeated_lines(
 
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
     removed = F.sort_array(F.array_distinct(F.coalesce("doomed", F.array())))
-    marked = work.rows.join(doomed, "doc", "left").select(
+    marked = lookup(work.rows, doomed, ["doc"]).select(
         "*", fields_of(F.struct(lines.alias("lines"), removed.alias("removed_lines")))
     )
     rewritten = F.expr(
