@@ -4,7 +4,8 @@ A group is cut into blocks of bounded load, and a task returns only a spanning f
 The most central member, the anchor, visits every block of its group. Members that reach it are
 connected across blocks without being compared, so a huge group of near copies costs linear work.
 Only the members left loose then visit the other blocks, which makes the result exact. That is
-quadratic in their number, so where they are many, those that provably have no link go first.
+quadratic in their number, so where they are many, they first get anchors of their own, and
+members that provably have no link outside the family found for them so far are excused.
 """
 
 from __future__ import annotations
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.batches import batch_of, map_batches, rows_in
 from orderloom.operators.components import label_components
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, union_all
 from orderloom.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
 # Up to this many blocks of loose members, comparing them costs less than looking for loners.
 MAX_LOOSE_BLOCKS = 8
+# Another anchor is tried as long as the last one tied this share of the loose members.
+MIN_ANCHORED_SHARE = 0.1
 
 # Given the payloads of a tile: a function that tells which of `others` member `one` is linked to.
 PairTest = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
-# Given whole groups as `(group, node)`: some members certain to have no link within their group.
+# Given whole groups as `(group, node, family)`: the `(group, node)` of some members that are
+# certain not to be linked to a member of another family in their group.
 LonerSearch = Callable[[DataFrame], DataFrame]
 
 
@@ -64,6 +68,28 @@ def link_within_groups(
     `centrality`, a guess at how many links it has, which decides the work but not the result.
     `payloads` has `node` and the binary `payload` that `test` reads.
     """
+    forest = _anchored(members, payloads, test)
+    edges, divided = _edges(forest), forest.where("blocks > 1")
+    if divided.where("loose").isEmpty():
+        return edges
+    if loners and not _teeming(divided).isEmpty():
+        edges = union_all([edges, *_further_anchors(members, divided, payloads, test)])
+        divided = _unsettled(divided, edges, loners)
+    return edges.unionByName(_edges(_span_tiles(_visits(divided, payloads), test, across=True)))
+
+
+def label_connected(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+    """Add `name`, the smallest `node` reachable over `edges`, which should be cheap to read twice.
+
+    Tasks first shrink their share of the edges to stars, which saves most distributed passes.
+    """
+    tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
+    stars = map_batches(edges.repartition(tasks), _to_stars, _EDGES)
+    return label_components(nodes, "node", stars, name)
+
+
+def _anchored(members: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
+    """A spanning forest of every block, in which those that do not reach the anchor are `loose`."""
     rank = F.struct("centrality", "node")
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"), F.max(rank).alias("top")
@@ -77,22 +103,11 @@ def link_within_groups(
         "0L AS party",
         "node AS root",
     )
-    forest = _span_tiles(seats, test)
-    divided = forest.where("blocks > 1")
-    if not divided.where("loose").isEmpty():
-        divided = _without_loners(divided, loners) if loners else divided
-        forest = forest.unionByName(_span_tiles(_visits(divided, payloads), test, across=True))
-    return forest.where("node <> root").selectExpr("node AS a", "root AS b")
-
+    return _span_tiles(seats, test)
 
-def label_connected(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    """Add `name`, the smallest `node` reachable over `edges`, which should be cheap to read twice.
 
-    Tasks first shrink their share of the edges to stars, which saves most distributed passes.
-    """
-    tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
-    stars = map_batches(edges.repartition(tasks), _to_stars, _EDGES)
-    return label_components(nodes, "node", stars, name)
+def _edges(forest: DataFrame) -> DataFrame:
+    return forest.where("node <> root").selectExpr("node AS a", "root AS b")
 
 
 def _parties(members: DataFrame) -> DataFrame:
@@ -100,15 +115,38 @@ def _parties(members: DataFrame) -> DataFrame:
     return members.where("loose").groupBy("group").agg(F.ceil(F.sum("load")).alias("parties"))
 
 
-def _without_loners(members: DataFrame, loners: LonerSearch) -> DataFrame:
-    teeming = _parties(members).where(f"parties > {MAX_LOOSE_BLOCKS}")
-    if teeming.isEmpty():
-        return members
-    flagged = materialize(lookup(members, teeming, ["group"]), "members")
-    crowd = flagged.where("parties IS NOT NULL")
-    hopeful = crowd.join(loners(crowd.select("group", "node")), ["group", "node"], "anti")
+def _teeming(members: DataFrame) -> DataFrame:
+    return _parties(members).where(f"parties > {MAX_LOOSE_BLOCKS}")
+
+
+def _further_anchors(
+    members: DataFrame, forest: DataFrame, payloads: DataFrame, test: PairTest
+) -> Iterator[DataFrame]:
+    """Edges among the loose members of teeming groups. Passes shrink, so their sum is linear."""
+    limit = math.inf
+    while True:
+        loose = lookup(forest.where("loose"), _teeming(forest), ["group"], "semi")
+        if not 0 < (count := loose.count()) <= limit:
+            return
+        limit = count * (1 - MIN_ANCHORED_SHARE)
+        forest = _anchored(members.join(loose, ["group", "node"], "semi"), payloads, test)
+        yield _edges(forest)
+
+
+def _unsettled(members: DataFrame, edges: DataFrame, loners: LonerSearch) -> DataFrame:
+    """Teeming groups lose their loners, and only those outside the largest family stay loose."""
+    flagged = materialize(lookup(members, _teeming(members), ["group"]), "members")
+    crowd = flagged.where("parties IS NOT NULL").dropDuplicates(["group", "node"])
+    crowd = materialize(label_connected(crowd, edges, "family"), "members")
+    hopeful = crowd.join(loners(crowd.select("group", "node", "family")), ["group", "node"], "anti")
+    hopeful = materialize(hopeful, "members")
+    families = hopeful.groupBy("group", "family").count()
+    largest = families.groupBy("group").agg(F.expr("max_by(family, (count, family)) AS largest"))
+    regrouped = lookup(hopeful, largest, ["group"]).withColumns(
+        {"root": F.col("family"), "loose": F.expr("family <> largest")}
+    )
     rest = flagged.where("parties IS NULL")
-    return materialize(rest.unionByName(hopeful).drop("parties"), "members")
+    return union_all(part.select(members.columns) for part in (rest, regrouped))
 
 
 def _visits(members: DataFrame, payloads: DataFrame) -> DataFrame:

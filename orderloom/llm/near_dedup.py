@@ -235,11 +235,12 @@ def _confirm(
 
 
 def _loners(texts: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
-    """The members that share too few shingles with all the others together to be linked to one.
+    """The members that share too few shingles with all other families together to link to one.
 
     At threshold t, sets of a and b shingles must have both t * a and t * (a + b) / (1 + t) in
     common, and b is no less than the group's smallest size. This clears, in linear work, groups
-    that a common passage fills with unrelated texts, and copies that were edited a little too much.
+    that a common passage fills with unrelated texts, copies that were edited a little too much,
+    and families of copies whose originals are merely alike.
     """
 
     def listed(batch: pa.Array) -> list[list]:
@@ -248,16 +249,16 @@ def _loners(texts: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame
     suspects = _sift(texts, members.select("node").distinct(), "semi").distinct()
     sets = annotate(suspects, [F.col("text")], "shingles array<bigint>", listed).drop("text")
     sets = materialize(sets.withColumn("size", F.size("shingles")), "shingles")
-    held = sets.selectExpr("node", "explode(shingles) AS shingle")
-    sole_holders = held.groupBy("shingle").agg(F.expr("IF(count(*) = 1, min(node), NULL) AS node"))
-    own = sole_holders.groupBy("node").agg(F.count("*").alias("own"))
-    sizes = sets.groupBy("node").agg(F.sum("size").alias("held"), F.min("size").alias("least"))
-    sized = lookup(members, sizes, ["node"], "inner")
-    smallest = sized.groupBy("group").agg(F.min("least").alias("smallest"))
-    bounded = lookup(lookup(sized, own, ["node"], "inner"), smallest, ["group"], "inner")
+    families = members.select("node", "family").distinct()
+    held = sets.join(families, "node").selectExpr("node", "family", "explode(shingles) AS shingle")
+    spread = held.groupBy("shingle").agg(F.expr("min(family) < max(family) AS is_common"))
+    common = lookup(held, spread.where("is_common"), ["shingle"], "semi").groupBy("node").count()
+    sized = lookup(members, sets.groupBy("node").agg(F.min("size").alias("size")), ["node"])
+    smallest = sized.groupBy("group").agg(F.min("size").alias("smallest"))
+    bounded = lookup(lookup(sized, common, ["node"]), smallest, ["group"]).fillna({"count": 0})
     threshold = f"{minhash.per_million}L"
-    too_few = f"""(held - own) * {10**6} < {threshold} * least
-        OR (held - own) * ({10**6} + {threshold}) < {threshold} * (least + smallest)"""
+    too_few = f"""count * {10**6} < {threshold} * size
+        OR count * ({10**6} + {threshold}) < {threshold} * (size + smallest)"""
     return bounded.where(too_few).select("group", "node")
 
 

@@ -134,6 +134,27 @@ def test_copies_that_resemble_only_their_original_cost_linear_work(spark):
     assert moved[1] < 4.5 * moved[0]
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_large_families_that_are_merely_alike_are_not_compared(spark, monkeypatch, bridged):
+    def page(start: int) -> str:
+        return " ".join(f"word{at}" for at in range(start, start + 204))
+
+    # The two pages have a similarity of 0.74, and the one between them of 0.86 to either.
+    texts = [f"{page(30 * (number % 2))} visitor{number}" for number in range(200)]
+    texts += [page(15)] * bridged
+    visits, seats = linking._visits, []
+
+    def counted_visits(*tables):
+        seats.append(visits(*tables).count())
+        return visits(*tables)
+
+    monkeypatch.setattr(linking, "_visits", counted_visits)
+    found = near_duplicates(documents(spark, texts), blocks=BlockSizes(texts=4))
+    assert bag(found) == brute_force(texts, 5)
+    # Only the few that share a block with the page between them have to visit the other blocks.
+    assert sum(seats) <= (3 * len(texts) if bridged else 0)
+
+
 def test_edges_spread_over_many_tasks_give_the_same_components(spark, monkeypatch):
     monkeypatch.setattr(linking, "EDGES_PER_TASK", 40)
     random = Random(2)
