@@ -17,18 +17,23 @@ WITH texts AS (
     SELECT doc_id, generate_subscripts(lines, 1) - 1 AS line_no,
            regexp_replace(unnest(lines), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS line
     FROM texts
-), stretches AS (
-    SELECT doc_id, line_no, max(line_no) OVER three AS last_line, list(line) OVER three AS stretch
+), counted AS (
+    SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words
     FROM trimmed WHERE line <> ''
+), stretches AS (
+    SELECT doc_id, line_no, line_no AS last_line, [line] AS stretch, words FROM counted
+    UNION
+    SELECT doc_id, line_no, max(line_no) OVER two, list(line) OVER two, sum(words) OVER two
+    FROM counted
+    WINDOW two AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)
+    UNION
+    SELECT doc_id, line_no, max(line_no) OVER three, list(line) OVER three, sum(words) OVER three
+    FROM counted
     WINDOW three AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), repeats AS (
     SELECT doc_id, generate_series(line_no, last_line) AS numbers FROM stretches
-    WHERE len(stretch) = 3
+    WHERE len(stretch) = 3 OR words > 50
     QUALIFY row_number() OVER (PARTITION BY stretch ORDER BY doc_id, line_no) > 1
-    UNION ALL
-    SELECT doc_id, [line_no] FROM trimmed
-    WHERE len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) > 50
-    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, line_no) > 1
 ), marked AS (
     SELECT *, list_sort(list_distinct(coalesce(numbers, []))) AS removed_lines
     FROM texts LEFT JOIN (SELECT doc_id, flatten(list(numbers)) AS numbers FROM repeats GROUP BY 1)

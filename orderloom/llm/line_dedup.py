@@ -2,7 +2,8 @@
 
 Each stretch of `min_run` lines selects the smallest hash among its groups of `gram` lines. Equal
 stretches select the same one, so every repeated run is sure to share a fingerprint with its first
-occurrence. Only positions whose fingerprint recurs are extended into stretches and compared.
+occurrence. A stretch of fewer lines but many words is sure to hold a long line, which serves it as
+a fingerprint. Only positions whose fingerprint recurs are extended into stretches and compared.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ def drop_repeated_lines(
     docs: DataFrame,
     min_run: int = 3,
     gram: int = 2,
-    long_line_words: int | None = 50,
+    passage_words: int | None = 50,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Delete every run of `min_run` or more lines that occurred before, in any text or its own.
 
-    A line of more than `long_line_words` words is a run by itself, unless that is None.
+    Fewer lines are a run too if they hold more than `passage_words` words, unless that is None.
     `text` is rewritten, and `n_lines` (before) and `removed_lines` (numbers from 0) are added.
     Earlier means a smaller `key`, then a smaller line number. Lines end at a line feed and are
     compared by 64-bit hash without outer white space. Blank lines neither count towards a run nor
@@ -38,19 +39,24 @@ def drop_repeated_lines(
     """
     if not 1 <= gram <= min_run:
         raise ValueError("gram must lie between 1 and min_run")
+    if passage_words is not None and passage_words < 0:
+        raise ValueError("passage_words must not be negative")
     body = column(text).cast("string")
     doc = F.struct(
         column(key).isNull().alias("last"), column(key).alias("id"), F.xxhash64(body).alias("text")
     )
     work = Workspace(docs, doc=doc, text=body)
 
-    selected = let(
-        _filled_lines(F.col("text"), long_line_words),
-        lambda lines: F.concat(_winnow(lines, min_run, gram), _long_lines(lines)),
-    )
+    def select(lines: Column) -> Column:
+        winnowed = _winnow(lines, min_run, gram)
+        if passage_words is None:
+            return winnowed
+        return F.concat(winnowed, _long_lines(lines, min_run - 1, passage_words))
+
+    selected = let(_filled_lines(F.col("text"), passage_words or 0), select)
     positions = materialize(work.rows.select("doc", F.inline(selected)), "fingerprints")
     recurring = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    stretches = _extend(lookup(positions, recurring, ["fingerprint"], "semi"), min_run)
+    stretches = _extend(lookup(positions, recurring, ["fingerprint"], "semi"))
     # Each stretch meets only its first occurrence, so a run in a million texts makes no pairs.
     firsts = stretches.groupBy("stretch").agg(
         F.min("place").alias("first"), F.count("*").alias("count")
@@ -74,13 +80,12 @@ def drop_repeated_lines(
     return work.finish(marked, **{text: rewritten} | outputs)
 
 
-def _filled_lines(text: Column, long_line_words: int | None) -> Column:
-    """`(number, hash, is_long)` of each line that is not blank."""
-    more_words = rf"\A(?:\S++\s++){{{long_line_words}}}"
+def _filled_lines(text: Column, many_words: int) -> Column:
+    """`(number, hash, words)` of each line that is not blank. Counting stops past `many_words`."""
 
     def hashed(line: Column, number: Column) -> Column:
-        is_long = F.lit(False) if long_line_words is None else line.rlike(more_words)
-        fields = number.alias("number"), F.xxhash64(line).alias("hash"), is_long.alias("is_long")
+        words = F.size(F.split(line, r"\s+", many_words + 1))
+        fields = number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")
         return F.when(line != "", F.struct(*fields))
 
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)))
@@ -88,7 +93,7 @@ def _filled_lines(text: Column, long_line_words: int | None) -> Column:
 
 
 def _winnow(lines: Column, min_run: int, gram: int) -> Column:
-    """The selected `(fingerprint, context)`s; a context is all stretches that selected it."""
+    """The position of each window's minimum, with all stretches that selected it as context."""
     window = min_run - gram + 1
 
     def starts(length: int) -> Column:
@@ -106,7 +111,7 @@ def _winnow(lines: Column, min_run: int, gram: int) -> Column:
         choosers = F.filter(nearby, lambda start: F.get(choices, start) == at)
         reach = let(choosers, lambda own: F.sequence(own[0], F.array_max(own) + min_run - 1))
         context = F.transform(reach, lambda index: lines[index])
-        return F.struct(grams[at].alias("fingerprint"), context.alias("context"))
+        return _position(grams[at], context, min_run, min_run, 0)
 
     def select(grams: Column) -> Column:
         return let(
@@ -122,22 +127,40 @@ def _winnow(lines: Column, min_run: int, gram: int) -> Column:
     return F.when(F.size(lines) >= min_run, let(hashes, select)).otherwise(F.array())
 
 
-def _long_lines(lines: Column) -> Column:
-    """Every long line as its own fingerprint and context."""
-    return F.transform(
-        F.filter(lines, lambda line: line["is_long"]),
-        lambda line: F.struct(line["hash"].alias("fingerprint"), F.array(line).alias("context")),
+def _long_lines(lines: Column, max_lines: int, passage_words: int) -> Column:
+    """The positions of lines so long that `max_lines` like them have over `passage_words` words."""
+
+    def describe(line: Column, at: Column) -> Column:
+        first = F.greatest(at - max_lines + 1, F.lit(0))
+        context = F.slice(lines, first + 1, at - first + max_lines)
+        position = _position(line["hash"], context, 1, max_lines, passage_words + 1)
+        return F.when(line["words"] * max_lines > passage_words, position)
+
+    return F.array_compact(F.transform(lines, describe))
+
+
+def _position(
+    fingerprint: Column, context: Column, min_lines: int, max_lines: int, min_words: int
+) -> Column:
+    """A fingerprint, the lines around it, and which stretches of these it stands for."""
+    limits = {"min_lines": min_lines, "max_lines": max_lines, "min_words": min_words}
+    return F.struct(
+        fingerprint.alias("fingerprint"),
+        context.alias("context"),
+        *(F.lit(limit).alias(name) for name, limit in limits.items()),
     )
 
 
-def _extend(positions: DataFrame, min_run: int) -> DataFrame:
-    """Grow each position to the left and right, into every stretch that its context holds.
+def _extend(positions: DataFrame) -> DataFrame:
+    """Grow each position to the left and right, into every stretch that it stands for.
 
     A longer match is a chain of overlapping stretches, so it is found to both of its ends.
     """
-    starts = f"sequence(1, greatest(size(context) - {min_run - 1}, 1))"
-    grown = f"transform({starts}, start -> slice(context, start, {min_run}))"
-    return positions.selectExpr("doc", f"explode({grown}) AS lines").selectExpr(
+    grown = """flatten(transform(sequence(min_lines, least(max_lines, size(context))), length ->
+        transform(sequence(1, size(context) - length + 1), at -> slice(context, at, length))))"""
+    words = "aggregate(lines.words, 0, (total, words) -> total + words)"
+    runs = f"filter({grown}, lines -> {words} >= min_words)"
+    return positions.selectExpr("doc", f"explode({runs}) AS lines").selectExpr(
         "lines.hash AS stretch",
         "(doc, lines[0].number AS line) AS place",
         "element_at(lines, -1).number AS last_line",

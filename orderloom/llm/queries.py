@@ -67,7 +67,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of three lines, and the long lines, that occurred before."""
+    """Every text without the runs of three lines, or of over fifty words, that occurred before."""
     trimmed = drop_repeated_lines(corpus.read_documents(spark, data_dir))
     n_removed = F.size("removed_lines").alias("n_removed")
     return trimmed.select("doc_id", "text", "n_lines", n_removed, "removed_lines")

@@ -1,6 +1,7 @@
 """Winnowed line deduplication against remembering every stretch of lines."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -10,16 +11,18 @@ from tests.llm.support import by_id, documents, jumbles
 from tests.support import bag
 
 
-def brute_force(texts: list, min_run: int) -> Counter:
+def brute_force(texts: list, min_run: int, passage_words: int = 50) -> Counter:
     seen, rows = set(), Counter()
     for n, text in enumerate(texts):
         lines = text.split("\n") if text else []
         filled = [at for at, line in enumerate(lines) if line.strip(WHITESPACE)]
         removed = set()
-        for start in range(len(filled) - min_run + 1):
-            numbers = filled[start : start + min_run]
+        for start, length in product(range(len(filled)), range(1, min_run + 1)):
+            if len(numbers := filled[start : start + length]) < length:
+                continue
             stretch = tuple(lines[at].strip(WHITESPACE) for at in numbers)
-            if stretch in seen:
+            is_run = length == min_run or len(" ".join(stretch).split()) > passage_words
+            if is_run and stretch in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(stretch)
         rest = "\n".join(line for at, line in enumerate(lines) if at not in removed)
@@ -36,6 +39,26 @@ def test_every_repeated_run_is_deleted_whatever_the_window(spark, min_run, gram)
     assert 10 < sum(row[3] != "[]" for row in found) < len(texts)
 
 
+@pytest.mark.parametrize(("min_run", "gram", "passage_words"), [(3, 2, 5), (5, 2, 7), (2, 1, 3)])
+def test_shorter_runs_are_deleted_if_they_have_enough_words(spark, min_run, gram, passage_words):
+    texts = jumbles(["a\n", "b c\n", "d ", "e\tf g h\n", " i j k\r\n", "\n", "é l "], 150, 12)
+    trimmed = drop_repeated_lines(documents(spark, texts), min_run, gram, passage_words)
+    found = bag(trimmed.selectExpr("doc_id", "text", "n_lines", "string(removed_lines)"))
+    assert found == brute_force(texts, min_run, passage_words) != brute_force(texts, min_run)
+
+
+def test_a_passage_of_more_than_fifty_words_goes_wherever_it_is_wrapped(spark):
+    def wrapped(count: int, cut: int) -> str:
+        words = [f"w{count}-{cut}-{n}" for n in range(count)]
+        return f"{' '.join(words[:cut])}\n{' '.join(words[cut:])}"
+
+    long, short = ([wrapped(count, cut) for cut in range(1, 50)] for count in (51, 50))
+    later = [f"before {n}\n{passage}\nafter {n}" for n, passage in enumerate(long + short)]
+    bare = [f"before {n}\nafter {n}" for n in range(len(long))]
+    trimmed = drop_repeated_lines(documents(spark, long + short + later))
+    assert by_id(trimmed, "text") == dict(enumerate(long + short + bare + later[len(long) :]))
+
+
 def test_a_match_is_extended_to_both_ends_of_a_long_run_and_no_further(spark):
     run = "\n".join(f"line {n}" for n in range(20_000))
     texts = [f"one\n{run}\ntwo", f"three\n{run}\nfour", "line 5\nline 6\nfive", "same\n" * 5000]
@@ -49,7 +72,7 @@ def test_a_single_line_is_a_run_if_it_has_more_than_fifty_words(spark):
     texts = [f"{short}\n{long}", f"{long} \nown\n{short}", long]
     docs = documents(spark, texts)
     assert by_id(drop_repeated_lines(docs), "text") == {0: texts[0], 1: f"own\n{short}", 2: ""}
-    assert by_id(drop_repeated_lines(docs, long_line_words=None), "text") == dict(enumerate(texts))
+    assert by_id(drop_repeated_lines(docs, passage_words=None), "text") == dict(enumerate(texts))
 
 
 def test_repeated_rows_are_one_document_and_null_keys_come_last(spark):
