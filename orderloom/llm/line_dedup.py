@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.columns import WHITESPACE, Workspace, column, fields_of, let
 from orderloom.operators.joins import lookup
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, tracked_scratch
 
 
 def drop_repeated_lines(
@@ -54,9 +54,12 @@ def drop_repeated_lines(
         return F.concat(winnowed, _long_lines(lines, min_run - 1, passage_words))
 
     selected = let(_filled_lines(F.col("text"), passage_words or 0), select)
-    positions = materialize(work.rows.select("doc", F.inline(selected)), "fingerprints")
+    with tracked_scratch() as discard_positions:
+        positions = materialize(work.rows.select("doc", F.inline(selected)), "fingerprints")
     recurring = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     stretches = _extend(lookup(positions, recurring, ["fingerprint"], "semi"))
+    stretches = materialize(stretches, "stretches")
+    discard_positions()
     # Each stretch meets only its first occurrence, so a run in a million texts makes no pairs.
     firsts = stretches.groupBy("stretch").agg(
         F.min("place").alias("first"), F.count("*").alias("count")
@@ -69,7 +72,8 @@ def drop_repeated_lines(
 
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
     removed = F.sort_array(F.array_distinct(F.coalesce("doomed", F.array())))
-    marked = lookup(work.rows, doomed, ["doc"]).select(
+    # A task holds only its share of the line numbers, and the texts stream past them unsorted.
+    marked = lookup(work.rows, doomed.hint("shuffle_hash"), ["doc"]).select(
         "*", fields_of(F.struct(lines.alias("lines"), removed.alias("removed_lines")))
     )
     rewritten = F.expr(
