@@ -1,8 +1,9 @@
 """Exact deduplication, with the owner of each text chosen in Patricia tries.
 
-Every task inserts its normalized texts into a trie, which folds copies before the shuffle. When
-the trie outgrows its memory, whole subtrees are spilled into the shuffle. That is partitioned and
-sorted by content hash and length, and a second trie merges the partial results byte for byte.
+Normalized texts are partitioned by content hash and length. One that is alone in its partition
+has no copy, so it is not moved. Every task inserts the others into a trie, which folds copies
+before the shuffle. When the trie outgrows its memory, whole subtrees are spilled into the shuffle.
+That is sorted by partition, and a second trie merges the partial results byte for byte.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from orderloom.llm.batches import annotate, as_bytes, batch_of, map_batches, row
 from orderloom.llm.columns import WHITESPACE, Workspace, column, text_of
 from orderloom.llm.radix_trie import RadixTrie
 from orderloom.operators.joins import lookup
+from orderloom.sources.scratch import materialize
 
 TRIE_BYTES = 2**25
+MAX_BROADCAST_TAGS = 2_000_000
 
 _IGNORED = WHITESPACE.encode()
 # Content hash and length. They lead every string in a trie, so that its subtrees fill evenly.
 _PARTITION_BYTES = 8 + 4
+_TAGGED = pa.schema({"partition": pa.binary(), "tag": pa.int64()})
 _OWNER = dict.fromkeys(("keep_priority", "keep_id", "group_size"), pa.int64())
 _PARTIAL = pa.schema({"partition": pa.binary(), "content": pa.binary()} | _OWNER)
 _FINAL = pa.schema({"text_sha256": pa.string()} | _OWNER)
@@ -49,8 +53,14 @@ def exact_duplicates(
     table stays empty. Other columns pass through unless they are named like an output.
     """
     work = _workspace(docs, key, text, priority)
-    marked = lookup(_with_digest(work.rows), _owners(work.rows, trie_bytes), ["text_sha256"])
-    marked = marked.withColumn("kept", F.expr("id <=> keep_id AND priority <=> keep_priority"))
+    contested = work.rows.join(_contested_tags(work.rows), "tag", "semi")
+    marked = lookup(_with_digest(work.rows), _owners(contested, trie_bytes), ["text_sha256"])
+    verdicts = {
+        "keep_id": "IF(group_size IS NULL, id, keep_id)",
+        "group_size": "coalesce(group_size, 1)",
+        "kept": "group_size IS NULL OR (id <=> keep_id AND priority <=> keep_priority)",
+    }
+    marked = marked.withColumns({name: F.expr(sql) for name, sql in verdicts.items()})
     return work.finish(marked, "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -63,19 +73,41 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row of each group of `exact_duplicates`, unchanged. A repeated owner stays once."""
     work = _workspace(docs, key, text, priority)
+    tags = _contested_tags(work.rows)
+    alone = work.rows.join(tags, "tag", "anti")
+    contested = materialize(work.rows.join(tags, "tag", "semi"), "contested")
     # A claim includes the row's own key, so the copies of a text spread over all tasks. As a plain
     # string it lets the join share the shuffle that removes repeated rows.
     claim = "format_string('%s %s %s', text_sha256, {}, {}) AS claim"
-    claims = _with_digest(work.rows).selectExpr("*", claim.format("id", "priority"))
-    owners = _owners(work.rows, trie_bytes).selectExpr(claim.format("keep_id", "keep_priority"))
-    return work.finish(claims.dropDuplicates(["claim"]).join(owners, "claim"))
+    claims = _with_digest(contested).selectExpr("*", claim.format("id", "priority"))
+    owners = _owners(contested, trie_bytes).selectExpr(claim.format("keep_id", "keep_priority"))
+    winners = claims.dropDuplicates(["claim"]).join(owners, "claim")
+    return work.finish(alone).union(work.finish(winners))
 
 
 def _workspace(docs: DataFrame, key: str, text: str, priority: Column | None) -> Workspace:
     priority = F.length(text_of(text)) if priority is None else priority
-    return Workspace(
-        docs, text=text_of(text), priority=priority.cast("bigint"), id=column(key).cast("bigint")
-    )
+    row_id = column(key).cast("bigint")
+    tag = F.xxhash64(row_id, text_of(text))
+    return Workspace(docs, text=text_of(text), priority=priority.cast("bigint"), id=row_id, tag=tag)
+
+
+def _contested_tags(rows: DataFrame) -> DataFrame:
+    """The tags of the rows that are not alone in their partition. No other row can have a copy.
+
+    Tags need not be unique: a row that shares one with a contested row enters the tries as well.
+    """
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = (text.translate(None, _IGNORED) for text in as_bytes(batch["text"]))
+            partitions = [xxh3_64_digest(text) + len(text).to_bytes(4) for text in contents]
+            yield pa.record_batch([partitions, batch["tag"]], schema=_TAGGED)
+
+    located = materialize(map_batches(rows.select("text", "tag"), locate, _TAGGED), "partitions")
+    shared = located.groupBy("partition").count().where("count > 1")
+    tags = materialize(lookup(located, shared, ["partition"], "semi")[["tag"]].distinct(), "tags")
+    return F.broadcast(tags) if tags.count() <= MAX_BROADCAST_TAGS else tags
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from orderloom.sources.scratch import materialize
 PLAN_COLUMNS = ("size", "source_size", "target", "taken", "positions")
 MAX_BROADCAST_FILES = 200_000
 
+# A cell's type as read from Parquet. A join that had to cast to it would shuffle the rows again.
+_CELL = "struct<origin: struct<source: string>, block: bigint>"
+
 
 def schedules_in_turn(
     docs: DataFrame, schedules: Sequence[Sequence[float]], source: str = "source"
@@ -70,7 +73,7 @@ def plan_mixture(
     rows = work.rows.selectExpr(
         "* EXCEPT (id, origin)",
         f"xxhash64(id, size, {seed}L) AS lot",
-        f"(origin, pmod(lot, {math.isqrt(docs.count()) + 1}) AS block) AS cell",
+        f"CAST((origin, pmod(lot, {math.isqrt(docs.count()) + 1})) AS {_CELL}) AS cell",
     )
     sizes = materialize(rows.select("cell", "lot", "size"), "sizes")
     cells = sizes.groupBy("cell").agg(F.sum("size").alias("cell_size"))

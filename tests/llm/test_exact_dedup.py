@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.exact_dedup import TRIE_BYTES, drop_exact_duplicates, exact_duplicates
 from orderloom.llm.radix_trie import RadixTrie
 from tests.llm.support import by_id, documents, jumbles
-from tests.support import bag, configured, final_plan
+from tests.support import bag, bytes_shuffled, configured, final_plan
 
 LONG = "x" * 500_000
 TEXTS = jumbles(["a", "A", "é", "😀", " ", "\t", "\x0b", "\r\n", "\u00a0", "\0"], 1500, 4)
@@ -59,6 +60,24 @@ def test_dropping_shuffles_the_rows_once(spark):
     assert keys == ["claim", "claim", "partition"]
 
 
+@pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates])
+def test_texts_without_a_copy_are_not_shuffled(spark, operator):
+    # Made-up noise, which no shuffle can compress.
+    texts = [Random(seed).randbytes(10_000).hex() for seed in range(200)]
+    docs = documents(spark, [*texts, f" {texts[0]}"])
+    moved = bytes_shuffled(spark, lambda: operator(docs).drop("text").collect())
+    assert moved < sum(map(len, texts)) / 10
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 10_000])
+def test_dropping_keeps_the_owners_however_many_rows_have_copies(
+    spark, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("orderloom.llm.exact_dedup.MAX_BROADCAST_TAGS", broadcast_limit)
+    owners = Counter((n, TEXTS[n]) for n, _, _, kept, _ in brute_force(TEXTS) if kept)
+    assert bag(drop_exact_duplicates(documents(spark, TEXTS))) == owners
+
+
 def test_a_priority_chooses_the_owner(spark):
     docs = documents(spark, ["a  b", "ab", "a b"])
     marked = exact_duplicates(docs, priority=F.expr("nullif(doc_id, 2)"))

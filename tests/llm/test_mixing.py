@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.mixing import plan_mixture, schedules_in_turn, training_order, with_stored_order
 from orderloom.sources.scratch import materialize
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 SIZED = "doc_id bigint, source string, tokens bigint"
 
@@ -32,6 +32,12 @@ def test_the_excess_of_small_sources_is_shared_out_until_none_is_above_its_cap(s
     )
 
 
+def test_planning_shuffles_the_rows_once(spark):
+    plan = final_plan(planned(spark, [(n, "ab"[n % 2], 3) for n in range(20)], [[1]]))
+    # One exchange is of the rows, the other of their offsets.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_tokens_arrive_as_the_integral_of_each_schedule_demands(spark):
     random = Random(1)
     schedules = {"a": [4, 0], "b": [0, 0, 6, 1], "c": [1, 0, 0, 3]}

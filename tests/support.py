@@ -80,6 +80,15 @@ def final_plan(result: DataFrame) -> str:
 
 def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the jobs of `work` write to shuffles and to files."""
+    return _moved(spark, work, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the jobs of `work` write to shuffles."""
+    return _moved(spark, work, lambda stage: stage.shuffleWriteBytes())
+
+
+def _moved(spark: SparkSession, work: Callable[[], object], measure: Callable) -> int:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -93,8 +102,7 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
     for stage_id in {stage for job in jobs for stage in job.stageIds}:
         # A long session forgets its skipped stages first, and those have moved nothing.
         with suppress(Py4JJavaError):
-            stage = status.lastStageAttempt(stage_id)
-            moved += stage.shuffleWriteRecords() + stage.outputRecords()
+            moved += measure(status.lastStageAttempt(stage_id))
     assert moved > 0
     return moved
 
