@@ -38,6 +38,7 @@ def clean_amount(text: str) -> str:
     exact = f"try_cast({number} AS {MONEY})"
     size = f"abs(try_cast({number} AS double))"
     return rf"""CASE
+        WHEN {text} RLIKE r'^{_DECIMAL}\z' THEN try_cast(string({text}) AS {MONEY})
         WHEN {number} RLIKE r'^{_DECIMAL}\z' THEN {exact}
         WHEN {number} RLIKE r'^{_DECIMAL}{_EXPONENT}\z' THEN
             CASE WHEN {size} < 1e-3 THEN CAST(0 AS {MONEY}) WHEN {size} < 1e9 THEN {exact} END

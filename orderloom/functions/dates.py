@@ -1,7 +1,7 @@
 """Hand-typed, day-first dates to calendar days, and days to report periods."""
 
 from orderloom.functions.rule import rule
-from orderloom.functions.text import ascii_upper, is_filled
+from orderloom.functions.text import is_filled
 
 # Month names are English whatever the locale of the cluster.
 MONTH_NAMES = (
@@ -33,7 +33,7 @@ def clean_date(text: str) -> str:
     match recognizes every spelling, so no value pays for a series of failing parses.
     """
     typed = f"trim({text})"
-    spelling = ascii_upper.sql(f"regexp_extract({typed}, r'{_MONTH_OF_WELL_FORMED}', 1)")
+    spelling = f"upper(regexp_extract({typed}, r'{_MONTH_OF_WELL_FORMED}', 1))"
     month = f"try_element_at(map({_MONTH_BY_SPELLING}), {spelling})"
     day = f"regexp_extract({typed}, r'^{_DAY}', 0)"
     return f"""CASE WHEN octet_length({typed}) <= {MAX_DATE_BYTES}

@@ -195,7 +195,7 @@ def load_stage(
             table.key,
             after=keys_after,
             reach=max(-tally.lowest, tally.highest),
-        )
+        ).select("src_seq", *table.columns)
         rejects = one_row_per_fault(
             screened,
             f"'{table.name}' AS stage",
@@ -206,7 +206,7 @@ def load_stage(
         side_by_side(
             transaction.spark,
             [
-                lambda: transaction.append(table.name, loaded.select("src_seq", *table.columns)),
+                lambda: transaction.append_after(table.name, loaded, table.key, keys_after),
                 lambda: transaction.append(REJECTS, rejects.hint("rebalance")),
                 lambda: seed_statuses(transaction),
             ],

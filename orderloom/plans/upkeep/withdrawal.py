@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.model import LEDGER_TABLES, SUPPLIERS, Table
 from orderloom.operators.joins import union_all
@@ -28,8 +27,8 @@ def withdraw(target: Store, load_id: str) -> None:
     """Delete the rows that a migration added, from all tables in one commit.
 
     A later load may build on an earlier one's rows, so loads are withdrawn newest first. A load of
-    the feed overwrites rows and cannot be withdrawn. Only the deleted keys are written. The load's
-    rejects stay on record and its id stays taken; withdrawing it again does nothing.
+    the feed overwrites rows and cannot be withdrawn. At most the deleted keys are written. The
+    load's rejects stay on record and its id stays taken; withdrawing it again does nothing.
     """
     transaction = target.begin()
     withdrawn = transaction.notes.setdefault(WITHDRAWN_NOTE, [])
@@ -46,9 +45,7 @@ def withdraw(target: Store, load_id: str) -> None:
         record = records[table.name]
         record_last_key(transaction, table)
         first, last = record.keys_after + 1, record.keys_after + record.loaded
-        keys = transaction.read(table.name).select(table.key)
-        added = keys.where(F.col(table.key).between(first, last))
-        transaction.upsert(table.name, added, [table.key], delete_when="true")
+        transaction.delete_range(table.name, table.key, first, last)
 
     loaded = [table for table in LEDGER_TABLES if table.name in records]
     side_by_side(target.spark, [partial(delete_added, table) for table in loaded])

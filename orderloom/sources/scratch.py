@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _trackers: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_trackers", default=())
 
@@ -65,7 +66,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+    _persist_adaptively(rows)
     try:
         yield rows
     finally:
@@ -78,3 +79,18 @@ def measured(rows: DataFrame) -> Iterator[DataFrame]:
     with cached(rows):
         rows.count()
         yield rows
+
+
+def _persist_adaptively(rows: DataFrame) -> None:
+    """Persist with hot join keys split and small partitions merged, unless the session forbids it.
+
+    By default Spark does neither in the last stage of a cached plan.
+    """
+    settings = rows.sparkSession.conf
+    if is_unset := settings.get(ADAPTIVE_CACHE_SETTING, None) is None:
+        settings.set(ADAPTIVE_CACHE_SETTING, "true")
+    try:
+        rows.persist()
+    finally:
+        if is_unset:
+            settings.unset(ADAPTIVE_CACHE_SETTING)

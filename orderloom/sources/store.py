@@ -188,11 +188,23 @@ class Transaction(Snapshot):
         if name in self and self._tables[name].patches:
             # An earlier patch would hide a new row that has one of its keys.
             return self.upsert(name, rows, self._tables[name].key)
-        files = self._appendable(name, rows.schema)
-        schema = StructType.fromJson(files.schema)
-        folder = self._write(name, rows.select(_as_declared(schema, rows.columns)))
-        files.appended.append(folder)
-        return self._scan([folder], schema)
+        self._appendable(name, rows.schema)
+        return self._add_folder(name, rows)
+
+    def append_after(self, name: str, rows: DataFrame, key: str, after: int) -> None:
+        """As `append`, for rows whose `key` is above `after`, which no stored row's is.
+
+        If no patch names such a key either, they are stored as plain rows, which readers need not
+        shuffle to find the latest version of each.
+        """
+        files = self._tables.get(name)
+        is_patched = files and files.patches and files.key == [key]
+        if is_patched and self._scan_patches(files).where(F.col(key) > after).isEmpty():
+            self._merge_appends(name)
+            self._add_folder(name, rows)
+            self._changed(name)
+        else:
+            self.append(name, rows)
 
     def append_split(
         self, rows: DataFrame, destination: str, tables: Mapping[str, Sequence[str]]
@@ -236,6 +248,21 @@ class Transaction(Snapshot):
         self._changed(name)
         return self._scan(files.patches[-1:], schema)
 
+    def delete_range(self, name: str, key: str, first: int, last: int) -> None:
+        """Remove the rows whose `key` is from `first` to `last`.
+
+        The newest appends leave the table whole, as long as they hold no other rows; earlier
+        commits keep their files. Of any remaining rows in the range only the keys are written.
+        """
+        files, inside = self._tables[name], F.col(key).between(first, last)
+        schema, outside = StructType.fromJson(files.schema), ~inside | F.col(key).isNull()
+        while files.appended and self._scan(files.appended[-1:], schema).where(outside).isEmpty():
+            files.appended.pop()
+        remaining = self.read(name).where(inside).select(key)
+        if not remaining.isEmpty():
+            self.upsert(name, remaining, [key], delete_when="true")
+        self._changed(name)
+
     def compact(self, name: str) -> None:
         """Rewrite a table that grew in many steps as evenly sized files.
 
@@ -288,12 +315,23 @@ class Transaction(Snapshot):
             # A patch would hide a new row that has one of its keys.
             self.compact(name)
         files = self._tables.setdefault(name, _Files(schema.jsonValue()))
+        self._merge_appends(name)
+        self._changed(name)
+        return files
+
+    def _merge_appends(self, name: str) -> None:
+        files = self._tables[name]
         if len(files.appended) >= MAX_APPENDS:
             recent = self._scan(files.appended, StructType.fromJson(files.schema))
             files.folders.append(self._write(name, recent))
             files.appended = []
-        self._changed(name)
-        return files
+
+    def _add_folder(self, name: str, rows: DataFrame) -> DataFrame:
+        files = self._tables[name]
+        schema = StructType.fromJson(files.schema)
+        folder = self._write(name, rows.select(_as_declared(schema, rows.columns)))
+        files.appended.append(folder)
+        return self._scan([folder], schema)
 
     def _write_by_value(self, name: str, rows: DataFrame, column: str) -> list[str]:
         by_value = rows.withColumn("part", F.col(column)).hint("rebalance", "part")

@@ -48,9 +48,10 @@ def record_last_key(transaction: Transaction, table: Table) -> int:
     """
     names = [name for name in (table.name, table.versions_name) if name in transaction]
     keyed = [rows for rows in map(transaction.read, names) if table.key in rows.columns]
-    highest = highest_key(union_all(rows[[table.key]] for rows in keyed), table.key) if keyed else 0
     last_keys = transaction.notes.setdefault(LAST_KEYS_NOTE, {})
-    last_keys[table.name] = max(last_keys.get(table.name, 0), highest)
+    noted = last_keys.get(table.name, 0)
+    higher = [rows[[table.key]].where(f"{table.key} > {noted}") for rows in keyed]
+    last_keys[table.name] = max(noted, highest_key(union_all(higher), table.key) if higher else 0)
     return last_keys[table.name]
 
 

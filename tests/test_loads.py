@@ -13,7 +13,7 @@ from orderloom.plans.upkeep import feed, invoices
 from orderloom.plans.upkeep.withdrawal import CannotWithdraw, key_account, withdraw
 from orderloom.sources.stored_ledger import stored_copy
 from tests.example import example_rows
-from tests.support import bag, frame, ledger_of, rows_of
+from tests.support import bag, final_plan, frame, ledger_of, rows_of
 
 DAY, TYPED_AT, TEN = date(2022, 1, 1), datetime(2023, 4, 1), Decimal(10)
 STORED = {
@@ -100,6 +100,17 @@ def test_a_withdrawal_restores_the_rows_and_no_deleted_key_comes_back(spark, tar
         withdraw(target, "second")
 
 
+def test_a_withdrawal_and_a_new_load_leave_tables_that_are_read_without_a_shuffle(spark, target):
+    staging = frame(spark, "order_staging", example_rows())
+    runner.migrate_append(staging, target, "first", reuse_keys=False)
+    loaded = target.snapshot()
+    withdraw(target, "first")
+    runner.migrate_append(staging, target, "second", reuse_keys=False)
+    for table in LEDGER_TABLES:
+        assert "Exchange" not in final_plan(target.read(table.name))
+        assert target.read(table.name).count() == loaded.read(table.name).count()
+
+
 def test_the_audit_finds_one_planted_violation_of_each_kind_and_clears_the_rest(spark):
     wide = "é" * 51
     planted = {

@@ -9,6 +9,7 @@ from orderloom.catalog import all_queries
 from orderloom.operators.joins import lookup
 from orderloom.plans.migration.stages import screen_suppliers, supplier_candidates
 from orderloom.plans.reports.publishing import publish_views
+from orderloom.sources.scratch import ADAPTIVE_CACHE_SETTING, measured
 from orderloom.sources.tables import read_ledger, read_staging
 from tests.support import configured, final_plan
 
@@ -69,6 +70,15 @@ def test_the_supplier_stage_reads_its_columns_of_staging_once(spark, sample_dir)
     assert "invoice" not in scan and "order_ref" not in scan
 
 
+def test_a_cached_lookup_splits_a_hot_key_in_a_session_with_default_settings(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    with configured(spark, {ADAPTIVE_CACHE_SETTING: "true"}):
+        spark.conf.unset(ADAPTIVE_CACHE_SETTING)
+        with measured(lookup(rows, spark.range(60_000).toDF("key"), ["key"])) as kept:
+            assert "skew=true" in final_plan(kept.select("id"))
+        assert spark.conf.get(ADAPTIVE_CACHE_SETTING, None) is None
+
+
 def test_the_trial_of_all_extracts_cleanses_the_phones_once(spark, sample_dir):
     plan = final_plan(QUERIES["migrate_each_extract"](spark, sample_dir))
     assert len(set(re.findall(r"supplier-candidates-\w+", plan))) == 1

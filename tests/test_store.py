@@ -14,7 +14,7 @@ from orderloom.sources.scratch import (
     tracked_scratch,
 )
 from orderloom.sources.store import CommitConflict, Store
-from tests.support import configured, files_under, frame
+from tests.support import bag, configured, files_under, final_plan, frame
 
 
 def pairs(spark, *rows):
@@ -175,3 +175,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_range_is_deleted_wherever_its_rows_lie_and_can_be_filled_again(spark, store, compacted):
+    def rows(value: str, *keys: int | None):
+        return frame(spark, "id bigint, value string", [(key, value) for key in keys])
+
+    transaction = store.begin()
+    transaction.append("t", rows("old", 1, 2, None))
+    transaction.upsert("t", rows("changed", 2), ["id"])
+    transaction.append_after("t", rows("new", 3, 4), "id", 2)
+    assert "Aggregate" not in final_plan(transaction.read("t"))
+    transaction.upsert("t", rows("changed", 4), ["id"])
+    if compacted:
+        transaction.compact("t")
+    transaction.delete_range("t", "id", 3, 4)
+    left = bag(rows("old", 1, None)) + bag(rows("changed", 2))
+    assert bag(transaction.read("t")) == left
+    transaction.append_after("t", rows("again", 3, 4), "id", 2)
+    assert bag(transaction.read("t")) == left + bag(rows("again", 3, 4))
